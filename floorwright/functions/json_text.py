@@ -30,13 +30,12 @@ def object_array(text: Column, fields: str) -> Column:
     return bind(outer, unwrap)
 
 
-def typed_object_array(text: Column, fields: str) -> Column:
+def typed_object_array(text: Column, schema: StructType) -> Column:
     """Like `object_array`, but a value that doesn't fit its type is null, at any depth, and spoils nothing else.
 
     A bare number fits a string as it is spelled. Parsing would turn ``2.50`` into ``2.5``, so fractions are put in
     quotes first.
     """
-    schema = StructType.fromDDL(fields)
     quoted = F.regexp_replace(text, f"{_STRING}|{_FRACTION}", '"$1$2"')
     return F.transform(object_array(quoted, _as_variants(schema)), lambda element: _typed_fields(element, schema))
 

@@ -18,6 +18,11 @@ def capped(cpm: Column, cap: Column | float, setback: float) -> Column:
     return F.when(cpm > cap, cap - setback).otherwise(cpm)
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """A non-null ``value``, limited to the range from ``low`` to ``high``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def is_amount(value: Column) -> Column:
     """Whether ``value`` is finite and above 0. Spark orders NaN above infinity, so a plain range excludes it."""
     return (value > 0) & (value < math.inf)

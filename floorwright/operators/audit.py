@@ -1,11 +1,14 @@
 """Audit copies: the JSON files in which a run records its tenant's ad units, going out and coming back in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from floorwright.functions.json_text import to_json_object, typed_object_array
-from floorwright.functions.object_keys import audit_key, newest_first
-from floorwright.operators.rows import first_per_key, with_costly_columns
+from floorwright.functions.object_keys import audit_key, is_upload, newest_first
+from floorwright.operators.rows import first_per_key, use_all_cores, with_costly_columns
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.operators.units import current_units
 from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
@@ -26,9 +29,14 @@ def audit_elements(tenants: DataFrame, managed: DataFrame, units: DataFrame) ->
     return documents.select("obj_key", F.col("unit_idx").alias("position"), to_json_object(*DOCUMENT).alias("json"))
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Add ``documents``: the typed ad units in ``body``, or null unless that is exactly one JSON array of objects."""
-    return with_costly_columns(uploads, documents=typed_object_array(F.col("body"), UNIT_DOCUMENT))
+def parse_uploads(objects: DataFrame, fields: Sequence[str] = tuple(DOCUMENT)) -> DataFrame:
+    """The audit copies in a scan of the object store, with ``documents``: the ``fields`` of the ad units in each.
+
+    ``documents`` is null unless the body is exactly one JSON array of objects.
+    """
+    schema = StructType([field for field in StructType.fromDDL(UNIT_DOCUMENT) if field.name in fields])
+    uploads = use_all_cores(objects.where(is_upload()))
+    return with_costly_columns(uploads, documents=typed_object_array(F.col("body"), schema))
 
 
 def upload_documents(parsed: DataFrame, *kept: str) -> DataFrame:

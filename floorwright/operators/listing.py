@@ -1,13 +1,16 @@
 """Choosing percentile files by their keys and modification times, before any content is read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.functions.object_keys import app_prefix, feed_file_name, is_snapshot, newest_first
 from floorwright.operators.tenants import distinct_feeds, tenant_feeds
 from floorwright.schemas import FEED
 
-LISTING = ["obj_key", "customer_id", "app_id", "last_modified"]
+
+def latest_modification(objects: DataFrame) -> Column:
+    """The store's own idea of now: the greatest ``last_modified`` in it, as a scalar subquery."""
+    return objects.agg(F.max("last_modified")).scalar()
 
 
 def with_feeds(snapshot_rows: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.functions.json_text import object_array
+from floorwright.functions.object_keys import is_snapshot
 from floorwright.functions.prices import capped, to_cpm
 from floorwright.functions.text import has_text
-from floorwright.operators.rows import first_per_key, with_costly_columns
+from floorwright.operators.rows import first_per_key, use_all_cores, with_costly_columns
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import COUNTRY_FIELD, PRICES
 
@@ -54,6 +55,11 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     ).select(*snapshots.columns, *_FINDINGS)
 
 
+def parse_all_snapshots(objects: DataFrame) -> DataFrame:
+    """`parse_snapshots` for every percentile file in a scan of the object store."""
+    return parse_snapshots(use_all_cores(objects.where(is_snapshot())))
+
+
 def is_sound() -> Column:
     """Whether a parsed snapshot passed validation."""
     return F.col("verdict") == SOUND

@@ -23,9 +23,11 @@ def has_excluded_suffix(rules: FloorRules = STANDARD_RULES) -> Column:
     return F.col("name").endswith(rules.excluded_suffix)
 
 
-def current_units(units: DataFrame) -> DataFrame:
-    """One row per id. Where the export repeats an id, its first listing counts."""
-    return first_per_key(units, ["id"], ["unit_pos"])
+def current_units(units: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``id``, with only ``columns`` if any are named. Of a repeated id the first listing counts."""
+    if not columns:
+        return first_per_key(units, ["id"], ["unit_pos"])
+    return first_per_key(units.select("id", "unit_pos", *columns), ["id"], ["unit_pos"]).drop("unit_pos")
 
 
 def pooled_units(units: DataFrame, rules: FloorRules = STANDARD_RULES) -> DataFrame:

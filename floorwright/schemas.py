@@ -13,6 +13,9 @@ COUNTRY_FIELD = "user.country"
 # A feed is one kind of ad in one app: percentile files and requests both belong to one.
 FEED = ["customer_id", "app_id", "platform", "ad_type"]
 
+# A market is one feed in one country: the level at which prices are measured.
+MARKET = [*FEED, "country"]
+
 LIST_SETTINGS = ["bid_floors", "ad_network_settings", "frequency_capping_settings"]
 SETTINGS = ["name", "disabled", *LIST_SETTINGS]
 DOCUMENT = ["id", "platform", "ad_format", "package_name", *SETTINGS, "extra_json"]

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from floorwright.filesystems import matching_paths
 
@@ -66,9 +66,13 @@ class Table:
         """Replace all stored rows of every key in ``rows``. The cost follows ``rows``, not the size of the table."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append")
-        if len(self._live_commits()) < self.compact_after:
-            return self._write(rows, _DELTA, version)
-        return self._write(rows.unionByName(self.read().join(rows, self.keys, "anti")), _FULL, version)
+        self._write(rows, _DELTA, version)
+        return self.compact() if len(self._live_commits()) > self.compact_after else self
+
+    def compact(self) -> "Table":
+        """Copy the content into one folder, so that readers no longer open the earlier ones. The version stays."""
+        self._save(self.read(), _FULL, self.next_version() - 1)
+        return self
 
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The content now, or as it was before version ``before``.
@@ -76,31 +80,46 @@ class Table:
         A table that wasn't written by then is an error, unless ``like`` supplies the columns of an empty result.
         """
         commits = self._live_commits(before)
-        if not commits:
-            if like is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.path}")
-            return like.limit(0)
-        schema = self._schema or (None if like is None else like.schema)
-        reader = self.spark.read.option("basePath", self.path)
-        rows = (reader.schema(schema) if schema else reader).parquet(*(commit.folder for commit in commits))
-        columns = schema.fieldNames() if schema else rows.drop(_COMMIT).columns
+        if not commits and like is not None:
+            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema)).limit(0)
+        rows = self._scan(commits)
+        columns = rows.drop(_COMMIT).columns
         if self.keys and len(commits) > 1:
             latest = rows.groupBy(self.keys).agg(F.max(_COMMIT).alias(_COMMIT))
             rows = rows.join(latest, [*self.keys, _COMMIT], "semi")
         return rows.select(columns)
 
+    def written_in(self, version: int) -> DataFrame:
+        """Only the rows that were written as ``version``."""
+        return self._scan([commit for commit in self._commits() if commit.version == version][:1]).drop(_COMMIT)
+
+    def next_version(self) -> int:
+        """The version after the latest committed one; 0 for a table that was never written."""
+        return max((commit.version for commit in self._commits()), default=-1) + 1
+
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> "Table":
         self._schema = rows.schema
-        following = max((commit.version for commit in self._commits()), default=-1) + 1
-        version = following if version is None else version
-        if version >= following:
-            if self.partition_by:
-                rows = rows.hint("rebalance", *self.partition_by)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            folder = f"{self.path}/{_COMMIT}={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-            writer.partitionBy(self.partition_by).parquet(folder)
+        following = self.next_version()
+        if version is None or version >= following:
+            self._save(rows, kind, following if version is None else version)
         return self
 
+    def _save(self, rows: DataFrame, kind: str, version: int) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        folder = f"{self.path}/{_COMMIT}={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer.partitionBy(self.partition_by).parquet(folder)
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        reader = self.spark.read.option("basePath", self.path)
+        folders = [commit.folder for commit in commits]
+        if self._schema is None:
+            return reader.parquet(*folders)
+        return reader.schema(StructType([*self._schema, StructField(_COMMIT, StringType())])).parquet(*folders)
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for marker in matching_paths(self.spark, self.path, f"{_COMMIT}=*/_SUCCESS"):
