@@ -1,5 +1,6 @@
 """Predicting whether a request will be sold at its floor."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from floorwright.functions.prices import clamp
 from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out, market_totals
 from floorwright.operators.requests import applied_floor, each_once, is_paid, market_country
+from floorwright.operators.rows import single_row
 from floorwright.rules import ADS_PER_CPM
 from floorwright.schemas import FEED, MARKET
 from floorwright.sources.inputs import Inputs
@@ -31,6 +33,7 @@ class FillModel:
         self._spark = spark
         self._levels = PriceLevels(spark, folder)
         self._folder = folder
+        self._latest_classifier = Table(spark, f"{folder}/latest_classifier")
 
     def fit(self, requests: DataFrame) -> "FillModel":
         """Learn from requests with market, ``floor_cpm`` and ``revenue``, and save the result."""
@@ -40,19 +43,18 @@ class FillModel:
         # One imagined sale and one miss, with a floor and without, keep the fit finite on a log with few outcomes.
         prior = self._spark.range(4, numPartitions=1).select(F.when(F.col("id") < 2, 0.0), F.col("id") % 2, F.lit(1))
         training = materialize(outcomes.union(prior)).coalesce(1).withColumn("features", _features())
-        LogisticRegression(weightCol="count", regParam=1e-3).fit(training).save(self._classifier_path())
+        name = f"classifier-{uuid.uuid4().hex}"
+        LogisticRegression(weightCol="count", regParam=1e-3).fit(training).save(f"{self._folder}/{name}")
+        self._latest_classifier.replace(single_row(self._spark, name=name))
         return self
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """``requests`` with ``paid_probability``. Only the market and ``floor_cpm`` are looked at."""
-        classifier = LogisticRegressionModel.load(self._classifier_path())
+        classifier = LogisticRegressionModel.load(f"{self._folder}/{self._latest_classifier.read().first().name}")
         scored = classifier.transform(self._with_pressure(requests).withColumn("features", _features()))
         probability = clamp(vector_to_array("probability")[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
         return scored.select(*requests.columns, probability.alias("paid_probability"))
 
-    def _classifier_path(self) -> str:
-        return f"{self._folder}/classifier-{self._levels.times_fitted()}"
-
     def _with_pressure(self, requests: DataFrame) -> DataFrame:
         levels = self._levels.add_levels(requests.select(MARKET).distinct())
         excess = F.ln(applied_floor()) - F.ln(F.lit(ADS_PER_CPM)) - F.col("level")

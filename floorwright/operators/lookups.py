@@ -4,19 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.operators.units import current_units
-from floorwright.schemas import LIST_SETTINGS
+from floorwright.schemas import LIST_SETTINGS, OPTIONAL_EXPERIMENT_FIELDS
 
 UNIT_FIELDS = ["ad_format", "package_name", "name", "disabled"]
 EXPERIMENT_FIELDS = ["experiment_name", "disabled"]
-OPTIONAL_EXPERIMENT_FIELDS = [
-    "bid_floors",
-    "ad_network_settings",
-    "disabled_ad_network_settings",
-    "frequency_capping_settings",
-    "segments",
-    "banner_refresh_settings",
-    "mrec_refresh_settings",
-]
 
 
 def look_up_units(lookups: DataFrame, units: DataFrame) -> DataFrame:

@@ -2,8 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of literal values."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it drops the joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -19,6 +19,15 @@ MARKET = [*FEED, "country"]
 LIST_SETTINGS = ["bid_floors", "ad_network_settings", "frequency_capping_settings"]
 SETTINGS = ["name", "disabled", *LIST_SETTINGS]
 DOCUMENT = ["id", "platform", "ad_format", "package_name", *SETTINGS, "extra_json"]
+OPTIONAL_EXPERIMENT_FIELDS = [
+    "bid_floors",
+    "ad_network_settings",
+    "disabled_ad_network_settings",
+    "frequency_capping_settings",
+    "segments",
+    "banner_refresh_settings",
+    "mrec_refresh_settings",
+]
 
 _FLOORS = "array<struct<country_group_name string, cpm string, countries struct<type string, values array<string>>>>"
 _NETWORKS = "array<struct<ad_network string, placement string, disabled boolean>>"

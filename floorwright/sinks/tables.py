@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from floorwright.filesystems import matching_paths
+from floorwright.operators.rows import no_rows
 
 _COMMIT = "commit"
 _FULL, _DELTA = "full", "delta"
@@ -81,7 +82,7 @@ class Table:
         """
         commits = self._live_commits(before)
         if not commits and like is not None:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema)).limit(0)
+            return no_rows(self.spark, like.schema)
         rows = self._scan(commits)
         columns = rows.drop(_COMMIT).columns
         if self.keys and len(commits) > 1:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from floorwright.functions.times import hour_number, hours, moment
 from floorwright.operators.edits import apply_effects, distinct_edits, net_effects, unknown_unit_edits
 from floorwright.operators.requests import earned, is_paid
+from floorwright.operators.rows import no_rows
 from floorwright.operators.sliced_window import SlicedWindow, sum_after, sum_before
 from floorwright.operators.units import current_units
 from floorwright.plans.unit_edits import EDITED_UNIT
@@ -34,7 +35,7 @@ class UnitUpdates(StreamJob):
         self.exported = materialize(current_units(units))
         self.units = self._table("units", keys=["id"])
         self.rejected = self._table("rejected_updates", keys=["update_id"])
-        no_effects = net_effects(self.spark.createDataFrame([], UNIT_UPDATES).limit(0))
+        no_effects = net_effects(no_rows(self.spark, UNIT_UPDATES))
         self.units.replace(apply_effects(self.exported, no_effects), version=0)
 
     def start(self, updates: DataFrame) -> list[StreamingQuery]:
