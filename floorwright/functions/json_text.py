@@ -14,20 +14,21 @@ _FRACTION = r"(-?(?:0|[1-9][0-9]*+)(?=[.eE][-+0-9])(?:\.[0-9]++)?(?:[eE][-+]?[0-
 
 
 def object_array(text: Column, fields: str) -> Column:
-    """The elements of ``text`` as structs of ``fields``, or null unless it is exactly one JSON array of objects.
+    """The elements of ``text`` as structs of ``fields``; null unless it is exactly one JSON array of objects that fit.
 
-    On its own ``from_json`` accepts a lone object and ignores whatever follows the first value. Parsing the text as
-    the first of two elements of an outer array turns both into errors.
+    On its own ``from_json`` accepts a lone object, ignores whatever follows the first value and silently drops values
+    of the wrong type. Parsing the text as the first of two elements in a document brings all three to light.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    outer = F.from_json(wrapped, f"array<array<struct<{fields}>>>", {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit('{"values": ['), text, F.lit(", null]}"))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
-    def unwrap(values: Column) -> Column:
+    def unwrap(document: Column) -> Column:
+        values = document["values"]
         elements = F.get(values, 0)
         is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(is_alone & F.forall(elements, F.isnotnull), elements)
+        return F.when(document["misfit"].isNull() & is_alone & F.forall(elements, F.isnotnull), elements)
 
-    return bind(outer, unwrap)
+    return bind(F.from_json(wrapped, f"values array<array<struct<{fields}>>>, misfit string", options), unwrap)
 
 
 def typed_object_array(text: Column, schema: StructType) -> Column:

@@ -29,11 +29,6 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("bigint") / SECONDS_PER_HOUR)
 
 
-def hour_number(time: Column) -> Column:
-    """The clock hour of ``time``, counted from 1970."""
-    return whole_hours(moment(EPOCH), time)
-
-
 def to_instant(time: Column) -> Column:
     """``time`` as a zoned timestamp, to the second. Watermarks accept no other type."""
     return F.timestamp_seconds(epoch_seconds(time))

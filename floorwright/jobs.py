@@ -11,7 +11,7 @@ from floorwright import models, plans, reports, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``(spark, data_dir, ...)`` that returns a DataFrame. Writing one is all it takes to add a job."""
+    """Every function of ``(spark, data_dir, ...)`` that returns a DataFrame. Writing one is enough to add a job."""
     jobs = {}
     for package in (plans, reports, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

@@ -39,7 +39,7 @@ def censored_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_censored_prices(sold: DataFrame, blocked: DataFrame) -> DataFrame:
-    """``median_cpm`` and ``sigma`` per market, from bids seen as ``revenue`` and bids known to be below ``floor_cpm``."""
+    """``median_cpm`` and ``sigma`` per market, from bids seen as ``revenue`` or known to be below ``floor_cpm``."""
     log_cpm = F.ln("revenue") + math.log(ADS_PER_CPM)
     bids = sold.groupBy(MARKET).agg(
         F.count("*").alias("observed"),

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from floorwright.functions.prices import price_band
 from floorwright.operators.requests import applied_floor, is_paid, known_country_requests
+from floorwright.operators.skew import salted_join
 from floorwright.schemas import MARKET
 from floorwright.sources.inputs import Inputs
+from floorwright.workspace import materialize
 
 _BANDS_PER_DOUBLING = 256
 _BLOCKS = "array<struct<floor_cpm double, requests bigint, paid bigint>>"
@@ -18,7 +20,7 @@ def fill_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     columns = [F.zeroifnull(applied_floor()).alias("floor_cpm"), is_paid().alias("sold")]
     floors = known_country_requests(inputs.requests, inputs.countries, *columns).groupBy(*MARKET, "floor_cpm")
-    return fit_falling_fill(floors.agg(F.count("*").alias("requests"), F.count_if("sold").alias("paid")))
+    return fit_falling_fill(materialize(floors.agg(F.count("*").alias("requests"), F.count_if("sold").alias("paid"))))
 
 
 def fit_falling_fill(floors: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def fit_falling_fill(floors: DataFrame) -> DataFrame:
     pooled_bands = bands.agg(_pooled(F.collect_list(block)).alias("blocks"))
     curves = pooled_bands.groupBy(MARKET).agg(_pooled(F.flatten(F.collect_list("blocks"))).alias("blocks"))
     own = F.element_at(F.filter("blocks", lambda start: start["floor_cpm"] <= F.col("floor_cpm")), -1)
-    placed = floors.join(curves, MARKET).withColumn("own", own)
+    placed = salted_join(floors, curves, MARKET, spread_by="floor_cpm").withColumn("own", own)
     return placed.select(*floors.columns, (F.col("own.paid") / F.col("own.requests")).alias("fitted_fill"))
 
 

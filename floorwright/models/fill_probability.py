@@ -9,17 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.prices import clamp
-from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out, market_totals
+from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out
 from floorwright.operators.requests import applied_floor, each_once, is_paid, market_country
 from floorwright.operators.rows import single_row
 from floorwright.rules import ADS_PER_CPM
-from floorwright.schemas import FEED, MARKET
+from floorwright.schemas import FEED
 from floorwright.sinks.tables import Table
 from floorwright.sources.inputs import Inputs
-from floorwright.workspace import materialize, new_folder
+from floorwright.workspace import materialize, materialize_all, new_folder
 
 _MAX_PRESSURE = 4
-_PRESSURE_DECIMALS = 2
+_PRESSURE_STEP = 0.01
 _LEAST_PROBABILITY = 1e-3
 
 
@@ -38,8 +38,8 @@ class FillModel:
 
     def fit(self, requests: DataFrame) -> "FillModel":
         """Learn from requests with market, ``floor_cpm`` and ``revenue``, and save the result."""
-        self._levels.fit(materialize(market_totals(requests.where(is_paid()))))
-        pressure = F.round("pressure", _PRESSURE_DECIMALS).alias("pressure")
+        self._levels.fit(requests.where(is_paid()))
+        pressure = (F.rint(F.col("pressure") / _PRESSURE_STEP) * _PRESSURE_STEP).alias("pressure")
         outcomes = self._with_pressure(requests).groupBy(pressure, is_paid().cast("int").alias("label")).count()
         # One imagined sale and one miss, with a floor and without, keep the fit finite on a log with few outcomes.
         prior = self._spark.range(4, numPartitions=1).select(F.when(F.col("id") < 2, 0.0), F.col("id") % 2, F.lit(1))
@@ -57,10 +57,9 @@ class FillModel:
         return scored.select(*requests.columns, probability.alias("paid_probability"))
 
     def _with_pressure(self, requests: DataFrame) -> DataFrame:
-        levels = self._levels.add_levels(requests.select(MARKET).distinct())
         excess = F.ln(applied_floor()) - F.ln(F.lit(ADS_PER_CPM)) - F.col("level")
         pressure = F.when(applied_floor().isNotNull(), clamp(excess, -_MAX_PRESSURE, _MAX_PRESSURE))
-        return requests.join(levels, MARKET).withColumn("pressure", pressure)
+        return self._levels.beside(requests).withColumn("pressure", pressure)
 
 
 def fill_probability_model(
@@ -68,13 +67,11 @@ def fill_probability_model(
 ) -> DataFrame:
     """Learn the chance of a sale from earlier requests, save the model, and score every later request with it."""
     folder = f"{output or new_folder(spark, 'fill-model')}/fill_model"
-
-    def requests(period: Column) -> DataFrame:
-        rows = Inputs(spark, data_dir).requests.where(period)
-        return each_once(rows, *FEED, market_country(), "floor_cpm", "revenue")
-
-    FillModel(spark, folder).fit(materialize(requests(~is_held_out(hold_out_from)).drop("request_id")))
-    scored = FillModel(spark, folder).predict(requests(is_held_out(hold_out_from)))
+    log, later = Inputs(spark, data_dir).requests, is_held_out(hold_out_from)
+    columns = [*FEED, market_country(), "floor_cpm", "revenue"]
+    training, held_out = materialize_all(each_once(log.where(~later), *columns), each_once(log.where(later), *columns))
+    FillModel(spark, folder).fit(training)
+    scored = FillModel(spark, folder).predict(held_out)
     return scored.select("request_id", is_paid().alias("paid"), "paid_probability")
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.prices import clamp
-from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out, market_totals
+from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out
 from floorwright.operators.requests import each_once, is_paid, market_country
 from floorwright.operators.rows import first_per_key
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.operators.units import managed_units
-from floorwright.schemas import FEED, MARKET
+from floorwright.schemas import FEED
 from floorwright.sinks.tables import store
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize, new_folder
@@ -44,12 +45,14 @@ def floor_policy_learning(
     """
     output = output or new_folder(spark, "floor-policy")
     inputs = Inputs(spark, data_dir)
-    log = _rewarded_log(inputs, PriceLevels(spark, f"{output}/price_levels"), hold_out_from)
+    log = materialize(_rewarded_log(inputs, PriceLevels(spark, f"{output}/price_levels"), hold_out_from))
     premium = F.when(~F.col("held_out"), F.col("premium"))
-    users = log.dropna(subset="user_id").groupBy(_USER).agg(F.sum(premium).alias("total"), F.count(premium).alias("sales"))
+    per_user = log.dropna(subset="user_id").groupBy(_USER)
+    users = materialize(per_user.agg(F.sum(premium).alias("total"), F.count(premium).alias("sales")))
     # Without its own sale, a training request's segment says nothing about its reward.
     without_own = _segment(F.col("total") - F.zeroifnull(premium), F.col("sales") - premium.isNotNull().cast("int"))
-    segmented = log.join(users, _USER, "left").groupBy(*_ARM, without_own.alias("segment"), "held_out")
+    with_users = salted_join(log, users, _USER, "left", spread_by="request_id")
+    segmented = with_users.groupBy(*_ARM, without_own.alias("segment"), "held_out")
     outcomes = materialize(segmented.agg(F.count("*").alias("requests"), F.sum("reward").alias("reward")))
 
     steps = managed_units(inputs.tenants, inputs.units).join(tenant_feeds(inputs.tenants), "tenant_id")
@@ -114,14 +117,14 @@ def _rewarded_log(inputs: Inputs, levels: PriceLevels, hold_out_from: datetime)
     in_test = F.col("test_group").eqNullSafe("test").alias("in_test")
     columns = [*FEED, market_country(), "ad_unit_id", "user_id", "revenue", in_test]
     requests = materialize(each_once(inputs.requests, *columns, is_held_out(hold_out_from).alias("held_out")))
-    levels.fit(materialize(market_totals(requests.where(is_paid() & ~F.col("held_out")))))
-    running = inputs.experiments.where(~F.col("disabled").eqNullSafe(True)).select("ad_unit_id", F.lit(True).alias("on"))
+    levelled = levels.fit(requests.where(is_paid() & ~F.col("held_out"))).beside(requests)
+    running = inputs.experiments.select("ad_unit_id", (~F.col("disabled").eqNullSafe(True)).alias("running"))
+    hot = HotKeys.of(requests, ["ad_unit_id"])
     premium = F.when(is_paid(), clamp(F.ln("revenue") - F.col("level"), -_MAX_PREMIUM, _MAX_PREMIUM))
     return (
-        requests.join(materialize(levels.add_levels(requests.select(MARKET).distinct())), MARKET)
-        .join(running, "ad_unit_id", "left")
-        .withColumns({"use_experiment": F.col("in_test") & F.col("on").isNotNull(), "premium": premium})
-        .select(*_ARM, "user_id", "held_out", "premium", F.zeroifnull(F.exp("premium")).alias("reward"))
+        salted_join(levelled, running, ["ad_unit_id"], "left", spread_by="request_id", hot=hot)
+        .withColumns({"use_experiment": F.col("in_test") & F.col("running").eqNullSafe(True), "premium": premium})
+        .select("request_id", *_ARM, "user_id", "held_out", "premium", F.zeroifnull(F.exp("premium")).alias("reward"))
     )
 
 

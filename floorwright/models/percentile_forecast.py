@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from floorwright.functions.object_keys import newest_first
 from floorwright.functions.prices import clamp, to_cpm
 from floorwright.functions.times import whole_hours
-from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out, market_totals
-from floorwright.operators.listing import with_feeds
+from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_out
+from floorwright.operators.listing import hot_apps, with_feeds
 from floorwright.operators.quantiles import exact_quantiles
 from floorwright.operators.records import is_sound, lowest_medians, parse_all_snapshots
 from floorwright.operators.requests import is_paid, known_country_requests
+from floorwright.operators.skew import salted_join
 from floorwright.operators.tenants import per_tenant
 from floorwright.schemas import DECILES, FEED, MARKET, PRICES
 from floorwright.sinks.tables import Table
@@ -21,7 +22,7 @@ from floorwright.workspace import materialize, new_folder
 
 # Logarithms beyond this would overflow or vanish as doubles.
 _MAX_LOG = 700
-_RESIDUAL_DECIMALS = 2
+_RESIDUAL_STEP = 0.01
 
 _HALF_LIFE_HOURS = 14 * 24
 _MAX_LOG_DEVIATION = 0.4
@@ -39,15 +40,14 @@ class PercentileModel:
 
     def fit(self, sales: DataFrame) -> "PercentileModel":
         """Learn from paid requests and save the result."""
-        markets = materialize(market_totals(sales))
-        levelled = sales.join(self._levels.fit(markets).add_levels(markets.select(MARKET)), MARKET)
+        levelled = self._levels.fit(sales).beside(sales)
 
         def ratio(level: str) -> Column:
-            return _safe_exp(F.round(F.ln("revenue") - F.col(level), _RESIDUAL_DECIMALS))
+            return _safe_exp(F.rint((F.ln("revenue") - F.col(level)) / _RESIDUAL_STEP) * _RESIDUAL_STEP)
 
         ratios = F.create_map(F.lit(False), ratio("level"), F.lit(True), ratio("newcomer_level"))
-        samples = levelled.select(F.explode(ratios).alias("newcomer", "ratio"))
-        self._spreads.replace(exact_quantiles(samples, ["newcomer"], "ratio", DECILES))
+        counts = levelled.select(F.explode(ratios).alias("newcomer", "ratio")).groupBy("newcomer", "ratio").count()
+        self._spreads.replace(exact_quantiles(materialize(counts), ["newcomer"], "ratio", DECILES, weight="count"))
         return self
 
     def predict(self, markets: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def price_percentile_model(
     def counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(MARKET).agg(F.count("*").alias(name))
 
-    training = materialize(sales(~is_held_out(hold_out_from)).drop("request_id"))
+    training = materialize(sales(~is_held_out(hold_out_from)))
     PercentileModel(spark, folder).fit(training)
     markets = (
         counts(training, "train_samples")
@@ -87,9 +87,11 @@ def median_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     sound = materialize(parse_all_snapshots(inputs.objects).where(is_sound()).drop("body"))
-    files = with_feeds(sound, inputs.tenants).select(*FEED, "obj_key", "last_modified")
+    hot = hot_apps(sound)
+    files = with_feeds(sound, inputs.tenants, hot).select(*FEED, "obj_key", "last_modified")
     newest = files.groupBy(FEED).agg(F.min_by("obj_key", F.struct(*newest_first())).alias("newest_key"))
-    medians = materialize(files.join(newest, FEED).join(lowest_medians(sound), "obj_key"))
+    marked = salted_join(files, newest, FEED, spread_by="obj_key", hot=hot)
+    medians = materialize(marked.join(lowest_medians(sound), "obj_key"))
     held_out = F.col("obj_key") == F.col("newest_key")
     actual = medians.where(held_out).select(*MARKET, to_cpm(F.col("p50")).alias("actual_cpm"))
     forecasts = forecast_medians(medians.where(~held_out)).where(F.col("history") >= 2).join(actual, MARKET)
@@ -110,7 +112,7 @@ def forecast_medians(medians: DataFrame) -> DataFrame:
     weight = F.pow(0.5, whole_hours(F.col("last_modified"), F.col("latest")) / _HALF_LIFE_HOURS)
     tamed = clamp(log_price, centre - _MAX_LOG_DEVIATION, centre + _MAX_LOG_DEVIATION)
     return (
-        medians.join(usual, MARKET)
+        salted_join(medians, usual, MARKET, spread_by="obj_key")
         .groupBy(MARKET)
         .agg(
             F.count("*").alias("history"),

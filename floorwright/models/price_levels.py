@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.times import moment
+from floorwright.operators.skew import salted_join
 from floorwright.schemas import FEED, MARKET
 from floorwright.sinks.tables import Table
+from floorwright.workspace import materialize
 
 HOLD_OUT_FROM = datetime(2025, 5, 26)
 
@@ -46,9 +48,10 @@ class PriceLevels:
         self._overall = Table(spark, f"{folder}/overall")
         self._effects = [(factor, Table(spark, f"{folder}/{factor.name}")) for factor in _FACTORS]
 
-    def fit(self, markets: DataFrame) -> "PriceLevels":
-        """Learn from `market_totals`, which should be materialized, and save the result."""
-        sales, residual = F.col("sales"), F.col("log_total")
+    def fit(self, paid: DataFrame) -> "PriceLevels":
+        """Learn from paid requests and save the result. Only two sums per market are needed of them."""
+        totals = paid.groupBy(MARKET).agg(F.count("*").alias("sales"), F.sum(F.ln("revenue")).alias("log_total"))
+        markets, sales, residual = materialize(totals), F.col("sales"), F.col("log_total")
         self._overall.replace(markets.agg(F.zeroifnull(F.sum(residual) / F.sum(sales)).alias("mean")))
         residual -= sales * self._mean()
         for factor, table in self._effects:
@@ -58,9 +61,9 @@ class PriceLevels:
             residual -= sales * F.col(factor.name)
         return self
 
-    def add_levels(self, rows: DataFrame) -> DataFrame:
-        """Add ``level``, the expected log revenue of the row's market, and ``newcomer_level``, that of an unseen app."""
-        joined = rows
+    def add_levels(self, markets: DataFrame) -> DataFrame:
+        """Add ``level``, each market's expected log revenue, and ``newcomer_level``, that of an unseen app there."""
+        joined = markets
         for factor, table in self._effects:
             joined = joined.join(table.read(), factor.keys, "left")
         mean = self._mean()
@@ -69,12 +72,12 @@ class PriceLevels:
             return sum((F.zeroifnull(factor.name) for factor in factors), F.lit(mean))
 
         shared = [factor for factor in _FACTORS if "app_id" not in factor.keys]
-        return joined.select(*rows.columns, level(_FACTORS).alias("level"), level(shared).alias("newcomer_level"))
+        return joined.select(*markets.columns, level(_FACTORS).alias("level"), level(shared).alias("newcomer_level"))
+
+    def beside(self, requests: DataFrame) -> DataFrame:
+        """``requests``, which should be materialized, each with the levels of its market."""
+        levels = materialize(self.add_levels(requests.select(MARKET).distinct()))
+        return salted_join(requests, levels, MARKET, spread_by="request_id")
 
     def _mean(self) -> float:
         return self._overall.read().first()["mean"]
-
-
-def market_totals(sales: DataFrame) -> DataFrame:
-    """All that `PriceLevels` needs of paid requests: per market, ``sales`` and the sum of their log revenue."""
-    return sales.groupBy(MARKET).agg(F.count("*").alias("sales"), F.sum(F.ln("revenue")).alias("log_total"))

@@ -1,27 +1,34 @@
-"""Joining events to whatever was in force when they happened."""
+"""Joining requests to whatever was in force when they were made."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.functions.times import hour_number
-from floorwright.operators.sliced_window import SlicedWindow, max_before
+from floorwright.operators.skew import HotKeys
+from floorwright.operators.sliced_window import SlicedWindow, max_before, min_after
 
 
-def join_as_of(
-    events: DataFrame, changes: DataFrame, keys: Sequence[str], event_time: str, change_time: str, value: str
-) -> DataFrame:
-    """``events`` with the ``value`` of their key's last change at or before the event, or null if there is none.
+def with_valid_to(versions: DataFrame, keys: Sequence[str], *ties: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add ``valid_to``: the ``valid_from`` of the key's next version, or null for its last."""
+    in_time = SlicedWindow(keys, ["valid_from", *ties], hot)
+    return in_time.add(versions, valid_to=min_after(F.col("valid_from")))
 
-    Of equally timed changes the greatest value counts. Both sides are merged into one timeline per key, so the cost
-    is their sum and never their product, and a busy key is worked on hour by hour.
+
+def join_as_of(requests: DataFrame, intervals: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """``requests`` with the other columns of their key's interval that holds ``requested_at``; null without one.
+
+    ``intervals`` don't overlap. They run from ``valid_from`` up to just before ``valid_to``; a null is an open end.
+    Both sides are merged into one timeline per key, so the cost is their sum and never their product. An interval has
+    no ``request_id`` and so precedes equally timed requests.
     """
-    timeline = events.withColumn("_time", F.col(event_time)).unionByName(
-        changes.select(*keys, F.col(change_time).alias("_time"), F.struct(change_time, value).alias("_change")),
-        allowMissingColumns=True,
-    )
-    is_event = F.col("_change").isNull()
-    window = SlicedWindow(keys, order_by=["_time", is_event], slice_by=hour_number(F.col("_time")))
-    resolved = window.add(timeline, _in_force=max_before(F.col("_change")))
-    return resolved.where(is_event).select(*events.columns, F.col("_in_force")[value].alias(value))
+    values = [name for name in intervals.columns if name not in [*keys, "valid_from", "valid_to"]]
+    is_empty = (F.col("valid_from") == F.col("valid_to")).eqNullSafe(True)
+    interval = F.struct("valid_from", "valid_to", *values).alias("_interval")
+    starts = intervals.where(~is_empty).select(*keys, F.col("valid_from").alias("requested_at"), interval)
+    timeline = requests.unionByName(starts, allowMissingColumns=True)
+    in_time = SlicedWindow(keys, order_by=["requested_at", "request_id"], hot=hot)
+    resolved = in_time.add(timeline, _latest=max_before(F.col("_interval"))).where(F.col("_interval").isNull())
+    latest = F.col("_latest")
+    lasts = latest["valid_to"].isNull() | (F.col("requested_at") < latest["valid_to"])
+    return resolved.select(*requests.columns, *(F.when(lasts, latest[name]).alias(name) for name in values))

@@ -7,13 +7,14 @@ passes that is logarithmic in the length of the longest chain, and never holds m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwright.operators.skew import salted_join
 from floorwright.workspace import materialize
 
 
 def link_to_least(rows: DataFrame, keys: list[str], node: str) -> DataFrame:
     """Edges that connect all nodes with equal ``keys``: one from each to the least, not one for every pair."""
     least = rows.groupBy(keys).agg(F.min(node).alias("low"))
-    return _edges(rows.join(least, keys), node, "low")
+    return _edges(salted_join(rows, least, keys, spread_by=node), node, "low")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -37,14 +38,16 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its least one."""
-    onward = edges.join(_least_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
+    least = _least_neighbours(edges).withColumnRenamed("high", "low")
+    onward = salted_join(edges, least, ["low"], "left", spread_by="high")
     return onward.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node ties itself and its lesser neighbours to its least one."""
     least = _least_neighbours(edges)
-    return _edges(edges.join(least, "high"), "low", "least").union(_edges(least, "high", "least")).distinct()
+    lesser = _edges(salted_join(edges, least, ["high"], spread_by="low"), "low", "least")
+    return lesser.union(_edges(least, "high", "least")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

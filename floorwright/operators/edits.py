@@ -8,7 +8,7 @@ finding each setting's last write. That is a plain ``max``, which needs no order
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.functions.times import hour_number
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, max_before, min_after, rows_before
 from floorwright.schemas import SETTINGS
 
@@ -33,7 +33,8 @@ def distinct_edits(updates: DataFrame) -> DataFrame:
 
 def unknown_unit_edits(edits: DataFrame, units: DataFrame) -> DataFrame:
     """The edits of ids that ``units`` lacks."""
-    return edits.join(units.select(F.col("id").alias("ad_unit_id")), "ad_unit_id", "anti")
+    known = units.select(F.col("id").alias("ad_unit_id")).distinct()
+    return salted_join(edits, known, ["ad_unit_id"], "anti", spread_by="update_id")
 
 
 def net_effects(edits: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def unit_versions(current: DataFrame, edits: DataFrame) -> DataFrame:
         F.when(brings_own_copy(), "SUPPLIED").otherwise("CURRENT").alias("base_source"),
         *(write_of(setting).alias(setting) for setting in SETTINGS),
     )
-    in_order = SlicedWindow(["id"], EDIT_ORDER, slice_by=hour_number(F.col("requested_at"))).add(
+    hot = HotKeys.of(writes, ["id"])
+    in_order = SlicedWindow(["id"], EDIT_ORDER, hot).add(
         writes,
         earlier_edits=rows_before(),
         valid_to=min_after(F.col("requested_at")),
@@ -80,7 +82,8 @@ def unit_versions(current: DataFrame, edits: DataFrame) -> DataFrame:
     exported = settings.join(first_edits, "id", "left").withColumns(
         {"version_no": F.lit(0), "base_source": F.lit("EXPORT")}
     )
-    return _overwrite_settings(edited.join(settings, "id")).unionByName(exported, allowMissingColumns=True)
+    later = _overwrite_settings(salted_join(edited, settings, ["id"], spread_by="update_id", hot=hot))
+    return later.unionByName(exported, allowMissingColumns=True)
 
 
 def _overwrite_settings(units: DataFrame) -> DataFrame:

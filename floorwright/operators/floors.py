@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.functions.prices import cpm_text
-from floorwright.operators.ladders import floor_lists
+from floorwright.operators.ladders import floor_lists, steps_up_to
+from floorwright.operators.skew import salted_join
 from floorwright.schemas import DOCUMENT
 
 CONFIGURATION = ["tenant_id", "unit_idx", "ad_unit_id", "ad_unit_name", "bid_floors"]
@@ -16,26 +17,25 @@ NO_AD_UNITS = "NO_AD_UNITS"
 NO_CONFIGURATIONS = "NO_CONFIGURATIONS"
 
 
-def assign_steps(choices: DataFrame, managed: DataFrame, per_step: DataFrame) -> DataFrame:
-    """Give each tenant's n-th unit what its file holds for the n-th step.
+def country_floors(choices: DataFrame, managed: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give each tenant's n-th unit the n-th step of every ladder in its file.
+
+    Surplus steps go unused and surplus units get nothing. There is one row per unit and country, with the unrounded
+    ``price`` and the ``cpm`` text that is sent.
 
     Args:
         choices: ``tenant_id`` and the ``obj_key`` that it uses. Further columns are kept.
         managed: The result of `managed_units`.
-        per_step: Rows with ``obj_key`` and ``price_idx``. Surplus steps go unused and surplus units get nothing.
+        steps: The result of `snapshot_ladders`.
     """
-    steps = per_step.withColumnRenamed("price_idx", "unit_idx")
-    return managed.join(choices, "tenant_id").join(steps, ["obj_key", "unit_idx"])
-
-
-def country_floors(choices: DataFrame, managed: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per unit and country, with the unrounded ``price`` and the ``cpm`` text that is sent."""
-    return assign_steps(choices, managed, steps).withColumn("cpm", cpm_text("price"))
+    slots = managed.join(choices, "tenant_id")
+    return _fill(slots, _wanted_steps(slots, steps)).withColumn("cpm", cpm_text("price"))
 
 
 def configure_units(choices: DataFrame, managed: DataFrame, steps: DataFrame) -> DataFrame:
-    """The configurations: one row per unit that gets any floor, with its new ``bid_floors`` list."""
-    return assign_steps(choices, managed, floor_lists(steps))
+    """The configurations: like `country_floors`, but one row per unit, with its new ``bid_floors`` list."""
+    slots = managed.join(choices, "tenant_id")
+    return _fill(slots, floor_lists(_wanted_steps(slots, steps)))
 
 
 def flat_entries(configurations: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def merge_floors(units: DataFrame, configurations: DataFrame) -> DataFrame:
     writes = last_writes(configurations).select(
         F.col("ad_unit_id").alias("id"), F.col("tenant_id").alias("set_by_tenant"), F.col("bid_floors").alias("floors")
     )
-    merged = units.drop("set_by_tenant").join(writes, "id", "left")
+    merged = salted_join(units.drop("set_by_tenant"), writes, ["id"], "left", spread_by="unit_pos")
     updated = merged.withColumn("bid_floors", F.coalesce("floors", "bid_floors"))
     return updated.select("unit_pos", "customer_id", *DOCUMENT, "set_by_tenant")
 
@@ -96,3 +96,12 @@ def run_statuses(choices: DataFrame, depths: DataFrame, counts: DataFrame) -> Da
     configured = F.least("unit_count", F.zeroifnull("depth"))
     runs = choices.join(depths, "obj_key", "left").join(counts, "tenant_id")
     return runs.select(*choices.columns, status.alias("status"), "unit_count", configured.alias("configured_units"))
+
+
+def _wanted_steps(slots: DataFrame, steps: DataFrame) -> DataFrame:
+    """Files often hold many more steps than there are units. Those are dropped before they are shuffled or grouped."""
+    return steps_up_to(steps, slots.groupBy("obj_key").agg(F.max("unit_idx").alias("last_idx")))
+
+
+def _fill(slots: DataFrame, per_step: DataFrame) -> DataFrame:
+    return slots.join(per_step.withColumnRenamed("price_idx", "unit_idx"), ["obj_key", "unit_idx"])

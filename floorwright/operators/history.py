@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from floorwright.functions.object_keys import newest_first
 from floorwright.functions.prices import cpm_text
-from floorwright.functions.times import hour_number
 from floorwright.operators.listing import feed_snapshots
 from floorwright.operators.rows import first_per_key
+from floorwright.operators.skew import HotKeys
 from floorwright.operators.sliced_window import SlicedWindow, min_after, rows_before
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.schemas import FEED
@@ -36,12 +36,14 @@ def step_intervals(snapshots: DataFrame, steps: DataFrame) -> DataFrame:
     A run is valid from its first snapshot until the one that ends it. Within a run the snapshot's number and the row
     number among equal prices rise together, so their difference names the run.
     """
-    in_time = SlicedWindow(FEED, ["last_modified"], slice_by=hour_number(F.col("last_modified")))
+    hot = HotKeys.of(snapshots, FEED)
+    in_time = SlicedWindow(FEED, ["last_modified"], hot)
     numbered = in_time.add(snapshots, number=rows_before(), replaced_at=min_after(F.col("last_modified")))
     same_price = [*FEED, "price_idx", "country", "cpm"]
-    run = F.col("number") - F.row_number().over(Window.partitionBy(same_price).orderBy("number"))
-    prices = steps.join(numbered, "obj_key").withColumn("cpm", cpm_text("price")).withColumn("run", run)
-    return prices.groupBy(*same_price, "run").agg(
+    priced = steps.join(numbered, "obj_key").withColumn("cpm", cpm_text("price"))
+    prices = priced.select(*same_price, "number", "last_modified", "replaced_at")
+    repeats = SlicedWindow(same_price, ["number"], hot).add(prices, earlier=rows_before())
+    return repeats.groupBy(*same_price, (F.col("number") - F.col("earlier")).alias("run")).agg(
         F.min("last_modified").alias("valid_from"),
         F.max_by("replaced_at", "number").alias("valid_to"),
         F.count("*").alias("snapshots"),

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from floorwright.functions.floor_lists import floor_entry
 from floorwright.functions.prices import cpm_text
-from floorwright.functions.text import has_text
-from floorwright.operators.records import country_records, is_sound, with_floor_prices
+from floorwright.operators.records import country_records, is_sound, step_count, with_floor_prices
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import PRICES
 
@@ -41,11 +40,20 @@ def snapshot_ladders(parsed: DataFrame, rules: FloorRules = STANDARD_RULES) -> D
     return ladder_steps(with_floor_prices(country_records(parsed), rules))
 
 
+def steps_up_to(steps: DataFrame, reach: DataFrame) -> DataFrame:
+    """The steps of the files in ``reach``, up to the ``last_idx`` that it names for each ``obj_key``.
+
+    The optimizer takes steps to be no larger than the files that they came from, and would broadcast them.
+    """
+    bounded = steps.join(reach.hint("shuffle_hash"), "obj_key")
+    return bounded.where(F.col("price_idx") <= F.col("last_idx")).drop("last_idx")
+
+
 def ladder_depths(parsed: DataFrame) -> DataFrame:
     """Per snapshot, whether it is ``sound`` and its ``depth``: the length of its longest ladder, or 0."""
-    records = parsed.select("obj_key", is_sound().alias("sound"), F.inline_outer("records"))
-    steps = F.when(has_text("country"), F.size(F.array_compact("prices"))).otherwise(0)
-    per_country = records.groupBy("obj_key", "sound", "country").agg(F.sum(steps).alias("steps"))
+    records = parsed.select("obj_key", is_sound().alias("sound"), F.explode_outer("records").alias("record"))
+    steps = F.sum(step_count(F.col("record"))).alias("steps")
+    per_country = records.groupBy("obj_key", "sound", "record.country").agg(steps)
     return per_country.groupBy("obj_key", "sound").agg(F.max("steps").alias("depth"))
 
 

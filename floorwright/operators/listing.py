@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.functions.object_keys import app_prefix, feed_file_name, is_snapshot, newest_first
-from floorwright.operators.tenants import distinct_feeds, tenant_feeds
-from floorwright.schemas import FEED
+from floorwright.operators.rows import partition_for_work
+from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.tenants import beside_tenants, distinct_feeds
+from floorwright.schemas import APP, FEED
 
 
 def latest_modification(objects: DataFrame) -> Column:
@@ -13,15 +15,20 @@ def latest_modification(objects: DataFrame) -> Column:
     return objects.agg(F.max("last_modified")).scalar()
 
 
-def with_feeds(snapshot_rows: DataFrame, tenants: DataFrame) -> DataFrame:
+def hot_apps(objects: DataFrame) -> HotKeys:
+    """The apps with very many objects, or with very many rows about them."""
+    return HotKeys.of(objects, APP)
+
+
+def with_feeds(snapshot_rows: DataFrame, tenants: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Rows about snapshots, once for each feed that claims the snapshot, with its ``platform`` and ``ad_type``."""
-    of_app = snapshot_rows.join(distinct_feeds(tenants), ["customer_id", "app_id"])
+    of_app = salted_join(snapshot_rows, distinct_feeds(tenants), APP, spread_by="obj_key", hot=hot)
     return of_app.where(F.col("obj_key").endswith(feed_file_name()))
 
 
-def feed_snapshots(tenants: DataFrame, objects: DataFrame) -> DataFrame:
+def feed_snapshots(tenants: DataFrame, objects: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Feed, ``obj_key`` and ``last_modified`` for every snapshot of every feed in use."""
-    return with_feeds(objects.where(is_snapshot()), tenants).select(*FEED, "obj_key", "last_modified")
+    return with_feeds(objects.where(is_snapshot()), tenants, hot).select(*FEED, "obj_key", "last_modified")
 
 
 def one_per_moment(snapshots: DataFrame) -> DataFrame:
@@ -33,10 +40,8 @@ def newest_snapshots(tenants: DataFrame, objects: DataFrame) -> DataFrame:
     """Per tenant: its folder, its number of snapshots, and the key and time of the newest, null without one."""
     newest = F.min_by(F.struct("obj_key", "last_modified"), F.struct(*newest_first()))
     per_feed = feed_snapshots(tenants, objects).groupBy(FEED).agg(F.count("*").alias("found"), newest.alias("newest"))
-    return (
-        tenant_feeds(tenants)
-        .join(per_feed, FEED, "left")
-        .select("tenant_id", app_prefix().alias("key_prefix"), F.zeroifnull("found").alias("snapshots"), "newest.*")
+    return beside_tenants(per_feed, tenants, "left").select(
+        "tenant_id", app_prefix().alias("key_prefix"), F.zeroifnull("found").alias("snapshots"), "newest.*"
     )
 
 
@@ -45,4 +50,10 @@ def fetch_bodies(objects: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The result is partitioned by key, so parsing, ladders and floor lists all follow without another shuffle.
     """
-    return objects.select("obj_key", "body").join(wanted, "obj_key", "semi").repartition("obj_key")
+    bodies = objects.select("obj_key", "body")
+    return partition_for_work(bodies.join(wanted, "obj_key", "semi"), "obj_key", scan=bodies)
+
+
+def by_file(stored: DataFrame) -> DataFrame:
+    """Stored snapshots, partitioned again as by `fetch_bodies` while they are still one compact row per file."""
+    return partition_for_work(stored, "obj_key", scan=stored)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorwright.operators.skew import salted_join
 from floorwright.operators.units import current_units
 from floorwright.schemas import LIST_SETTINGS, OPTIONAL_EXPERIMENT_FIELDS
 
@@ -29,7 +30,8 @@ def look_up_experiments(lookups: DataFrame, experiments: DataFrame) -> DataFrame
 
 def _answer(lookups: DataFrame, kind: str, documents: DataFrame) -> DataFrame:
     asked = lookups.where(F.col("doc_kind") == kind)
-    return asked.join(documents.withColumn("found", F.lit(True)), "ad_unit_id", "left").fillna({"found": False})
+    known = documents.withColumn("found", F.lit(True))
+    return salted_join(asked, known, ["ad_unit_id"], "left", spread_by="lookup_id").fillna({"found": False})
 
 
 def _if_asked_for(field: str) -> Column:

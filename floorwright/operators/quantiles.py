@@ -5,28 +5,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.functions.prices import price_band
-from floorwright.operators.sliced_window import SlicedWindow, sum_after, sum_before
-
-_BANDS_PER_DOUBLING = 32
+from floorwright.operators.skew import HotKeys
+from floorwright.operators.sliced_window import SlicedWindow, group_total, sum_before
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    *,
+    weight: str | None = None,
+    tell_apart_by: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Per key, ``samples`` and one column for each of ``percents``: the value at rank ``ceil(samples * percent / 100)``.
+    """Per key, ``samples`` and a column for each of ``percents``: the value at rank ``ceil(samples * percent / 100)``.
 
-    Values must be above 0, and a row counts ``weight`` times. Spark's own exact percentile holds a whole group in
-    memory. Here equal values are counted before the shuffle and ranks come from running totals over price bands.
+    A row counts ``weight`` times. Spark's own exact percentile holds a whole group in memory; here ranks come from
+    running totals. If a value can repeat very often, either count it into a weight first or name columns to
+    ``tell_apart_by``, so that its rows can be spread.
     """
     copies = F.col("_copies")
-    counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("_copies"))
-    by_value = SlicedWindow(keys, order_by=[value], slice_by=price_band(F.col(value), _BANDS_PER_DOUBLING))
-    ranked = by_value.add(counts, _below=sum_before(copies), _above=sum_after(copies))
-    last_rank = F.col("_below") + copies
-    samples = last_rank + F.col("_above")
+    weighted = rows.select(*keys, value, *tell_apart_by, (F.col(weight) if weight else F.lit(1)).alias("_copies"))
+    by_value = SlicedWindow(keys, order_by=[value, *tell_apart_by], hot=hot)
+    ranked = by_value.add(weighted, _below=sum_before(copies), _samples=group_total(copies))
     picks = [
-        F.min(F.when(last_rank * 100 >= samples * percent, F.col(value))).alias(name)
+        F.min(F.when((F.col("_below") + copies) * 100 >= F.col("_samples") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return ranked.groupBy(*keys).agg(F.sum(copies).alias("samples"), *picks)

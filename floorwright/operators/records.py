@@ -12,19 +12,19 @@ from floorwright.functions.json_text import object_array
 from floorwright.functions.object_keys import is_snapshot
 from floorwright.functions.prices import capped, to_cpm
 from floorwright.functions.text import has_text
-from floorwright.operators.rows import first_per_key, use_all_cores, with_costly_columns
+from floorwright.operators.rows import use_all_cores, with_costly_columns
 from floorwright.rules import STANDARD_RULES, FloorRules
-from floorwright.schemas import COUNTRY_FIELD, PRICES
+from floorwright.schemas import COUNTRY_FIELD, PERCENTILE_RECORD, PRICE_FIELDS, PRICES
 
 SOUND = "OK"
 
 _FIELDS = [COUNTRY_FIELD, *PRICES]
 _FIELDS_AS_TEXT = ", ".join(f"`{name}` string" for name in _FIELDS)
+_RECORDS = f"array<struct<country string, {PRICE_FIELDS}>>"
 _FINDINGS = ["verdict", "record_count", "missing_fields", "records"]
-_NUMBER = r"\A[-+]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
-# How a quoted and a bare NaN read as text.
-_NAN_TEXTS = ["NaN", '"NaN"']
+# A number or NaN. Read as text, a bare NaN gains quotes.
+_PRICE = r'[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?+|NaN|"NaN"'
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -34,24 +34,28 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     (a field occurs in no record; ``missing_fields`` names them), ``BAD_PRICE`` (a price is neither a finite number,
     NaN nor null) and ``OK``. ``record_count`` is the array's length. ``records`` is null unless the verdict is ``OK``.
     """
-    raw = snapshots.withColumn("_raw", object_array(F.col("body"), _FIELDS_AS_TEXT))
-    checked = raw.withColumns(
-        {"_typed": F.transform("_raw", _typed_record), "_missing": _missing_fields(F.col("_raw"), F.col("body"))}
+    body, typed, texts = F.col("body"), F.col("_typed"), F.col("_texts")
+    records, missing, verdict = F.col("_records"), F.col("_missing"), F.col("_verdict")
+    judged = (
+        snapshots.withColumn("_typed", object_array(body, PERCENTILE_RECORD))
+        # Reading prices as text takes three times as long, so it is left to the files that need it.
+        .withColumn("_texts", F.when(typed.isNull(), object_array(body, _FIELDS_AS_TEXT)))
+        .withColumn("_records", F.coalesce(typed.cast(_RECORDS), texts.try_cast(_RECORDS)))
+        .withColumn("_missing", _missing_fields(records, body))
+        .withColumn(
+            "_verdict",
+            F.when(records.isNull(), "MALFORMED")
+            .when(missing != "", "MISSING_FIELD")
+            .when(_has_words(texts) | _overflows(records), "BAD_PRICE")
+            .otherwise(SOUND),
+        )
     )
-    judged = checked.withColumn(
-        "_verdict",
-        F.when(F.col("_raw").isNull(), "MALFORMED")
-        .when(F.col("_missing") != "", "MISSING_FIELD")
-        .when(F.exists("_typed", _has_bad_price), "BAD_PRICE")
-        .otherwise(SOUND),
-    )
-    verdict = F.col("_verdict")
     return with_costly_columns(
         judged,
         verdict=verdict,
-        record_count=F.array_size("_raw").cast("bigint"),
-        missing_fields=F.when(verdict == "MISSING_FIELD", F.col("_missing")),
-        records=F.when(verdict == SOUND, F.col("_typed")),
+        record_count=F.array_size(records).cast("bigint"),
+        missing_fields=F.when(verdict == "MISSING_FIELD", missing),
+        records=F.when(verdict == SOUND, records),
     ).select(*snapshots.columns, *_FINDINGS)
 
 
@@ -67,17 +71,19 @@ def is_sound() -> Column:
 
 def is_usable() -> Column:
     """Whether a parsed snapshot yields any floor: it is sound and some record has both a country and a price."""
-    return is_sound() & F.exists(
-        "records",
-        lambda record: has_text(record["country"]).eqNullSafe(True) & F.array_max(record["prices"]).isNotNull(),
-    )
+    return is_sound() & F.exists("records", lambda record: step_count(record) > 0)
+
+
+def step_count(record: Column) -> Column:
+    """How many ladder steps an element of ``records`` adds: its non-null prices, or 0 without a country."""
+    prices = sum(price.isNotNull().cast("int") for price in _prices(record))
+    return F.when(has_text(record["country"]), prices).otherwise(0)
 
 
 def all_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per record of each sound snapshot: ``obj_key``, ``row_pos``, the ``kept`` columns, country and prices."""
     records = parsed.select("obj_key", *kept, F.posexplode("records").alias("row_pos", "record"))
-    prices = [F.col("record.prices")[at].alias(name) for at, name in enumerate(PRICES)]
-    return records.select("obj_key", "row_pos", *kept, "record.country", *prices)
+    return records.select("obj_key", "row_pos", *kept, "record.country", *_prices(F.col("record")))
 
 
 def country_records(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -86,8 +92,9 @@ def country_records(parsed: DataFrame, *kept: str) -> DataFrame:
 
 
 def first_records(parsed: DataFrame) -> DataFrame:
-    """Each snapshot's first record for each country."""
-    return first_per_key(country_records(parsed), ["obj_key", "country"], ["row_pos"])
+    """The prices in each snapshot's first record for each country."""
+    firsts = [F.min_by(name, "row_pos").alias(name) for name in PRICES]
+    return country_records(parsed).groupBy("obj_key", "country").agg(*firsts)
 
 
 def lowest_medians(parsed: DataFrame) -> DataFrame:
@@ -101,22 +108,26 @@ def with_floor_prices(records: DataFrame, rules: FloorRules = STANDARD_RULES) ->
     return records.withColumns({name: capped(to_cpm(F.col(name)), rules.cap, rules.cap_setback) for name in PRICES})
 
 
-def _typed_record(raw: Column) -> Column:
-    prices = F.transform(F.array(*(raw[name] for name in PRICES)), _price)
-    return F.struct(raw[COUNTRY_FIELD].alias("country"), prices.alias("prices"))
+def _prices(record: Column) -> list[Column]:
+    return [F.nanvl(record[name], F.lit(None)).alias(name) for name in PRICES]
 
 
-def _price(text: Column) -> Column:
-    """Text that is no number becomes infinity, which is rejected like a number too large for a double."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(~text.isin(_NAN_TEXTS), math.inf)
+def _has_words(texts: Column) -> Column:
+    """A cast alone would also accept ``1d`` or ``0x1p3``. Matching all of a file's prices at once is fastest."""
+    prices = F.concat(F.array(F.lit("0")), *(texts[name] for name in PRICES))
+    return F.array_join(prices, "").contains(",") | ~F.array_join(prices, ",").rlike(rf"\A0(?:,(?:{_PRICE}))*+\z")
 
 
-def _has_bad_price(record: Column) -> Column:
-    return (F.array_max(record["prices"]) == math.inf) | (F.array_min(record["prices"]) == -math.inf)
+def _overflows(records: Column) -> Column:
+    return F.arrays_overlap(F.concat(*(records[name] for name in PRICES)), F.lit([math.inf, -math.inf]))
 
 
-def _missing_fields(raw: Column, body: Column) -> Column:
+def _missing_fields(records: Column, body: Column) -> Column:
     """A struct can't tell an absent field from a null one, so a file without one complete record is read again."""
-    has_complete_record = F.exists(raw, lambda record: F.forall(F.array(*map(record.getField, _FIELDS)), F.isnotnull))
+
+    def is_complete(record: Column) -> Column:
+        return record["country"].isNotNull() & sum(record[name] for name in PRICES).isNotNull()
+
     present = F.flatten(F.transform(F.from_json(body, "array<map<string, string>>"), F.map_keys))
-    return F.when(has_complete_record, "").otherwise(F.array_join(F.array_except(F.lit(_FIELDS), present), ","))
+    absent = F.array_join(F.array_except(F.lit(_FIELDS), present), ",")
+    return F.when(F.exists(records, is_complete), "").otherwise(absent)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SCAN_BYTES_PER_TASK = 16 << 20
+
 
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """One row of literal values."""
@@ -34,7 +36,22 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``: good for a scan, and far too high for a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of CPU-heavy work. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def partition_for_work(rows: DataFrame, *keys: str, scan: DataFrame) -> DataFrame:
+    """Partition by ``keys`` ahead of CPU-heavy work, into a partition per core, or more for a large ``scan``.
+
+    Adaptive execution would size the partitions by their bytes, which says little about the work that they cause.
+    """
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(scan) // _SCAN_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)

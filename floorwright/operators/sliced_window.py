@@ -1,32 +1,60 @@
 """Running aggregates over groups that may be too large for one task.
 
-A Spark window sends each group to one task. `SlicedWindow` cuts the group along its sort order, by hour or by price
-band for example, runs the window inside each slice, and completes every row with the totals of the other slices. Only
-those totals, one row per slice, meet in one task.
+A Spark window sends each group to one task. That is the cheapest way for ordinary groups, and they keep it. A hot
+group is sorted across the cluster and cut into slices. The window runs inside each slice, and every row is completed
+with the totals of the other slices. Only those totals, one row per slice, meet in one task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from floorwright.operators.rows import partition_for_work
+from floorwright.operators.skew import HotKeys, piece_rows
+from floorwright.workspace import materialize
+
 _SLICE = "_slice"
 
+Order = Sequence[Column | str]
+
+
+def earlier_rows(group: WindowSpec, order: Order) -> WindowSpec:
+    """The frame of the rows before the current one."""
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def later_rows(group: WindowSpec, order: Order) -> WindowSpec:
+    """The frame of the rows after the current one, by reversing the order: an open end would take quadratic time."""
+    return earlier_rows(group, [F.desc(key) for key in order])
+
+
+def all_rows(group: WindowSpec, order: Order) -> WindowSpec:
+    """The frame of the whole group. It keeps the order, so that it shares one sort with `earlier_rows`."""
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows before the current one, or after it. The current row is left out.
+    """An aggregate of ``value`` over a ``frame`` of the row's group.
 
     Attributes:
         fold: An aggregate function that can also be applied to its own results, such as ``sum``.
-        merge: Combines two results of ``fold``, either of which may be null.
+        merge: Combines the result within the row's slice with that over the slices. Either may be null.
+        empty: What stands for a null result.
     """
 
     value: Column
+    frame: Callable[[WindowSpec, Order], WindowSpec]
     fold: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    after: bool = False
+    empty: int | None = None
+
+    def over(self, value: Column, keys: Sequence[str], order: Order) -> Column:
+        """The aggregate as a plain window expression."""
+        result = self.fold(value).over(self.frame(Window.partitionBy(*keys), order))
+        return result if self.empty is None else F.coalesce(result, F.lit(self.empty))
 
 
 def rows_before() -> Running:
@@ -36,55 +64,66 @@ def rows_before() -> Running:
 
 def sum_before(value: Column) -> Running:
     """The sum over earlier rows; 0 without any."""
-    return Running(value, F.sum, _add)
+    return Running(value, earlier_rows, F.sum, lambda own, others: own + others, empty=0)
 
 
 def sum_after(value: Column) -> Running:
     """The sum over later rows; 0 without any."""
-    return Running(value, F.sum, _add, after=True)
+    return Running(value, later_rows, F.sum, lambda own, others: own + others, empty=0)
+
+
+def group_total(value: Column) -> Running:
+    """The sum over the whole group."""
+    return Running(value, all_rows, F.sum, lambda own, everything: everything, empty=0)
 
 
 def max_before(value: Column) -> Running:
     """The greatest non-null value of earlier rows: the previous one, for a value that rises with the order."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, earlier_rows, F.max, F.greatest)
 
 
 def min_after(value: Column) -> Running:
     """The least non-null value of later rows: the next one, for a value that rises with the order."""
-    return Running(value, F.min, F.least, after=True)
+    return Running(value, later_rows, F.min, F.least)
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """A window over the groups of ``keys``, which must not be null, in ascending ``order_by``.
+    """A window over the groups of ``keys`` in ascending ``order_by``, which should leave few ties.
 
-    ``slice_by`` is any non-null expression that never falls along that order. It doesn't affect the result.
+    Without ``hot``, the rows themselves are counted to find the hot groups.
     """
 
     keys: Sequence[str]
-    order_by: Sequence[Column | str]
-    slice_by: Column
+    order_by: Order
+    hot: HotKeys | None = None
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """``rows`` with one new column for each running aggregate."""
-        slice_keys = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self.slice_by)
-        own, totals, others, merged = {}, [], [], []
+        hot = self.hot or HotKeys.of(rows, self.keys)
+        if hot.found is None:
+            return self._within(rows, self.keys, columns)
+        ordinary = self._within(hot.match(rows, "anti"), self.keys, columns)
+        return ordinary.unionByName(self._in_slices(hot.match(rows, "semi"), columns))
+
+    def _within(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+        return rows.withColumns({name: each.over(each.value, keys, self.order_by) for name, each in columns.items()})
+
+    def _in_slices(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Slice numbers depend on the partitioning, so they are stored before anything is built on them."""
+        order, slice_keys = [*self.keys, *self.order_by], [*self.keys, _SLICE]
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        slice_number = F.call_function("div", F.monotonically_increasing_id(), F.lit(piece_rows(rows.sparkSession)))
+        sliced = materialize(ordered.withColumn(_SLICE, slice_number))
+
+        totals, across, merged = [], [], []
         for name, running in columns.items():
-            total = f"_{name}_elsewhere"
-            own[name] = running.fold(running.value).over(_frame(slice_keys, self.order_by, running.after))
+            total = f"_{name}_of_slices"
             totals.append(running.fold(running.value).alias(total))
-            others.append(running.fold(F.col(total)).over(_frame(self.keys, [_SLICE], running.after)).alias(total))
+            across.append(running.over(F.col(total), self.keys, [_SLICE]).alias(total))
             merged.append(running.merge(F.col(name), F.col(total)).alias(name))
-        other_slices = sliced.groupBy(slice_keys).agg(*totals).select(*slice_keys, *others)
-        return sliced.withColumns(own).join(other_slices, slice_keys).select(*rows.columns, *merged)
-
-
-def _frame(keys: Sequence[str], order: Sequence[Column | str], after: bool) -> WindowSpec:
-    """Later rows are reached by reversing the order, as Spark evaluates an open-ended frame in quadratic time."""
-    direction = F.desc if after else F.asc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+        slices = sliced.groupBy(slice_keys).agg(*totals).select(*slice_keys, *across)
+        same_slice = [F.col(f"own.{key}").eqNullSafe(F.col(f"slices.{key}")) for key in slice_keys]
+        own = self._within(partition_for_work(sliced, *slice_keys, scan=sliced), slice_keys, columns)
+        completed = own.alias("own").join(slices.alias("slices"), same_slice)
+        return completed.select(*(f"own.{name}" for name in rows.columns), *merged)

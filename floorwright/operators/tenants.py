@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwright.operators.skew import salted_join
 from floorwright.rules import DEFAULT_AD_TYPE, DEFAULT_PLATFORM
 from floorwright.schemas import FEED, TENANTS
 
@@ -42,6 +43,11 @@ def distinct_feeds(tenants: DataFrame) -> DataFrame:
     return tenant_feeds(tenants).select(FEED).distinct()
 
 
+def beside_tenants(feed_rows: DataFrame, tenants: DataFrame, how: str = "inner") -> DataFrame:
+    """Each tenant's copy of its feed's rows. With ``how="left"`` a tenant without any gets one row of nulls."""
+    return salted_join(tenant_feeds(tenants), feed_rows, FEED, how, spread_by="tenant_id")
+
+
 def per_tenant(feed_rows: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Each tenant's copy of its feed's rows, with ``tenant_id`` in place of the feed columns."""
-    return tenant_feeds(tenants).join(feed_rows, FEED).drop(*FEED)
+    """`beside_tenants` with ``tenant_id`` in place of the feed columns."""
+    return beside_tenants(feed_rows, tenants).drop(*FEED)

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from floorwright.functions.text import name_number
 from floorwright.operators.rows import first_per_key
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, rows_before
 from floorwright.operators.tenants import UNIT_POOL, tenant_pools
 from floorwright.rules import STANDARD_RULES, FloorRules
 
-_SLICE_DIGITS = 4
-_SLICE_POSITION_BITS = 20
-
 
 def has_name_token(rules: FloorRules = STANDARD_RULES) -> Column:
     """Whether the unit's name opts it in."""
@@ -48,9 +46,10 @@ def managed_units(tenants: DataFrame, units: DataFrame, rules: FloorRules = STAN
         F.col("name").alias("ad_unit_name"),
         name_number("name").alias("suffix"),
     )
-    by_number = SlicedWindow(UNIT_POOL, order_by=[F.length("suffix"), "suffix", "unit_pos"], slice_by=_number_range())
+    hot = HotKeys.of(pooled, UNIT_POOL)
+    by_number = SlicedWindow(UNIT_POOL, order_by=[F.length("suffix"), "suffix", "unit_pos"], hot=hot)
     numbered = by_number.add(pooled, unit_idx=rows_before())
-    return numbered.join(tenant_pools(tenants), UNIT_POOL).select(
+    return salted_join(numbered, tenant_pools(tenants), UNIT_POOL, spread_by="unit_pos", hot=hot).select(
         "tenant_id", F.col("unit_idx").cast("int"), "unit_pos", "ad_unit_id", "ad_unit_name", "suffix"
     )
 
@@ -58,12 +57,5 @@ def managed_units(tenants: DataFrame, units: DataFrame, rules: FloorRules = STAN
 def unit_counts(tenants: DataFrame, units: DataFrame, rules: FloorRules = STANDARD_RULES) -> DataFrame:
     """``unit_count`` for every tenant, without ordering any unit."""
     sizes = pooled_units(units, rules).groupBy(UNIT_POOL).count()
-    counted = tenant_pools(tenants).join(sizes, UNIT_POOL, "left")
+    counted = salted_join(tenant_pools(tenants), sizes, UNIT_POOL, "left", spread_by="tenant_id")
     return counted.select("tenant_id", F.zeroifnull("count").alias("unit_count"))
-
-
-def _number_range() -> Column:
-    """Long serial numbers are sliced by their leading digits, and short ones, which repeat, by export position too."""
-    digits = F.length("suffix")
-    positions = F.when(digits <= _SLICE_DIGITS, F.shiftright("unit_pos", _SLICE_POSITION_BITS)).otherwise(0)
-    return F.struct(digits, F.substring("suffix", 1, _SLICE_DIGITS), positions)

@@ -40,7 +40,8 @@ def deliver_outbox(
     payloads failed and all its units could be read. Returns each payload's ``outcome`` and ``error``, and
     ``confirmed``: whether the service now holds its floors.
     """
-    payloads = outbox.join(tenants.select("tenant_id", "customer_id"), "tenant_id").withColumn("ad_unit_id", F.col("id"))
+    accounts = tenants.select("tenant_id", "customer_id")
+    payloads = outbox.join(accounts, "tenant_id").withColumn("ad_unit_id", F.col("id"))
     receipts = store(send_payloads(payloads, service, connections), f"{output}/receipts")
 
     senders = tenants.join(receipts, "tenant_id", "semi")

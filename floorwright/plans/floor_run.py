@@ -1,6 +1,6 @@
 """One run of the floor job for any number of tenants."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from floorwright.operators import floors
 from floorwright.operators.audit import audit_elements
 from floorwright.operators.ladders import ladder_depths, snapshot_ladders
-from floorwright.operators.listing import fetch_bodies, newest_snapshots
+from floorwright.operators.listing import by_file, fetch_bodies, newest_snapshots
 from floorwright.operators.records import is_sound, parse_snapshots
 from floorwright.operators.units import managed_units, unit_counts
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import store
 from floorwright.sources.folder import list_objects, read_objects
-from floorwright.workspace import materialize
+from floorwright.workspace import materialize, materialize_all, together
 
 AUDIT_FOLDER = "audit"
 
@@ -96,19 +96,26 @@ class FloorRun:
 
         These are the tables ``status``, ``rejected_snapshots``, ``configurations``, ``outbox`` and ``units``, and the
         files in ``audit``. A failing tenant only shows in ``status``; with ``strict`` it raises `TenantRunError`
-        before any floor is written.
+        before the outbox, the units or any audit copy is touched.
         """
-        run = FloorRun(self.tenants, self.units, self.choices, materialize(self.snapshots.drop("body")), self.rules)
-        statuses = store(run.statuses(), f"{output}/status")
-        store(run.snapshots.where(~is_sound()).drop("records"), f"{output}/rejected_snapshots")
+        spark = self.tenants.sparkSession
+        snapshots, managed = materialize_all(self.snapshots.drop("body"), self.managed)
+        run = replace(self, snapshots=by_file(snapshots))
+        configurations, statuses, _ = together(
+            spark,
+            lambda: store(floors.configure_units(self.choices, managed, run.steps), f"{output}/configurations"),
+            lambda: store(run.statuses(), f"{output}/status"),
+            lambda: store(snapshots.where(~is_sound()).drop("records"), f"{output}/rejected_snapshots"),
+        )
         if strict and (failed := statuses.where(F.col("status") != floors.OK).first()):
             raise TenantRunError(failed.status, failed.obj_key)
 
-        managed = materialize(run.managed)
-        configurations = store(floors.configure_units(run.choices, managed, run.steps), f"{output}/configurations")
-        write_outbox(floors.update_payloads(configurations, self.units), output)
-        merged = store(floors.merge_floors(self.units, configurations), f"{output}/units")
-        write_audit_copies(self.tenants, configurations, managed, merged, output)
+        def merge_and_audit() -> None:
+            merged = store(floors.merge_floors(self.units, configurations), f"{output}/units")
+            write_audit_copies(self.tenants, configurations, managed, merged, output)
+
+        payloads = floors.update_payloads(configurations, self.units)
+        together(spark, merge_and_audit, lambda: write_outbox(payloads, output))
         return configurations
 
 

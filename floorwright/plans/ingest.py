@@ -13,7 +13,7 @@ from floorwright.operators.tenants import tenant_feeds
 from floorwright.schemas import FEED, SETTINGS
 from floorwright.sinks.tables import Table, store
 from floorwright.sources.inputs import Inputs
-from floorwright.workspace import materialize, new_folder
+from floorwright.workspace import materialize, new_folder, together
 
 RETENTION_HOURS = 14 * 24
 
@@ -30,8 +30,12 @@ def percentile_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     """Load all percentile files into one table of capped CPM prices, partitioned by day, and quarantine the rest."""
     output = output or new_folder(spark, "percentile-ingest")
     parsed = materialize(without_sound_bodies(parse_all_snapshots(Inputs(spark, data_dir).objects)))
-    store(rejects(parsed), f"{output}/quarantine")
-    return store(clean_records(parsed), f"{output}/percentiles", partition_by=[DAY]).drop(DAY)
+    percentiles, _ = together(
+        spark,
+        lambda: store(clean_records(parsed), f"{output}/percentiles", partition_by=[DAY]),
+        lambda: store(rejects(parsed), f"{output}/quarantine"),
+    )
+    return percentiles.drop(DAY)
 
 
 def audit_upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

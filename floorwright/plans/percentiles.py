@@ -9,9 +9,10 @@ from floorwright.operators.ladders import group_by_price
 from floorwright.operators.quantiles import exact_quantiles
 from floorwright.operators.records import with_floor_prices
 from floorwright.operators.requests import is_paid, known_country_requests, sales
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.operators.units import managed_units
-from floorwright.schemas import COUNTRY_FIELD, DECILES, FEED, MARKET, PERCENTS, PRICES
+from floorwright.schemas import COUNTRY_FIELD, DECILES, FEED, MARKET, PERCENTILE_RECORD, PERCENTS, PRICES
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import Table
 from floorwright.sources.folder import read_objects
@@ -24,12 +25,13 @@ TRAILING_DAYS = 7
 # A KLL sketch of this size is exact up to as many values, and beyond that misses a rank by about 0.35% of the sample.
 _SKETCH_SIZE = 800
 
-_RECORD_FIELDS = ", ".join([f"`{COUNTRY_FIELD}` string", *(f"{name} double" for name in PRICES), "samples bigint"])
+_RECORD_FIELDS = f"{PERCENTILE_RECORD}, samples bigint"
 
 
 def revenue_deciles(requests: DataFrame) -> DataFrame:
     """``samples`` and the exact ``p10`` to ``p90`` of paid revenue, per feed and country as spelled."""
-    return exact_quantiles(sales(requests), MARKET, "revenue", DECILES)
+    hot = HotKeys.of(requests, MARKET)
+    return exact_quantiles(sales(requests), MARKET, "revenue", DECILES, tell_apart_by=["request_id"], hot=hot)
 
 
 def percentile_files_from_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,7 +94,9 @@ def percentiles_with_fallback(spark: SparkSession, data_dir: str, min_samples: i
     markets = materialize(markets.withColumn("area", areas[F.col("basis")]).select(*sample, "country"))
 
     pooled = prices.where(F.col("sold") > 0).select(*FEED, F.explode(areas).alias("basis", "area"), "revenue", "sold")
-    deciles = exact_quantiles(pooled.join(markets, sample, "semi"), sample, "revenue", DECILES, weight="sold")
+    hot = HotKeys.of(prices, FEED)
+    used = salted_join(pooled, markets.select(sample), sample, "semi", spread_by="revenue", hot=hot)
+    deciles = exact_quantiles(used, sample, "revenue", DECILES, weight="sold", hot=hot)
     samples = F.zeroifnull("samples").alias("samples")
     return markets.join(deciles, sample, "left").select(*MARKET, "basis", samples, *PRICES)
 

@@ -9,7 +9,7 @@ from floorwright.operators.units import current_units
 from floorwright.schemas import SETTINGS
 from floorwright.sinks.tables import store
 from floorwright.sources.inputs import Inputs
-from floorwright.workspace import materialize, new_folder
+from floorwright.workspace import materialize, new_folder, together
 
 EDITED_UNIT = ["id", *SETTINGS, "updates_applied", "last_update_id"]
 
@@ -30,9 +30,12 @@ def apply_unit_updates(spark: SparkSession, data_dir: str, output: str | None =
     """Store the unit table as it is after all queued edits, and quarantine edits of unknown units."""
     output = output or new_folder(spark, "unit-updates")
     inputs = Inputs(spark, data_dir)
-    store(distinct_edits(unknown_unit_edits(inputs.updates, inputs.units)), f"{output}/rejected_updates")
     edited = apply_effects(current_units(inputs.units), net_effects(distinct_edits(inputs.updates)))
-    return store(edited, f"{output}/units").select(EDITED_UNIT)
+    rejected = distinct_edits(unknown_unit_edits(inputs.updates, inputs.units))
+    units, _ = together(
+        spark, lambda: store(edited, f"{output}/units"), lambda: store(rejected, f"{output}/rejected_updates")
+    )
+    return units.select(EDITED_UNIT)
 
 
 def unit_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

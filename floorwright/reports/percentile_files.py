@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from floorwright.functions.object_keys import folder_date, newest_first
 from floorwright.functions.prices import to_cpm
 from floorwright.functions.text import has_text
-from floorwright.functions.times import hour_number, whole_hours
+from floorwright.functions.times import whole_hours
 from floorwright.operators.countries import in_known_countries, known_codes
 from floorwright.operators.fallback import newest_passing
-from floorwright.operators.listing import feed_snapshots, latest_modification, newest_snapshots, with_feeds
+from floorwright.operators.listing import feed_snapshots, hot_apps, latest_modification, newest_snapshots, with_feeds
 from floorwright.operators.quantiles import exact_quantiles
 from floorwright.operators.records import all_records, country_records, is_sound, parse_all_snapshots
+from floorwright.operators.skew import salted_join
 from floorwright.operators.sliced_window import SlicedWindow, max_before
-from floorwright.operators.tenants import per_tenant, tenant_feeds
+from floorwright.operators.tenants import beside_tenants, per_tenant, tenant_feeds
 from floorwright.plans.floor_update import newest_run
 from floorwright.rules import STANDARD_RULES
-from floorwright.schemas import FEED, MARKET, PRICES
+from floorwright.schemas import APP, FEED, MARKET, PRICES
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize
 
@@ -26,11 +27,12 @@ MIN_OUTLIER_SAMPLE = 4
 
 
 def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per tenant whether its feed is stale, its longest gap, and whether its newest file is a rewritten old one."""
+    """Report whether each tenant's feed is stale, its longest gap, and whether its newest file is an old one redone."""
     inputs = Inputs(spark, data_dir)
     modified = F.col("last_modified")
-    snapshots = feed_snapshots(inputs.tenants, inputs.objects).withColumn("folder_date", folder_date())
-    in_time = SlicedWindow(FEED, [modified], slice_by=hour_number(modified))
+    hot = hot_apps(inputs.objects)
+    snapshots = feed_snapshots(inputs.tenants, inputs.objects, hot).withColumn("folder_date", folder_date())
+    in_time = SlicedWindow(FEED, [modified, "obj_key"], hot)
     feeds = (
         in_time.add(snapshots, previous=max_before(modified))
         .groupBy(FEED)
@@ -43,7 +45,7 @@ def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     age = whole_hours(F.col("newest"), latest_modification(inputs.objects))
-    aged = tenant_feeds(inputs.tenants).join(feeds, FEED, "left").withColumn("age_hours", age)
+    aged = beside_tenants(feeds, inputs.tenants, "left").withColumn("age_hours", age)
     return aged.select(
         "tenant_id",
         "age_hours",
@@ -120,10 +122,14 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     median, usual = F.col("p50"), F.col("usual")
-    records = country_records(with_feeds(parse_all_snapshots(inputs.objects), inputs.tenants), *FEED)
-    medians = materialize(records.where(median > 0).select(*MARKET, "obj_key", "row_pos", "p50"))
-    usuals = exact_quantiles(medians, MARKET, "p50", {"usual": 50}).where(F.col("samples") >= MIN_OUTLIER_SAMPLE)
-    outliers = medians.join(usuals, MARKET).where((median > usual * OUTLIER_FACTOR) | (median < usual / OUTLIER_FACTOR))
+    records = country_records(parse_all_snapshots(inputs.objects), *APP).where(median > 0)
+    records = materialize(records.select(*APP, "obj_key", "row_pos", "country", "p50"))
+    hot = hot_apps(records)
+    medians = with_feeds(records, inputs.tenants, hot)
+    usuals = exact_quantiles(medians, MARKET, "p50", {"usual": 50}, tell_apart_by=["obj_key"], hot=hot)
+    well_known = usuals.where(F.col("samples") >= MIN_OUTLIER_SAMPLE)
+    is_far = (median > usual * OUTLIER_FACTOR) | (median < usual / OUTLIER_FACTOR)
+    outliers = salted_join(medians, well_known, MARKET, spread_by="obj_key", hot=hot).where(is_far)
     newest = newest_snapshots(inputs.tenants, inputs.objects).select("tenant_id", F.col("obj_key").alias("newest_key"))
     return (
         per_tenant(outliers, inputs.tenants)
@@ -159,9 +165,10 @@ def market_price_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     quartiles = {"q25": 25, "q50": 50, "q75": 75}
     # Every tenant has one newest file, so summing over distinct files counts distinct tenants.
     tenant_counts = pooled.drop("p50").distinct().groupBy(group).agg(F.sum("tenants").alias("tenant_count"))
+    prices = pooled.groupBy(*group, "p50").agg(F.sum("tenants").alias("copies"))
     in_cpm = [to_cpm(F.col(name)).alias(name) for name in quartiles]
     return (
-        exact_quantiles(pooled, group, "p50", quartiles, weight="tenants")
+        exact_quantiles(prices, group, "p50", quartiles, weight="copies")
         .join(tenant_counts, group)
         .select(*group, F.col("samples").alias("record_count"), "tenant_count", *in_cpm)
     )

@@ -9,18 +9,17 @@ from floorwright.functions.prices import capped, cpm_text, to_cpm
 from floorwright.operators.components import connected_components, link_to_least
 from floorwright.operators.ladders import ladder_steps
 from floorwright.operators.records import country_records
-from floorwright.operators.sliced_window import SlicedWindow, rows_before, sum_after
+from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.sliced_window import SlicedWindow, group_total, rows_before
 from floorwright.operators.tenants import UNIT_POOL, tenant_feeds, tenant_pools
 from floorwright.operators.units import has_excluded_suffix, has_name_token, pooled_units, unit_counts
 from floorwright.plans.floor_update import newest_run
 from floorwright.schemas import FEED, PRICES
 from floorwright.sources.inputs import Inputs
-from floorwright.workspace import materialize
+from floorwright.workspace import materialize, materialize_all
 
 CAPS = (200, 300, 500, 1000)
 
-_TENANT_SLICE_BITS = 16
-
 
 def tenant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find units that one batch would write more than once, whether the writes agree, and which one stands."""
@@ -44,11 +43,18 @@ def unit_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every unit why it is or isn't managed. ``near_miss`` marks those lost only to case or padding."""
     inputs = Inputs(spark, data_dir)
     loosely = {"loose_package": F.trim(F.lower("package_name")), "loose_format": F.trim("format")}
-    package, loose_pool = ["customer_id", "package_name"], ["customer_id", *loosely]
+    app = ["customer_id", "loose_package"]
+    matches = {
+        "package_tenants": [*app, "package_name"],
+        "pool_tenants": [*app, "package_name", "format"],
+        "loose_tenants": [*app, "loose_format"],
+    }
     pools = tenant_pools(inputs.tenants).withColumns(loosely)
     units = inputs.units.withColumn("format", F.lower("ad_format")).withColumns(loosely)
-    for name, keys in {"package_tenants": package, "pool_tenants": UNIT_POOL, "loose_tenants": loose_pool}.items():
-        units = units.join(pools.groupBy(keys).agg(F.count("*").alias(name)), keys, "left")
+    hot = HotKeys.of(units, app)
+    for name, keys in matches.items():
+        counts = pools.groupBy(keys).agg(F.count("*").alias(name))
+        units = salted_join(units, counts, keys, "left", spread_by="unit_pos", hot=hot)
 
     opted_in = has_name_token().eqNullSafe(True)
     reason = (
@@ -157,16 +163,18 @@ def tenant_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     pool_ids = pooled_units(inputs.units).select(*UNIT_POOL, "id")
     # The first tenant of a pool stands in for all of them, so that no unit is repeated for each of its tenants.
     first_tenants = pools.groupBy(UNIT_POOL).agg(F.min("tenant_id").alias("tenant_id"))
+    owners, stocked = materialize_all(
+        salted_join(pool_ids, first_tenants, UNIT_POOL, spread_by="id").select("id", "tenant_id").distinct(),
+        pools.join(pool_ids.select(UNIT_POOL).distinct(), UNIT_POOL, "semi"),
+    )
     edges = (
         link_to_least(tenant_feeds(inputs.tenants), FEED, "tenant_id")
-        .union(link_to_least(pools.join(pool_ids, UNIT_POOL, "semi"), UNIT_POOL, "tenant_id"))
-        .union(link_to_least(pool_ids.join(first_tenants, UNIT_POOL), ["id"], "tenant_id"))
+        .union(link_to_least(stocked, UNIT_POOL, "tenant_id"))
+        .union(link_to_least(owners, ["id"], "tenant_id"))
     )
     roots = connected_components(edges).withColumnRenamed("node", "tenant_id")
     group_id = F.coalesce("root", "tenant_id").alias("group_id")
     grouped = materialize(inputs.tenants.join(roots, "tenant_id", "left").select("tenant_id", group_id))
-    in_order = SlicedWindow(["group_id"], ["tenant_id"], slice_by=F.shiftright("tenant_id", _TENANT_SLICE_BITS))
-    run_order = F.col("earlier") + 1
-    return in_order.add(grouped, earlier=rows_before(), later=sum_after(F.lit(1))).select(
-        "tenant_id", "group_id", (run_order + F.col("later")).alias("group_size"), run_order.alias("run_order")
-    )
+    in_order = SlicedWindow(["group_id"], ["tenant_id"])
+    numbered = in_order.add(grouped, group_size=group_total(F.lit(1)), earlier=rows_before())
+    return numbered.select("tenant_id", "group_id", "group_size", (F.col("earlier") + 1).alias("run_order"))

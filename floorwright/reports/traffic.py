@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 from floorwright.functions.floor_lists import floors_by_country
 from floorwright.functions.prices import to_cpm
 from floorwright.functions.text import has_text
-from floorwright.operators.as_of import join_as_of
+from floorwright.operators.as_of import join_as_of, with_valid_to
 from floorwright.operators.edits import distinct_edits, write_of
 from floorwright.operators.floors import last_writes
-from floorwright.operators.listing import one_per_moment, with_feeds
+from floorwright.operators.listing import hot_apps, one_per_moment, with_feeds
 from floorwright.operators.records import country_records, first_records, is_sound, parse_all_snapshots
 from floorwright.operators.requests import applied_floor, each_once, earned, is_paid, sales, yield_measures
-from floorwright.operators.sliced_window import Running, SlicedWindow
+from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.sliced_window import Running, SlicedWindow, group_total, later_rows
 from floorwright.operators.tenants import per_tenant, tenant_feeds
 from floorwright.operators.units import current_units, managed_units
 from floorwright.plans.floor_update import newest_run
-from floorwright.schemas import DECILES, FEED, PRICES
+from floorwright.schemas import DECILES, FEED, MARKET, PRICES
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, and count small sets almost exactly.
 _USER_SKETCH_BITS = 14
-_STEP_SLICE_BITS = 12
 
 _STEP = ["tenant_id", "unit_idx", "ad_unit_id"]
 
@@ -37,8 +37,8 @@ def ladder_step_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     managed = managed_units(inputs.tenants, inputs.units).select(_STEP)
     steps = materialize(managed.join(traffic, "ad_unit_id", "left").fillna(0, ["requests", "paid", "revenue"]))
-    totals = steps.groupBy("tenant_id").agg(F.sum("revenue").alias("tenant_revenue"))
-    return steps.join(totals, "tenant_id").select(
+    ladder = SlicedWindow(["tenant_id"], ["unit_idx"])
+    return ladder.add(steps, tenant_revenue=group_total(F.col("revenue"))).select(
         *_STEP,
         "requests",
         "paid",
@@ -67,9 +67,9 @@ def approx_users_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_agg("payer", _USER_SKETCH_BITS).alias("payers"),
         )
     )
-    ladder = SlicedWindow(["tenant_id"], ["unit_idx"], slice_by=F.shiftright("unit_idx", _STEP_SLICE_BITS))
-    later_payers = Running(F.col("payers"), F.hll_union_agg, _union_sketches, after=True)
-    sketched = ladder.add(materialize(steps.join(per_unit, "ad_unit_id")), later_payers=later_payers)
+    ladder = SlicedWindow(["tenant_id"], ["unit_idx"], HotKeys.of(steps, ["tenant_id"]))
+    later_payers = Running(F.col("payers"), later_rows, F.hll_union_agg, _union_sketches)
+    sketched = ladder.add(salted_join(steps, per_unit, ["ad_unit_id"], spread_by="unit_idx"), later_payers=later_payers)
     from_here = F.hll_sketch_estimate(_union_sketches(F.col("payers"), F.col("later_payers")))
     return sketched.select(*_STEP, "users_seen", from_here.alias("users_paid_from_here"))
 
@@ -81,39 +81,37 @@ def floor_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     writes = inputs.updates.select("ad_unit_id", write_of("bid_floors").alias("write")).dropna()
-    changes = materialize(distinct_edits(writes.select("ad_unit_id", "write.*")))
+    edits = distinct_edits(writes.select("ad_unit_id", "write.*"))
+    edited = edits.withColumnsRenamed({"requested_at": "valid_from", "value": "bid_floors"})
     exported = current_units(inputs.units, "bid_floors").withColumnRenamed("id", "ad_unit_id")
-    edited = changes.select("ad_unit_id", F.col("update_id").alias("set_by"), F.col("value").alias("bid_floors"))
-    floors = _floor_rows(edited.unionByName(exported, allowMissingColumns=True), "set_by").alias("floor")
-
-    regular = inputs.requests.where(~F.col("test_group").eqNullSafe("test"))
-    known = regular.join(exported.select("ad_unit_id"), "ad_unit_id", "semi")
-    requests = each_once(known, "ad_unit_id", "requested_at", _lower_country(), "floor_cpm", "revenue")
-    timed = join_as_of(requests, changes, ["ad_unit_id"], "requested_at", "requested_at", "update_id").alias("request")
-    its_floor = (
-        (F.col("request.ad_unit_id") == F.col("floor.ad_unit_id"))
-        & (F.col("request.country") == F.col("floor.country"))
-        & F.col("update_id").eqNullSafe(F.col("set_by"))
-    )
+    versions = edited.unionByName(exported, allowMissingColumns=True)
+    versions = with_valid_to(versions, ["ad_unit_id"], "update_id", hot=HotKeys.of(inputs.updates, ["ad_unit_id"]))
+    floors = _floor_rows(versions, "valid_from", "valid_to")
+
+    regular = inputs.requests.where(F.col("ad_unit_id").isNotNull() & ~F.col("test_group").eqNullSafe("test"))
+    requests = each_once(regular, "ad_unit_id", "requested_at", _lower_country(), "floor_cpm", "revenue")
+    hot = HotKeys.of(regular, ["ad_unit_id"])
     applied = F.zeroifnull(F.nanvl("floor_cpm", F.lit(0.0)))
     return (
-        timed.join(floors, its_floor, "left")
-        .groupBy("request.ad_unit_id")
+        join_as_of(requests, floors, ["ad_unit_id", "country"], hot)
+        .groupBy("ad_unit_id")
         .agg(
             F.count("*").alias("requests"),
             F.count("cpm").alias("floored"),
             F.count_if(applied != F.zeroifnull("cpm")).alias("mismatched"),
             F.count_if(is_paid() & _below_floor()).alias("sold_below"),
         )
+        .join(inputs.units.select(F.col("id").alias("ad_unit_id")).distinct(), "ad_unit_id")
     )
 
 
 def floor_change_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before new floors are sent, measure how much past revenue came from ads that they would have refused."""
     writes = materialize(last_writes(newest_run(spark, data_dir).configurations()))
-    sold = each_once(Inputs(spark, data_dir).requests.where(is_paid()), "ad_unit_id", _lower_country(), "revenue")
+    paid = Inputs(spark, data_dir).requests.where(is_paid() & F.col("ad_unit_id").isNotNull())
+    sold, hot = each_once(paid, "ad_unit_id", _lower_country(), "revenue"), HotKeys.of(paid, ["ad_unit_id"])
     exposure = (
-        sold.join(_floor_rows(writes), ["ad_unit_id", "country"], "left")
+        salted_join(sold, _floor_rows(writes), ["ad_unit_id", "country"], "left", spread_by="request_id", hot=hot)
         .groupBy("ad_unit_id")
         .agg(
             F.count("*").alias("paid"),
@@ -133,8 +131,10 @@ def snapshot_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     sound = materialize(parse_all_snapshots(inputs.objects).where(is_sound()).drop("body"))
-    files = materialize(one_per_moment(with_feeds(sound, inputs.tenants)))
-    timed = join_as_of(sales(inputs.requests, "requested_at"), files, FEED, "requested_at", "last_modified", "obj_key")
+    hot = hot_apps(sound)
+    files = one_per_moment(with_feeds(sound, inputs.tenants, hot)).withColumnRenamed("last_modified", "valid_from")
+    prices = with_valid_to(files, FEED, hot=hot).join(first_records(sound), "obj_key").drop("obj_key")
+    paired = join_as_of(sales(inputs.requests, "requested_at"), prices, MARKET, HotKeys.of(inputs.requests, MARKET))
     tallies = [
         F.struct(
             F.lit(percent).alias("pct"),
@@ -143,7 +143,6 @@ def snapshot_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for price, percent in DECILES.items()
     ]
-    paired = timed.join(first_records(sound), ["obj_key", "country"])
     per_feed = paired.groupBy(FEED).agg(F.array(*tallies).alias("tallies")).select(*FEED, F.inline("tallies"))
     share = F.col("at_or_below") / F.col("requests")
     return per_tenant(per_feed.where(F.col("requests") > 0).withColumn("observed_share", share), inputs.tenants)

@@ -10,8 +10,10 @@ DECILES = dict(zip(PRICES, PERCENTS))
 # The country field of a percentile record. The dot is part of the name.
 COUNTRY_FIELD = "user.country"
 
+APP = ["customer_id", "app_id"]
+
 # A feed is one kind of ad in one app: percentile files and requests both belong to one.
-FEED = ["customer_id", "app_id", "platform", "ad_type"]
+FEED = [*APP, "platform", "ad_type"]
 
 # A market is one feed in one country: the level at which prices are measured.
 MARKET = [*FEED, "country"]
@@ -35,6 +37,9 @@ _CAPPINGS = "array<struct<cap_type string, max_ads int, minute_gap int>>"
 _LISTS = f"bid_floors {_FLOORS}, ad_network_settings {_NETWORKS}, frequency_capping_settings {_CAPPINGS}"
 _SETTINGS = f"name string, disabled boolean, {_LISTS}"
 
+PRICE_FIELDS = ", ".join(f"{name} double" for name in PRICES)
+PERCENTILE_RECORD = f"`{COUNTRY_FIELD}` string, {PRICE_FIELDS}"
+
 UNIT_DOCUMENT = f"id string, platform string, ad_format string, package_name string, {_SETTINGS}, extra_json string"
 
 TENANTS = "tenant_id bigint, customer_id bigint, app_id bigint, package_name string, platform string, ad_type string"

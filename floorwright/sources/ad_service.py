@@ -151,4 +151,5 @@ def _fetch(wanted: DataFrame, get: Callable[[int, str], str], connections: int)
             yield batch.append_column("json", documents).append_column("error", errors)
 
     units = wanted.select("customer_id", "ad_unit_id").distinct().repartition(connections, "customer_id", "ad_unit_id")
-    return materialize(units.mapInArrow(fetch_batches, "customer_id bigint, ad_unit_id string, json string, error string"))
+    answers = units.mapInArrow(fetch_batches, "customer_id bigint, ad_unit_id string, json string, error string")
+    return materialize(answers)

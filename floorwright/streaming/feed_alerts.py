@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorwright.functions.object_keys import newest_first
 from floorwright.functions.prices import to_cpm
-from floorwright.functions.times import hour_number, hours, whole_hours
-from floorwright.operators.listing import feed_snapshots, latest_modification, one_per_moment, with_feeds
+from floorwright.functions.times import hours, whole_hours
+from floorwright.operators.listing import feed_snapshots, hot_apps, latest_modification, one_per_moment, with_feeds
 from floorwright.operators.records import is_sound, lowest_medians, parse_all_snapshots
 from floorwright.operators.rows import first_per_key
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, max_before, min_after
 from floorwright.operators.tenants import per_tenant
 from floorwright.schemas import FEED, MARKET
@@ -39,12 +40,14 @@ class PriceJumpAlerts(StreamJob):
         return self.alerts.read()
 
     def _compare(self, objects: DataFrame, batch_id: int) -> None:
+        hot = hot_apps(objects)
         with cached(parse_all_snapshots(objects).where(is_sound()).drop("body")) as sound:
-            medians = one_per_moment(with_feeds(sound, self.tenants)).join(lowest_medians(sound), "obj_key")
-            known = self.last_medians.read(before=batch_id, like=medians)
-            with cached(_later_than_known(medians, known)) as fresh:
-                timeline = known.join(fresh, MARKET, "semi").unionByName(fresh)
-                self.alerts.append(per_tenant(_jumps(timeline), self.tenants), batch_id)
+            files = one_per_moment(with_feeds(sound, self.tenants, hot))
+            medians = lowest_medians(sound)
+            known = self.last_medians.read(before=batch_id, like=files.join(medians, "obj_key"))
+            with cached(_later_than_known(files, known, hot).join(medians, "obj_key")) as fresh:
+                timeline = known.join(fresh.select(MARKET).distinct(), MARKET, "semi").unionByName(fresh)
+                self.alerts.append(per_tenant(_jumps(timeline, hot), self.tenants), batch_id)
                 self.last_medians.upsert(first_per_key(fresh, MARKET, newest_first()), batch_id)
 
 
@@ -69,10 +72,11 @@ class FeedOutages(StreamJob):
 
     def _watch(self, listing: DataFrame, batch_id: int) -> None:
         modified = F.col("last_modified")
-        arrived = feed_snapshots(self.tenants, listing).drop("obj_key")
+        hot = hot_apps(listing)
+        arrived = feed_snapshots(self.tenants, listing, hot).drop("obj_key")
         known = self.last_files.read(before=batch_id, like=arrived)
-        with cached(_later_than_known(arrived, known).distinct()) as fresh:
-            in_time = SlicedWindow(FEED, [modified], slice_by=hour_number(modified))
+        with cached(_later_than_known(arrived.distinct(), known, hot)) as fresh:
+            in_time = SlicedWindow(FEED, [modified], hot)
             gaps = in_time.add(known.unionByName(fresh), resumed_at=min_after(modified))
             end = F.coalesce("resumed_at", latest_modification(listing))
             outages = gaps.where(end > modified + hours(SILENCE_HOURS)).select(
@@ -100,15 +104,15 @@ def _last_times(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(FEED).agg(F.max("last_modified").alias(name))
 
 
-def _later_than_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+def _later_than_known(files: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
     """Leave out files that land again or out of order, which would otherwise raise false alerts."""
     seen = F.col("seen_until")
-    beside = rows.join(_last_times(known, "seen_until"), FEED, "left")
+    beside = salted_join(files, _last_times(known, "seen_until"), FEED, "left", spread_by="last_modified", hot=hot)
     return beside.where(seen.isNull() | (F.col("last_modified") > seen)).drop("seen_until")
 
 
-def _jumps(medians: DataFrame) -> DataFrame:
-    in_time = SlicedWindow(MARKET, ["last_modified"], slice_by=hour_number(F.col("last_modified")))
+def _jumps(medians: DataFrame, hot: HotKeys) -> DataFrame:
+    in_time = SlicedWindow(MARKET, ["last_modified"], hot)
     paired = in_time.add(medians, previous=max_before(F.struct("last_modified", "obj_key", "p50")))
     new, old = F.col("p50"), F.col("previous.p50")
     direction = F.when(new > old * JUMP_FACTOR, "UP").when(new < old / JUMP_FACTOR, "DOWN")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorwright.functions.text import has_text
-from floorwright.functions.times import hour_number, hours
+from floorwright.functions.times import hours
 from floorwright.operators.requests import applied_floor, is_paid
+from floorwright.operators.skew import HotKeys
 from floorwright.operators.sliced_window import SlicedWindow, sum_before
 from floorwright.sources.inputs import Inputs
 from floorwright.streaming.job import MAX_DELAY_HOURS, StreamJob, is_timely
@@ -62,8 +63,8 @@ class NoFillAlerts(StreamJob):
         pending = earlier.where(~F.col("final")).select(arrived.columns)
         # Whatever was already settled can only arrive as a repeat.
         timeline = pending.union(arrived.where(~_is_settled(pending))).distinct()
-        order = ["started_at", "first_request_id"]
-        in_time = SlicedWindow(_PLACEMENT, order, slice_by=hour_number(F.col("started_at")))
+        hot = HotKeys.of(pending.union(arrived), _PLACEMENT)
+        in_time = SlicedWindow(_PLACEMENT, ["started_at", "first_request_id"], hot)
         numbered = in_time.add(timeline, run=sum_before(F.col("recovered").cast("int")))
         own_row = F.when(~_is_settled(arrived), F.col("first_request_id"))
         folded = _fold(numbered.withColumn("own_row", own_row).groupBy(*_PLACEMENT, "run", "own_row"))

@@ -8,7 +8,7 @@ from floorwright.functions.object_keys import newest_first
 from floorwright.operators.floors import configure_units, country_floors, update_payloads
 from floorwright.operators.ingest import DAY, clean_records, rejects, without_sound_bodies
 from floorwright.operators.ladders import snapshot_ladders
-from floorwright.operators.listing import with_feeds
+from floorwright.operators.listing import by_file, hot_apps, with_feeds
 from floorwright.operators.records import is_usable, parse_all_snapshots
 from floorwright.operators.rows import first_per_key
 from floorwright.operators.tenants import per_tenant
@@ -18,7 +18,9 @@ from floorwright.schemas import FEED, PRICES
 from floorwright.sources.inputs import Inputs
 from floorwright.streaming.job import StreamJob, cached
 from floorwright.streaming.replay import replay
-from floorwright.workspace import materialize, new_folder
+from floorwright.workspace import materialize, new_folder, together
+
+_FLOOR = ["tenant_id", "unit_idx", "country", "ad_unit_id", "cpm", "obj_key"]
 
 
 class PercentileIngest(StreamJob):
@@ -82,7 +84,7 @@ class FloorRefresh(StreamJob):
         return self.floors.read()
 
     def _refresh(self, objects: DataFrame, batch_id: int) -> None:
-        usable = with_feeds(parse_all_snapshots(objects).where(is_usable()), self.tenants)
+        usable = with_feeds(parse_all_snapshots(objects).where(is_usable()), self.tenants, hot_apps(objects))
         offered = first_per_key(usable.select(*FEED, "obj_key", "last_modified", "records"), FEED, newest_first())
         age = F.struct(*newest_first())
         held = self.in_use.read(before=batch_id, like=offered).select(*FEED, age.alias("held"))
@@ -90,12 +92,14 @@ class FloorRefresh(StreamJob):
         adopted = self.in_use.upsert(newer.drop("held"), batch_id).written_in(batch_id)
 
         choices = per_tenant(adopted.select(*FEED, "obj_key"), self.tenants)
-        steps = snapshot_ladders(adopted.dropDuplicates(["obj_key"]), self.rules)
-        floors = country_floors(choices, self.managed, steps)
-        self.floors.upsert(floors.select("tenant_id", "unit_idx", "country", "ad_unit_id", "cpm", "obj_key"), batch_id)
+        steps = snapshot_ladders(by_file(adopted).dropDuplicates(["obj_key"]), self.rules)
+        floors = country_floors(choices, self.managed, steps).select(_FLOOR)
         with cached(configure_units(choices, self.managed, steps)) as configurations:
             payloads = update_payloads(configurations, self.units, "obj_key")
-            self.outbox.append(payloads.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            payloads = payloads.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            together(
+                self.spark, lambda: self.floors.upsert(floors, batch_id), lambda: self.outbox.append(payloads, batch_id)
+            )
 
 
 def stream_percentile_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

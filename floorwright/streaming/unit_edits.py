@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floorwright.functions.times import hour_number, hours, moment
+from floorwright.functions.times import hours, moment
 from floorwright.operators.edits import apply_effects, distinct_edits, net_effects, unknown_unit_edits
 from floorwright.operators.requests import earned, is_paid
 from floorwright.operators.rows import no_rows
+from floorwright.operators.skew import HotKeys
 from floorwright.operators.sliced_window import SlicedWindow, sum_after, sum_before
 from floorwright.operators.units import current_units
 from floorwright.plans.unit_edits import EDITED_UNIT
@@ -109,7 +110,8 @@ def yield_around(edits: DataFrame, requests: DataFrame) -> DataFrame:
     timeline = dated.join(marks, unit_day, "semi").distinct().unionByName(marks, allowMissingColumns=True)
 
     measures = {"requests": mark.isNull().cast("int"), "paid": is_paid().cast("int"), "revenue": earned()}
-    totals = SlicedWindow(unit_day, [time, mark.isNull()], slice_by=hour_number(time)).add(
+    # A mark has no request_id, and so precedes equally timed requests.
+    totals = SlicedWindow(unit_day, [time, "request_id"], HotKeys.of(dated, unit_day)).add(
         timeline,
         **{f"{name}_so_far": sum_before(value) for name, value in measures.items()},
         **{f"{name}_to_come": sum_after(value) for name, value in measures.items()},

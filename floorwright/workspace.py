@@ -1,8 +1,12 @@
-"""Scratch space on storage that every executor shares, so that losing an executor loses no data."""
+"""Running a job's steps: scratch space that every executor shares, and independent steps side by side."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,12 +30,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table and return a scan of it.
+    """Compute ``rows`` once into a Parquet table in the shared folder and return a scan of it.
 
-    Besides cutting lineage this gives the optimizer the true size of the result, so it is broadcast only when it is
-    below the session's threshold, and it lets each consumer read only the columns that it needs.
+    The table outlives any executor. It also gives the optimizer the true size of the result, so that it is broadcast
+    only when it is below the session's threshold, and lets each consumer read only the columns that it needs.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables at once."""
+    return together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other at once, so that one's last tasks don't leave the cluster idle.
+
+    Returns their results in order. If any fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
