@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths below ``folder`` that match a glob pattern, sorted. Only for short listings."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, glob = _hadoop_path(spark, f"{literal_folder}/{pattern}")
+    system, glob = hadoop_path(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
 
 
@@ -23,7 +23,7 @@ class FileRoot:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "FileRoot":
         """Resolve ``folder`` as Spark would, so that a path without a scheme means the cluster's default storage."""
-        system, path = _hadoop_path(spark, folder)
+        system, path = hadoop_path(spark, folder)
         return cls(re.sub(r"^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString()))
 
     def contains(self, other: "FileRoot") -> bool:
@@ -36,6 +36,7 @@ class FileRoot:
         return fs.SubTreeFileSystem(base, system)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``, with the session's credentials."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from floorwright.functions.json_text import to_json_object
 from floorwright.operators.audit import audit_slots
-from floorwright.plans.floor_run import AUDIT_FOLDER
+from floorwright.operators.floors import update_payloads
+from floorwright.plans.floor_run import AUDIT_FOLDER, FloorRun, require_outside, write_outbox
+from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import store
-from floorwright.sources.ad_service import AdService, ServiceError, fetch_units, to_service_document
+from floorwright.sources.ad_service import AdService, ServiceError, export_units, fetch_units, to_service_document
 
 DELIVERED = "DELIVERED"
 FAILED = "FAILED"
@@ -26,6 +28,26 @@ _PAYLOAD = ["tenant_id", "unit_idx"]
 _UNIT = ["customer_id", "ad_unit_id"]
 
 
+def update_service(
+    input_root: str,
+    output_root: str,
+    tenants: DataFrame,
+    service: AdService,
+    rules: FloorRules = STANDARD_RULES,
+    strict: bool = False,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """The whole floor job, live: read the units from the service, price them from a folder tree and send them back.
+
+    Returns what `deliver_outbox` does. With ``strict``, a tenant that fails a gate raises before anything is sent.
+    """
+    require_outside(tenants.sparkSession, input_root, output_root)
+    units = export_units(tenants, service, connections)
+    configurations, managed = FloorRun.from_folder(tenants, input_root, units, rules).prepare(output_root, strict)
+    outbox = write_outbox(update_payloads(configurations, units), output_root)
+    return deliver_outbox(outbox, tenants, managed, service, output_root, connections)
+
+
 def deliver_outbox(
     outbox: DataFrame,
     tenants: DataFrame,

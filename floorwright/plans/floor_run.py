@@ -3,9 +3,10 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwright.filesystems import FileRoot
 from floorwright.operators import floors
 from floorwright.operators.audit import audit_elements
 from floorwright.operators.ladders import ladder_depths, snapshot_ladders
@@ -91,31 +92,35 @@ class FloorRun:
         statuses = floors.run_statuses(self.choices, ladder_depths(self.snapshots), counts)
         return statuses.select("tenant_id", "status", "obj_key", "unit_count", "configured_units")
 
-    def publish(self, output: str, strict: bool = False) -> DataFrame:
-        """Write everything that the run produces below ``output`` and return the stored configurations.
+    def prepare(self, output: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Store the tables ``status``, ``rejected_snapshots`` and ``configurations``; return the last and `managed`.
 
-        These are the tables ``status``, ``rejected_snapshots``, ``configurations``, ``outbox`` and ``units``, and the
-        files in ``audit``. A failing tenant only shows in ``status``; with ``strict`` it raises `TenantRunError`
-        before the outbox, the units or any audit copy is touched.
+        A failing tenant only shows in ``status``. With ``strict`` it raises `TenantRunError`.
         """
-        spark = self.tenants.sparkSession
         snapshots, managed = materialize_all(self.snapshots.drop("body"), self.managed)
         run = replace(self, snapshots=by_file(snapshots))
         configurations, statuses, _ = together(
-            spark,
+            self.tenants.sparkSession,
             lambda: store(floors.configure_units(self.choices, managed, run.steps), f"{output}/configurations"),
             lambda: store(run.statuses(), f"{output}/status"),
             lambda: store(snapshots.where(~is_sound()).drop("records"), f"{output}/rejected_snapshots"),
         )
         if strict and (failed := statuses.where(F.col("status") != floors.OK).first()):
             raise TenantRunError(failed.status, failed.obj_key)
+        return configurations, managed
+
+    def publish(self, output: str, strict: bool = False) -> DataFrame:
+        """`prepare` the run, add the tables ``outbox`` and ``units`` and the ``audit`` files; return configurations."""
+        configurations, managed = self.prepare(output, strict)
 
         def merge_and_audit() -> None:
             merged = store(floors.merge_floors(self.units, configurations), f"{output}/units")
             write_audit_copies(self.tenants, configurations, managed, merged, output)
 
-        payloads = floors.update_payloads(configurations, self.units)
-        together(spark, merge_and_audit, lambda: write_outbox(payloads, output))
+        def fill_outbox() -> None:
+            write_outbox(floors.update_payloads(configurations, self.units), output)
+
+        together(self.tenants.sparkSession, merge_and_audit, fill_outbox)
         return configurations
 
 
@@ -137,5 +142,11 @@ def write_audit_copies(
     return write_json_arrays(audit_elements(successful, managed, merged_units), f"{output}/{AUDIT_FOLDER}")
 
 
+def require_outside(spark: SparkSession, input_root: str, output_root: str) -> None:
+    """Refuse an output folder in which a later run would find this run's files as input."""
+    if FileRoot.at(spark, input_root).contains(FileRoot.at(spark, output_root)):
+        raise ValueError(f"The output root {output_root} must lie outside the input root {input_root}")
+
+
 def _choose_newest(tenants: DataFrame, listing: DataFrame) -> DataFrame:
     return materialize(newest_snapshots(tenants, listing).select("tenant_id", "obj_key", "last_modified"))

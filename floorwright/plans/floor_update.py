@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwright.filesystems import FileRoot
 from floorwright.functions.json_text import object_array
 from floorwright.operators.floors import CONFIGURATION, flat_entries, merge_floors, update_payloads
 from floorwright.operators.listing import newest_snapshots
 from floorwright.operators.units import managed_units
-from floorwright.plans.floor_run import AUDIT_FOLDER, FloorRun, write_audit_copies, write_outbox
+from floorwright.plans.floor_run import AUDIT_FOLDER, FloorRun, require_outside, write_audit_copies, write_outbox
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import SETTINGS, UNIT_DOCUMENT
 from floorwright.sinks.tables import store
@@ -41,8 +40,7 @@ def update_from_folder(
     ``input_root`` holds the percentile files below ``percentile`` and the unit export, as JSON lines, in ``ad_units``.
     """
     spark = tenants.sparkSession
-    if FileRoot.at(spark, input_root).contains(FileRoot.at(spark, output_root)):
-        raise ValueError(f"The output root {output_root} must lie outside the input root {input_root}")
+    require_outside(spark, input_root, output_root)
     units = read_unit_documents(spark, f"{input_root}/{UNITS_FOLDER}")
     run = FloorRun.from_folder(tenants, input_root, materialize(units), rules)
     return run.publish(output_root, strict).select(CONFIGURATION)

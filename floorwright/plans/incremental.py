@@ -8,6 +8,7 @@ from floorwright.operators.records import parse_snapshots
 from floorwright.plans.floor_run import FloorRun
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.sinks.tables import Table
+from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize
 
 _CHOICE = ["tenant_id", "obj_key", "last_modified"]
@@ -43,6 +44,12 @@ class IncrementalFloors:
         return _changes(replaced, fresh)
 
 
+def incremental_floor_update(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Redo the tenants that have a new file since the last run in ``output``, and return the floors that changed."""
+    inputs = Inputs(spark, data_dir)
+    return IncrementalFloors(spark, output).update(inputs.tenants, inputs.objects, inputs.units)
+
+
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = F.col("old_cpm"), F.col("new_cpm")
     kind = F.when(old.isNull(), "INSERT").when(new.isNull(), "DELETE").otherwise("UPDATE")

@@ -1,6 +1,7 @@
 """The ad service's management API, and reading ad units and experiments from it into tables."""
 
 import json
+import os
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from floorwright.schemas import DOCUMENT, LIST_SETTINGS, OPTIONAL_EXPERIMENT_FIELDS, UNIT_DOCUMENT, UNIT_EXPERIMENTS
 from floorwright.workspace import materialize
 
+API_KEY_VARIABLE = "FLOORWRIGHT_API_KEY"
+
 _WORTH_RETRYING = {408, 429, 500, 502, 503, 504}
 
 
@@ -90,6 +93,14 @@ class HttpAdService:
         raise ServiceError(f"{request.get_method()} /{path} failed with {problem}")
 
 
+def key_from_environment(customer_id: int) -> str:
+    """The executor's ``FLOORWRIGHT_API_KEY_<customer_id>``, or else its ``FLOORWRIGHT_API_KEY``."""
+    key = os.environ.get(f"{API_KEY_VARIABLE}_{customer_id}") or os.environ.get(API_KEY_VARIABLE)
+    if not key:
+        raise ServiceError(f"Neither {API_KEY_VARIABLE}_{customer_id} nor {API_KEY_VARIABLE} is set")
+    return key
+
+
 def to_service_document(row_json: str) -> dict:
     """A unit row as the service expects it: without null fields, and with the fields in ``extra_json`` put back."""
     document = {name: value for name, value in json.loads(row_json).items() if value is not None}

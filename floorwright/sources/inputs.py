@@ -56,3 +56,10 @@ class Inputs:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+
+
+class Arrivals(Inputs):
+    """The same tables as streams of the Parquet files that land in their folders."""
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorwright.functions.times import hours, to_instant
 from floorwright.sinks.tables import Table
+from floorwright.workspace import scratch_scope
 
 MAX_DELAY_HOURS = 24
 REDELIVERY_WINDOW = "3 days"
 
+_POLL_SECONDS = 5
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -47,8 +49,12 @@ class StreamJob(ABC):
     def _each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
+        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_batch)
         # No job emits rows just because a watermark moved, so old state can wait for the next batch that has data.
         previous = self.spark.conf.get(_IDLE_BATCHES)
         self.spark.conf.set(_IDLE_BATCHES, "false")
@@ -58,6 +64,16 @@ class StreamJob(ABC):
             self.spark.conf.set(_IDLE_BATCHES, previous)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def is_timely() -> Column:
     """Whether the row's own clock and the collector's agree to within a day."""
     return F.abs(F.col("received_at") - F.col("requested_at")) <= hours(MAX_DELAY_HOURS)

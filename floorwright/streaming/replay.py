@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.functions.times import moment
-from floorwright.streaming.job import StreamJob
+from floorwright.streaming.job import StreamJob, await_all
 from floorwright.workspace import new_folder
 
 BATCHES = 3
@@ -21,13 +21,7 @@ def replay(job: StreamJob, arrival: str, *tables: DataFrame, batches: int = BATC
         for table, landing in zip(tables, landings):
             table.where(period).write.mode("append").parquet(landing)
             streams.append(job.spark.readStream.schema(table.schema).parquet(landing))
-        queries = job.start(*streams)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(job.start(*streams))
     return job.result()
 
 

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from floorwright.filesystems import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -37,7 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _scratch_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -46,11 +53,25 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that `materialize` made inside it. Store all results before that."""
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for folder in made:
+            system, path = hadoop_path(spark, folder)
+            system.delete(path, True)
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once, so that one's last tasks don't leave the cluster idle.
 
     Returns their results in order. If any fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
