@@ -10,6 +10,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def stated_names() -> set[str]:
+    """The names of all statements: those of jobs, and those that only other statements use."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def expected_sql(name: str) -> str:
     """The statement called ``name``, complete with everything that it uses, over views of the input tables."""
     statements: dict[str, str] = {}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, max_before, min_after, rows_before
+from floorwright.operators.units import known_ids
 from floorwright.schemas import SETTINGS
 
 EDIT_ORDER = ["requested_at", "update_id"]
@@ -33,8 +34,7 @@ def distinct_edits(updates: DataFrame) -> DataFrame:
 
 def unknown_unit_edits(edits: DataFrame, units: DataFrame) -> DataFrame:
     """The edits of ids that ``units`` lacks."""
-    known = units.select(F.col("id").alias("ad_unit_id")).distinct()
-    return salted_join(edits, known, ["ad_unit_id"], "anti", spread_by="update_id")
+    return salted_join(edits, known_ids(units), ["ad_unit_id"], "anti", spread_by="update_id")
 
 
 def net_effects(edits: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwright.functions.floor_lists import compare_floors, floors_by_country
 from floorwright.functions.prices import cpm_text
 from floorwright.operators.ladders import floor_lists, steps_up_to
 from floorwright.operators.skew import salted_join
@@ -53,6 +54,19 @@ def flat_entries(configurations: DataFrame) -> DataFrame:
     )
 
 
+def floor_rows(lists: DataFrame, *kept: str) -> DataFrame:
+    """``ad_unit_id``, the ``kept`` columns, ``country`` and ``cpm`` for each country that a ``bid_floors`` prices."""
+    floors = F.explode(floors_by_country(F.col("bid_floors"))).alias("country", "floor")
+    return lists.select("ad_unit_id", *kept, floors).select("ad_unit_id", *kept, "country", "floor.cpm")
+
+
+def floor_moves(configurations: DataFrame, units: DataFrame) -> DataFrame:
+    """Per configuration and ``country``, the exported ``old_cpm`` and the ``new_cpm``. Either may be null."""
+    both = configurations.join(units.select("unit_pos", F.col("bid_floors").alias("exported")), "unit_pos")
+    pairs = both.select("*", F.explode(compare_floors(F.col("exported"), F.col("bid_floors"))).alias("country", "cpm"))
+    return pairs.select(*configurations.drop("bid_floors").columns, "country", "cpm.*")
+
+
 def update_payloads(configurations: DataFrame, units: DataFrame, *kept: str) -> DataFrame:
     """The whole document to send for each configuration: the unit as exported, with only its floors replaced.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.functions.prices import is_amount
+from floorwright.functions.prices import is_amount, to_cpm
 from floorwright.functions.text import has_text
 from floorwright.operators.countries import in_known_countries
 from floorwright.schemas import FEED
@@ -24,6 +24,16 @@ def applied_floor() -> Column:
     return F.when(is_amount(F.col("floor_cpm")), F.col("floor_cpm"))
 
 
+def sold_below(cpm: Column) -> Column:
+    """Whether a floor of ``cpm`` would have refused the price of a paid request."""
+    return to_cpm(F.col("revenue")) < cpm
+
+
+def lower_country() -> Column:
+    """``country`` in lower case, as floor lists spell it."""
+    return F.lower("country").alias("country")
+
+
 def market_country() -> Column:
     """``country`` in lower case and empty if missing, so that every request belongs to some market."""
     return F.coalesce(F.lower("country"), F.lit("")).alias("country")

@@ -28,6 +28,11 @@ def current_units(units: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(units.select("id", "unit_pos", *columns), ["id"], ["unit_pos"]).drop("unit_pos")
 
 
+def known_ids(units: DataFrame) -> DataFrame:
+    """Each id once, as ``ad_unit_id``."""
+    return units.select(F.col("id").alias("ad_unit_id")).distinct()
+
+
 def pooled_units(units: DataFrame, rules: FloorRules = STANDARD_RULES) -> DataFrame:
     """The units whose names ask for floors, with the columns of their pool."""
     named = units.where(has_name_token(rules) & ~has_excluded_suffix(rules))

@@ -15,7 +15,7 @@ from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import store
-from floorwright.sources.ad_service import AdService, ServiceError, export_units, fetch_units, to_service_document
+from floorwright.sources.ad_service import ORIGINAL, AdService, export_units, fetch_units, to_service_document
 
 DELIVERED = "DELIVERED"
 FAILED = "FAILED"
@@ -44,7 +44,7 @@ def update_service(
     require_outside(tenants.sparkSession, input_root, output_root)
     units = export_units(tenants, service, connections)
     configurations, managed = FloorRun.from_folder(tenants, input_root, units, rules).prepare(output_root, strict)
-    outbox = write_outbox(update_payloads(configurations, units), output_root)
+    outbox = write_outbox(update_payloads(configurations, units, ORIGINAL), output_root)
     return deliver_outbox(outbox, tenants, managed, service, output_root, connections)
 
 
@@ -86,6 +86,8 @@ def send_payloads(payloads: DataFrame, service: AdService, connections: int = CO
     A tenant's payloads go out in order, and after one has ``FAILED`` the rest are ``SKIPPED``. A payload that a later
     one would overwrite is ``SUPERSEDED`` and not sent, so no two tenants touch the same unit and up to ``connections``
     of them can be served at once. A retried task only sends whole documents again.
+
+    Payloads that have the service's `ORIGINAL` send that, with nothing but the floors replaced.
     """
 
     def send_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +103,10 @@ def send_payloads(payloads: DataFrame, service: AdService, connections: int = CO
 
     last_writes = payloads.groupBy(_UNIT).agg(F.max(F.struct(*_PAYLOAD)).alias("last_write"))
     document = F.when(F.struct(*_PAYLOAD) == F.col("last_write"), to_json_object(*DOCUMENT))
+    original = [ORIGINAL] if ORIGINAL in payloads.columns else []
     return (
         payloads.join(last_writes, _UNIT)
-        .select(*_PAYLOAD, "customer_id", document.alias("json"))
+        .select(*_PAYLOAD, "customer_id", document.alias("json"), *original)
         .repartition(connections, "tenant_id")
         .sortWithinPartitions(_PAYLOAD)
         .mapInArrow(send_in_order, "tenant_id bigint, unit_idx int, outcome string, reply string, error string")
@@ -113,8 +116,11 @@ def send_payloads(payloads: DataFrame, service: AdService, connections: int = CO
 def _send(payload: dict, service: AdService) -> tuple[str, str | None, str | None]:
     if payload["json"] is None:
         return SUPERSEDED, None, None
+    document = to_service_document(payload["json"])
+    if ORIGINAL in payload:
+        document = json.loads(payload[ORIGINAL]) | {"bid_floors": document["bid_floors"]}
     try:
-        reply = service.update_unit(payload["customer_id"], to_service_document(payload["json"]))
-    except ServiceError as error:
+        reply = service.update_unit(payload["customer_id"], document)
+    except OSError as error:
         return FAILED, None, str(error)
     return DELIVERED, json.dumps(reply), None

@@ -4,17 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.arrays import repeats_of_each
-from floorwright.functions.floor_lists import (
-    INCLUDE,
-    compare_floors,
-    differing_floors,
-    entry_countries,
-    floors_by_country,
-)
+from floorwright.functions.floor_lists import INCLUDE, differing_floors, entry_countries, floors_by_country
 from floorwright.functions.object_keys import audit_file_name, newest_first
 from floorwright.functions.prices import cpm_number
 from floorwright.operators.audit import parse_uploads, upload_documents
 from floorwright.operators.countries import known_codes
+from floorwright.operators.floors import floor_moves
 from floorwright.operators.rows import first_per_key, use_all_cores
 from floorwright.operators.tenants import distinct_feeds, per_tenant
 from floorwright.operators.units import current_units, managed_units
@@ -35,9 +30,8 @@ def current_floor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def floor_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: show per unit and country what the floor job would add, remove, raise, lower or leave."""
     run = newest_run(spark, data_dir)
-    both = run.configurations().join(run.units.select("unit_pos", F.col("bid_floors").alias("exported")), "unit_pos")
-    pairs = both.select("*", F.explode(compare_floors(F.col("exported"), F.col("bid_floors"))).alias("country", "cpm"))
-    old, new = F.col("cpm.old_cpm"), F.col("cpm.new_cpm")
+    moves = floor_moves(run.configurations(), run.units)
+    old, new = F.col("old_cpm"), F.col("new_cpm")
     kind = (
         F.when(old.isNull(), "ADDED")
         .when(new.isNull(), "REMOVED")
@@ -45,7 +39,7 @@ def floor_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(new < old, "LOWERED")
         .otherwise("SAME")
     )
-    return pairs.select("tenant_id", "unit_idx", "country", "ad_unit_id", old, new, kind.alias("change_kind"))
+    return moves.select("tenant_id", "unit_idx", "country", "ad_unit_id", old, new, kind.alias("change_kind"))
 
 
 def experiment_floor_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorwright.functions.floor_lists import floors_by_country
 from floorwright.functions.prices import to_cpm
 from floorwright.functions.text import has_text
 from floorwright.operators.as_of import join_as_of, with_valid_to
-from floorwright.operators.edits import distinct_edits, write_of
-from floorwright.operators.floors import last_writes
+from floorwright.operators.floors import floor_rows, last_writes
 from floorwright.operators.listing import hot_apps, one_per_moment, with_feeds
 from floorwright.operators.records import country_records, first_records, is_sound, parse_all_snapshots
-from floorwright.operators.requests import applied_floor, each_once, earned, is_paid, sales, yield_measures
+from floorwright.operators.requests import (
+    applied_floor,
+    each_once,
+    earned,
+    is_paid,
+    lower_country,
+    sales,
+    sold_below,
+    yield_measures,
+)
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import Running, SlicedWindow, group_total, later_rows
 from floorwright.operators.tenants import per_tenant, tenant_feeds
-from floorwright.operators.units import current_units, managed_units
+from floorwright.operators.units import managed_units
 from floorwright.plans.floor_update import newest_run
 from floorwright.schemas import DECILES, FEED, MARKET, PRICES
 from floorwright.sources.inputs import Inputs
@@ -74,50 +81,20 @@ def approx_users_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketched.select(*_STEP, "users_seen", from_here.alias("users_paid_from_here"))
 
 
-def floor_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check requests against the floor that their unit had at that moment: outdated floors and ads sold too cheaply.
-
-    Test groups of experiments run on other floors and are left out.
-    """
-    inputs = Inputs(spark, data_dir)
-    writes = inputs.updates.select("ad_unit_id", write_of("bid_floors").alias("write")).dropna()
-    edits = distinct_edits(writes.select("ad_unit_id", "write.*"))
-    edited = edits.withColumnsRenamed({"requested_at": "valid_from", "value": "bid_floors"})
-    exported = current_units(inputs.units, "bid_floors").withColumnRenamed("id", "ad_unit_id")
-    versions = edited.unionByName(exported, allowMissingColumns=True)
-    versions = with_valid_to(versions, ["ad_unit_id"], "update_id", hot=HotKeys.of(inputs.updates, ["ad_unit_id"]))
-    floors = _floor_rows(versions, "valid_from", "valid_to")
-
-    regular = inputs.requests.where(F.col("ad_unit_id").isNotNull() & ~F.col("test_group").eqNullSafe("test"))
-    requests = each_once(regular, "ad_unit_id", "requested_at", _lower_country(), "floor_cpm", "revenue")
-    hot = HotKeys.of(regular, ["ad_unit_id"])
-    applied = F.zeroifnull(F.nanvl("floor_cpm", F.lit(0.0)))
-    return (
-        join_as_of(requests, floors, ["ad_unit_id", "country"], hot)
-        .groupBy("ad_unit_id")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count("cpm").alias("floored"),
-            F.count_if(applied != F.zeroifnull("cpm")).alias("mismatched"),
-            F.count_if(is_paid() & _below_floor()).alias("sold_below"),
-        )
-        .join(inputs.units.select(F.col("id").alias("ad_unit_id")).distinct(), "ad_unit_id")
-    )
-
-
 def floor_change_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before new floors are sent, measure how much past revenue came from ads that they would have refused."""
     writes = materialize(last_writes(newest_run(spark, data_dir).configurations()))
     paid = Inputs(spark, data_dir).requests.where(is_paid() & F.col("ad_unit_id").isNotNull())
-    sold, hot = each_once(paid, "ad_unit_id", _lower_country(), "revenue"), HotKeys.of(paid, ["ad_unit_id"])
+    sold, hot = each_once(paid, "ad_unit_id", lower_country(), "revenue"), HotKeys.of(paid, ["ad_unit_id"])
+    refused = sold_below(F.col("cpm"))
     exposure = (
-        salted_join(sold, _floor_rows(writes), ["ad_unit_id", "country"], "left", spread_by="request_id", hot=hot)
+        salted_join(sold, floor_rows(writes), ["ad_unit_id", "country"], "left", spread_by="request_id", hot=hot)
         .groupBy("ad_unit_id")
         .agg(
             F.count("*").alias("paid"),
             F.sum("revenue").alias("revenue"),
-            F.count_if(_below_floor()).alias("refused"),
-            F.sum(F.when(_below_floor(), F.col("revenue"))).alias("refused_revenue"),
+            F.count_if(refused).alias("refused"),
+            F.sum(F.when(refused, F.col("revenue"))).alias("refused_revenue"),
         )
     )
     per_unit = writes.select("ad_unit_id", "tenant_id").join(exposure, "ad_unit_id", "left").fillna(0)
@@ -153,9 +130,9 @@ def uncovered_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     run = newest_run(spark, data_dir)
     files = run.choices.join(tenant_feeds(run.tenants), "tenant_id").select(*FEED, "obj_key").distinct()
     priced = country_records(run.snapshots).where(F.coalesce(*PRICES).isNotNull())
-    covered = priced.select("obj_key", _lower_country()).distinct().join(files, "obj_key")
+    covered = priced.select("obj_key", lower_country()).distinct().join(files, "obj_key")
 
-    requests = each_once(Inputs(spark, data_dir).requests, *FEED, _lower_country(), "revenue")
+    requests = each_once(Inputs(spark, data_dir).requests, *FEED, lower_country(), "revenue")
     # After this aggregate a feed has one row per country, which is what its percentile file would hold.
     traffic = requests.groupBy(*FEED, "country").agg(*yield_measures()).drop("paid")
     feed = Window.partitionBy(FEED)
@@ -188,19 +165,6 @@ def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.fillna(0, [f"{name}_users" for name in values])
 
 
-def _lower_country() -> Column:
-    return F.lower("country").alias("country")
-
-
-def _below_floor() -> Column:
-    return to_cpm(F.col("revenue")) < F.col("cpm")
-
-
-def _floor_rows(lists: DataFrame, *kept: str) -> DataFrame:
-    floors = F.explode(floors_by_country(F.col("bid_floors"))).alias("country", "floor")
-    return lists.select("ad_unit_id", *kept, floors).select("ad_unit_id", *kept, "country", "floor.cpm")
-
-
 def _union_sketches(left: Column, right: Column) -> Column:
     """The union of no sketches is an empty one of Spark's default size, which can't be merged with larger ones."""
     return (

@@ -20,15 +20,23 @@ from floorwright.workspace import materialize
 
 API_KEY_VARIABLE = "FLOORWRIGHT_API_KEY"
 
+# The column with a unit's JSON exactly as the service gave it. Typed columns can't hold nested fields that are unknown.
+ORIGINAL = "original_json"
+
 _WORTH_RETRYING = {408, 429, 500, 502, 503, 504}
+_UNITS_PER_BATCH = 1000
 
 
-class ServiceError(Exception):
+class ServiceError(OSError):
     """The service refused a call or couldn't be reached."""
 
 
 class AdService(Protocol):
-    """What the jobs need of the service. Implementations are sent to the executors, so they must be picklable."""
+    """What the jobs need of the service.
+
+    Implementations are sent to the executors, so they must be picklable. A failed call raises an ``OSError``, such as
+    `ServiceError`.
+    """
 
     def list_units(self, customer_id: int) -> list[dict]:
         """All ad units of an account, in the service's order."""
@@ -122,19 +130,25 @@ def to_row_json(document: dict) -> str:
 
 
 def export_units(customers: DataFrame, service: AdService, connections: int) -> DataFrame:
-    """The ``ad_units`` table of each ``customer_id``, read now. An account that can't be listed fails the export."""
+    """The ``ad_units`` table of each ``customer_id``, read now, with each unit's `ORIGINAL`.
+
+    An account that can't be listed fails the export.
+    """
 
     def list_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for customer_id in batch["customer_id"].to_pylist():
-                rows = pa.array(map(to_row_json, service.list_units(customer_id)), pa.string())
-                yield pa.record_batch({"customer_id": pa.repeat(customer_id, len(rows)), "json": rows})
+                documents = service.list_units(customer_id)
+                for start in range(0, len(documents), _UNITS_PER_BATCH):
+                    some = documents[start : start + _UNITS_PER_BATCH]
+                    texts = {"json": [*map(to_row_json, some)], ORIGINAL: [*map(json.dumps, some)]}
+                    yield pa.record_batch({"customer_id": pa.repeat(customer_id, len(some)), **texts})
 
     accounts = customers.select("customer_id").distinct().repartition(connections, "customer_id")
-    listed = accounts.mapInArrow(list_accounts, "customer_id bigint, json string")
-    unit = F.from_json("json", UNIT_DOCUMENT, {"mode": "FAILFAST"}).alias("unit")
-    numbered = listed.select(F.monotonically_increasing_id().alias("unit_pos"), "customer_id", unit)
-    return materialize(numbered.select("unit_pos", "customer_id", "unit.*"))
+    listed = accounts.mapInArrow(list_accounts, f"customer_id bigint, json string, {ORIGINAL} string")
+    unit = F.from_json("json", UNIT_DOCUMENT)
+    numbered = listed.withColumns({"unit_pos": F.monotonically_increasing_id(), "unit": unit})
+    return materialize(numbered.select("unit_pos", "customer_id", "unit.*", ORIGINAL))
 
 
 def fetch_units(wanted: DataFrame, service: AdService, connections: int) -> DataFrame:
@@ -153,7 +167,7 @@ def _fetch(wanted: DataFrame, get: Callable[[int, str], str], connections: int)
     def answer(unit: dict) -> tuple[str | None, str | None]:
         try:
             return get(unit["customer_id"], unit["ad_unit_id"]), None
-        except ServiceError as error:
+        except OSError as error:
             return None, str(error)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,6 +46,13 @@ class StreamJob(ABC):
     def _table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.output}/{name}", keys, partition_by)
 
+    def _keep_current(self, name: str, aggregate: DataFrame, table: Table) -> StreamingQuery:
+        """Upsert a streaming aggregate.
+
+        A repeated batch must be computed again, or Spark wouldn't save its state. It then upserts the same rows.
+        """
+        return self._each_batch(name, aggregate, lambda changed, _: table.upsert(changed), mode="update")
+
     def _each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:

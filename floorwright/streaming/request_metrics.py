@@ -47,7 +47,7 @@ class HourlyUnitYield(StreamJob):
             )
         )
         return [
-            self._each_batch("hourly_yield", hourly, self.hourly_yield.upsert, mode="update"),
+            self._keep_current("hourly_yield", hourly, self.hourly_yield),
             self._each_batch("set_aside", requests.where(~counts), self._set_aside),
         ]
 
@@ -75,7 +75,7 @@ class RunningPercentiles(StreamJob):
             .agg(F.count("*").alias("samples"), deciles.alias("deciles"))
             .select(*MARKET, "samples", *(F.col("deciles")[at].alias(name) for at, name in enumerate(PRICES)))
         )
-        return [self._each_batch("percentiles", markets, self.percentiles.upsert, mode="update")]
+        return [self._keep_current("percentiles", markets, self.percentiles)]
 
     def result(self) -> DataFrame:
         """The exact number of sales and their approximate deciles per feed and country."""

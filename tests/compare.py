@@ -7,29 +7,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = [
-    "tenants",
-    "store_objects",
-    "ad_units",
-    "unit_experiments",
-    "unit_updates",
-    "unit_lookups",
-    "ad_requests",
-    "country_codes",
-]
+from tests.tables import COLUMNS
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in COLUMNS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return pa.table(database.sql(sql))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: pa.Table, expected: pa.Table) -> None:
     """Same columns in the same order, and the same rows in any order. Sums of doubles may differ in the last digits."""
-    assert result.columns == expected.column_names
-    actual_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
+    assert result.column_names == expected.column_names
+    actual_rows, expected_rows = _sorted_rows(result), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_same_value, actual_row, expected_row)), f"{actual_row} != {expected_row}"
     assert len(actual_rows) == len(expected_rows)
