@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -11,7 +12,7 @@ from floorwright.jobs import all_jobs
 from floorwright.operators.tenants import single_tenant
 from floorwright.plans.delivery import CONNECTIONS, FAILED, update_service
 from floorwright.plans.floor_run import TenantRunError
-from floorwright.plans.floor_update import update_from_folder
+from floorwright.plans.floor_update import update_from_folder, update_from_tables
 from floorwright.rules import DEFAULT_AD_TYPE, DEFAULT_PLATFORM, STANDARD_RULES, FloorRules
 from floorwright.schemas import TENANTS
 from floorwright.session import build_session
@@ -31,6 +32,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if arguments.command == "update" and not arguments.tenants and None in (arguments.app_id, arguments.package_name):
         parser.error("--customer-id needs --app-id and --package-name")
+    if arguments.command == "update" and arguments.service_url and arguments.data_dir:
+        parser.error("--service-url needs --input-root")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(arguments.master)
     try:
         with scratch_scope(spark):
@@ -49,12 +54,14 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> int:
     else:
         tenants = spark.read.schema(TENANTS).parquet(arguments.tenants)
     rules = FloorRules(arguments.cap, arguments.cap_setback, arguments.name_token, arguments.excluded_suffix)
-    roots, outcomes = (arguments.input_root, arguments.output), {}
+    roots, outcomes = (arguments.input_root or arguments.data_dir, arguments.output), {}
     if arguments.service_url:
         service = HttpAdService(arguments.service_url, key_from_environment)
         outcomes = _tally(update_service(*roots, tenants, service, rules, alone, arguments.connections), "outcome")
-    else:
+    elif arguments.input_root:
         update_from_folder(*roots, tenants, rules, alone)
+    else:
+        update_from_tables(*roots, tenants, rules, alone)
     _tally(Table(spark, f"{arguments.output}/status").read(), "status")
     return int(FAILED in outcomes)
 
@@ -85,8 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs that 'run' knows")
 
-    update = commands.add_parser("update", help="set floors from a folder tree of percentile files")
-    update.add_argument("--input-root", required=True, help="holds percentile/ and, without a service, ad_units/")
+    update = commands.add_parser("update", help="set floors from each tenant's newest percentile file")
+    source = update.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input-root", help="a folder tree with percentile/ and, without a service, ad_units/")
+    source.add_argument("--data-dir", help="a folder with the Parquet tables store_objects and ad_units")
     who = update.add_mutually_exclusive_group(required=True)
     who.add_argument("--tenants", help="a Parquet table of tenants")
     who.add_argument("--customer-id", type=int, help="run one tenant")

@@ -14,6 +14,13 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that doesn't exist yet."""
+    (system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 @dataclass(frozen=True)
 class FileRoot:
     """A folder that tasks list, read and write directly, on any storage that Arrow supports."""

@@ -15,16 +15,15 @@ from floorwright.models.price_levels import HOLD_OUT_FROM, PriceLevels, is_held_
 from floorwright.operators.requests import each_once, is_paid, market_country
 from floorwright.operators.rows import first_per_key
 from floorwright.operators.skew import HotKeys, salted_join
-from floorwright.operators.tenants import tenant_feeds
 from floorwright.operators.units import managed_units
-from floorwright.schemas import FEED
+from floorwright.schemas import APP, FEED
 from floorwright.sinks.tables import store
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize, new_folder
 
 SEGMENTS = ["LOW", "TYPICAL", "HIGH"]
 
-_USER = ["customer_id", "app_id", "user_id"]
+_USER = [*APP, "user_id"]
 _ARM = [*FEED, "ad_unit_id", "use_experiment"]
 
 # A sale counts for at most e^3, about 20 times, the usual price: the log holds prices that are 1000 times too high.
@@ -55,13 +54,14 @@ def floor_policy_learning(
     segmented = with_users.groupBy(*_ARM, without_own.alias("segment"), "held_out")
     outcomes = materialize(segmented.agg(F.count("*").alias("requests"), F.sum("reward").alias("reward")))
 
-    steps = managed_units(inputs.tenants, inputs.units).join(tenant_feeds(inputs.tenants), "tenant_id")
+    steps = managed_units(inputs.tenants, inputs.units, *FEED)
     enabled = steps.join(inputs.units.where("disabled"), "unit_pos", "anti")
     policy = store(choose_arms(outcomes.where(~F.col("held_out")), enabled), f"{output}/policy")
     store(evaluate(policy, outcomes.where("held_out")), f"{output}/evaluation")
 
     audience = log.select(*FEED, "user_id").distinct().join(users, _USER)
-    advice = audience.withColumn("segment", _segment(F.col("total"), F.col("sales"))).join(policy, [*FEED, "segment"])
+    audience = audience.withColumn("segment", _segment(F.col("total"), F.col("sales")))
+    advice = salted_join(audience, policy, [*FEED, "segment"], spread_by="user_id", hot=HotKeys.of(users, APP))
     return advice.select("tenant_id", "user_id", "segment", "unit_idx", "ad_unit_id", "use_experiment", "expected_gain")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.times import moment
-from floorwright.operators.skew import salted_join
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.schemas import FEED, MARKET
 from floorwright.sinks.tables import Table
 from floorwright.workspace import materialize
@@ -54,18 +54,19 @@ class PriceLevels:
         markets, sales, residual = materialize(totals), F.col("sales"), F.col("log_total")
         self._overall.replace(markets.agg(F.zeroifnull(F.sum(residual) / F.sum(sales)).alias("mean")))
         residual -= sales * self._mean()
+        explained = markets
         for factor, table in self._effects:
             effect = F.sum(residual) / (F.sum(sales) + factor.prior_sales)
-            table.replace(markets.groupBy(factor.keys).agg(effect.alias(factor.name)))
-            markets = markets.join(table.read(), factor.keys)
+            table.replace(explained.groupBy(factor.keys).agg(effect.alias(factor.name)))
+            explained = _with_effect(explained, table, HotKeys.of(markets, factor.keys))
             residual -= sales * F.col(factor.name)
         return self
 
     def add_levels(self, markets: DataFrame) -> DataFrame:
         """Add ``level``, each market's expected log revenue, and ``newcomer_level``, that of an unseen app there."""
-        joined = markets
+        joined = markets = materialize(markets)
         for factor, table in self._effects:
-            joined = joined.join(table.read(), factor.keys, "left")
+            joined = _with_effect(joined, table, HotKeys.of(markets, factor.keys))
         mean = self._mean()
 
         def level(factors: list[_Factor]) -> Column:
@@ -76,8 +77,12 @@ class PriceLevels:
 
     def beside(self, requests: DataFrame) -> DataFrame:
         """``requests``, which should be materialized, each with the levels of its market."""
-        levels = materialize(self.add_levels(requests.select(MARKET).distinct()))
+        levels = self.add_levels(requests.select(MARKET).distinct())
         return salted_join(requests, levels, MARKET, spread_by="request_id")
 
     def _mean(self) -> float:
         return self._overall.read().first()["mean"]
+
+
+def _with_effect(markets: DataFrame, effects: Table, hot: HotKeys) -> DataFrame:
+    return salted_join(markets, effects.read(), hot.columns, "left", spread_by=F.struct(*MARKET), hot=hot)

@@ -27,7 +27,7 @@ def price_tier_clusters(spark: SparkSession, data_dir: str, output: str | None =
     run = newest_run(spark, data_dir)
     complete = with_floor_prices(country_records(run.snapshots)).dropna(subset=PRICES).where(F.least(*PRICES) > 0)
     point = F.array(*map(F.ln, PRICES)).alias("point")
-    records = materialize(run.choices.join(complete, "obj_key").select("tenant_id", "row_pos", "country", point))
+    records = materialize(run.beside_tenants(complete).select("tenant_id", "row_pos", "country", point))
 
     clustered = cluster_points(records, tiers)
     ladder = [F.exp(F.avg(F.col("point")[at])).alias(name) for at, name in enumerate(PRICES)]

@@ -26,7 +26,7 @@ def price_level_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     run = newest_run(spark, data_dir)
     codes = known_codes(Inputs(spark, data_dir).countries)
     records = country_records(run.snapshots).withColumn("country", F.lower("country"))
-    observations = records.where(F.col("country").isin(codes) & (F.col("p50") > 0)).join(run.choices, "obj_key")
+    observations = run.beside_tenants(records.where(F.col("country").isin(codes) & (F.col("p50") > 0)))
     return fit_levels(observations, codes)
 
 

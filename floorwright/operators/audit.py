@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from floorwright.functions.json_text import to_json_object, typed_object_array
 from floorwright.functions.object_keys import audit_key, is_upload, newest_first
 from floorwright.operators.rows import first_per_key, use_all_cores, with_costly_columns
+from floorwright.operators.skew import salted_join
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.operators.units import current_units
 from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
@@ -20,7 +21,9 @@ def audit_slots(tenants: DataFrame, managed: DataFrame) -> DataFrame:
     Where tenants share a file, the one that runs last writes it.
     """
     files = tenant_feeds(tenants).groupBy(audit_key().alias("obj_key"), "customer_id")
-    return managed.join(files.agg(F.max("tenant_id").alias("tenant_id")), "tenant_id")
+    writers = files.agg(F.max("tenant_id").alias("tenant_id"))
+    slots = managed.select("tenant_id", "unit_idx", "unit_pos", "ad_unit_id")
+    return salted_join(slots, writers, ["tenant_id"], spread_by="unit_idx")
 
 
 def audit_elements(tenants: DataFrame, managed: DataFrame, units: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorwright.functions.floor_lists import compare_floors, floors_by_country
 from floorwright.functions.prices import cpm_text
 from floorwright.operators.ladders import floor_lists, steps_up_to
-from floorwright.operators.skew import salted_join
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.schemas import DOCUMENT
 
 CONFIGURATION = ["tenant_id", "unit_idx", "ad_unit_id", "ad_unit_name", "bid_floors"]
@@ -18,25 +18,28 @@ NO_AD_UNITS = "NO_AD_UNITS"
 NO_CONFIGURATIONS = "NO_CONFIGURATIONS"
 
 
-def country_floors(choices: DataFrame, managed: DataFrame, steps: DataFrame) -> DataFrame:
+def country_floors(slots: DataFrame, steps: DataFrame, shared: HotKeys) -> DataFrame:
     """Give each tenant's n-th unit the n-th step of every ladder in its file.
 
     Surplus steps go unused and surplus units get nothing. There is one row per unit and country, with the unrounded
     ``price`` and the ``cpm`` text that is sent.
 
     Args:
-        choices: ``tenant_id`` and the ``obj_key`` that it uses. Further columns are kept.
-        managed: The result of `managed_units`.
+        slots: The result of `managed_units`, with the ``obj_key`` that each tenant uses. Further columns are kept.
         steps: The result of `snapshot_ladders`.
+        shared: The result of `shared_files`.
     """
-    slots = managed.join(choices, "tenant_id")
-    return _fill(slots, _wanted_steps(slots, steps)).withColumn("cpm", cpm_text("price"))
+    return _fill(slots, _wanted_steps(slots, steps), shared).withColumn("cpm", cpm_text("price"))
 
 
-def configure_units(choices: DataFrame, managed: DataFrame, steps: DataFrame) -> DataFrame:
+def configure_units(slots: DataFrame, steps: DataFrame, shared: HotKeys) -> DataFrame:
     """The configurations: like `country_floors`, but one row per unit, with its new ``bid_floors`` list."""
-    slots = managed.join(choices, "tenant_id")
-    return _fill(slots, floor_lists(_wanted_steps(slots, steps)))
+    return _fill(slots, floor_lists(_wanted_steps(slots, steps)), shared)
+
+
+def shared_files(choices: DataFrame) -> HotKeys:
+    """The values of ``obj_key`` that very many tenants have, null among them."""
+    return HotKeys.of(choices, ["obj_key"])
 
 
 def flat_entries(configurations: DataFrame) -> DataFrame:
@@ -94,11 +97,10 @@ def merge_floors(units: DataFrame, configurations: DataFrame) -> DataFrame:
     return updated.select("unit_pos", "customer_id", *DOCUMENT, "set_by_tenant")
 
 
-def run_statuses(choices: DataFrame, depths: DataFrame, counts: DataFrame) -> DataFrame:
-    """``choices`` with each run's ``status``, its ``unit_count`` and its ``configured_units``.
+def with_statuses(runs: DataFrame) -> DataFrame:
+    """Add ``status``, the first gate that a run fails or else ``OK``, and its ``configured_units``.
 
-    The status is the first gate that the run fails, or ``OK``. ``depths`` and ``counts`` are the results of
-    `ladder_depths` and `unit_counts`.
+    ``runs`` has the tenant's ``obj_key`` and the columns of `unit_counts` and `ladder_depths`.
     """
     status = (
         F.when(F.col("obj_key").isNull(), NO_PERCENTILES)
@@ -107,9 +109,7 @@ def run_statuses(choices: DataFrame, depths: DataFrame, counts: DataFrame) -> Da
         .when(F.col("depth") == 0, NO_CONFIGURATIONS)
         .otherwise(OK)
     )
-    configured = F.least("unit_count", F.zeroifnull("depth"))
-    runs = choices.join(depths, "obj_key", "left").join(counts, "tenant_id")
-    return runs.select(*choices.columns, status.alias("status"), "unit_count", configured.alias("configured_units"))
+    return runs.withColumns({"status": status, "configured_units": F.least("unit_count", F.zeroifnull("depth"))})
 
 
 def _wanted_steps(slots: DataFrame, steps: DataFrame) -> DataFrame:
@@ -117,5 +117,6 @@ def _wanted_steps(slots: DataFrame, steps: DataFrame) -> DataFrame:
     return steps_up_to(steps, slots.groupBy("obj_key").agg(F.max("unit_idx").alias("last_idx")))
 
 
-def _fill(slots: DataFrame, per_step: DataFrame) -> DataFrame:
-    return slots.join(per_step.withColumnRenamed("price_idx", "unit_idx"), ["obj_key", "unit_idx"])
+def _fill(slots: DataFrame, per_step: DataFrame, shared: HotKeys) -> DataFrame:
+    per_unit = per_step.withColumnRenamed("price_idx", "unit_idx")
+    return salted_join(slots, per_unit, ["obj_key", "unit_idx"], spread_by="tenant_id", hot=shared)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwright.functions.object_keys import newest_first
@@ -12,31 +12,30 @@ from floorwright.operators.listing import feed_snapshots
 from floorwright.operators.rows import first_per_key
 from floorwright.operators.skew import HotKeys
 from floorwright.operators.sliced_window import SlicedWindow, min_after, rows_before
-from floorwright.operators.tenants import tenant_feeds
+from floorwright.operators.tenants import beside_tenants, distinct_feeds
 from floorwright.schemas import FEED
 
 
 def daily_choices(tenants: DataFrame, objects: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Per tenant and ``run_day``, the ``obj_key`` that was its newest when that day ended, or null."""
-    run_days = F.array(*map(F.lit, days)).cast("array<date>")
+    """``tenants`` with each ``obj_key`` and the ``run_days`` at whose end it was their newest; null before any."""
     dated = feed_snapshots(tenants, objects).withColumn("day", F.to_date("last_modified"))
     newest_of_day = first_per_key(dated, [*FEED, "day"], newest_first())
-    reigns = newest_of_day.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(FEED).orderBy("day")))
-    in_force = F.filter(
-        run_days, lambda day: (day >= F.col("day")) & (F.col("replaced_on").isNull() | (day < F.col("replaced_on")))
-    )
-    per_feed = reigns.select(*FEED, F.explode(in_force).alias("run_day"), "obj_key")
-    runs = tenant_feeds(tenants).withColumn("run_day", F.explode(run_days))
-    return runs.join(per_feed, [*FEED, "run_day"], "left").select("tenant_id", "run_day", "obj_key")
+    changes = newest_of_day.unionByName(distinct_feeds(tenants), allowMissingColumns=True)
+    reigns = changes.withColumn("replaced_on", F.lead("day").over(Window.partitionBy(FEED).orderBy("day")))
+
+    def in_force(day: Column) -> Column:
+        return ~((day < F.col("day")) | (day >= F.col("replaced_on"))).eqNullSafe(True)
+
+    run_days = F.filter(F.lit(list(days)).cast("array<date>"), in_force).alias("run_days")
+    return beside_tenants(reigns.select(*FEED, "obj_key", run_days).where(F.size("run_days") > 0), tenants)
 
 
-def step_intervals(snapshots: DataFrame, steps: DataFrame) -> DataFrame:
+def step_intervals(snapshots: DataFrame, steps: DataFrame, hot: HotKeys) -> DataFrame:
     """Per feed, ``price_idx`` and ``country``, the runs of consecutive ``snapshots`` that give it the same ``cpm``.
 
     A run is valid from its first snapshot until the one that ends it. Within a run the snapshot's number and the row
     number among equal prices rise together, so their difference names the run.
     """
-    hot = HotKeys.of(snapshots, FEED)
     in_time = SlicedWindow(FEED, ["last_modified"], hot)
     numbered = in_time.add(snapshots, number=rows_before(), replaced_at=min_after(F.col("last_modified")))
     same_price = [*FEED, "price_idx", "country", "cpm"]

@@ -52,7 +52,7 @@ def steps_up_to(steps: DataFrame, reach: DataFrame) -> DataFrame:
 def ladder_depths(parsed: DataFrame) -> DataFrame:
     """Per snapshot, whether it is ``sound`` and its ``depth``: the length of its longest ladder, or 0."""
     records = parsed.select("obj_key", is_sound().alias("sound"), F.explode_outer("records").alias("record"))
-    steps = F.sum(step_count(F.col("record"))).alias("steps")
+    steps = F.sum(step_count("record")).alias("steps")
     per_country = records.groupBy("obj_key", "sound", "record.country").agg(steps)
     return per_country.groupBy("obj_key", "sound").agg(F.max("steps").alias("depth"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.functions.object_keys import app_prefix, feed_file_name, is_snapshot, newest_first
+from floorwright.functions.object_keys import feed_file_name, is_snapshot, newest_first
 from floorwright.operators.rows import partition_for_work
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.tenants import beside_tenants, distinct_feeds
@@ -37,12 +37,11 @@ def one_per_moment(snapshots: DataFrame) -> DataFrame:
 
 
 def newest_snapshots(tenants: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per tenant: its folder, its number of snapshots, and the key and time of the newest, null without one."""
+    """``tenants`` with their number of ``snapshots`` and the newest's ``obj_key`` and ``last_modified``, or nulls."""
     newest = F.min_by(F.struct("obj_key", "last_modified"), F.struct(*newest_first()))
     per_feed = feed_snapshots(tenants, objects).groupBy(FEED).agg(F.count("*").alias("found"), newest.alias("newest"))
-    return beside_tenants(per_feed, tenants, "left").select(
-        "tenant_id", app_prefix().alias("key_prefix"), F.zeroifnull("found").alias("snapshots"), "newest.*"
-    )
+    found = beside_tenants(per_feed, tenants, "left")
+    return found.select(*tenants.columns, F.zeroifnull("found").alias("snapshots"), "newest.*")
 
 
 def fetch_bodies(objects: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -41,12 +41,12 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         # Reading prices as text takes three times as long, so it is left to the files that need it.
         .withColumn("_texts", F.when(typed.isNull(), object_array(body, _FIELDS_AS_TEXT)))
         .withColumn("_records", F.coalesce(typed.cast(_RECORDS), texts.try_cast(_RECORDS)))
-        .withColumn("_missing", _missing_fields(records, body))
+        .withColumn("_missing", _missing_fields("_records", "body"))
         .withColumn(
             "_verdict",
             F.when(records.isNull(), "MALFORMED")
             .when(missing != "", "MISSING_FIELD")
-            .when(_has_words(texts) | _overflows(records), "BAD_PRICE")
+            .when(_has_words("_texts") | _overflows("_records"), "BAD_PRICE")
             .otherwise(SOUND),
         )
     )
@@ -71,19 +71,20 @@ def is_sound() -> Column:
 
 def is_usable() -> Column:
     """Whether a parsed snapshot yields any floor: it is sound and some record has both a country and a price."""
-    return is_sound() & F.exists("records", lambda record: step_count(record) > 0)
+    prices = ", ".join(f"nanvl(record.{name}, NULL)" for name in PRICES)
+    priced = F.expr(f"filter(records, record -> coalesce({prices}) IS NOT NULL).country")
+    return is_sound() & F.exists(priced, has_text)
 
 
-def step_count(record: Column) -> Column:
-    """How many ladder steps an element of ``records`` adds: its non-null prices, or 0 without a country."""
-    prices = sum(price.isNotNull().cast("int") for price in _prices(record))
-    return F.when(has_text(record["country"]), prices).otherwise(0)
+def step_count(record: str) -> Column:
+    """How many ladder steps the record in a column adds: its non-null prices, or 0 without a country."""
+    return F.when(has_text(f"{record}.country"), F.size(F.array_compact(F.array(*_prices(record))))).otherwise(0)
 
 
 def all_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per record of each sound snapshot: ``obj_key``, ``row_pos``, the ``kept`` columns, country and prices."""
     records = parsed.select("obj_key", *kept, F.posexplode("records").alias("row_pos", "record"))
-    return records.select("obj_key", "row_pos", *kept, "record.country", *_prices(F.col("record")))
+    return records.select("obj_key", "row_pos", *kept, "record.country", *_prices("record"))
 
 
 def country_records(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -108,26 +109,27 @@ def with_floor_prices(records: DataFrame, rules: FloorRules = STANDARD_RULES) ->
     return records.withColumns({name: capped(to_cpm(F.col(name)), rules.cap, rules.cap_setback) for name in PRICES})
 
 
-def _prices(record: Column) -> list[Column]:
-    return [F.nanvl(record[name], F.lit(None)).alias(name) for name in PRICES]
+def _prices(record: str) -> list[Column]:
+    return [F.expr(f"nanvl({record}.{name}, NULL) AS {name}") for name in PRICES]
 
 
-def _has_words(texts: Column) -> Column:
+def _all_prices(records: str) -> Column:
+    return F.concat(*(f"{records}.{name}" for name in PRICES))
+
+
+def _has_words(texts: str) -> Column:
     """A cast alone would also accept ``1d`` or ``0x1p3``. Matching all of a file's prices at once is fastest."""
-    prices = F.concat(F.array(F.lit("0")), *(texts[name] for name in PRICES))
+    prices = F.array_prepend(_all_prices(texts), "0")
     return F.array_join(prices, "").contains(",") | ~F.array_join(prices, ",").rlike(rf"\A0(?:,(?:{_PRICE}))*+\z")
 
 
-def _overflows(records: Column) -> Column:
-    return F.arrays_overlap(F.concat(*(records[name] for name in PRICES)), F.lit([math.inf, -math.inf]))
+def _overflows(records: str) -> Column:
+    return F.arrays_overlap(_all_prices(records), F.lit([math.inf, -math.inf]))
 
 
-def _missing_fields(records: Column, body: Column) -> Column:
+def _missing_fields(records: str, body: str) -> Column:
     """A struct can't tell an absent field from a null one, so a file without one complete record is read again."""
-
-    def is_complete(record: Column) -> Column:
-        return record["country"].isNotNull() & sum(record[name] for name in PRICES).isNotNull()
-
+    is_complete = " AND ".join(f"record.{name} IS NOT NULL" for name in ["country", *PRICES])
     present = F.flatten(F.transform(F.from_json(body, "array<map<string, string>>"), F.map_keys))
     absent = F.array_join(F.array_except(F.lit(_FIELDS), present), ",")
-    return F.when(F.exists(records, is_complete), "").otherwise(absent)
+    return F.when(F.expr(f"exists({records}, record -> {is_complete})"), "").otherwise(absent)

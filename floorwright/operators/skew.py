@@ -5,6 +5,7 @@ splits a skewed join only if both sides come straight from a shuffle and nothing
 which rules out the usual join with an aggregate on the same key.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,9 @@ _MAX_HOT_KEYS = 10_000
 # A table with fewer bytes than this for each row of a hot key isn't worth counting.
 _NEGLIGIBLE_BYTES_PER_ROW = 40
 
-_PIECES, _SALT = "_pieces", "_salt"
+_PIECES = "_pieces"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -53,13 +56,30 @@ class HotKeys:
         values = [F.col(name).alias(f"_hot_{name}") for name in columns]
         pieces = F.least(F.ceil(F.col("count") / piece_rows(spark)), F.lit(_MAX_PIECES)).alias(_PIECES)
         largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*values, pieces).toArrow()
-        return cls(keys.columns, spark.createDataFrame(largest) if largest.num_rows else None)
+        if not largest.num_rows:
+            return cls(keys.columns, None)
+        _log.info("Splitting %d hot values of %s", largest.num_rows, ", ".join(columns))
+        return cls(keys.columns, spark.createDataFrame(largest))
 
     def match(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows`` with the hot keys, without a shuffle."""
         same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self.columns]
         return rows.join(F.broadcast(self.found), same_key, how)
 
+    def salt(
+        self, rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Column | str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Deal a hot key's ``rows`` out to pieces and copy its rows in ``other`` to each; return both and their key."""
+        if self.found is None:
+            return rows, other, list(on)
+
+        def with_salt(side: DataFrame, value: Column) -> DataFrame:
+            return self.match(side, "left").select(*side.columns, value.alias(salt))
+
+        salt, pieces = f"_salt{len(on)}", F.coalesce(_PIECES, F.lit(1))
+        dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), pieces))
+        return dealt, with_salt(other, F.explode(F.sequence(F.lit(0), pieces - 1))), [*on, salt]
+
 
 def salted_join(
     rows: DataFrame,
@@ -75,16 +95,8 @@ def salted_join(
     Those rows are dealt out by ``spread_by``, and the rows of ``other`` with the same values in ``hot.columns``, which
     should be few, are copied to every piece. Without ``hot``, ``rows`` itself is counted by all of ``on``.
     """
-    hot = hot or HotKeys.of(rows, on)
-    if hot.found is None:
-        return rows.join(other, list(on), how)
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return hot.match(side, "left").fillna({_PIECES: 1}).select(*side.columns, _PIECES)
-
-    dealt = with_pieces(rows).withColumn(_SALT, F.pmod(F.xxhash64(spread_by), _PIECES))
-    copied = with_pieces(other).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1)))
-    return dealt.drop(_PIECES).join(copied.drop(_PIECES), [*on, _SALT], how).drop(_SALT)
+    dealt, copied, keys = (hot or HotKeys.of(rows, on)).salt(rows, other, on, spread_by)
+    return dealt.join(copied, keys, how).drop(*keys[len(on) :])
 
 
 def piece_rows(spark: SparkSession) -> int:

@@ -34,8 +34,8 @@ def tenant_feeds(tenants: DataFrame) -> DataFrame:
 
 
 def tenant_pools(tenants: DataFrame) -> DataFrame:
-    """``tenant_id`` and its pool of ad units."""
-    return with_defaults(tenants).withColumn("format", F.lower("ad_type")).select("tenant_id", *UNIT_POOL)
+    """``tenants`` with the columns of their pool of ad units."""
+    return with_defaults(tenants).withColumn("format", F.lower("ad_type"))
 
 
 def distinct_feeds(tenants: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def distinct_feeds(tenants: DataFrame) -> DataFrame:
 
 
 def beside_tenants(feed_rows: DataFrame, tenants: DataFrame, how: str = "inner") -> DataFrame:
-    """Each tenant's copy of its feed's rows. With ``how="left"`` a tenant without any gets one row of nulls."""
-    return salted_join(tenant_feeds(tenants), feed_rows, FEED, how, spread_by="tenant_id")
+    """Each tenant with each of its feed's rows. With ``how="left"`` a tenant without any gets one row of nulls."""
+    return salted_join(with_defaults(tenants), feed_rows, FEED, how, spread_by="tenant_id")
 
 
 def per_tenant(feed_rows: DataFrame, tenants: DataFrame) -> DataFrame:
-    """`beside_tenants` with ``tenant_id`` in place of the feed columns."""
-    return beside_tenants(feed_rows, tenants).drop(*FEED)
+    """Each tenant's copy of its feed's rows, with ``tenant_id`` in place of the feed columns."""
+    return beside_tenants(feed_rows, tenants.select("tenant_id", *FEED)).drop(*FEED)

@@ -39,10 +39,10 @@ def pooled_units(units: DataFrame, rules: FloorRules = STANDARD_RULES) -> DataFr
     return named.withColumn("format", F.lower("ad_format")).dropna(subset=UNIT_POOL)
 
 
-def managed_units(tenants: DataFrame, units: DataFrame, rules: FloorRules = STANDARD_RULES) -> DataFrame:
+def managed_units(tenants: DataFrame, units: DataFrame, *kept: str, rules: FloorRules = STANDARD_RULES) -> DataFrame:
     """Each tenant's eligible units, numbered from 0 as ``unit_idx`` by the number in the name, then by export order.
 
-    Units are numbered once per pool and then handed to every tenant of that pool.
+    Units are numbered once per pool and then handed to every tenant of that pool, whose ``kept`` columns they get.
     """
     pooled = pooled_units(units, rules).select(
         *UNIT_POOL,
@@ -54,13 +54,16 @@ def managed_units(tenants: DataFrame, units: DataFrame, rules: FloorRules = STAN
     hot = HotKeys.of(pooled, UNIT_POOL)
     by_number = SlicedWindow(UNIT_POOL, order_by=[F.length("suffix"), "suffix", "unit_pos"], hot=hot)
     numbered = by_number.add(pooled, unit_idx=rows_before())
-    return salted_join(numbered, tenant_pools(tenants), UNIT_POOL, spread_by="unit_pos", hot=hot).select(
-        "tenant_id", F.col("unit_idx").cast("int"), "unit_pos", "ad_unit_id", "ad_unit_name", "suffix"
+    # A pool may have very many tenants as well as very many units, so both sides are salted.
+    pools = tenant_pools(tenants)
+    pools, numbered, keys = HotKeys.of(pools, UNIT_POOL).salt(pools, numbered, UNIT_POOL, spread_by="tenant_id")
+    return salted_join(numbered, pools, keys, spread_by="unit_pos", hot=hot).select(
+        "tenant_id", F.col("unit_idx").cast("int"), "unit_pos", "ad_unit_id", "ad_unit_name", "suffix", *kept
     )
 
 
 def unit_counts(tenants: DataFrame, units: DataFrame, rules: FloorRules = STANDARD_RULES) -> DataFrame:
-    """``unit_count`` for every tenant, without ordering any unit."""
+    """``tenants`` with their ``unit_count``, without ordering any unit."""
     sizes = pooled_units(units, rules).groupBy(UNIT_POOL).count()
     counted = salted_join(tenant_pools(tenants), sizes, UNIT_POOL, "left", spread_by="tenant_id")
-    return counted.select("tenant_id", F.zeroifnull("count").alias("unit_count"))
+    return counted.select(*tenants.columns, F.zeroifnull("count").alias("unit_count"))

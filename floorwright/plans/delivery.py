@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from floorwright.functions.json_text import to_json_object
 from floorwright.operators.audit import audit_slots
 from floorwright.operators.floors import update_payloads
-from floorwright.plans.floor_run import AUDIT_FOLDER, FloorRun, require_outside, write_outbox
+from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.plans.floor_run import FloorRun, require_outside, write_audit_files, write_outbox
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
-from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import store
 from floorwright.sources.ad_service import ORIGINAL, AdService, export_units, fetch_units, to_service_document
+from floorwright.workspace import materialize
 
 DELIVERED = "DELIVERED"
 FAILED = "FAILED"
@@ -43,9 +44,9 @@ def update_service(
     """
     require_outside(tenants.sparkSession, input_root, output_root)
     units = export_units(tenants, service, connections)
-    configurations, managed = FloorRun.from_folder(tenants, input_root, units, rules).prepare(output_root, strict)
-    outbox = write_outbox(update_payloads(configurations, units, ORIGINAL), output_root)
-    return deliver_outbox(outbox, tenants, managed, service, output_root, connections)
+    run = FloorRun.from_folder(tenants, input_root, units, rules)
+    outbox = write_outbox(update_payloads(run.prepare(output_root, strict), units, ORIGINAL), output_root)
+    return deliver_outbox(outbox, tenants, run.managed, service, output_root, connections)
 
 
 def deliver_outbox(
@@ -64,23 +65,26 @@ def deliver_outbox(
     """
     accounts = tenants.select("tenant_id", "customer_id")
     payloads = outbox.join(accounts, "tenant_id").withColumn("ad_unit_id", F.col("id"))
-    receipts = store(send_payloads(payloads, service, connections), f"{output}/receipts")
+    hot = HotKeys.of(managed, ["ad_unit_id"])
+    receipts = store(send_payloads(payloads, service, connections, hot), f"{output}/receipts")
 
     senders = tenants.join(receipts, "tenant_id", "semi")
-    fetched = fetch_units(managed.join(senders, "tenant_id"), service, connections)
-    unread = store(fetched.where(F.col("error").isNotNull()).drop("json"), f"{output}/fetch_errors")
+    fetched = fetch_units(salted_join(managed, senders, ["tenant_id"], spread_by="unit_idx"), service, connections)
+    store(fetched.where(F.col("error").isNotNull()).drop("json"), f"{output}/fetch_errors")
     slots = audit_slots(senders.join(receipts.where(F.col("outcome") == FAILED), "tenant_id", "anti"), managed)
-    complete = slots.join(slots.join(unread, _UNIT, "semi"), "obj_key", "anti")
-    elements = complete.join(fetched, _UNIT).select("obj_key", F.col("unit_idx").alias("position"), "json")
-    write_json_arrays(elements, f"{output}/{AUDIT_FOLDER}")
+    documents = salted_join(slots, fetched, _UNIT, spread_by="unit_pos", hot=hot)
+    elements = materialize(documents.select("obj_key", F.col("unit_idx").alias("position"), "json"))
+    incomplete = elements.where(F.col("json").isNull()).select("obj_key").distinct()
+    complete = salted_join(elements, incomplete, ["obj_key"], "anti", spread_by="position")
+    write_audit_files(complete, output)
 
     held = fetched.select(*_UNIT, F.from_json("json", UNIT_DOCUMENT)["bid_floors"].alias("held"))
     confirmed = F.col("held").eqNullSafe(F.col("bid_floors")).alias("confirmed")
-    checked = receipts.join(payloads, _PAYLOAD).join(held, _UNIT, "left")
+    checked = salted_join(receipts.join(payloads, _PAYLOAD), held, _UNIT, "left", spread_by="tenant_id", hot=hot)
     return checked.select(*_PAYLOAD, "ad_unit_id", "outcome", "error", confirmed)
 
 
-def send_payloads(payloads: DataFrame, service: AdService, connections: int = CONNECTIONS) -> DataFrame:
+def send_payloads(payloads: DataFrame, service: AdService, connections: int, hot: HotKeys) -> DataFrame:
     """A receipt per payload, with its ``outcome`` and the ``reply`` or ``error``. Evaluating it does the sending.
 
     A tenant's payloads go out in order, and after one has ``FAILED`` the rest are ``SKIPPED``. A payload that a later
@@ -105,7 +109,7 @@ def send_payloads(payloads: DataFrame, service: AdService, connections: int = CO
     document = F.when(F.struct(*_PAYLOAD) == F.col("last_write"), to_json_object(*DOCUMENT))
     original = [ORIGINAL] if ORIGINAL in payloads.columns else []
     return (
-        payloads.join(last_writes, _UNIT)
+        salted_join(payloads, last_writes, _UNIT, spread_by="tenant_id", hot=hot)
         .select(*_PAYLOAD, "customer_id", document.alias("json"), *original)
         .repartition(connections, "tenant_id")
         .sortWithinPartitions(_PAYLOAD)

@@ -12,14 +12,16 @@ from floorwright.operators.audit import audit_elements
 from floorwright.operators.ladders import ladder_depths, snapshot_ladders
 from floorwright.operators.listing import by_file, fetch_bodies, newest_snapshots
 from floorwright.operators.records import is_sound, parse_snapshots
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.units import managed_units, unit_counts
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import store
 from floorwright.sources.folder import list_objects, read_objects
-from floorwright.workspace import materialize, materialize_all, together
+from floorwright.workspace import materialize, together
 
 AUDIT_FOLDER = "audit"
+STATUS = ["tenant_id", "status", "obj_key", "unit_count", "configured_units"]
 
 _FAILURES = {
     floors.NO_PERCENTILES: "No percentiles JSON found for the tenant's platform and ad type",
@@ -42,13 +44,12 @@ class FloorRun:
     """Tenants, their ad units and the percentile file that each uses, with everything that follows from them.
 
     Attributes:
-        choices: ``tenant_id`` with the ``obj_key`` and ``last_modified`` of its file, null if it has none.
-        snapshots: The chosen files, parsed.
+        tenants: Each with the ``obj_key`` and ``last_modified`` of its file, null if it has none. Materialized.
+        snapshots: Those files, parsed.
     """
 
     tenants: DataFrame
     units: DataFrame
-    choices: DataFrame
     snapshots: DataFrame
     rules: FloorRules = STANDARD_RULES
 
@@ -57,65 +58,77 @@ class FloorRun:
         cls, tenants: DataFrame, objects: DataFrame, units: DataFrame, rules: FloorRules = STANDARD_RULES
     ) -> "FloorRun":
         """Use each tenant's newest snapshot in a table of objects. No other body is parsed."""
-        choices = _choose_newest(tenants, objects)
-        return cls(tenants, units, choices, parse_snapshots(fetch_bodies(objects, choices)), rules)
+        choices = materialize(newest_snapshots(tenants, objects))
+        return cls(choices, units, parse_snapshots(fetch_bodies(objects, choices)), rules)
 
     @classmethod
     def from_folder(
         cls, tenants: DataFrame, folder: str, units: DataFrame, rules: FloorRules = STANDARD_RULES
     ) -> "FloorRun":
         """Use each tenant's newest snapshot in a folder tree. No other file is opened."""
-        choices = _choose_newest(tenants, list_objects(tenants, folder))
-        return cls(tenants, units, choices, parse_snapshots(read_objects(choices, folder)), rules)
+        choices = materialize(newest_snapshots(tenants, materialize(list_objects(tenants, folder))))
+        return cls(choices, units, parse_snapshots(read_objects(choices, folder)), rules)
 
     @cached_property
     def managed(self) -> DataFrame:
-        """Each tenant's eligible units, in order."""
-        return managed_units(self.tenants, self.units, self.rules)
+        """Each tenant's eligible units, in order, with its file. Materialized."""
+        return materialize(managed_units(self.tenants, self.units, "obj_key", "last_modified", rules=self.rules))
 
     @cached_property
     def steps(self) -> DataFrame:
         """The ladder steps of the chosen files."""
         return snapshot_ladders(self.snapshots, self.rules)
 
+    @cached_property
+    def _shared_files(self) -> HotKeys:
+        return floors.shared_files(self.tenants)
+
+    def beside_tenants(self, file_rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Each tenant with each of the rows that have its ``obj_key``."""
+        return salted_join(self.tenants, file_rows, ["obj_key"], how, spread_by="tenant_id", hot=self._shared_files)
+
+    def beside_unit_counts(self, file_rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`beside_tenants`, with each tenant's ``unit_count``."""
+        counted = unit_counts(self.tenants, self.units, self.rules)
+        return salted_join(counted, file_rows, ["obj_key"], how, spread_by="tenant_id", hot=self._shared_files)
+
     def country_floors(self) -> DataFrame:
         """One floor per tenant, unit and country."""
-        return floors.country_floors(self.choices, self.managed, self.steps)
+        return floors.country_floors(self.managed, self.steps, self._shared_files)
 
     def configurations(self) -> DataFrame:
         """One floor list per tenant and unit."""
-        return floors.configure_units(self.choices, self.managed, self.steps)
+        return floors.configure_units(self.managed, self.steps, self._shared_files)
 
     def statuses(self) -> DataFrame:
         """How each tenant's run ends."""
-        counts = unit_counts(self.tenants, self.units, self.rules)
-        statuses = floors.run_statuses(self.choices, ladder_depths(self.snapshots), counts)
-        return statuses.select("tenant_id", "status", "obj_key", "unit_count", "configured_units")
+        return floors.with_statuses(self.beside_unit_counts(ladder_depths(self.snapshots), "left")).select(STATUS)
 
-    def prepare(self, output: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-        """Store the tables ``status``, ``rejected_snapshots`` and ``configurations``; return the last and `managed`.
+    def prepare(self, output: str, strict: bool = False) -> DataFrame:
+        """Store the tables ``status``, ``rejected_snapshots`` and ``configurations``, and return the last.
 
         A failing tenant only shows in ``status``. With ``strict`` it raises `TenantRunError`.
         """
-        snapshots, managed = materialize_all(self.snapshots.drop("body"), self.managed)
+        spark = self.tenants.sparkSession
+        snapshots, managed = together(spark, lambda: materialize(self.snapshots.drop("body")), lambda: self.managed)
         run = replace(self, snapshots=by_file(snapshots))
         configurations, statuses, _ = together(
-            self.tenants.sparkSession,
-            lambda: store(floors.configure_units(self.choices, managed, run.steps), f"{output}/configurations"),
+            spark,
+            lambda: store(floors.configure_units(managed, run.steps, run._shared_files), f"{output}/configurations"),
             lambda: store(run.statuses(), f"{output}/status"),
             lambda: store(snapshots.where(~is_sound()).drop("records"), f"{output}/rejected_snapshots"),
         )
         if strict and (failed := statuses.where(F.col("status") != floors.OK).first()):
             raise TenantRunError(failed.status, failed.obj_key)
-        return configurations, managed
+        return configurations
 
     def publish(self, output: str, strict: bool = False) -> DataFrame:
         """`prepare` the run, add the tables ``outbox`` and ``units`` and the ``audit`` files; return configurations."""
-        configurations, managed = self.prepare(output, strict)
+        configurations = self.prepare(output, strict)
 
         def merge_and_audit() -> None:
             merged = store(floors.merge_floors(self.units, configurations), f"{output}/units")
-            write_audit_copies(self.tenants, configurations, managed, merged, output)
+            write_audit_copies(self.tenants, configurations, self.managed, merged, output)
 
         def fill_outbox() -> None:
             write_outbox(floors.update_payloads(configurations, self.units), output)
@@ -139,14 +152,15 @@ def write_audit_copies(
 ) -> DataFrame:
     """Write the audit copy of each tenant that got any configuration, and return the files' keys."""
     successful = tenants.join(configurations.where(F.col("unit_idx") == 0), "tenant_id", "semi")
-    return write_json_arrays(audit_elements(successful, managed, merged_units), f"{output}/{AUDIT_FOLDER}")
+    return write_audit_files(audit_elements(successful, managed, merged_units), output)
+
+
+def write_audit_files(elements: DataFrame, output: str) -> DataFrame:
+    """`write_json_arrays` into the run's audit folder, listed in the table ``audit_files``."""
+    return write_json_arrays(elements, f"{output}/{AUDIT_FOLDER}", f"{output}/audit_files")
 
 
 def require_outside(spark: SparkSession, input_root: str, output_root: str) -> None:
     """Refuse an output folder in which a later run would find this run's files as input."""
     if FileRoot.at(spark, input_root).contains(FileRoot.at(spark, output_root)):
         raise ValueError(f"The output root {output_root} must lie outside the input root {input_root}")
-
-
-def _choose_newest(tenants: DataFrame, listing: DataFrame) -> DataFrame:
-    return materialize(newest_snapshots(tenants, listing).select("tenant_id", "obj_key", "last_modified"))

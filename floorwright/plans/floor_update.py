@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.json_text import object_array
+from floorwright.functions.object_keys import app_prefix
 from floorwright.operators.floors import CONFIGURATION, flat_entries, merge_floors, update_payloads
 from floorwright.operators.listing import newest_snapshots
 from floorwright.operators.units import managed_units
@@ -29,7 +30,20 @@ def floor_update_all_tenants(spark: SparkSession, data_dir: str, output: str | N
 
     It stores a status per tenant, the payloads to send, the updated unit table and the audit copies.
     """
-    return flat_entries(newest_run(spark, data_dir).publish(output or new_folder(spark, "floor-update")))
+    output = output or new_folder(spark, "floor-update")
+    return flat_entries(update_from_tables(data_dir, output, Inputs(spark, data_dir).tenants))
+
+
+def update_from_tables(
+    data_dir: str, output_root: str, tenants: DataFrame, rules: FloorRules = STANDARD_RULES, strict: bool = False
+) -> DataFrame:
+    """Run the whole floor job on a data folder's objects and units, and return the stored configurations.
+
+    For one tenant pass `single_tenant` and ``strict``, so that failing a gate raises `TenantRunError`.
+    """
+    inputs = Inputs(tenants.sparkSession, data_dir)
+    run = FloorRun.from_tables(tenants, inputs.objects, inputs.units, rules)
+    return run.publish(output_root, strict).select(CONFIGURATION)
 
 
 def update_from_folder(
@@ -49,7 +63,8 @@ def update_from_folder(
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each tenant's newest percentile file, by modification time and not by the date in its key."""
     inputs = Inputs(spark, data_dir)
-    return newest_snapshots(inputs.tenants, inputs.objects)
+    newest = newest_snapshots(inputs.tenants, inputs.objects)
+    return newest.select("tenant_id", app_prefix().alias("key_prefix"), "snapshots", "obj_key", "last_modified")
 
 
 def eligible_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +76,7 @@ def eligible_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ladders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each tenant's newest percentiles into a ladder of prices per country."""
     run = newest_run(spark, data_dir)
-    return run.choices.join(run.steps, "obj_key").select("tenant_id", "country", "price_idx", "price", "country_pos")
+    return run.beside_tenants(run.steps).select("tenant_id", "country", "price_idx", "price", "country_pos")
 
 
 def unit_country_floors(spark: SparkSession, data_dir: str) -> DataFrame:

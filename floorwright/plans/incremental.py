@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from floorwright.operators.listing import fetch_bodies, newest_snapshots
 from floorwright.operators.records import parse_snapshots
+from floorwright.operators.skew import salted_join
 from floorwright.plans.floor_run import FloorRun
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.sinks.tables import Table
@@ -12,6 +13,7 @@ from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize
 
 _CHOICE = ["tenant_id", "obj_key", "last_modified"]
+_PACKAGE = ["customer_id", "package_name"]
 _FLOOR_KEY = ["tenant_id", "unit_idx", "country"]
 
 
@@ -32,16 +34,16 @@ class IncrementalFloors:
         A tenant whose new file yields nothing keeps its floors. The floors are committed before the files are marked
         as seen, so a stop in between only repeats work.
         """
-        newest = newest_snapshots(tenants, objects).select(_CHOICE).dropna()
+        newest = newest_snapshots(tenants, objects).dropna(subset="obj_key")
         due = materialize(newest.join(self.seen.read(like=newest), _CHOICE, "anti"))
-        due_tenants = tenants.join(due, "tenant_id", "semi")
-        due_units = units.join(due_tenants, ["customer_id", "package_name"], "semi")
-        run = FloorRun(due_tenants, due_units, due, parse_snapshots(fetch_bodies(objects, due)), self.rules)
-        fresh = materialize(run.country_floors().select(*_FLOOR_KEY, "ad_unit_id", "price", "cpm"))
-        replaced = self.floors.read(like=fresh).join(fresh.select("tenant_id").distinct(), "tenant_id", "semi")
-        self.floors.upsert(fresh)
-        self.seen.upsert(due)
-        return _changes(replaced, fresh)
+        due_units = salted_join(units, due.select(_PACKAGE).distinct(), _PACKAGE, "semi", spread_by="unit_pos")
+        run = FloorRun(due, due_units, parse_snapshots(fetch_bodies(objects, due)), self.rules)
+        version = self.floors.next_version()
+        floors = run.country_floors().select(*_FLOOR_KEY, "ad_unit_id", "price", "cpm")
+        fresh = self.floors.upsert(floors, version).written_in(version)
+        self.seen.upsert(due.select(_CHOICE))
+        stored = self.floors.read(before=version, like=fresh)
+        return _changes(stored.join(fresh.select("tenant_id").distinct(), "tenant_id", "semi"), fresh)
 
 
 def incremental_floor_update(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

@@ -7,8 +7,9 @@ from floorwright.functions.object_keys import is_snapshot, is_upload
 from floorwright.functions.times import hours
 from floorwright.operators.audit import parse_uploads, upload_documents
 from floorwright.operators.ingest import DAY, clean_records, rejects, without_sound_bodies
-from floorwright.operators.listing import feed_snapshots, latest_modification, newest_snapshots
+from floorwright.operators.listing import feed_snapshots, hot_apps, latest_modification, newest_snapshots
 from floorwright.operators.records import is_sound, parse_all_snapshots
+from floorwright.operators.skew import salted_join
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.schemas import FEED, SETTINGS
 from floorwright.sinks.tables import Table, store
@@ -62,7 +63,8 @@ def object_retention_plan(spark: SparkSession, data_dir: str, output: str | None
 def classify_objects(tenants: DataFrame, objects: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """Each object's role, claiming tenants and size. Audit copies and files in use never expire."""
     feed_sizes = tenant_feeds(tenants).groupBy(FEED).count()
-    claims = feed_snapshots(tenants, objects).join(feed_sizes, FEED).groupBy("obj_key")
+    hot = hot_apps(objects)
+    claims = salted_join(feed_snapshots(tenants, objects, hot), feed_sizes, FEED, spread_by="obj_key", hot=hot)
     in_use = newest_snapshots(tenants, objects).select("obj_key", F.lit(True).alias("in_use")).distinct()
     role = (
         F.when(is_upload(), "UPLOAD")
@@ -74,7 +76,7 @@ def classify_objects(tenants: DataFrame, objects: DataFrame, retention_hours: in
     is_old = F.col("last_modified") < latest_modification(objects) - hours(retention_hours)
     sized = objects.select("obj_key", is_old.alias("is_old"), F.octet_length("body").cast("bigint").alias("size_bytes"))
     return (
-        sized.join(claims.agg(F.sum("count").alias("tenant_count")), "obj_key", "left")
+        sized.join(claims.groupBy("obj_key").agg(F.sum("count").alias("tenant_count")), "obj_key", "left")
         .join(in_use, "obj_key", "left")
         .select(
             "obj_key",

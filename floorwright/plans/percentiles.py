@@ -47,7 +47,7 @@ def percentile_files_from_requests(spark: SparkSession, data_dir: str, output: s
     deciles = revenue_deciles(requests).join(keys, FEED)
     elements = deciles.select("obj_key", F.col("country").alias("position"), record.alias("json"))
 
-    bodies = read_objects(write_json_arrays(elements, output).where("written"), output)
+    bodies = read_objects(write_json_arrays(elements, output, f"{output}/written_files").where("written"), output)
     records = bodies.select("obj_key", F.posexplode(object_array(F.col("body"), _RECORD_FIELDS)).alias("row_pos", "r"))
     flat = records.select("obj_key", "row_pos", "r.*").withColumnRenamed(COUNTRY_FIELD, "country")
     return flat.join(keys, "obj_key").select(*MARKET, "obj_key", "row_pos", "samples", *PRICES)
@@ -59,8 +59,9 @@ def floors_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     deciles = with_floor_prices(revenue_deciles(inputs.requests))
     steps = deciles.select(*MARKET, "samples", F.posexplode(F.array(*PRICES)).alias("unit_idx", "price"))
     entries = group_by_price(steps, [*FEED, "unit_idx"], F.sum("samples").alias("samples"))
-    units = managed_units(inputs.tenants, inputs.units).join(tenant_feeds(inputs.tenants), "tenant_id")
-    return units.join(entries, [*FEED, "unit_idx"]).select(
+    units = managed_units(inputs.tenants, inputs.units, *FEED).where(F.col("unit_idx") < len(PRICES))
+    shared = HotKeys.of(tenant_feeds(inputs.tenants), FEED)
+    return salted_join(units, entries, [*FEED, "unit_idx"], spread_by="tenant_id", hot=shared).select(
         "tenant_id",
         "unit_idx",
         "entry.cpm",
@@ -78,27 +79,16 @@ def percentiles_with_fallback(spark: SparkSession, data_dir: str, min_samples: i
     """
     inputs = Inputs(spark, data_dir)
     price = F.when(is_paid(), F.col("revenue")).alias("revenue")
-    requests = known_country_requests(inputs.requests, inputs.countries, "sales_region", price)
-    prices = materialize(requests.groupBy(*MARKET, "sales_region", "revenue").agg(F.count("revenue").alias("sold")))
-
-    sold = F.sum("sold")
-    basis = (
-        F.when(F.col("sold") >= min_samples, "COUNTRY")
-        .when(sold.over(Window.partitionBy(*FEED, "sales_region")) >= min_samples, "REGION")
-        .when(sold.over(Window.partitionBy(FEED)) > 0, "FEED")
-        .otherwise("NONE")
-    )
-    areas = F.create_map(F.lit("COUNTRY"), "country", F.lit("REGION"), "sales_region", F.lit("FEED"), F.lit(""))
-    sample = [*FEED, "basis", "area"]
-    markets = prices.groupBy(*MARKET, "sales_region").agg(sold.alias("sold")).withColumn("basis", basis)
-    markets = materialize(markets.withColumn("area", areas[F.col("basis")]).select(*sample, "country"))
-
-    pooled = prices.where(F.col("sold") > 0).select(*FEED, F.explode(areas).alias("basis", "area"), "revenue", "sold")
-    hot = HotKeys.of(prices, FEED)
-    used = salted_join(pooled, markets.select(sample), sample, "semi", spread_by="revenue", hot=hot)
-    deciles = exact_quantiles(used, sample, "revenue", DECILES, weight="sold", hot=hot)
-    samples = F.zeroifnull("samples").alias("samples")
-    return markets.join(deciles, sample, "left").select(*MARKET, "basis", samples, *PRICES)
+    requests = materialize(known_country_requests(inputs.requests, inputs.countries, "sales_region", price))
+    markets = materialize(_choose_bases(requests, min_samples))
+    sold, uses = requests.dropna(subset="revenue"), markets.select(*MARKET, F.explode("counts_for").alias("basis"))
+    basis, sample = F.col("basis"), [*FEED, "basis", "area"]
+    area = F.when(basis == "COUNTRY", F.col("country")).when(basis == "REGION", F.col("sales_region")).otherwise("")
+    pooled = salted_join(sold, uses, MARKET, spread_by="request_id").withColumn("area", area)
+    pooled = materialize(pooled.select(*sample, "revenue", "request_id"))
+    deciles = exact_quantiles(pooled, sample, "revenue", DECILES, tell_apart_by=["request_id"])
+    priced = markets.withColumn("area", area).join(deciles, sample, "left")
+    return priced.select(*MARKET, "basis", F.zeroifnull("samples").alias("samples"), *PRICES)
 
 
 def approx_trailing_percentiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,3 +115,18 @@ def trailing_deciles(sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFram
     summed = sketches.withColumns({"samples": F.sum("samples").over(trailing), "deciles": deciles})
     prices = [F.col("deciles")[at].alias(name) for at, name in enumerate(PRICES)]
     return summed.select(*MARKET, F.col("day").alias("end_day"), "samples", *prices)
+
+
+def _choose_bases(requests: DataFrame, min_samples: int) -> DataFrame:
+    """Per market its ``basis``, and the bases in use that it ``counts_for``. A feed has a row per country at most."""
+    feed, region = Window.partitionBy(FEED), Window.partitionBy(*FEED, "sales_region")
+    basis = (
+        F.when(F.sum("sold").over(feed) == 0, "NONE")
+        .when(F.col("sold") >= min_samples, "COUNTRY")
+        .when(F.sum("sold").over(region) >= min_samples, "REGION")
+        .otherwise("FEED")
+    )
+    own, regional, feed_wide = (F.when(F.col("basis") == name, name) for name in ["COUNTRY", "REGION", "FEED"])
+    counts_for = F.array_compact(F.array(own, F.max(feed_wide).over(feed), F.max(regional).over(region)))
+    markets = requests.groupBy(*MARKET, "sales_region").agg(F.count("revenue").alias("sold"))
+    return markets.withColumn("basis", basis).withColumn("counts_for", counts_for)

@@ -11,11 +11,12 @@ from floorwright.operators.audit import parse_uploads, upload_documents
 from floorwright.operators.countries import known_codes
 from floorwright.operators.floors import floor_moves
 from floorwright.operators.rows import first_per_key, use_all_cores
-from floorwright.operators.tenants import distinct_feeds, per_tenant
+from floorwright.operators.skew import salted_join
+from floorwright.operators.tenants import beside_tenants, distinct_feeds
 from floorwright.operators.units import current_units, managed_units
 from floorwright.plans.floor_update import newest_run
 from floorwright.rules import STANDARD_RULES
-from floorwright.schemas import FEED
+from floorwright.schemas import APP, FEED
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize
 
@@ -75,14 +76,14 @@ def audit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     uploads = parse_uploads(inputs.objects, ["id", "bid_floors"])
     readable = materialize(uploads.where(F.col("documents").isNotNull()).drop("body"))
-    of_feeds = readable.drop("documents").join(distinct_feeds(inputs.tenants), ["customer_id", "app_id"])
+    of_feeds = salted_join(readable.drop("documents"), distinct_feeds(inputs.tenants), APP, spread_by="obj_key")
     own = of_feeds.where(F.col("obj_key").endswith(F.concat(F.lit("/"), audit_file_name())))
-    copies = per_tenant(first_per_key(own, FEED, newest_first()), inputs.tenants).select("tenant_id", "obj_key")
+    copies = materialize(beside_tenants(first_per_key(own, FEED, newest_first()), inputs.tenants))
 
     unit_key = ["tenant_id", "ad_unit_id"]
     documents = upload_documents(readable).withColumnsRenamed({"id": "ad_unit_id", "bid_floors": "audited"})
     audited = first_per_key(documents.dropna(subset="ad_unit_id"), ["obj_key", "ad_unit_id"], ["doc_pos"])
-    managed = managed_units(inputs.tenants, inputs.units).join(copies, "tenant_id", "semi")
+    managed = managed_units(copies, inputs.units)
     first_listings = managed.groupBy(unit_key).agg(F.min_by("unit_pos", "unit_idx").alias("unit_pos"))
     live = first_listings.join(inputs.units.select("unit_pos", "bid_floors"), "unit_pos")
 

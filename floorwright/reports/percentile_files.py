@@ -14,7 +14,7 @@ from floorwright.operators.quantiles import exact_quantiles
 from floorwright.operators.records import all_records, country_records, is_sound, parse_all_snapshots
 from floorwright.operators.skew import salted_join
 from floorwright.operators.sliced_window import SlicedWindow, max_before
-from floorwright.operators.tenants import beside_tenants, per_tenant, tenant_feeds
+from floorwright.operators.tenants import beside_tenants, per_tenant
 from floorwright.plans.floor_update import newest_run
 from floorwright.rules import STANDARD_RULES
 from floorwright.schemas import APP, FEED, MARKET, PRICES
@@ -130,28 +130,23 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     well_known = usuals.where(F.col("samples") >= MIN_OUTLIER_SAMPLE)
     is_far = (median > usual * OUTLIER_FACTOR) | (median < usual / OUTLIER_FACTOR)
     outliers = salted_join(medians, well_known, MARKET, spread_by="obj_key", hot=hot).where(is_far)
-    newest = newest_snapshots(inputs.tenants, inputs.objects).select("tenant_id", F.col("obj_key").alias("newest_key"))
-    return (
-        per_tenant(outliers, inputs.tenants)
-        .join(newest, "tenant_id")
-        .select(
-            "tenant_id",
-            "obj_key",
-            "row_pos",
-            "country",
-            to_cpm(median).alias("p50_cpm"),
-            to_cpm(usual).alias("usual_cpm"),
-            F.col("samples").alias("sample_size"),
-            (F.col("obj_key") == F.col("newest_key")).alias("in_use"),
-        )
+    newest = newest_snapshots(inputs.tenants, inputs.objects).withColumnRenamed("obj_key", "newest_key")
+    return salted_join(outliers, newest, FEED, spread_by="obj_key", hot=hot).select(
+        "tenant_id",
+        "obj_key",
+        "row_pos",
+        "country",
+        to_cpm(median).alias("p50_cpm"),
+        to_cpm(usual).alias("usual_cpm"),
+        F.col("samples").alias("sample_size"),
+        (F.col("obj_key") == F.col("newest_key")).alias("in_use"),
     )
 
 
 def market_price_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the quartiles of the median CPM in all tenants' newest files, per ad type and country, region or world."""
     run = newest_run(spark, data_dir)
-    users = run.choices.join(tenant_feeds(run.tenants), "tenant_id")
-    files = users.groupBy("obj_key", F.lower("ad_type").alias("ad_type")).agg(F.count("*").alias("tenants"))
+    files = run.tenants.groupBy("obj_key", F.lower("ad_type").alias("ad_type")).agg(F.count("*").alias("tenants"))
     priced = country_records(run.snapshots).where(F.col("p50") > 0).select("obj_key", "country", "p50")
     records = materialize(in_known_countries(priced, Inputs(spark, data_dir).countries).join(files, "obj_key"))
 

@@ -12,7 +12,7 @@ from floorwright.operators.records import country_records
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, group_total, rows_before
 from floorwright.operators.tenants import UNIT_POOL, tenant_feeds, tenant_pools
-from floorwright.operators.units import has_excluded_suffix, has_name_token, pooled_units, unit_counts
+from floorwright.operators.units import has_excluded_suffix, has_name_token, pooled_units
 from floorwright.plans.floor_update import newest_run
 from floorwright.schemas import FEED, PRICES
 from floorwright.sources.inputs import Inputs
@@ -105,9 +105,9 @@ def ladder_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     used = F.col("price_idx") < F.col("unit_count")
     ladders = total("countries", F.col("price_idx") == 0)
     return (
-        run.choices.join(units, "tenant_id", "left")
-        .fillna(0)
-        .join(steps, "obj_key", "left")
+        run.beside_tenants(steps, "left")
+        .join(units, "tenant_id", "left")
+        .fillna(0, units.columns)
         .groupBy(units.columns)
         .agg(
             ladders.alias("ladders"),
@@ -143,8 +143,7 @@ def cap_sensitivity(spark: SparkSession, data_dir: str, caps: Sequence[int] = CA
         )
     )
     return (
-        run.choices.join(unit_counts(run.tenants, run.units), "tenant_id")
-        .join(steps, "obj_key")
+        run.beside_unit_counts(steps)
         .where(F.col("price_idx") < F.col("unit_count"))
         .groupBy("tenant_id", "cap")
         .agg(
@@ -165,7 +164,7 @@ def tenant_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     first_tenants = pools.groupBy(UNIT_POOL).agg(F.min("tenant_id").alias("tenant_id"))
     owners, stocked = materialize_all(
         salted_join(pool_ids, first_tenants, UNIT_POOL, spread_by="id").select("id", "tenant_id").distinct(),
-        pools.join(pool_ids.select(UNIT_POOL).distinct(), UNIT_POOL, "semi"),
+        salted_join(pools, pool_ids.select(UNIT_POOL).distinct(), UNIT_POOL, "semi", spread_by="tenant_id"),
     )
     edges = (
         link_to_least(tenant_feeds(inputs.tenants), FEED, "tenant_id")

@@ -1,6 +1,6 @@
 """What the request log says about floors, percentiles and experiments."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.functions.prices import to_cpm
@@ -20,8 +20,8 @@ from floorwright.operators.requests import (
     yield_measures,
 )
 from floorwright.operators.skew import HotKeys, salted_join
-from floorwright.operators.sliced_window import Running, SlicedWindow, group_total, later_rows
-from floorwright.operators.tenants import per_tenant, tenant_feeds
+from floorwright.operators.sliced_window import Running, SlicedWindow, group_total, later_rows, sum_before
+from floorwright.operators.tenants import per_tenant
 from floorwright.operators.units import managed_units
 from floorwright.plans.floor_update import newest_run
 from floorwright.schemas import DECILES, FEED, MARKET, PRICES
@@ -42,9 +42,10 @@ def ladder_step_yield(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ad_unit_id")
         .agg(*yield_measures(), F.avg(applied_floor()).alias("mean_floor"))
     )
-    managed = managed_units(inputs.tenants, inputs.units).select(_STEP)
-    steps = materialize(managed.join(traffic, "ad_unit_id", "left").fillna(0, ["requests", "paid", "revenue"]))
-    ladder = SlicedWindow(["tenant_id"], ["unit_idx"])
+    managed = materialize(managed_units(inputs.tenants, inputs.units).select(_STEP))
+    with_traffic = salted_join(managed, traffic, ["ad_unit_id"], "left", spread_by=F.struct(*_STEP))
+    steps = with_traffic.fillna(0, ["requests", "paid", "revenue"])
+    ladder = SlicedWindow(["tenant_id"], ["unit_idx"], HotKeys.of(managed, ["tenant_id"]))
     return ladder.add(steps, tenant_revenue=group_total(F.col("revenue"))).select(
         *_STEP,
         "requests",
@@ -76,7 +77,8 @@ def approx_users_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ladder = SlicedWindow(["tenant_id"], ["unit_idx"], HotKeys.of(steps, ["tenant_id"]))
     later_payers = Running(F.col("payers"), later_rows, F.hll_union_agg, _union_sketches)
-    sketched = ladder.add(salted_join(steps, per_unit, ["ad_unit_id"], spread_by="unit_idx"), later_payers=later_payers)
+    with_sketches = salted_join(steps, per_unit, ["ad_unit_id"], spread_by=F.struct(*_STEP))
+    sketched = ladder.add(with_sketches, later_payers=later_payers)
     from_here = F.hll_sketch_estimate(_union_sketches(F.col("payers"), F.col("later_payers")))
     return sketched.select(*_STEP, "users_seen", from_here.alias("users_paid_from_here"))
 
@@ -128,18 +130,22 @@ def snapshot_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the countries that send a tenant requests but get no floor because its percentile file lacks them."""
     run = newest_run(spark, data_dir)
-    files = run.choices.join(tenant_feeds(run.tenants), "tenant_id").select(*FEED, "obj_key").distinct()
+    files = run.tenants.select(*FEED, "obj_key").distinct()
     priced = country_records(run.snapshots).where(F.coalesce(*PRICES).isNotNull())
     covered = priced.select("obj_key", lower_country()).distinct().join(files, "obj_key")
 
     requests = each_once(Inputs(spark, data_dir).requests, *FEED, lower_country(), "revenue")
-    # After this aggregate a feed has one row per country, which is what its percentile file would hold.
-    traffic = requests.groupBy(*FEED, "country").agg(*yield_measures()).drop("paid")
-    feed = Window.partitionBy(FEED)
-    shares = traffic.withColumn("revenue_share", F.try_divide("revenue", F.sum("revenue").over(feed)))
-    gaps = shares.where(has_text("country")).join(covered, [*FEED, "country"], "anti")
-    gap_rank = F.row_number().over(feed.orderBy(F.desc("requests"), "country"))
-    return per_tenant(gaps.withColumn("gap_rank", gap_rank), run.tenants)
+    traffic = materialize(requests.groupBy(MARKET).agg(*yield_measures()).drop("paid"))
+    is_gap = (has_text("country") & F.col("obj_key").isNull()).eqNullSafe(True)
+    busiest_first = SlicedWindow(FEED, [-F.col("requests"), "country"], HotKeys.of(traffic, FEED))
+    ranked = busiest_first.add(
+        traffic.join(covered, MARKET, "left"),
+        feed_revenue=group_total(F.col("revenue")),
+        busier_gaps=sum_before(is_gap.cast("int")),
+    )
+    share = F.try_divide("revenue", "feed_revenue").alias("revenue_share")
+    rank = (F.col("busier_gaps") + 1).cast("int").alias("gap_rank")
+    return per_tenant(ranked.where(is_gap).select(*traffic.columns, share, rank), run.tenants)
 
 
 def experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:

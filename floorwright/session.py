@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A floor run generates more classes than Spark keeps by default, so every stream batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.filesystems import FileRoot
-from floorwright.workspace import materialize
+from floorwright.operators.rows import partition_for_work
+from floorwright.sinks.tables import store
 
 _BUFFER_BYTES = 1 << 16
 
@@ -20,13 +21,14 @@ _BUFFER_BYTES = 1 << 16
 _UNWRITABLE_KEY = r"(\A|/)\.{0,2}(/|\z)|\x00|[^/]{256}"
 
 
-def write_json_arrays(elements: DataFrame, folder: str) -> DataFrame:
+def write_json_arrays(elements: DataFrame, folder: str, manifest: str) -> DataFrame:
     """Write one UTF-8 JSON array per ``obj_key`` below ``folder``, overwriting a file that is there.
 
     ``elements`` has one row per array element: ``obj_key``, ``position`` and its text, ``json``. Tasks stream sorted
     elements into the files and never hold one in memory. A retried task writes the same bytes again.
 
-    Returns one row per ``obj_key`` with ``written``, which is false for a key that is no safe relative path.
+    Stores and returns the table ``manifest``: each ``obj_key`` with ``written``, which is false for a key that is no
+    safe relative path.
     """
     root = FileRoot.at(elements.sparkSession, folder)
 
@@ -42,11 +44,11 @@ def write_json_arrays(elements: DataFrame, folder: str) -> DataFrame:
         yield pa.record_batch({"obj_key": pa.array(keys, pa.string()), "written": pa.array(outcomes, pa.bool_())})
 
     ordered = (
-        elements.repartition("obj_key")
+        partition_for_work(elements, "obj_key", scan=elements)
         .sortWithinPartitions("obj_key", "position")
         .select("obj_key", (~F.col("obj_key").rlike(_UNWRITABLE_KEY)).alias("writable"), "json")
     )
-    return materialize(ordered.mapInArrow(write_files, "obj_key string, written boolean"))
+    return store(ordered.mapInArrow(write_files, "obj_key string, written boolean"), manifest)
 
 
 def _write_array(files: fs.SubTreeFileSystem, key: str, elements: Iterable[str]) -> None:

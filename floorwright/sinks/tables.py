@@ -5,6 +5,7 @@ marker there. Nothing is overwritten or deleted, so a job that stops midway leav
 its own half-written folder is never read. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from floorwright.operators.rows import no_rows
 _COMMIT = "commit"
 _FULL, _DELTA = "full", "delta"
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     version: int
@@ -94,6 +97,10 @@ class Table:
         """Only the rows that were written as ``version``."""
         return self._scan([commit for commit in self._commits() if commit.version == version][:1]).drop(_COMMIT)
 
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self._commits())
+
     def next_version(self) -> int:
         """The version after the latest committed one; 0 for a table that was never written."""
         return max((commit.version for commit in self._commits()), default=-1) + 1
@@ -111,6 +118,7 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/{_COMMIT}={version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer.partitionBy(self.partition_by).parquet(folder)
+        _log.info("Stored version %d of %s", version, self.path)
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorwright.functions.object_keys import newest_first
-from floorwright.operators.floors import configure_units, country_floors, update_payloads
+from floorwright.operators.floors import configure_units, country_floors, shared_files, update_payloads
 from floorwright.operators.ingest import DAY, clean_records, rejects, without_sound_bodies
 from floorwright.operators.ladders import snapshot_ladders
 from floorwright.operators.listing import by_file, hot_apps, with_feeds
 from floorwright.operators.records import is_usable, parse_all_snapshots
 from floorwright.operators.rows import first_per_key
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.tenants import per_tenant
 from floorwright.operators.units import managed_units
 from floorwright.rules import STANDARD_RULES, FloorRules
@@ -71,7 +72,8 @@ class FloorRefresh(StreamJob):
     ):
         super().__init__(tenants.sparkSession, output, interval)
         self.tenants, self.units, self.rules = tenants, units, rules
-        self.managed = materialize(managed_units(tenants, units, rules))
+        self.managed = materialize(managed_units(tenants, units, rules=rules))
+        self.large_tenants = HotKeys.of(self.managed, ["tenant_id"])
         self.in_use = self._table("snapshots_in_use", keys=FEED)
         self.floors = self._table("floors", keys=["tenant_id"])
         self.outbox = self._table("outbox")
@@ -92,14 +94,18 @@ class FloorRefresh(StreamJob):
         adopted = self.in_use.upsert(newer.drop("held"), batch_id).written_in(batch_id)
 
         choices = per_tenant(adopted.select(*FEED, "obj_key"), self.tenants)
-        steps = snapshot_ladders(by_file(adopted).dropDuplicates(["obj_key"]), self.rules)
-        floors = country_floors(choices, self.managed, steps).select(_FLOOR)
-        with cached(configure_units(choices, self.managed, steps)) as configurations:
-            payloads = update_payloads(configurations, self.units, "obj_key")
-            payloads = payloads.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            together(
-                self.spark, lambda: self.floors.upsert(floors, batch_id), lambda: self.outbox.append(payloads, batch_id)
-            )
+        slots = salted_join(self.managed, choices, ["tenant_id"], spread_by="unit_idx", hot=self.large_tenants)
+        slots = materialize(slots)
+        steps, shared = snapshot_ladders(by_file(adopted).dropDuplicates(["obj_key"]), self.rules), shared_files(slots)
+
+        def replace_floors() -> None:
+            self.floors.upsert(country_floors(slots, steps, shared).select(_FLOOR), batch_id)
+
+        def add_payloads() -> None:
+            payloads = update_payloads(materialize(configure_units(slots, steps, shared)), self.units, "obj_key")
+            self.outbox.append(payloads.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+        together(self.spark, replace_floors, add_payloads)
 
 
 def stream_percentile_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Feeding stored tables through a streaming job in arrival order, to build its tables from history."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorwright.filesystems import move
 from floorwright.functions.times import moment
 from floorwright.streaming.job import StreamJob, await_all
-from floorwright.workspace import new_folder
+from floorwright.workspace import new_folder, together
 
 BATCHES = 3
 
@@ -15,12 +18,19 @@ def replay(job: StreamJob, arrival: str, *tables: DataFrame, batches: int = BATC
 
     The job is started after each period has landed and resumes from its checkpoint, as it would under a scheduler.
     """
-    landings = [new_folder(job.spark, "landing") for _ in tables]
-    for period in _periods(tables[0], arrival, batches):
+    spark, periods = job.spark, _periods(tables[0], arrival, batches)
+    landings = {new_folder(spark, "landing"): table for table in tables}
+    copies = [
+        partial(table.where(period).write.parquet, f"{landing}/waiting-{number}")
+        for landing, table in landings.items()
+        for number, period in enumerate(periods)
+    ]
+    together(spark, *copies)
+    for number in range(len(periods)):
         streams = []
-        for table, landing in zip(tables, landings):
-            table.where(period).write.mode("append").parquet(landing)
-            streams.append(job.spark.readStream.schema(table.schema).parquet(landing))
+        for landing, table in landings.items():
+            move(spark, f"{landing}/waiting-{number}", f"{landing}/landed-{number}")
+            streams.append(spark.readStream.schema(table.schema).parquet(f"{landing}/landed-*"))
         await_all(job.start(*streams))
     return job.result()
 

@@ -40,6 +40,12 @@ def test_update_of_many_tenants_only_reports_failures(tmp_path, update, capsys):
     assert capsys.readouterr().out == "status: 1 NO_PERCENTILES, 1 OK\n"
 
 
+def test_update_from_tables_fails_without_units(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", store_objects=OBJECTS)
+    assert main(["update", "--data-dir", data_dir, "--output", str(tmp_path / "out"), *ONE_TENANT]) == 1
+    assert "NO_AD_UNITS" in capsys.readouterr().err
+
+
 def test_update_needs_a_whole_tenant(update):
     with pytest.raises(SystemExit):
         main([*update, "--customer-id", "1"])

@@ -102,14 +102,15 @@ def test_no_nearby_price_distribution_is_more_likely(situation):
 
 def test_censored_fit_recovers_bids_that_a_high_floor_hides(spark, tmp_path):
     bids = np.random.default_rng(0).lognormal(math.log(4), 0.7, 20_000)
-    requests = [ad_request(number, 0, bid / 1000 if bid >= 6 else None, floor_cpm=6.0) for number, bid in enumerate(bids)]
+    requests = [ad_request(at, 0, bid / 1000 if bid >= 6 else None, floor_cpm=6.0) for at, bid in enumerate(bids)]
     fit = censored_price_fit(spark, write_tables(tmp_path, ad_requests=requests, country_codes=GERMANY)).first()
     assert (fit.median_cpm, fit.sigma) == pytest.approx((4, 0.7), rel=0.03)
 
 
 def test_price_levels_match_a_dense_ridge_regression(situation):
     _, data_dir = situation
-    records = [row for row in plain.in_known_countries(data_dir, plain.tenant_records(data_dir)) if (row["p50"] or 0) > 0]
+    known = plain.in_known_countries(data_dir, plain.tenant_records(data_dir))
+    records = [row for row in known if (row["p50"] or 0) > 0]
     pairs = [plain.key_of(row, ["tenant_id", "country"]) for row in records]
     tenants, countries = (sorted(set(column)) for column in zip(*pairs))
     design = np.array([[level in pair for level in tenants + countries] for pair in pairs], float)

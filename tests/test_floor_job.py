@@ -52,7 +52,7 @@ def test_newest_goes_by_modification_time_and_never_is_an_audit_copy(spark):
         snapshot(5, [], app_id=22),
     ]
     run = floor_run(spark, objects, tenants=[tenant(1, platform=None, ad_type=None), tenant(2, ad_type="REWARD")])
-    assert rows_of(run.choices, "tenant_id", "obj_key") == [(1, objects[1]["obj_key"]), (2, None)]
+    assert rows_of(run.tenants, "tenant_id", "obj_key") == [(1, objects[1]["obj_key"]), (2, None)]
 
 
 def test_ladders_sort_whole_records_after_capping_and_skip_nulls(spark):

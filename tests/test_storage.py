@@ -60,10 +60,10 @@ def test_a_table_that_was_never_written_is_an_error_unless_columns_are_given(spa
 def test_json_arrays_keep_their_order_and_stay_below_their_root(spark, tmp_path):
     elements = [("a/b.json", position, json.dumps(f"é{position}", ensure_ascii=False)) for position in [10, 2, 1]]
     elements += [(key, 0, "1") for key in ["../escaped.json", "/rooted.json"]]
-    root = tmp_path / "root"
-    written = write_json_arrays(spark.createDataFrame(elements, ["obj_key", "position", "json"]), str(root))
+    root, rows = tmp_path / "files/root", spark.createDataFrame(elements, ["obj_key", "position", "json"])
+    written = write_json_arrays(rows, str(root), str(tmp_path / "manifest"))
     assert rows_of(written) == [("../escaped.json", False), ("/rooted.json", False), ("a/b.json", True)]
-    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [root / "a/b.json"]
+    assert [path for path in root.parent.rglob("*") if path.is_file()] == [root / "a/b.json"]
     assert json.loads((root / "a/b.json").read_bytes()) == ["é1", "é2", "é10"]
 
 
@@ -87,7 +87,8 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def cluster(**settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
