@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,16 @@ from floorwright.sources.ad_service import HttpAdService, key_from_environment
 from floorwright.streaming.live import STREAMS, follow
 from floorwright.workspace import scratch_scope
 
+# The parameters of jobs that can be given to ``run``.
+_JOB_OPTIONS = {
+    "caps": {"type": int, "nargs": "+", "help": "the price caps to compare"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to backfill"},
+    "hold_out_from": {"type": datetime.fromisoformat, "help": "models learn only from requests before this time"},
+    "max_factor": {"type": float, "help": "how far a floor may move in one run"},
+    "min_samples": {"type": int, "help": "the sales that a country needs for percentiles of its own"},
+    "tiers": {"type": int, "help": "the number of price tiers"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -30,10 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in sorted(all_jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if arguments.command == "update" and not arguments.tenants and None in (arguments.app_id, arguments.package_name):
-        parser.error("--customer-id needs --app-id and --package-name")
-    if arguments.command == "update" and arguments.service_url and arguments.data_dir:
-        parser.error("--service-url needs --input-root")
+    if problem := _misuse(arguments):
+        parser.error(problem)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(arguments.master)
@@ -68,9 +77,9 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
-    options = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
+    options = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
     path = f"{arguments.output}/{arguments.job}"
-    print(f"{store(job(spark, arguments.data_dir, **options), path).count()} rows in {path}")
+    print(f"{store(job(spark, **options), path).count()} rows in {path}")
     return 0
 
 
@@ -86,6 +95,24 @@ def _tally(rows: DataFrame, column: str) -> dict[str, int]:
     return counts
 
 
+def _misuse(arguments: argparse.Namespace) -> str | None:
+    """What is wrong with a combination of options, if anything."""
+    if arguments.command == "update":
+        if not arguments.tenants and None in (arguments.app_id, arguments.package_name):
+            return "--customer-id needs --app-id and --package-name"
+        if arguments.service_url and not arguments.input_root:
+            return "--service-url needs --input-root"
+    if arguments.command == "run":
+        for name in _JOB_OPTIONS.keys() - inspect.signature(all_jobs()[arguments.job]).parameters.keys():
+            if name in arguments:
+                return f"{arguments.job} doesn't take {_flag(name)}"
+    return None
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("floorwright", description="Price floors for in-app ads, computed with Spark.")
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit was given")
@@ -113,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables and store its result")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see 'list'")
     run.add_argument("--data-dir", required=True)
+    for name, settings in _JOB_OPTIONS.items():
+        run.add_argument(_flag(name), default=argparse.SUPPRESS, **settings)
 
     stream = commands.add_parser("stream", help="keep tables current from the files that land in a data folder")
     stream.add_argument("stream", choices=sorted(STREAMS))

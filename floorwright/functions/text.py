@@ -11,5 +11,5 @@ def has_text(value: Column | str) -> Column:
 
 def name_number(name: Column | str) -> Column:
     """The number in a name's closing ``_digits``, else 0, as text without leading zeros so that any length fits."""
-    digits = F.regexp_extract(name, r"_([0-9]+)\z", 1)
-    return F.coalesce(F.nullif(F.ltrim(digits, F.lit("0")), F.lit("")), F.lit("0"))
+    digits = F.regexp_extract(name, r"_0*+([0-9]++)\z", 1)
+    return F.coalesce(F.nullif(digits, F.lit("")), F.lit("0"))

@@ -42,7 +42,7 @@ class FillModel:
         pressure = (F.rint(F.col("pressure") / _PRESSURE_STEP) * _PRESSURE_STEP).alias("pressure")
         outcomes = self._with_pressure(requests).groupBy(pressure, is_paid().cast("int").alias("label")).count()
         # One imagined sale and one miss, with a floor and without, keep the fit finite on a log with few outcomes.
-        prior = self._spark.sql("VALUES (0D, 0, 1), (0D, 1, 1), (NULL, 0, 1), (NULL, 1, 1) AS t(pressure, label, count)")
+        prior = self._spark.sql("VALUES (0D, 0, 1), (0D, 1, 1), (NULL, 0, 1), (NULL, 1, 1)")
         training = materialize(outcomes.union(prior)).coalesce(1).withColumn("features", _features())
         name = f"classifier-{uuid.uuid4().hex}"
         LogisticRegression(weightCol="count", regParam=1e-3).fit(training).save(f"{self._folder}/{name}")

@@ -1,11 +1,11 @@
 """Choosing percentile files by their keys and modification times, before any content is read."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwright.functions.object_keys import feed_file_name, is_snapshot, newest_first
 from floorwright.operators.rows import partition_for_work
-from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.skew import HotKeys, is_large, salted_join
 from floorwright.operators.tenants import beside_tenants, distinct_feeds
 from floorwright.schemas import APP, FEED
 
@@ -53,6 +53,19 @@ def fetch_bodies(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     return partition_for_work(bodies.join(wanted, "obj_key", "semi"), "obj_key", scan=bodies)
 
 
+def fetch_newest(objects: DataFrame, choices: DataFrame) -> DataFrame:
+    """`fetch_bodies` for materialized rows of `newest_snapshots`.
+
+    With too many of them to broadcast, the join would shuffle every body in the store. But only an app's newest file of
+    each name can have been chosen, and Spark applies that limit before the shuffle.
+    """
+    if not is_large(choices) or not choices.where(feed_file_name().contains("/")).isEmpty():
+        return fetch_bodies(objects, choices)
+    same_name = Window.partitionBy(*APP, F.substring_index("obj_key", "/", -1)).orderBy(newest_first())
+    ranked = objects.where(is_snapshot()).withColumn("recency", F.row_number().over(same_name))
+    return fetch_bodies(ranked.where(F.col("recency") == 1), choices.select("obj_key").distinct())
+
+
 def by_file(stored: DataFrame) -> DataFrame:
     """Stored snapshots, partitioned again as by `fetch_bodies` while they are still one compact row per file."""
     return partition_for_work(stored, "obj_key", scan=stored)

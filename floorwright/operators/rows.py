@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SCAN_BYTES_PER_TASK = 16 << 20
 
 
@@ -47,11 +49,16 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """A task per core, or more for a large ``scan``, up to the session's number of shuffle partitions."""
+    spark = scan.sparkSession
+    by_size = min(estimated_bytes(scan) // _SCAN_BYTES_PER_TASK, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def partition_for_work(rows: DataFrame, *keys: str, scan: DataFrame) -> DataFrame:
-    """Partition by ``keys`` ahead of CPU-heavy work, into a partition per core, or more for a large ``scan``.
+    """Partition by ``keys`` ahead of CPU-heavy work, into the `tasks_for` the ``scan`` that the rows come from.
 
     Adaptive execution would size the partitions by their bytes, which says little about the work that they cause.
     """
-    spark = rows.sparkSession
-    by_size = min(estimated_bytes(scan) // _SCAN_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
+    return rows.repartition(tasks_for(scan), *keys)

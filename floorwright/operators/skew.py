@@ -49,10 +49,9 @@ class HotKeys:
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
         """Count ``rows`` by ``columns`` now."""
         spark, keys = rows.sparkSession, rows.select(*columns)
-        limit = _hot_rows(spark)
-        if estimated_bytes(keys) < limit * _NEGLIGIBLE_BYTES_PER_ROW:
+        if not is_large(keys):
             return cls(keys.columns, None)
-        sizes = keys.groupBy(keys.columns).count().where(F.col("count") > limit)
+        sizes = keys.groupBy(keys.columns).count().where(F.col("count") > _hot_rows(spark))
         values = [F.col(name).alias(f"_hot_{name}") for name in columns]
         pieces = F.least(F.ceil(F.col("count") / piece_rows(spark)), F.lit(_MAX_PIECES)).alias(_PIECES)
         largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*values, pieces).toArrow()
@@ -99,6 +98,11 @@ def salted_join(
     return dealt.join(copied, keys, how).drop(*keys[len(on) :])
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be too many for one task, going by the optimizer's estimate. Nothing is computed."""
+    return estimated_bytes(rows) >= _hot_rows(rows.sparkSession) * _NEGLIGIBLE_BYTES_PER_ROW
+
+
 def piece_rows(spark: SparkSession) -> int:
     """How many rows of a hot key stay together. Pieces are small, so that hashing them onto tasks comes out even."""
     return max(1, _hot_rows(spark) // _PIECES_PER_HOT_SIZE)

@@ -10,7 +10,7 @@ from floorwright.filesystems import FileRoot
 from floorwright.operators import floors
 from floorwright.operators.audit import audit_elements
 from floorwright.operators.ladders import ladder_depths, snapshot_ladders
-from floorwright.operators.listing import by_file, fetch_bodies, newest_snapshots
+from floorwright.operators.listing import by_file, fetch_newest, newest_snapshots
 from floorwright.operators.records import is_sound, parse_snapshots
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.units import managed_units, unit_counts
@@ -59,7 +59,7 @@ class FloorRun:
     ) -> "FloorRun":
         """Use each tenant's newest snapshot in a table of objects. No other body is parsed."""
         choices = materialize(newest_snapshots(tenants, objects))
-        return cls(choices, units, parse_snapshots(fetch_bodies(objects, choices)), rules)
+        return cls(choices, units, parse_snapshots(fetch_newest(objects, choices)), rules)
 
     @classmethod
     def from_folder(
@@ -114,7 +114,7 @@ class FloorRun:
         run = replace(self, snapshots=by_file(snapshots))
         configurations, statuses, _ = together(
             spark,
-            lambda: store(floors.configure_units(managed, run.steps, run._shared_files), f"{output}/configurations"),
+            lambda: store(floors.configure_units(managed, run.steps, self._shared_files), f"{output}/configurations"),
             lambda: store(run.statuses(), f"{output}/status"),
             lambda: store(snapshots.where(~is_sound()).drop("records"), f"{output}/rejected_snapshots"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwright.operators.listing import fetch_bodies, newest_snapshots
+from floorwright.operators.listing import fetch_newest, newest_snapshots
 from floorwright.operators.records import parse_snapshots
 from floorwright.operators.skew import salted_join
 from floorwright.plans.floor_run import FloorRun
@@ -37,7 +37,7 @@ class IncrementalFloors:
         newest = newest_snapshots(tenants, objects).dropna(subset="obj_key")
         due = materialize(newest.join(self.seen.read(like=newest), _CHOICE, "anti"))
         due_units = salted_join(units, due.select(_PACKAGE).distinct(), _PACKAGE, "semi", spread_by="unit_pos")
-        run = FloorRun(due, due_units, parse_snapshots(fetch_bodies(objects, due)), self.rules)
+        run = FloorRun(due, due_units, parse_snapshots(fetch_newest(objects, due)), self.rules)
         version = self.floors.next_version()
         floors = run.country_floors().select(*_FLOOR_KEY, "ad_unit_id", "price", "cpm")
         fresh = self.floors.upsert(floors, version).written_in(version)

@@ -45,8 +45,11 @@ def audit_upload_ingest(spark: SparkSession, data_dir: str, output: str | None =
     unreadable = F.col("documents").isNull()
     uploads = parse_uploads(Inputs(spark, data_dir).objects)
     parsed = materialize(uploads.withColumn("body", F.when(unreadable, F.col("body"))))
-    store(parsed.where(unreadable).drop("documents"), f"{output}/rejected_uploads")
-    documents = store(upload_documents(parsed, "customer_id", "last_modified"), f"{output}/audited_units")
+    documents, _ = together(
+        spark,
+        lambda: store(upload_documents(parsed, "customer_id", "last_modified"), f"{output}/audited_units"),
+        lambda: store(parsed.where(unreadable).drop("documents"), f"{output}/rejected_uploads"),
+    )
     return documents.select("obj_key", "doc_pos", "last_modified", "id", "ad_format", "package_name", *SETTINGS)
 
 

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A floor run generates more classes than Spark keeps by default, so every stream batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These let equal stages of different plans, and the sessions of different streams, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ REDELIVERY_WINDOW = "3 days"
 _POLL_SECONDS = 5
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+_settings_lock = RLock()
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoints all lie below ``output``.
@@ -33,6 +36,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         self.spark = spark
         self.output = output
+        self.checkpoints = f"{output}/checkpoints"
         self.interval = interval
 
     @abstractmethod
@@ -63,12 +67,20 @@ class StreamJob(ABC):
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_batch)
         # No job emits rows just because a watermark moved, so old state can wait for the next batch that has data.
-        previous = self.spark.conf.get(_IDLE_BATCHES)
-        self.spark.conf.set(_IDLE_BATCHES, "false")
+        with query_setting(self.spark, _IDLE_BATCHES, False):
+            return writer.start(checkpointLocation=f"{self.checkpoints}/{name}")
+
+
+@contextmanager
+def query_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """A setting for the queries that are started in the block. They keep it, while the session gets its own back."""
+    with _settings_lock:
+        previous = spark.conf.get(name)
+        spark.conf.set(name, value)
         try:
-            return writer.start(checkpointLocation=f"{self.output}/checkpoints/{name}")
+            yield
         finally:
-            self.spark.conf.set(_IDLE_BATCHES, previous)
+            spark.conf.set(name, previous)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.filesystems import move
+from floorwright.filesystems import matching_paths, move
 from floorwright.functions.times import moment
-from floorwright.streaming.job import StreamJob, await_all
-from floorwright.workspace import new_folder, together
+from floorwright.operators.rows import SHUFFLE_PARTITIONS, tasks_for
+from floorwright.streaming.job import StreamJob, await_all, query_setting
+from floorwright.workspace import scratch_folder, together
 
 BATCHES = 3
 
@@ -18,8 +19,10 @@ def replay(job: StreamJob, arrival: str, *tables: DataFrame, batches: int = BATC
 
     The job is started after each period has landed and resumes from its checkpoint, as it would under a scheduler.
     """
+    if matching_paths(job.spark, job.checkpoints, "*"):
+        raise FileExistsError(f"A stream has already run in {job.output}; replaying would count its rows again")
     spark, periods = job.spark, _periods(tables[0], arrival, batches)
-    landings = {new_folder(spark, "landing"): table for table in tables}
+    landings = {scratch_folder(spark): table for table in tables}
     copies = [
         partial(table.where(period).write.parquet, f"{landing}/waiting-{number}")
         for landing, table in landings.items()
@@ -31,7 +34,10 @@ def replay(job: StreamJob, arrival: str, *tables: DataFrame, batches: int = BATC
         for landing, table in landings.items():
             move(spark, f"{landing}/waiting-{number}", f"{landing}/landed-{number}")
             streams.append(spark.readStream.schema(table.schema).parquet(f"{landing}/landed-*"))
-        await_all(job.start(*streams))
+        # Spark never merges the partitions of a stream's state, so their number has to suit the input.
+        with query_setting(spark, SHUFFLE_PARTITIONS, tasks_for(tables[0])):
+            queries = job.start(*streams)
+        await_all(queries)
     return job.result()
 
 

@@ -1,16 +1,16 @@
 """Streams of ad unit edits: applying them, and measuring what they did to yield."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floorwright.functions.times import hours, moment
+from floorwright.functions.times import hours
 from floorwright.operators.edits import apply_effects, distinct_edits, net_effects, unknown_unit_edits
 from floorwright.operators.requests import earned, is_paid
 from floorwright.operators.rows import no_rows
-from floorwright.operators.skew import HotKeys
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, sum_after, sum_before
 from floorwright.operators.units import current_units
 from floorwright.plans.unit_edits import EDITED_UNIT
@@ -70,7 +70,7 @@ class UpdateImpact(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)
-        self.requests = self._table("requests")
+        self.requests = self._table("requests", partition_by=["day"])
         self.comparisons = self._table("comparisons", keys=_EDIT)
 
     def start(self, requests: DataFrame, updates: DataFrame) -> list[StreamingQuery]:
@@ -85,12 +85,13 @@ class UpdateImpact(StreamJob):
     def _compare(self, events: DataFrame, batch_id: int) -> None:
         new_requests = events.where(F.col("update_id").isNull()).select(_REQUEST)
         new_edits = events.where(F.col("update_id").isNotNull()).select(_EDIT)
-        log = self.requests.append(new_requests, batch_id).read()
-        first, last = events.agg(F.min("requested_at"), F.max("requested_at")).first()
+        day = F.to_date("requested_at")
+        log = self.requests.append(new_requests.withColumn("day", day), batch_id).read()
+        first, last = events.agg(F.min(day), F.max(day)).first()
         earlier_edits = self.comparisons.read(before=batch_id, like=new_edits).select(_EDIT)
-        affected = earlier_edits.where(_near(first, last, days=1)).union(new_edits).distinct()
-        with cached(affected):
-            self.comparisons.upsert(yield_around(affected, log.where(_near(first, last, days=2))), batch_id)
+        affected = earlier_edits.where(_near(day, first, last, margin=1)).union(new_edits).distinct()
+        nearby = log.where(_near(F.col("day"), first, last, margin=2))
+        self.comparisons.upsert(yield_around(materialize(affected), nearby), batch_id)
 
 
 def yield_around(edits: DataFrame, requests: DataFrame) -> DataFrame:
@@ -107,11 +108,14 @@ def yield_around(edits: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("day", F.to_date(time))
     )
     dated = requests.withColumnRenamed("requested_at", "time").withColumn("day", F.to_date(time))
-    timeline = dated.join(marks, unit_day, "semi").distinct().unionByName(marks, allowMissingColumns=True)
+    hot = HotKeys.of(dated.unionByName(marks, allowMissingColumns=True), unit_day)
+    marked_days = marks.select(unit_day).distinct()
+    marked = salted_join(dated.distinct(), marked_days, unit_day, "semi", spread_by="request_id", hot=hot)
+    timeline = marked.unionByName(marks, allowMissingColumns=True)
 
     measures = {"requests": mark.isNull().cast("int"), "paid": is_paid().cast("int"), "revenue": earned()}
     # A mark has no request_id, and so precedes equally timed requests.
-    totals = SlicedWindow(unit_day, [time, "request_id"], HotKeys.of(dated, unit_day)).add(
+    totals = SlicedWindow(unit_day, [time, "request_id"], hot).add(
         timeline,
         **{f"{name}_so_far": sum_before(value) for name, value in measures.items()},
         **{f"{name}_to_come": sum_after(value) for name, value in measures.items()},
@@ -139,9 +143,6 @@ def stream_update_impact(spark: SparkSession, data_dir: str, output: str | None
     return replay(job, "received_at", requests, inputs.updates.select(*_EDIT, "received_at", "bid_floors"))
 
 
-def _near(first: datetime | None, last: datetime | None, days: int) -> Column:
-    """A literal time range, so that scans skip the files outside it."""
-    if first is None:
-        return F.lit(False)
-    margin = hours(days * _HOURS_PER_DAY)
-    return F.col("requested_at").between(moment(first) - margin, moment(last) + margin)
+def _near(day: Column, first: date | None, last: date | None, margin: int) -> Column:
+    """A literal range of days, so that scans skip the partitions outside it."""
+    return day.between(F.date_sub(F.lit(first), margin), F.date_add(F.lit(last), margin))

@@ -15,7 +15,7 @@ from floorwright.filesystems import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A `new_folder` that is removed when the surrounding `scratch_scope` ends, if there is one."""
+    folder = new_folder(spark, "scratch")
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return a scan of it.
 
@@ -42,9 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     only when it is below the session's threshold, and lets each consumer read only the columns that it needs.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
-    _scratch_tables.get([]).append(folder)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -55,13 +61,13 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the tables that `materialize` made inside it. Store all results before that."""
+    """When the block ends, remove each `scratch_folder` that was made inside it. Store all results before that."""
     made: list[str] = []
-    token = _scratch_tables.set(made)
+    token = _scratch_folders.set(made)
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
+        _scratch_folders.reset(token)
         for folder in made:
             system, path = hadoop_path(spark, folder)
             system.delete(path, True)

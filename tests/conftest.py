@@ -17,9 +17,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Tiny jobs spend their time on compiling. These let all sessions share and keep the compiled code.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)

@@ -58,6 +58,16 @@ def test_run_stores_the_result_under_the_jobs_name(spark, tmp_path, job):
     assert rows_of(Table(spark, str(tmp_path / "out" / job)).read(), "obj_key") == [(OBJECTS[0]["obj_key"],)]
 
 
+def test_run_passes_options_only_to_jobs_that_take_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", tenants=[tenant()], store_objects=OBJECTS, ad_units=[unit(2, "pilot_2")])
+    options = ["--data-dir", data_dir, "--output", str(tmp_path), "--caps", "250"]
+    assert main(["run", "cap_sensitivity", *options]) == 0
+    stored = Table(spark, str(tmp_path / "cap_sensitivity")).read()
+    assert rows_of(stored, "cap", "max_price") == [(250, 150.0), (500, 300.0)]
+    with pytest.raises(SystemExit):
+        main(["run", "price_ladders", *options])
+
+
 def test_stream_catches_up_and_ends(spark, tmp_path):
     frame(spark, "store_objects", OBJECTS).write.parquet(str(tmp_path / "store_objects.parquet"))
     assert main(["stream", "percentile_ingest", "--data-dir", str(tmp_path), "--output", str(tmp_path / "out")]) == 0

@@ -10,7 +10,7 @@ from floorwright.jobs import all_jobs
 from floorwright.operators.ladders import floor_lists, snapshot_ladders
 from floorwright.operators.listing import by_file
 from floorwright.operators.records import is_usable, parse_snapshots
-from floorwright.plans.floor_update import eligible_units, latest_snapshot
+from floorwright.plans.floor_update import eligible_units, latest_snapshot, newest_run
 from floorwright.plans.unit_edits import unit_lookup_batch
 from floorwright.sources.inputs import Inputs
 
@@ -50,6 +50,11 @@ def test_one_shuffle_takes_files_all_the_way_to_floor_lists(large, sample_dir):
     assert operators(lists).count("Exchange") == 1
 
 
+def test_superseded_files_of_a_large_store_are_dropped_before_the_shuffle(strained, sample_dir):
+    steps = operators(newest_run(strained, sample_dir).snapshots)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
 def test_filtering_parsed_files_does_not_parse_them_again(large, sample_dir):
     parsed = parse_snapshots(Inputs(large, sample_dir).objects)
     assert plan_of(parsed.where(is_usable())).count("from_json") == plan_of(parsed).count("from_json")

@@ -9,6 +9,7 @@ import pytest
 from floorwright.expected_sql import expected_sql
 from floorwright.schemas import MARKET
 from floorwright.streaming.live import STREAMS, follow
+from floorwright.streaming.percentile_files import stream_percentile_ingest
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import ad_request, arrow_table, at, edit, read_table, record, snapshot, tenant, unit
 
@@ -75,6 +76,12 @@ def test_a_crash_leaves_the_running_sample_sizes_exact(after_a_crash, awkward_di
     assert_same_rows(found.toArrow(), expected.select(found.columns))
 
 
+def test_history_is_not_replayed_twice_into_one_folder(spark, empty_dir, tmp_path):
+    stream_percentile_ingest(spark, empty_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        stream_percentile_ingest(spark, empty_dir, str(tmp_path))
+
+
 def test_floors_ignore_broken_and_late_older_files(spark, tmp_path):
     landing = Landing(spark, tmp_path, "floor_refresh", tenants=[tenant()], ad_units=[unit(2, "pilot_2")])
     landing.deliver(store_objects=[snapshot(5, [record("de", 0.001), record("fr", 0.002)])])
