@@ -12,7 +12,7 @@ from floorwright.operators.records import is_sound, lowest_medians, parse_all_sn
 from floorwright.operators.rows import first_per_key
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, max_before, min_after
-from floorwright.operators.tenants import per_tenant
+from floorwright.operators.tenants import per_tenant, tenant_feeds
 from floorwright.schemas import FEED, MARKET
 from floorwright.sources.inputs import Inputs
 from floorwright.streaming.job import StreamJob, cached
@@ -47,7 +47,8 @@ class PriceJumpAlerts(StreamJob):
             known = self.last_medians.read(before=batch_id, like=files.join(medians, "obj_key"))
             with cached(_later_than_known(files, known, hot).join(medians, "obj_key")) as fresh:
                 timeline = known.join(fresh.select(MARKET).distinct(), MARKET, "semi").unionByName(fresh)
-                self.alerts.append(per_tenant(_jumps(timeline, hot), self.tenants), batch_id)
+                jumps, feeds = _jumps(timeline, hot), tenant_feeds(self.tenants)
+                self.alerts.append(salted_join(jumps, feeds, FEED, spread_by="obj_key", hot=hot).drop(*FEED), batch_id)
                 self.last_medians.upsert(first_per_key(fresh, MARKET, newest_first()), batch_id)
 
 

@@ -8,6 +8,7 @@ from urllib.error import HTTPError
 
 import pytest
 
+from floorwright import cli
 from floorwright.plans.delivery import update_service
 from floorwright.plans.floor_run import TenantRunError
 from floorwright.sinks.tables import Table
@@ -15,6 +16,7 @@ from floorwright.sources.ad_service import (
     HttpAdService,
     ServiceError,
     fetch_experiments,
+    fetch_units,
     key_from_environment,
     to_row_json,
     to_service_document,
@@ -69,6 +71,20 @@ def test_a_refusal_is_raised_with_its_reason(code, calls):
     assert len(requests) == calls
 
 
+def test_the_client_works_inside_tasks(spark):
+    def send(request, timeout):
+        if request.full_url.partition("?")[0].endswith("gone"):
+            raise refusal(404)
+        return io.StringIO(json.dumps({"name": request.get_header("Api-key")}))
+
+    wanted = spark.createDataFrame([(7, "gone"), (7, "here")], ["customer_id", "ad_unit_id"])
+    fetched = fetch_units(wanted, HttpAdService("https://ads.example", "key-{}".format, send=send), connections=2)
+    assert rows_of(fetched, "ad_unit_id", "json", "error") == [
+        ("gone", None, "GET /ad_unit/gone failed with HTTP 404: the reason"),
+        ("here", to_row_json({"name": "key-7"}), None),
+    ]
+
+
 def test_a_customers_own_key_comes_before_the_shared_one(monkeypatch):
     monkeypatch.delenv("FLOORWRIGHT_API_KEY", raising=False)
     with pytest.raises(ServiceError, match="FLOORWRIGHT_API_KEY_8"):
@@ -159,6 +175,14 @@ def test_a_strict_live_update_sends_nothing_without_percentiles(spark, tmp_path,
     assert not list(tmp_path.glob("*.log"))
 
 
+def test_the_command_line_fails_when_a_payload_is_refused(spark, tmp_path, service, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "HttpAdService", lambda url, api_key: service)
+    root = write_tree(tmp_path / "in", [snapshot(0, [record("de", 0.01, 0.02, 0.03)])], [])
+    places = ["--input-root", root, "--output", str(tmp_path / "out"), "--service-url", "https://ads.example"]
+    assert cli.main(["update", *places, "--customer-id", "1", "--app-id", "2", "--package-name", "b"]) == 1
+    assert capsys.readouterr().out == "outcome: 1 DELIVERED, 1 FAILED, 1 SKIPPED\nstatus: 1 OK\n"
+
+
 def test_experiments_are_fetched_with_their_errors(spark, service):
     wanted = spark.createDataFrame([(1, "a2"), (1, "a2"), (1, "a3")], ["customer_id", "ad_unit_id"])
     fetched = fetch_experiments(wanted, service, connections=2)

@@ -55,6 +55,12 @@ def test_newest_goes_by_modification_time_and_never_is_an_audit_copy(spark):
     assert rows_of(run.tenants, "tenant_id", "obj_key") == [(1, objects[1]["obj_key"]), (2, None)]
 
 
+def test_a_large_store_also_serves_a_platform_that_names_a_folder(strained):
+    objects = [snapshot(1, [record("de", 0.001)], folder="tv"), snapshot(2, [record("de", 0.002)])]
+    run = floor_run(strained, objects, tenants=[tenant(1), tenant(2, platform="tv/android")])
+    assert rows_of(run.beside_tenants(run.steps), "tenant_id", "price") == [(1, 2.0), (2, 1.0)]
+
+
 def test_ladders_sort_whole_records_after_capping_and_skip_nulls(spark):
     records = [record("fr"), record("de", None, 0.001), record("de", 0.45), record("de", 0.9, None, 0.002)]
     steps = floor_run(spark, [snapshot(0, [*records, record("fr", 0.003)])]).steps
