@@ -47,8 +47,7 @@ class PriceJumpAlerts(StreamJob):
             known = self.last_medians.read(before=batch_id, like=files.join(medians, "obj_key"))
             with cached(_later_than_known(files, known, hot).join(medians, "obj_key")) as fresh:
                 timeline = known.join(fresh.select(MARKET).distinct(), MARKET, "semi").unionByName(fresh)
-                jumps, feeds = _jumps(timeline, hot), tenant_feeds(self.tenants)
-                self.alerts.append(salted_join(jumps, feeds, FEED, spread_by="obj_key", hot=hot).drop(*FEED), batch_id)
+                self.alerts.append(_jumps(timeline, self.tenants, hot), batch_id)
                 self.last_medians.upsert(first_per_key(fresh, MARKET, newest_first()), batch_id)
 
 
@@ -112,13 +111,14 @@ def _later_than_known(files: DataFrame, known: DataFrame, hot: HotKeys) -> DataF
     return beside.where(seen.isNull() | (F.col("last_modified") > seen)).drop("seen_until")
 
 
-def _jumps(medians: DataFrame, hot: HotKeys) -> DataFrame:
+def _jumps(medians: DataFrame, tenants: DataFrame, hot: HotKeys) -> DataFrame:
     in_time = SlicedWindow(MARKET, ["last_modified"], hot)
     paired = in_time.add(medians, previous=max_before(F.struct("last_modified", "obj_key", "p50")))
     new, old = F.col("p50"), F.col("previous.p50")
     direction = F.when(new > old * JUMP_FACTOR, "UP").when(new < old / JUMP_FACTOR, "DOWN")
-    return paired.where(direction.isNotNull()).select(
-        *FEED,
+    jumps = paired.where(direction.isNotNull())
+    return salted_join(jumps, tenant_feeds(tenants), FEED, spread_by="obj_key", hot=hot).select(
+        "tenant_id",
         "obj_key",
         "country",
         F.col("previous.obj_key").alias("previous_key"),
