@@ -3,17 +3,21 @@
 Everything here is built from Spark's own functions, and a document is judged inside its row: no text is shuffled.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwright.functions.arrays import bind
-from floorwright.llm.columns import ROW, WORD, pack, unpack, whole_text, words_of
+from floorwright.llm.columns import ROW, WORD, pack, unpack, whole_text, without_white_space, words_of
 from floorwright.llm.stages import store
 
-# Small or caseless letters, white space, capitals, digits and the punctuation of prose. All else is one further class.
-_CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s\p{Z}", r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}")
+# The classes of characters are white space, small or caseless letters, these three, and all the rest.
+_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_CAPITALS_DIGITS_PUNCTUATION = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}")
+_CLASS_COUNT = 6
 
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 8
@@ -26,10 +30,12 @@ class QualityRules:
     Attributes:
         min_words: A document with fewer words fails the base rules.
         max_repeat_percent: So does one with a greater share of its words in repeated runs of eight.
-        common_words: How many of a language's most frequent words get a bin. All other words share one.
-        max_class_distance: The limit for the histogram of character classes.
+        common_words: How many of a language's most frequent short words get a bin. All other words share one.
+        max_common_length: The most characters that such a word has.
+        max_class_distance: The limit for the histogram of character classes. Both limits are widened by the distance
+            that a faithful sample of the text's length would have by chance.
         max_word_distance: The limit for the histogram of common words.
-        min_class_characters: The histogram of a shorter text is too noisy to be held against it.
+        min_class_characters: The histogram of a shorter text says too little to be held against it.
         min_histogram_words: Likewise for the histogram of common words.
         min_reference_words: A language with fewer words has no reference, and only the base rules apply to it.
     """
@@ -37,14 +43,17 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     common_words: int = 12
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.35
-    min_class_characters: int = 100
-    min_histogram_words: int = 50
+    max_common_length: int = 4
+    max_class_distance: float = 0.28
+    max_word_distance: float = 0.27
+    min_class_characters: int = 250
+    min_histogram_words: int = 30
     min_reference_words: int = 1000
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
+) -> DataFrame:
     """Compare each document's histograms with those of its ``lang`` by Jensen-Shannon distance (0 to 1).
 
     ``references`` come from `language_references`, by default of ``docs`` themselves. Adds these columns:
@@ -63,24 +72,22 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), referen
         references = store(language_references(docs, rules))
     packed = pack(docs, language=F.col("lang"), text=whole_text())
     known = packed.join(references, F.col("language").eqNullSafe(F.col("lang")), "left")
-    text, words = F.col("text"), F.col("words")
-    split = _evaluated(known, words=words_of(text), unlettered=_without_class(text, _CHARACTER_CLASSES[0]))
-    class_distance = jensen_shannon_distance(_class_counts(text, F.col("unlettered")), F.col("class_counts"))
-    word_distance = jensen_shannon_distance(_word_counts(text, F.col("common_words"), F.size(words)), F.col("word_counts"))
+    words, n_words, n_chars = F.col("words"), F.col("n_words"), F.col("n_chars")
+    split = _evaluated(_with_classes(known), words=words_of(F.col("text")))
+    own_counts = F.transform("common_words", lambda word: n_words - F.size(F.array_remove(words, word)))
+    class_distance = jensen_shannon_distance(F.col("classes"), F.col("class_counts"))
+    word_distance = jensen_shannon_distance(_with_rest(own_counts, n_words), F.col("word_counts"))
     measured = _evaluated(
-        split,
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.array_join(words, "")).cast("long"),
-        n_symbols=F.length(F.regexp_replace("unlettered", f"[^{_SYMBOLS}]+", "")).cast("long"),
-        n_dup_lines=_repeated_lines(text).cast("long"),
+        split.withColumn("n_words", F.size(words).cast("long")),
+        n_dup_lines=_repeated_lines(F.col("text")).cast("long"),
         n_repeat_words=_repeated_words(words).cast("long"),
-        class_distance=F.when(F.length(text) >= max(1, rules.min_class_characters), class_distance),
-        word_distance=F.when(F.size(words) >= max(1, rules.min_histogram_words), word_distance),
+        class_distance=F.when(n_chars >= max(1, rules.min_class_characters), class_distance),
+        word_distance=F.when(n_words >= max(1, rules.min_histogram_words), word_distance),
     )
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    diverges = (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
-    judged = measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges.eqNullSafe(True)})
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    odd_classes = _exceeds(F.col("class_distance"), rules.max_class_distance, _CLASS_COUNT, n_chars)
+    odd_words = _exceeds(F.col("word_distance"), rules.max_word_distance, rules.common_words + 1, n_words)
+    judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_classes | odd_words)})
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return unpack(judged, *counts, "base_failed", "kept", "class_distance", "word_distance")
 
@@ -91,25 +98,26 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``lang``, over all its text: ``class_counts``, lower-cased ``common_words`` and their ``word_counts``.
+    """Per ``lang``, over all its text: ``class_counts``, the ``common_words`` and their ``word_counts``.
 
-    The last of the word counts is that of all other words. Of equally frequent words, the first in order comes first.
+    The last of the word counts is that of all other words. Equally frequent words rank in the order of their bytes.
     """
-    text = whole_text()
-    counts = _class_counts(text, _without_class(text, _CHARACTER_CLASSES[0]))
-    sums = F.array(*(F.sum(F.col("counts")[at]) for at in range(len(_CHARACTER_CLASSES) + 1)))
-    classes = _evaluated(docs.select("lang", "text"), counts=counts).groupBy("lang").agg(sums.alias("class_counts"))
-
-    vocabulary = store(docs.select("lang", F.explode(words_of(F.lower(text))).alias("word")).groupBy("lang", "word").count())
-    # Spark applies this limit before the shuffle as well, so no task gets a language's whole vocabulary.
+    texts = docs.select("lang", whole_text().alias("text"))
+    sums = F.array(*(F.sum(F.col("classes")[at]) for at in range(_CLASS_COUNT)))
+    classes = _with_classes(texts).groupBy("lang").agg(sums.alias("class_counts"))
+
+    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    short_word = F.when(F.length("word") <= rules.max_common_length, F.col("word")).alias("word")
+    vocabulary = store(words.groupBy("lang", short_word).count())
+    # Spark applies a limit on this rank before the shuffle as well, so no task gets a language's whole vocabulary.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = vocabulary.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+    ranked = vocabulary.dropna(subset="word").withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
     common = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
     totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("total"))
 
     parts = classes.unionByName(common, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
     languages = parts.groupBy("lang").agg(*(F.max(name).alias(name) for name in parts.columns[1:]))
-    return languages.where(F.col("total") >= rules.min_reference_words).select(
+    return languages.where(F.col("total") >= max(1, rules.min_reference_words)).select(
         "lang",
         "class_counts",
         F.col("common.word").alias("common_words"),
@@ -130,6 +138,11 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
+def _exceeds(distance: Column, limit: float, bins: int, sample_size: Column) -> Column:
+    by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), sample_size)
+    return (distance * distance > limit**2 + by_chance).eqNullSafe(True)
+
+
 def _evaluated(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns through a generator, so that the optimizer copies their expressions into no later step."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
@@ -140,32 +153,27 @@ def _total(counts: Column) -> Column:
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
-    return bind(counts, lambda known: F.concat(known.cast("array<long>"), F.array(total - _total(known))))
-
-
-def _without_class(text: Column, character_class: str) -> Column:
-    return F.regexp_replace(text, f"[{character_class}]+", "")
-
-
-def _class_counts(text: Column, unlettered: Column) -> Column:
-    """Each class is struck from what the earlier ones left, so that only the first has to read the whole text."""
-
-    def counts(rest: Column, classes: tuple[str, ...]) -> Column:
-        if not classes:
-            return F.array(F.length(rest))
-        return counted(rest, _without_class(rest, classes[0]), classes[1:])
+    return bind(counts, lambda known: F.concat(known, F.array(total - _total(known))))
 
-    def counted(before: Column, after: Column, classes: tuple[str, ...]) -> Column:
-        return bind(after, lambda rest: F.concat(F.array(F.length(before) - F.length(rest)), counts(rest, classes)))
 
-    return counted(text, unlettered, _CHARACTER_CLASSES[1:])
+def _with_classes(texts: DataFrame) -> DataFrame:
+    """Add ``n_chars``, ``word_chars``, ``n_symbols`` and the counts of the ``classes``.
 
-
-def _word_counts(text: Column, common_words: Column, n_words: Column) -> Column:
-    def counts(words: Column) -> Column:
-        return F.transform(common_words, lambda word: n_words - F.size(F.array_remove(words, word)))
-
-    return _with_rest(bind(words_of(F.lower(text)), counts), n_words)
+    Each class is struck from what the earlier ones left, so after the letters little remains to be read.
+    """
+    rows = texts.withColumn("rest0", without_white_space(F.col("text")))
+    rests = ["text", "rest0"]
+    for number, members in enumerate((_LETTERS, *_CAPITALS_DIGITS_PUNCTUATION), 1):
+        rows = rows.withColumn(f"rest{number}", F.regexp_replace(rests[-1], f"[{members}]+", ""))
+        rests.append(f"rest{number}")
+    lengths = [F.length(rest).cast("long") for rest in rests]
+    return _evaluated(
+        rows,
+        n_chars=lengths[0],
+        word_chars=lengths[1],
+        n_symbols=F.length(F.regexp_replace(rests[-1], f"[^{_SYMBOLS}]+", "")).cast("long"),
+        classes=F.array(*(before - after for before, after in zip(lengths, lengths[1:])), lengths[-1]),
+    )
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -174,22 +182,34 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
+    """Most texts have no repeated window, which hashes show cheaply. The windows of the others are sorted."""
+
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW))
+        text = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(_REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return (item["window"] == F.get(ordered, at - 1)["window"]) | (item["window"] == F.get(ordered, at + 1)["window"])
+        def has_twin(window: Column, at: Column) -> Column:
+            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))))
+        whole = F.lit(_REPEAT_WINDOW)
+        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), whole)))
+
+    may_repeat = (F.size(words) > _REPEAT_WINDOW) & (F.size(F.array_distinct(_window_hashes(words))) < F.size(words))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window_at)
+    return F.when(may_repeat, bind(bind(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """For each word, a hash of it and the up to seven after it, built from pairs, then fours, then eights."""
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        starts = bind(F.sort_array(numbered), repeated_starts)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), bind(starts, covered)).otherwise(0)
+    def paired(distance: int, items: Column) -> Column:
+        return F.transform(items, lambda item, at: F.xxhash64(item, F.get(items, at + distance)))
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1), window_at)
-    return F.when(F.size(words) > _REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    hashes = words
+    for distance in (1, 2, 4):
+        hashes = bind(hashes, partial(paired, distance))
+    return hashes

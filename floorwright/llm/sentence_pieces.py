@@ -6,7 +6,6 @@ U+2581, which that library turns into a space, is encoded by its bytes.
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,7 @@ _SPACE = ord(" ")
 # The more text is encoded together, the more words and prefixes it shares.
 _PORTION_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 24 << 20
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -104,14 +103,19 @@ class _Encoder:
         new = new[pc.sort_indices(words.take(new)).to_numpy()]
         slots[new] = len(self._known_words) + np.arange(len(new))
         new_words = words.take(new)
-        in_order = (word.decode(errors="surrogateescape") for word in new_words.to_numpy(zero_copy_only=False))
-        segmented = list(self._segmenter.segment_sorted(in_order))
-        new_ids = list_array(offsets_of(list(map(len, segmented))), np.fromiter(chain.from_iterable(segmented), np.int32))
-        ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = pa.concat_arrays([self._known_ids, self._segment(new_words)])
         if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
         return ids.take(slots)
 
+    def _segment(self, sorted_words: pa.Array) -> pa.ListArray:
+        words = (word.decode(errors="surrogateescape") for word in sorted_words.to_numpy(zero_copy_only=False))
+        ids, offsets = [], [0]
+        for of_one_word in self._segmenter.segment_sorted(words):
+            ids += of_one_word
+            offsets.append(len(ids))
+        return list_array(np.array(offsets), np.array(ids, np.int32))
+
 
 def _decode(lists: pa.ListArray, surfaces: pa.Array, marks_first_word: bool) -> pa.Array:
     nothing = len(surfaces) - 1

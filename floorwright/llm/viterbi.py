@@ -10,43 +10,41 @@ such neighbours and minus infinity for all others.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
 
 from floorwright.llm.piece_model import BYTE, NORMAL, PieceModel
 
-_REMEMBERED_PAIRS = 1 << 17
+# The state of a prefix: its best score, the id and start of the last piece on the best path, and its context, the
+# longest end of the prefix that some piece begins with.
+_Forward = tuple[float, int, int, str]
+
+# The last piece of the empty prefix, and of one whose last character fell back to bytes.
+_NO_PIECE = -1
 
 # In a unigram model, a character without a piece scores this much below the rarest piece.
 _FALLBACK_PENALTY = 10.0
 
-
-class _Forward(NamedTuple):
-    """The best segmentation of a prefix. ``last`` is its last piece; none at the start and after fallback bytes."""
-
-    score: float
-    last: str
-    last_ids: tuple[int, ...]
-    last_start: int
+_MAX_REMEMBERED = 1 << 19
 
 
 class Segmenter:
     """Works on words that still have their leading spaces. Characters without a piece become byte pieces."""
 
     def __init__(self, model: PieceModel):
-        pieces = list(enumerate(zip(model.surfaces(), model.kinds)))
-        self._ids = {surface.decode(): number for number, (surface, kind) in pieces if kind == NORMAL}
-        self._byte_ids = {surface[0]: number for number, (surface, kind) in pieces if kind == BYTE}
-        self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
+        entries = list(enumerate(zip(model.surfaces(), model.kinds)))
+        self._pieces = {number: surface.decode() for number, (surface, kind) in entries if kind == NORMAL}
+        self._byte_ids = {surface[0]: number for number, (surface, kind) in entries if kind == BYTE}
+        self._ids = {piece: number for number, piece in self._pieces.items()}
+        self._scores = {piece: model.scores[number] for number, piece in self._pieces.items()}
         self._fallback_score = min(self._scores.values()) - _FALLBACK_PENALTY
-        self._endings = {piece[start:] for piece in self._ids for start in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in self._ids for end in range(len(piece) + 1)}
+        self._size = len(entries)
+        self._steps, self._neighbours = _Remembered(self._step), _Remembered(self._survive_merging)
         self._advance = self._advance_by_merges if model.merges_pairs else self._advance_by_scores
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
 
     def segment_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order gives the same ids, but sorted words share the most work."""
-        previous, path = "", [_Forward(0.0, "", (), 0)]
+        previous, path = "", [(0.0, _NO_PIECE, 0, "")]
         for word in words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -54,50 +52,63 @@ class Segmenter:
                     break
                 shared += 1
             del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(self._advance(path, word, end))
+            for character in word[shared:]:
+                path.append(self._advance(path, character))
             backwards, end = [], len(word)
             while end:
-                _, _, ids, end = path[end]
-                backwards += reversed(ids)
+                _, number, end, _ = path[end]
+                if number == _NO_PIECE:
+                    backwards += (self._byte_ids[byte] for byte in word[end].encode(errors="surrogateescape")[::-1])
+                else:
+                    backwards.append(number)
             yield backwards[::-1]
             previous = word
 
-    def _pieces_ending(self, word: str, end: int) -> list[str]:
-        """The pieces that ``word[:end]`` ends with, longest first."""
-        found, start = [], end - 1
-        while start >= 0 and (ending := word[start:end]) in self._endings:
-            if ending in self._ids:
-                found.append(ending)
-            start -= 1
-        return found[::-1]
-
-    def _advance_by_scores(self, path: list[_Forward], word: str, end: int) -> _Forward:
+    def _advance_by_scores(self, path: list[_Forward], character: str) -> _Forward:
+        context, ending_here = self._steps[path[-1][-1] + character]
         options = [
-            _Forward(path[end - len(piece)].score + self._scores[piece], piece, (self._ids[piece],), end - len(piece))
-            for piece in self._pieces_ending(word, end)
+            (path[-length][0] + self._scores[self._pieces[number]], number, len(path) - length, context)
+            for number, length in ending_here
         ]
-        if word[end - 1] not in self._ids:
-            options.append(self._as_bytes(word, end, path[end - 1].score + self._fallback_score))
-        return max(options, key=lambda option: option.score)
-
-    def _advance_by_merges(self, path: list[_Forward], word: str, end: int) -> _Forward:
-        for piece in self._pieces_ending(word, end):
-            if self._may_follow(path[end - len(piece)].last, piece):
-                return _Forward(0.0, piece, (self._ids[piece],), end - len(piece))
-        return self._as_bytes(word, end, 0.0)
-
-    def _as_bytes(self, word: str, end: int, score: float) -> _Forward:
-        ids = tuple(self._byte_ids[byte] for byte in word[end - 1].encode(errors="surrogateescape"))
-        return _Forward(score, "", ids, end - 1)
-
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best and then leftmost pair first, gives them back."""
-        parts = list(left + right)
+        if character not in self._ids:
+            options.append((path[-1][0] + self._fallback_score, _NO_PIECE, len(path) - 1, context))
+        return max(options, key=lambda option: option[0])
+
+    def _advance_by_merges(self, path: list[_Forward], character: str) -> _Forward:
+        context, ending_here = self._steps[path[-1][-1] + character]
+        for number, length in ending_here:
+            if self._neighbours[path[-length][1] * self._size + number]:
+                return 0.0, number, len(path) - length, context
+        return 0.0, _NO_PIECE, len(path) - 1, context
+
+    def _step(self, extended: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """For a context and one more character, the next context and the id and length of each piece that ends there."""
+        ends = [extended[start:] for start in range(len(extended) + 1)]
+        context = next(end for end in ends if end in self._beginnings)
+        return context, tuple((self._ids[end], len(end)) for end in ends if end in self._ids)
+
+    def _survive_merging(self, pair: int) -> bool:
+        """Whether merging the characters of two pieces, best and then leftmost pair first, gives them back."""
+        pieces = [self._pieces[number] for number in divmod(pair, self._size) if number != _NO_PIECE]
+        parts = list("".join(pieces))
         while len(parts) > 1:
             scores = [self._scores.get(first + second, -math.inf) for first, second in zip(parts, parts[1:])]
             at = scores.index(max(scores))
             if scores[at] == -math.inf:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        return parts == pieces
+
+
+class _Remembered(dict):
+    """The results of a function, for the price of a lookup. All are forgotten when there are too many."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: object) -> object:
+        if len(self) >= _MAX_REMEMBERED:
+            self.clear()
+        self[key] = self._compute(key)
+        return self[key]
