@@ -1,44 +1,99 @@
-"""Strict reading and faithful writing of JSON text."""
+"""Strict reading and faithful writing of JSON text.
+
+Read as text, Spark's parser respells numbers and can't tell the string ``"true"`` from the value ``true``. So where that
+matters a document is *tagged* first: every string, names too, gets an ``s`` in front, and every number gets quotes.
+The first character of a value that was read as text then tells its kind.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from floorwright.functions.arrays import bind
 
-# The kinds of JSON value, as ``schema_of_variant`` names them, that fit each column type.
-_FITTING_KINDS = {"string": "^(STRING|BIGINT|DECIMAL|DOUBLE)", "int": "^BIGINT", "boolean": "^BOOLEAN"}
-
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_FRACTION = r"(-?(?:0|[1-9][0-9]*+)(?=[.eE][-+0-9])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+[,\]}])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def object_array(text: Column, fields: str) -> Column:
     """The elements of ``text`` as structs of ``fields``; null unless it is exactly one JSON array of objects that fit.
 
     On its own ``from_json`` accepts a lone object, ignores whatever follows the first value and silently drops values
-    of the wrong type. Parsing the text as the first of two elements in a document brings all three to light.
+    of the wrong type. Parsing the text as the middle one of three elements brings all that to light. The other two
+    carry its hash in the first field, which must be a string, so no text can break out and imitate them.
     """
-    wrapped = F.concat(F.lit('{"values": ['), text, F.lit(", null]}"))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
+    first = StructType.fromDDL(fields).names[0]
+    schema, options = f"values array<array<struct<{fields}>>>, misfit string", {"columnNameOfCorruptRecord": "misfit"}
+
+    def parse(source: Column, seal: Column) -> Column:
+        def unwrap(document: Column) -> Column:
+            before, elements, after = (F.get(document["values"], at) for at in range(3))
+            is_alone = (F.size(document["values"]) == 3) & (before[first] == seal) & (after[first] == seal)
+            return F.when(document["misfit"].isNull() & is_alone & F.forall(elements, F.isnotnull), elements)
 
-    def unwrap(document: Column) -> Column:
-        values = document["values"]
-        elements = F.get(values, 0)
-        is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(document["misfit"].isNull() & is_alone & F.forall(elements, F.isnotnull), elements)
+        guard = F.concat(F.lit(f'[{{"{first}": "'), seal[0], F.lit('"}]'))
+        wrapped = F.concat(F.lit('{"values": ['), guard, F.lit(","), source, F.lit(","), guard, F.lit("]}"))
+        return bind(F.from_json(wrapped, schema, _STRICT | options), unwrap)
 
-    return bind(F.from_json(wrapped, f"values array<array<struct<{fields}>>>, misfit string", options), unwrap)
+    return bind(text, lambda source: bind(F.array(F.xxhash64(source).cast("string")), lambda seal: parse(source, seal)))
 
 
 def typed_object_array(text: Column, schema: StructType) -> Column:
     """Like `object_array`, but a value that doesn't fit its type is null, at any depth, and spoils nothing else.
 
-    A bare number fits a string as it is spelled. Parsing would turn ``2.50`` into ``2.5``, so fractions are put in
-    quotes first.
+    A bare number fits a string as it is spelled. Of a name that an object repeats, the last value counts.
     """
-    quoted = F.regexp_replace(text, f"{_STRING}|{_FRACTION}", '"$1$2"')
-    return F.transform(object_array(quoted, _as_variants(schema)), lambda element: _typed_fields(element, schema))
+    return F.transform(object_array(_tagged(text), _as_texts(schema)), lambda element: _typed_fields(element, schema))
+
+
+def typed_object(text: Column, schema: StructType) -> Column:
+    """One valid JSON object, typed as in `typed_object_array`."""
+    return bind(_tagged(text), lambda tagged: _typed(tagged, schema))
+
+
+def object_texts(text: Column) -> Column:
+    """The JSON text of each element, every number as spelled; null unless ``text`` is exactly one array of objects."""
+    elements = F.transform(F.from_json(_tagged(text), "array<string>", _STRICT), _untagged)
+    return F.when(object_array(text, "any string").isNotNull(), elements)
+
+
+def member_names(document: Column) -> Column:
+    """The distinct names in a valid JSON object, sorted."""
+    return F.sort_array(F.array_distinct(F.json_object_keys(document)))
+
+
+def without_members(document: Column, names: Sequence[str]) -> Column:
+    """A valid JSON object less the members with exactly these names. All other values stay as they are."""
+
+    def quoted(value: Column) -> Column:
+        return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+    def written(member: Column) -> Column:
+        value = member["value"]
+        return F.concat(quoted(member["key"]), F.lit(":"), F.when(value.rlike(r"\A[{\[tf]"), value).otherwise(quoted(value)))
+
+    members = F.map_entries(F.from_json(_tagged(document), "map<string, string>"))
+    others = F.filter(members, lambda member: ~member["key"].isin([f"s{name}" for name in names]))
+    return _untagged(F.concat(F.lit("{"), F.array_join(F.transform(others, written), ","), F.lit("}")))
+
+
+def joined_objects(first: Column, second: Column) -> Column:
+    """One JSON object with the members of two that are written without padding."""
+    members = (F.nullif(F.regexp_extract(document, r"(?s)\A\{(.*)\}\z", 1), F.lit("")) for document in (first, second))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def with_member(document: Column, name: str, value: Column) -> Column:
+    """A valid JSON object with one member replaced or added."""
+    return joined_objects(without_members(document, [name]), to_json_object(value.alias(name)))
+
+
+def quote_values(text: Column, pattern: str) -> Column:
+    """JSON text with quotes around each bare value that matches ``pattern``."""
+    return F.regexp_replace(text, rf"{_STRING}|({pattern})(?=\s*+[,\]}}])", '"$1$2"')
 
 
 def to_json_object(*fields: Column | str) -> Column:
@@ -46,20 +101,30 @@ def to_json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _as_variants(schema: StructType) -> str:
-    return ", ".join(f"`{name}` variant" for name in schema.fieldNames())
+def _tagged(text: Column) -> Column:
+    return quote_values(F.regexp_replace(text, _STRING, '"s$1"'), _NUMBER)
+
+
+def _untagged(text: Column) -> Column:
+    return F.regexp_replace(text, r'(")s((?:[^"\\]++|\\.)*+")|"([^"]*+)"', "$1$2$3")
+
+
+def _as_texts(schema: StructType) -> str:
+    return ", ".join(f"`s{name}` string" for name in schema.fieldNames())
 
 
-def _typed_fields(variants: Column, schema: StructType) -> Column:
-    fields = [_typed(variants[field.name], field.dataType).alias(field.name) for field in schema]
-    return F.when(variants.isNotNull(), F.struct(*fields))
+def _typed_fields(texts: Column, schema: StructType) -> Column:
+    return F.struct(*(_typed(texts[f"s{field.name}"], field.dataType).alias(field.name) for field in schema))
 
 
-def _typed(variant: Column, data_type: DataType) -> Column:
+def _typed(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
-        variants = variant.try_cast(f"struct<{_as_variants(data_type)}>")
-        return bind(variants, lambda fields: _typed_fields(fields, data_type))
+        fields = bind(F.from_json(value, _as_texts(data_type)), lambda texts: _typed_fields(texts, data_type))
+        return F.when(value.startswith("{"), fields)
     if isinstance(data_type, ArrayType):
-        return F.transform(variant.try_cast("array<variant>"), lambda item: _typed(item, data_type.elementType))
-    name = data_type.simpleString()
-    return F.when(F.schema_of_variant(variant).rlike(_FITTING_KINDS[name]), variant.try_cast(name))
+        items = F.transform(F.from_json(value, "array<string>"), lambda item: _typed(item, data_type.elementType))
+        return F.when(value.startswith("["), items)
+    if isinstance(data_type, StringType):
+        return F.when(value.startswith("s"), F.substr(value, F.lit(2))).when(value.rlike(r"\A[-0-9]"), value)
+    fits = value.isin("true", "false") if isinstance(data_type, BooleanType) else value.rlike(r"\A-?[0-9]+\z")
+    return F.when(fits, value.try_cast(data_type))

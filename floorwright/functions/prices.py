@@ -32,8 +32,9 @@ def cpm_text(cpm: Column | str) -> Column:
     """Two-decimal text, rounded from the exact binary value with ties to even: 2.675 gives ``2.67``.
 
     ``round``, ``bround`` and ``format_string`` all start from the shortest decimal spelling and would give ``2.68``.
+    An overflowed price gives ``inf``. Of a number beyond 10**17, only the first 17 digits are exact.
     """
-    return F.call_function("format_number", cpm, F.lit("0.00"))
+    return F.replace(F.call_function("format_number", cpm, F.lit("0.00")), F.lit("∞"), F.lit("inf"))
 
 
 def cpm_number(text: Column) -> Column:

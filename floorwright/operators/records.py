@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.functions.json_text import object_array
+from floorwright.functions.json_text import object_array, quote_values
 from floorwright.functions.object_keys import is_snapshot
 from floorwright.functions.prices import capped, to_cpm
 from floorwright.functions.text import has_text
@@ -23,8 +23,7 @@ _FIELDS_AS_TEXT = ", ".join(f"`{name}` string" for name in _FIELDS)
 _RECORDS = f"array<struct<country string, {PRICE_FIELDS}>>"
 _FINDINGS = ["verdict", "record_count", "missing_fields", "records"]
 
-# A number or NaN. Read as text, a bare NaN gains quotes.
-_PRICE = r'[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?+|NaN|"NaN"'
+_PRICE = r"[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?+|NaN"
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     judged = (
         snapshots.withColumn("_typed", object_array(body, PERCENTILE_RECORD))
         # Reading prices as text takes three times as long, so it is left to the files that need it.
-        .withColumn("_texts", F.when(typed.isNull(), object_array(body, _FIELDS_AS_TEXT)))
+        .withColumn("_texts", F.when(typed.isNull(), object_array(quote_values(body, "NaN"), _FIELDS_AS_TEXT)))
         .withColumn("_records", F.coalesce(typed.cast(_RECORDS), texts.try_cast(_RECORDS)))
         .withColumn("_missing", _missing_fields("_records", "body"))
         .withColumn(

@@ -29,6 +29,9 @@ CASES = {
         with_price(text): ("BAD_PRICE", 2, None)
         for text in ['"n/a"', '""', '"1,5"', '"1d"', '"0x1p3"', "true", "[1]", "{}", "1e999", '"Infinity"', '"-INF"']
     },
+    with_price(r'"\"NaN\""'): ("BAD_PRICE", 2, None),
+    with_price('NaN, "p60": "0.5"'): ("OK", 2, None),
+    **dict.fromkeys([f"[{GOOD}], null]}} junk", f'[], []], "values": [[], [{GOOD}]'], MALFORMED),
     "[]": ("MISSING_FIELD", 0, ",".join([COUNTRY_FIELD, *PRICES])),
     f"[{GOOD.replace('p30', 'P30').replace('user.country', 'country')}]": ("MISSING_FIELD", 1, "user.country,p30"),
     with_price('"n/a"').replace("p90", "p99"): ("MISSING_FIELD", 2, "p90"),
