@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwright.jobs import all_jobs
 from floorwright.operators.tenants import single_tenant
-from floorwright.plans.delivery import CONNECTIONS, FAILED, update_service
+from floorwright.plans.delivery import update_service
 from floorwright.plans.floor_run import TenantRunError
 from floorwright.plans.floor_update import update_from_folder, update_from_tables
 from floorwright.rules import DEFAULT_AD_TYPE, DEFAULT_PLATFORM, STANDARD_RULES, FloorRules
 from floorwright.schemas import TENANTS
 from floorwright.session import build_session
+from floorwright.sinks.ad_service import FAILED
 from floorwright.sinks.tables import Table, store
-from floorwright.sources.ad_service import HttpAdService, key_from_environment
+from floorwright.sources.ad_service import CONNECTIONS, HttpAdService, key_from_environment
 from floorwright.streaming.live import STREAMS, follow
 from floorwright.workspace import scratch_scope
 
@@ -65,8 +66,8 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> int:
     rules = FloorRules(arguments.cap, arguments.cap_setback, arguments.name_token, arguments.excluded_suffix)
     roots, outcomes = (arguments.input_root or arguments.data_dir, arguments.output), {}
     if arguments.service_url:
-        service = HttpAdService(arguments.service_url, key_from_environment)
-        outcomes = _tally(update_service(*roots, tenants, service, rules, alone, arguments.connections), "outcome")
+        service = HttpAdService(arguments.service_url, key_from_environment, arguments.connections)
+        outcomes = _tally(update_service(*roots, tenants, service, rules, alone), "outcome")
     elif arguments.input_root:
         update_from_folder(*roots, tenants, rules, alone)
     else:

@@ -1,11 +1,20 @@
 """Access to the storage behind a path, for the little that Spark's readers and writers don't offer."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Arrow's options for S3, and the settings below ``fs.s3a`` that give Spark the same.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "region": "endpoint.region",
+    "endpoint_override": "endpoint",
+}
+
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths below ``folder`` that match a glob pattern, sorted. Only for short listings."""
@@ -23,15 +32,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 @dataclass(frozen=True)
 class FileRoot:
-    """A folder that tasks list, read and write directly, on any storage that Arrow supports."""
+    """A folder that tasks list, read and write directly, on any storage that Arrow supports.
+
+    Attributes:
+        s3_options: The session's keys, region and endpoint for the folder's bucket, by their names in Arrow.
+    """
 
     uri: str
+    s3_options: dict[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "FileRoot":
         """Resolve ``folder`` as Spark would, so that a path without a scheme means the cluster's default storage."""
+        if in_bucket := re.match(r"s3[an]?://([^/]+)", folder):
+            return cls(f"s3://{folder.partition('://')[2].rstrip('/')}", _s3_options(spark, in_bucket[1]))
         system, path = hadoop_path(spark, folder)
-        return cls(re.sub(r"^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString()))
+        return cls(system.makeQualified(path).toUri().toASCIIString())
 
     def contains(self, other: "FileRoot") -> bool:
         """Whether ``other`` is this folder or lies below it."""
@@ -39,11 +55,30 @@ class FileRoot:
 
     def open(self) -> fs.SubTreeFileSystem:
         """Connect, once per task. Paths on the result are relative to the folder."""
-        system, base = fs.FileSystem.from_uri(self.uri)
-        return fs.SubTreeFileSystem(base, system)
+        if not self.uri.startswith("s3://"):
+            system, base = fs.FileSystem.from_uri(self.uri)
+            return fs.SubTreeFileSystem(base, system)
+        base, options = self.uri.removeprefix("s3://"), self.s3_options
+        if not options.keys() & {"region", "endpoint_override"}:
+            options = options | {"region": fs.resolve_s3_region(base.partition("/")[0])}
+        return fs.SubTreeFileSystem(base, fs.S3FileSystem(**options))
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``, with the session's credentials."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+    return parsed.getFileSystem(_hadoop_settings(spark)), parsed
+
+
+def _hadoop_settings(spark: SparkSession) -> object:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """As in Hadoop, a setting for the one bucket comes before that for all."""
+    settings = _hadoop_settings(spark)
+    values = {
+        option: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+        for option, name in _S3_SETTINGS.items()
+    }
+    return {option: value for option, value in values.items() if value}

@@ -42,6 +42,13 @@ def floors_by_country(bid_floors: Column) -> Column:
     return F.map_from_entries(first_of_each(F.flatten(F.transform(F.coalesce(bid_floors, F.array()), offers)), "key"))
 
 
+def floors_digest(bid_floors: Column) -> Column:
+    """A text that two lists share exactly if they give every country the same number, however they are written."""
+    # Adding zero turns -0.0 into 0.0.
+    prices = F.transform_values(floors_by_country(bid_floors), lambda _, floor: floor["cpm"] + 0.0)
+    return F.sha2(F.to_json(prices), 256)
+
+
 def compare_floors(old: Column, new: Column) -> Column:
     """A map from each country that either list prices to ``(old_cpm, new_cpm)``, null where a list gives none."""
     return F.map_zip_with(

@@ -15,15 +15,15 @@ from floorwright.operators.units import current_units
 from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
 
 
-def audit_slots(tenants: DataFrame, managed: DataFrame) -> DataFrame:
-    """The ``managed`` units that go into the audit copies of ``tenants``, each with its file's ``obj_key``.
+def audit_writers(tenants: DataFrame) -> DataFrame:
+    """The ``obj_key`` of each audit copy with the tenant that writes it: of those that share it, the last to run."""
+    return tenant_feeds(tenants).groupBy(audit_key().alias("obj_key")).agg(F.max("tenant_id").alias("tenant_id"))
 
-    Where tenants share a file, the one that runs last writes it.
-    """
-    files = tenant_feeds(tenants).groupBy(audit_key().alias("obj_key"), "customer_id")
-    writers = files.agg(F.max("tenant_id").alias("tenant_id"))
-    slots = managed.select("tenant_id", "unit_idx", "unit_pos", "ad_unit_id")
-    return salted_join(slots, writers, ["tenant_id"], spread_by="unit_idx")
+
+def audit_slots(tenants: DataFrame, managed: DataFrame) -> DataFrame:
+    """The ``managed`` units that go into the audit copies of ``tenants``, each with its file's ``obj_key``."""
+    slots = managed.select("tenant_id", "unit_idx", "unit_pos")
+    return salted_join(slots, audit_writers(tenants), ["tenant_id"], spread_by="unit_idx")
 
 
 def audit_elements(tenants: DataFrame, managed: DataFrame, units: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ NO_PERCENTILES = "NO_PERCENTILES"
 BAD_PERCENTILES = "BAD_PERCENTILES"
 NO_AD_UNITS = "NO_AD_UNITS"
 NO_CONFIGURATIONS = "NO_CONFIGURATIONS"
+NO_LISTING = "NO_LISTING"
+SEND_FAILED = "SEND_FAILED"
+NOT_AUDITED = "NOT_AUDITED"
 
 
 def country_floors(slots: DataFrame, steps: DataFrame, shared: HotKeys) -> DataFrame:

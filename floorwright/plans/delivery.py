@@ -1,130 +1,149 @@
-"""Sending the outbox to the ad service, and auditing what the service holds afterwards."""
+"""Floor updates that go out to the ad service, and are audited by what the service lists afterwards."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwright.functions.json_text import to_json_object
-from floorwright.operators.audit import audit_slots
-from floorwright.operators.floors import update_payloads
-from floorwright.operators.skew import HotKeys, salted_join
-from floorwright.plans.floor_run import FloorRun, require_outside, write_audit_files, write_outbox
+from floorwright.functions.floor_lists import floors_digest
+from floorwright.functions.json_text import joined_objects, object_texts, with_member, without_members
+from floorwright.operators.floors import NO_LISTING, NOT_AUDITED, OK, SEND_FAILED, update_payloads
+from floorwright.operators.rows import with_costly_columns
+from floorwright.operators.service_listings import AFTER, BEFORE, ORIGINAL, Listings
+from floorwright.operators.skew import salted_join
+from floorwright.plans.floor_run import FloorRun, TenantRunError, require_outside, write_outbox
+from floorwright.plans.floor_update import update_payload_outbox
+from floorwright.plans.service_listings import write_listed_audits
 from floorwright.rules import STANDARD_RULES, FloorRules
-from floorwright.schemas import DOCUMENT, UNIT_DOCUMENT
-from floorwright.sinks.tables import store
-from floorwright.sources.ad_service import ORIGINAL, AdService, export_units, fetch_units, to_service_document
-from floorwright.workspace import materialize
-
-DELIVERED = "DELIVERED"
-FAILED = "FAILED"
-SKIPPED = "SKIPPED"
-SUPERSEDED = "SUPERSEDED"
-
-CONNECTIONS = 8
+from floorwright.schemas import KNOWN_FIELDS
+from floorwright.sinks.ad_service import FAILED, send_payloads
+from floorwright.sinks.tables import Table, store
+from floorwright.sources.ad_service import AdService, RecordedService
+from floorwright.sources.inputs import Inputs
+from floorwright.workspace import materialize, new_folder, together
 
 _PAYLOAD = ["tenant_id", "unit_idx"]
 _UNIT = ["customer_id", "ad_unit_id"]
 
 
+def floor_update_via_service(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: AdService | None = None
+) -> DataFrame:
+    """Run the whole floor job against the ad service, by default against its recorded answers; see `update_service`."""
+    inputs = Inputs(spark, data_dir)
+    service = service or RecordedService(inputs.listings, inputs.replies)
+    return update_service(inputs.objects, output or new_folder(spark, "service-update"), inputs.tenants, service)
+
+
+def deliver_updates_to_service(
+    spark: SparkSession, data_dir: str, output: str | None = None, service: AdService | None = None
+) -> DataFrame:
+    """Send every payload of the outbox, by default to the service's recorded answers; see `deliver`.
+
+    The outbox is built from an export that may be out of date, so no payload is held back as unchanged.
+    """
+    output = output or new_folder(spark, "delivery")
+    inputs = Inputs(spark, data_dir)
+    outbox = update_payload_outbox(spark, data_dir, output).withColumn("ad_unit_id", F.col("id"))
+    outbox = salted_join(outbox, inputs.tenants.select("tenant_id", "customer_id"), ["tenant_id"], spread_by="unit_idx")
+    extra = object_texts(F.concat(F.lit("["), "extra_json", F.lit("]")))
+    unknown = F.lit(None).cast("string")
+    payloads = with_costly_columns(outbox, extra=extra).withColumns(
+        {"document": _exported_document(F.col("extra")), "new_floors": unknown, "held_floors": unknown}
+    )
+    service = service or RecordedService(inputs.listings, inputs.replies)
+    return deliver(materialize(payloads), inputs.tenants, service, output)
+
+
 def update_service(
-    input_root: str,
-    output_root: str,
+    snapshots: DataFrame | str,
+    output: str,
     tenants: DataFrame,
     service: AdService,
     rules: FloorRules = STANDARD_RULES,
     strict: bool = False,
-    connections: int = CONNECTIONS,
 ) -> DataFrame:
-    """The whole floor job, live: read the units from the service, price them from a folder tree and send them back.
+    """List the units, price them from ``snapshots`` (an object table or a folder tree) and send the changed floors.
 
-    Returns what `deliver_outbox` does. With ``strict``, a tenant that fails a gate raises before anything is sent.
+    A payload is the document that the service listed, with nothing but its floors replaced. Returns what `deliver`
+    does. The table ``status`` also shows ``NO_LISTING``, which stops the tenants of only that account, ``SEND_FAILED``
+    and ``NOT_AUDITED``. With ``strict``, a tenant that fails a gate raises before anything is sent.
     """
-    require_outside(tenants.sparkSession, input_root, output_root)
-    units = export_units(tenants, service, connections)
-    run = FloorRun.from_folder(tenants, input_root, units, rules)
-    outbox = write_outbox(update_payloads(run.prepare(output_root, strict), units, ORIGINAL), output_root)
-    return deliver_outbox(outbox, tenants, run.managed, service, output_root, connections)
+    spark = tenants.sparkSession
+    if isinstance(snapshots, str):
+        require_outside(spark, snapshots, output)
+    before = _list_units(service, tenants, BEFORE, output)
+    unlisted = salted_join(tenants, before.complete(), ["customer_id"], "anti", spread_by="tenant_id")
+    if strict and not unlisted.isEmpty():
+        raise TenantRunError(NO_LISTING, None)
+    units = before.units()
+    run = (FloorRun.from_folder if isinstance(snapshots, str) else FloorRun.from_tables)(tenants, snapshots, units, rules)
+    documents = materialize(update_payloads(run.prepare(output, strict), units, *_UNIT, ORIGINAL))
+    held = units.groupBy("customer_id", F.col("id").alias("ad_unit_id")).agg(F.min_by("bid_floors", "unit_pos").alias("held"))
+    payloads = salted_join(documents, held, _UNIT, spread_by=F.struct(*_PAYLOAD)).select(
+        *_PAYLOAD,
+        *_UNIT,
+        "bid_floors",
+        with_member(F.col(ORIGINAL), "bid_floors", F.col("bid_floors")).alias("document"),
+        floors_digest(F.col("bid_floors")).alias("new_floors"),
+        floors_digest(F.col("held")).alias("held_floors"),
+    )
+    outcomes = deliver(write_outbox(payloads, output), tenants, service, output, rules)
+    _complete_statuses(Table(spark, f"{output}/status"), unlisted, outcomes)
+    return outcomes
 
 
-def deliver_outbox(
-    outbox: DataFrame,
-    tenants: DataFrame,
-    managed: DataFrame,
-    service: AdService,
-    output: str,
-    connections: int = CONNECTIONS,
+def deliver(
+    payloads: DataFrame, tenants: DataFrame, service: AdService, output: str, rules: FloorRules = STANDARD_RULES
 ) -> DataFrame:
-    """Send the payloads, read the ``managed`` units back, and write audit copies of what the service returned.
+    """`send_payloads`, list the units again, and write audit copies of exactly what the service returned.
 
-    It stores ``receipts`` and ``fetch_errors`` below ``output``. A tenant gets an audit copy only if none of its
-    payloads failed and all its units could be read. Returns each payload's ``outcome`` and ``error``, and
-    ``confirmed``: whether the service now holds its floors.
-    """
-    accounts = tenants.select("tenant_id", "customer_id")
-    payloads = outbox.join(accounts, "tenant_id").withColumn("ad_unit_id", F.col("id"))
-    hot = HotKeys.of(managed, ["ad_unit_id"])
-    receipts = store(send_payloads(payloads, service, connections, hot), f"{output}/receipts")
-
-    senders = tenants.join(receipts, "tenant_id", "semi")
-    fetched = fetch_units(salted_join(managed, senders, ["tenant_id"], spread_by="unit_idx"), service, connections)
-    store(fetched.where(F.col("error").isNotNull()).drop("json"), f"{output}/fetch_errors")
-    slots = audit_slots(senders.join(receipts.where(F.col("outcome") == FAILED), "tenant_id", "anti"), managed)
-    documents = salted_join(slots, fetched, _UNIT, spread_by="unit_pos", hot=hot)
-    elements = materialize(documents.select("obj_key", F.col("unit_idx").alias("position"), "json"))
-    incomplete = elements.where(F.col("json").isNull()).select("obj_key").distinct()
-    complete = salted_join(elements, incomplete, ["obj_key"], "anti", spread_by="position")
-    write_audit_files(complete, output)
-
-    held = fetched.select(*_UNIT, F.from_json("json", UNIT_DOCUMENT)["bid_floors"].alias("held"))
-    confirmed = F.col("held").eqNullSafe(F.col("bid_floors")).alias("confirmed")
-    checked = salted_join(receipts.join(payloads, _PAYLOAD), held, _UNIT, "left", spread_by="tenant_id", hot=hot)
-    return checked.select(*_PAYLOAD, "ad_unit_id", "outcome", "error", confirmed)
-
-
-def send_payloads(payloads: DataFrame, service: AdService, connections: int, hot: HotKeys) -> DataFrame:
-    """A receipt per payload, with its ``outcome`` and the ``reply`` or ``error``. Evaluating it does the sending.
-
-    A tenant's payloads go out in order, and after one has ``FAILED`` the rest are ``SKIPPED``. A payload that a later
-    one would overwrite is ``SUPERSEDED`` and not sent, so no two tenants touch the same unit and up to ``connections``
-    of them can be served at once. A retried task only sends whole documents again.
-
-    Payloads that have the service's `ORIGINAL` send that, with nothing but the floors replaced.
+    The table ``attempts`` logs each call with its document and reply. Stores and returns ``outcomes``: each payload's
+    ``outcome``, its number of ``attempts``, the last one's ``status_code``, and whether its tenant was ``audited``,
+    which takes a complete listing and no failed payload.
     """
-
-    def send_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stopped_tenant = None
-        for batch in batches:
-            receipts = []
-            for payload in batch.to_pylist():
-                receipt = (SKIPPED, None, None) if payload["tenant_id"] == stopped_tenant else _send(payload, service)
-                stopped_tenant = payload["tenant_id"] if receipt[0] == FAILED else stopped_tenant
-                receipts.append(receipt)
-            columns = [*batch.select(_PAYLOAD).columns, *(pa.array(column, pa.string()) for column in zip(*receipts))]
-            yield pa.record_batch(columns, [*_PAYLOAD, "outcome", "reply", "error"])
-
-    last_writes = payloads.groupBy(_UNIT).agg(F.max(F.struct(*_PAYLOAD)).alias("last_write"))
-    document = F.when(F.struct(*_PAYLOAD) == F.col("last_write"), to_json_object(*DOCUMENT))
-    original = [ORIGINAL] if ORIGINAL in payloads.columns else []
-    return (
-        salted_join(payloads, last_writes, _UNIT, spread_by="tenant_id", hot=hot)
-        .select(*_PAYLOAD, "customer_id", document.alias("json"), *original)
-        .repartition(connections, "tenant_id")
-        .sortWithinPartitions(_PAYLOAD)
-        .mapInArrow(send_in_order, "tenant_id bigint, unit_idx int, outcome string, reply string, error string")
+    needed = payloads.select(*_PAYLOAD, *_UNIT, "document", "new_floors", "held_floors")
+    receipts = store(send_payloads(needed, service), f"{output}/receipts")
+    failures = receipts.groupBy("tenant_id").agg(F.count_if(F.col("outcome") == FAILED).alias("failures"))
+    finished = tenants.join(failures.where("failures = 0"), "tenant_id", "semi")
+    after = _list_units(service, finished, AFTER, output)
+    audited = materialize(salted_join(finished, after.complete(), ["customer_id"], "semi", spread_by="tenant_id"))
+
+    sent = receipts.join(payloads, _PAYLOAD)
+    calls = sent.select("*", F.posexplode("replies").alias("earlier_attempts", "reply"))
+    log = calls.select(*_PAYLOAD, *_UNIT, (F.col("earlier_attempts") + 1).alias("attempt"), "document", "reply.*")
+    outcomes = salted_join(
+        sent, audited.select("tenant_id", F.lit(True).alias("audited")), ["tenant_id"], "left", spread_by="unit_idx"
+    ).select(
+        *_PAYLOAD,
+        "ad_unit_id",
+        "bid_floors",
+        "outcome",
+        F.size("replies").alias("attempts"),
+        F.try_element_at("replies.status_code", F.lit(-1)).alias("status_code"),
+        F.col("audited").isNotNull().alias("audited"),
     )
+    return together(
+        tenants.sparkSession,
+        lambda: store(outcomes, f"{output}/outcomes"),
+        lambda: store(log, f"{output}/attempts"),
+        lambda: write_listed_audits(audited, after.units(), output, rules),
+    )[0]
+
+
+def _list_units(service: AdService, accounts: DataFrame, stage: str, output: str) -> Listings:
+    listings = Listings.of(materialize(service.listings(accounts, stage)))
+    store(listings.rejects(), f"{output}/rejected_listings_{stage}")
+    return listings
+
+
+def _exported_document(extra: Column) -> Column:
+    """A unit row as the service expects it: without null fields, and with those in ``extra_json`` put back."""
+    unfolded = joined_objects(F.to_json(F.struct(*KNOWN_FIELDS)), without_members(F.get(extra, 0), KNOWN_FIELDS))
+    return F.when(F.array_size(extra) == 1, unfolded).otherwise(F.to_json(F.struct(*KNOWN_FIELDS, "extra_json")))
 
 
-def _send(payload: dict, service: AdService) -> tuple[str, str | None, str | None]:
-    if payload["json"] is None:
-        return SUPERSEDED, None, None
-    document = to_service_document(payload["json"])
-    if ORIGINAL in payload:
-        document = json.loads(payload[ORIGINAL]) | {"bid_floors": document["bid_floors"]}
-    try:
-        reply = service.update_unit(payload["customer_id"], document)
-    except OSError as error:
-        return FAILED, None, str(error)
-    return DELIVERED, json.dumps(reply), None
+def _complete_statuses(statuses: Table, unlisted: DataFrame, outcomes: DataFrame) -> None:
+    ending = F.when(F.count_if(F.col("outcome") == FAILED) > 0, SEND_FAILED).when(F.every("audited"), OK)
+    endings = outcomes.groupBy("tenant_id").agg(ending.otherwise(NOT_AUDITED).alias("ending"))
+    endings = endings.union(unlisted.select("tenant_id", F.lit(NO_LISTING)))
+    completed = statuses.read().join(endings, "tenant_id", "left").withColumn("status", F.coalesce("ending", "status"))
+    statuses.replace(completed.drop("ending"))

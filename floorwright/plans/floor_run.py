@@ -24,6 +24,7 @@ AUDIT_FOLDER = "audit"
 STATUS = ["tenant_id", "status", "obj_key", "unit_count", "configured_units"]
 
 _FAILURES = {
+    floors.NO_LISTING: "The ad service gave no complete list of the account's ad units",
     floors.NO_PERCENTILES: "No percentiles JSON found for the tenant's platform and ad type",
     floors.BAD_PERCENTILES: "The newest percentile file, {obj_key}, is broken",
     floors.NO_AD_UNITS: "The tenant has no eligible ad units",

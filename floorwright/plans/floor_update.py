@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwright.filesystems import matching_paths
 from floorwright.functions.json_text import object_array
 from floorwright.functions.object_keys import app_prefix
 from floorwright.operators.floors import CONFIGURATION, flat_entries, merge_floors, update_payloads
 from floorwright.operators.listing import newest_snapshots
+from floorwright.operators.service_listings import Listings
 from floorwright.operators.units import managed_units
 from floorwright.plans.floor_run import AUDIT_FOLDER, FloorRun, require_outside, write_audit_copies, write_outbox
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.schemas import SETTINGS, UNIT_DOCUMENT
 from floorwright.sinks.tables import store
-from floorwright.sources.folder import read_objects, read_unit_documents
+from floorwright.sources.folder import read_objects, read_unit_documents, read_unit_lists
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize, new_folder
 
 UNITS_FOLDER = "ad_units"
+UNIT_LISTS_FOLDER = "unit_lists"
 
 
 def newest_run(spark: SparkSession, data_dir: str) -> FloorRun:
@@ -51,12 +54,19 @@ def update_from_folder(
 ) -> DataFrame:
     """Run the whole floor job on a folder tree and return the stored configurations.
 
-    ``input_root`` holds the percentile files below ``percentile`` and the unit export, as JSON lines, in ``ad_units``.
+    ``input_root`` holds the percentile files below ``percentile``, and the units in one of two forms: in
+    ``unit_lists`` one JSON array per account as the service returns it, named ``<customer_id>.json``, or else in
+    ``ad_units`` an export as JSON lines. A missing or broken array shows in the table ``rejected_listings``.
     """
     spark = tenants.sparkSession
     require_outside(spark, input_root, output_root)
-    units = read_unit_documents(spark, f"{input_root}/{UNITS_FOLDER}")
-    run = FloorRun.from_folder(tenants, input_root, materialize(units), rules)
+    if matching_paths(spark, input_root, UNIT_LISTS_FOLDER):
+        listings = Listings.of(materialize(read_unit_lists(tenants, f"{input_root}/{UNIT_LISTS_FOLDER}")))
+        store(listings.rejects(), f"{output_root}/rejected_listings")
+        units = listings.units()
+    else:
+        units = materialize(read_unit_documents(spark, f"{input_root}/{UNITS_FOLDER}"))
+    run = FloorRun.from_folder(tenants, input_root, units, rules)
     return run.publish(output_root, strict).select(CONFIGURATION)
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwright.operators.audit import parse_uploads, rollback_payloads
 from floorwright.operators.edits import apply_effects, distinct_edits, net_effects, unit_versions, unknown_unit_edits
 from floorwright.operators.lookups import look_up_experiments, look_up_units
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.units import current_units
-from floorwright.schemas import SETTINGS
+from floorwright.schemas import DOCUMENT, SETTINGS
 from floorwright.sinks.tables import store
 from floorwright.sources.inputs import Inputs
-from floorwright.workspace import materialize, new_folder, together
+from floorwright.workspace import materialize, materialize_all, new_folder, together
 
 EDITED_UNIT = ["id", *SETTINGS, "updates_applied", "last_update_id"]
 
@@ -38,6 +39,27 @@ def apply_unit_updates(spark: SparkSession, data_dir: str, output: str | None =
     return units.select(EDITED_UNIT)
 
 
+def edit_payload_outbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace an outbox with the whole document to send for each queued edit, and quarantine edits of unknown units.
+
+    The service takes no partial edits, so each is merged onto its base. ``send_no`` orders a unit's documents, and
+    they are stored together in that order.
+    """
+    output = output or new_folder(spark, "edit-outbox")
+    inputs = Inputs(spark, data_dir)
+    current, edits = materialize_all(current_units(inputs.units), distinct_edits(inputs.updates))
+    merged = unit_versions(current, edits).where("version_no > 0").withColumnRenamed("version_no", "send_no")
+    hot = HotKeys.of(edits.withColumnRenamed("ad_unit_id", "id"), ["id"])
+    documents = salted_join(merged, current.drop(*SETTINGS), ["id"], spread_by="update_id", hot=hot)
+    payloads = documents.select("update_id", "send_no", "customer_id", *DOCUMENT)
+    outbox, _ = together(
+        spark,
+        lambda: store(payloads.hint("rebalance", "id").sortWithinPartitions("id", "send_no"), f"{output}/edit_outbox"),
+        lambda: store(unknown_unit_edits(edits, inputs.units), f"{output}/rejected_updates"),
+    )
+    return outbox
+
+
 def unit_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version that the edit queue gives each unit, with the time during which it was in force."""
     output = output or new_folder(spark, "unit-versions")

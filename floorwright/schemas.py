@@ -20,7 +20,8 @@ MARKET = [*FEED, "country"]
 
 LIST_SETTINGS = ["bid_floors", "ad_network_settings", "frequency_capping_settings"]
 SETTINGS = ["name", "disabled", *LIST_SETTINGS]
-DOCUMENT = ["id", "platform", "ad_format", "package_name", *SETTINGS, "extra_json"]
+KNOWN_FIELDS = ["id", "platform", "ad_format", "package_name", *SETTINGS]
+DOCUMENT = [*KNOWN_FIELDS, "extra_json"]
 OPTIONAL_EXPERIMENT_FIELDS = [
     "bid_floors",
     "ad_network_settings",
@@ -72,3 +73,7 @@ AD_REQUESTS = """
 """
 
 COUNTRY_CODES = "country string, sales_region string"
+
+SERVICE_LISTINGS = "page_id bigint, customer_id bigint, stage string, status_code int, body string"
+
+SERVICE_REPLIES = "reply_id bigint, ad_unit_id string, attempt int, status_code int, body string, delay_ms int"

@@ -23,8 +23,9 @@ _UNWRITABLE_KEY = r"(\A|/)\.{0,2}(/|\z)|\x00|[^/]{256}"
 def write_json_arrays(elements: DataFrame, folder: str, manifest: str) -> DataFrame:
     """Write one UTF-8 JSON array per ``obj_key`` below ``folder``, overwriting a file that is there.
 
-    ``elements`` has one row per array element: ``obj_key``, ``position`` and its text, ``json``. Tasks stream sorted
-    elements into the files and never hold one in memory. A retried task writes the same bytes again.
+    ``elements`` has one row per array element: ``obj_key``, ``position`` and its text, ``json``. A row without
+    text only asks for the file, so that it can be empty. Tasks stream sorted elements into the files and never hold one
+    in memory. A retried task writes the same bytes again.
 
     Stores and returns the table ``manifest``: each ``obj_key`` with ``written``, which is false for a key that is no
     safe relative path.
@@ -37,7 +38,7 @@ def write_json_arrays(elements: DataFrame, folder: str, manifest: str) -> DataFr
         keys, outcomes = [], []
         for (key, writable), group in itertools.groupby(rows, operator.itemgetter(0, 1)):
             if writable:
-                _write_array(files, key, (text for _, _, text in group))
+                _write_array(files, key, (text for _, _, text in group if text is not None))
             keys.append(key)
             outcomes.append(writable)
         yield pa.record_batch({"obj_key": pa.array(keys, pa.string()), "written": pa.array(outcomes, pa.bool_())})
@@ -58,8 +59,9 @@ def _write_array(files: fs.SubTreeFileSystem, key: str, elements: Iterable[str])
     if on_disk:
         files.base_fs.create_dir(posixpath.join(files.base_path, parent))
     with files.open_output_stream(target, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        stream.write(b"[")
         for position, element in enumerate(elements):
-            stream.write(f"{',' if position else '['}{element}".encode())
+            stream.write(f"{',' if position else ''}{element}".encode())
         stream.write(b"]")
     if on_disk:
         files.move(target, key)

@@ -1,12 +1,13 @@
-"""The ad service's management API, and reading ad units and experiments from it into tables."""
+"""The ad service's management API: live over HTTP, or as a recording of its answers."""
 
-import json
 import os
 import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol
+from itertools import count, islice
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -15,150 +16,199 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.schemas import DOCUMENT, LIST_SETTINGS, OPTIONAL_EXPERIMENT_FIELDS, UNIT_DOCUMENT, UNIT_EXPERIMENTS
+from floorwright.operators.skew import salted_join
+from floorwright.operators.sliced_window import SlicedWindow, rows_before
+from floorwright.schemas import LIST_SETTINGS, OPTIONAL_EXPERIMENT_FIELDS, UNIT_EXPERIMENTS
 from floorwright.workspace import materialize
 
 API_KEY_VARIABLE = "FLOORWRIGHT_API_KEY"
-
-# The column with a unit's JSON exactly as the service gave it. Typed columns can't hold nested fields that are unknown.
-ORIGINAL = "original_json"
-
-_WORTH_RETRYING = {408, 429, 500, 502, 503, 504}
-_UNITS_PER_BATCH = 1000
+CONNECTIONS = 8
+UPDATE_ATTEMPTS = 3
 
 
 class ServiceError(OSError):
     """The service refused a call or couldn't be reached."""
 
 
-class AdService(Protocol):
-    """What the jobs need of the service.
+class Reply(NamedTuple):
+    """The answer to one attempt at a call. Without an answer the status is None, and the body may say why."""
 
-    Implementations are sent to the executors, so they must be picklable. A failed call raises an ``OSError``, such as
-    `ServiceError`.
-    """
+    status_code: int | None = None
+    body: str | None = None
+    delay_ms: int | None = None
+
+    @property
+    def succeeded(self) -> bool:
+        return self.status_code is not None and not 400 <= self.status_code <= 599
 
-    def list_units(self, customer_id: int) -> list[dict]:
-        """All ad units of an account, in the service's order."""
+    @property
+    def is_passing_trouble(self) -> bool:
+        return self.status_code in (None, 429) or 500 <= self.status_code <= 599
 
-    def get_unit(self, customer_id: int, unit_id: str) -> dict:
-        """One ad unit."""
 
-    def get_experiment(self, customer_id: int, unit_id: str) -> dict:
-        """The experiment on one ad unit."""
+# Takes a payload row and gives the reply to each attempt at sending it. An attempt is made only when it is asked for.
+Connection = Callable[[dict], Iterator[Reply]]
+
+
+def persevere(attempts: Iterator[Reply], limit: int) -> list[Reply]:
+    """The replies up to the first that is no passing trouble, ``limit`` at most."""
+    replies = []
+    for reply in islice(attempts, limit):
+        replies.append(reply)
+        if not reply.is_passing_trouble:
+            break
+    return replies
+
+
+class AdService(Protocol):
+    """What a floor update needs of the service."""
 
-    def update_unit(self, customer_id: int, document: dict) -> dict:
-        """Replace an ad unit with ``document`` and return the reply. Sending the same document twice is harmless."""
+    def listings(self, accounts: DataFrame, stage: str) -> DataFrame:
+        """The ``service_listings`` rows of each ``customer_id``. A call that fails gives a row that says so."""
+
+    def route(self, payloads: DataFrame) -> DataFrame:
+        """``payloads`` partitioned by ``group_id`` for sending, with whatever a `Connection` needs."""
+
+    def connector(self) -> Callable[[], Connection]:
+        """What opens a `Connection` inside a task. One is shown all payloads of one group, in order."""
 
 
 @dataclass(frozen=True)
 class HttpAdService:
-    """The service over HTTP, with timeouts and with retries that back off.
+    """The service over HTTP, with timeouts and with pauses that double between attempts.
 
     Attributes:
         api_key: Gives a customer's key. It is called on the executors, so keys never enter a plan or a table.
+        connections: How many calls are under way at one time.
+        attempts: How often a read is tried.
         send: Performs one request, like ``urlopen``.
     """
 
     base_url: str
     api_key: Callable[[int], str]
+    connections: int = CONNECTIONS
     timeout_seconds: float = 30.0
     attempts: int = 4
     first_pause_seconds: float = 0.5
     send: Callable = urlopen
 
-    def list_units(self, customer_id: int, fields: Sequence[str] = tuple(LIST_SETTINGS)) -> list[dict]:
-        return self._call(customer_id, ["ad_units"], fields)
+    def listings(self, accounts: DataFrame, stage: str) -> DataFrame:
+        def list_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            schema = pa.schema({"customer_id": pa.int64(), "status_code": pa.int32(), "body": pa.string()})
+            for customer_id in (value for batch in batches for value in batch["customer_id"].to_pylist()):
+                reply = persevere(self._attempts(customer_id, ["ad_units"], LIST_SETTINGS), self.attempts)[-1]
+                yield pa.record_batch([[customer_id], [reply.status_code], [reply.body]], schema)
 
-    def get_unit(self, customer_id: int, unit_id: str, fields: Sequence[str] = tuple(LIST_SETTINGS)) -> dict:
-        return self._call(customer_id, ["ad_unit", unit_id], fields)
+        spread = accounts.select("customer_id").distinct().repartition(self.connections, "customer_id")
+        pages = spread.mapInArrow(list_accounts, "customer_id bigint, status_code int, body string")
+        return pages.withColumns({"page_id": F.col("customer_id"), "stage": F.lit(stage)})
 
-    def get_experiment(
-        self, customer_id: int, unit_id: str, fields: Sequence[str] = tuple(OPTIONAL_EXPERIMENT_FIELDS)
-    ) -> dict:
-        return self._call(customer_id, ["ad_unit_experiment", unit_id], fields)
+    def route(self, payloads: DataFrame) -> DataFrame:
+        return payloads.repartition(self.connections, "group_id")
+
+    def connector(self) -> Callable[[], Connection]:
+        return lambda: self.update_unit
 
-    def update_unit(self, customer_id: int, document: dict) -> dict:
-        return self._call(customer_id, ["ad_unit", document["id"]], body=json.dumps(document).encode())
+    def update_unit(self, payload: dict) -> Iterator[Reply]:
+        """Replace a unit with the payload's ``document``. Sending the same one twice is harmless."""
+        return self._attempts(payload["customer_id"], ["ad_unit", payload["ad_unit_id"]], body=payload["document"])
 
-    def _call(self, customer_id: int, steps: list[str], fields: Sequence[str] = (), body: bytes | None = None):
+    def get_unit(self, customer_id: int, unit_id: str, fields: Sequence[str] = tuple(LIST_SETTINGS)) -> str:
+        """The JSON of one ad unit."""
+        return self._read(customer_id, ["ad_unit", unit_id], fields)
+
+    def get_experiment(
+        self, customer_id: int, unit_id: str, fields: Sequence[str] = tuple(OPTIONAL_EXPERIMENT_FIELDS)
+    ) -> str:
+        """The JSON of the experiment on one ad unit."""
+        return self._read(customer_id, ["ad_unit_experiment", unit_id], fields)
+
+    def _read(self, customer_id: int, steps: list[str], fields: Sequence[str]) -> str:
+        reply = persevere(self._attempts(customer_id, steps, fields), self.attempts)[-1]
+        if not reply.succeeded:
+            status = f"HTTP {reply.status_code}" if reply.status_code else "no answer"
+            raise ServiceError(f"GET /{'/'.join(steps)} failed with {status}: {reply.body}")
+        return reply.body
+
+    def _attempts(
+        self, customer_id: int, steps: list[str], fields: Sequence[str] = (), body: str | None = None
+    ) -> Iterator[Reply]:
         path = "/".join(quote(step, safe="") for step in steps)
         query = f"?{urlencode({'fields': ','.join(fields)})}" if fields else ""
-        request = Request(f"{self.base_url.rstrip('/')}/{path}{query}", body, {"Content-Type": "application/json"})
-        request.add_unredirected_header("Api-Key", self.api_key(customer_id))
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+        url = f"{self.base_url.rstrip('/')}/{path}{query}"
+        for attempt in count():
+            started = time.monotonic()
+            status_code, text = self._exchange(Request(url, body and body.encode()), customer_id)
+            yield Reply(status_code, text, round(1000 * (time.monotonic() - started)))
+            time.sleep(self.first_pause_seconds * 2**attempt)
+
+    def _exchange(self, request: Request, customer_id: int) -> tuple[int | None, str]:
+        try:
+            request.add_header("Content-Type", "application/json")
+            request.add_unredirected_header("Api-Key", self.api_key(customer_id))
             try:
-                with self.send(request, timeout=self.timeout_seconds) as response:
-                    return json.load(response)
-            except HTTPError as error:
-                problem = f"HTTP {error.code}: {error.read().decode(errors='replace')}"
-                if error.code not in _WORTH_RETRYING:
-                    break
-            except (OSError, HTTPException, json.JSONDecodeError) as error:
-                problem = repr(error)
-        raise ServiceError(f"{request.get_method()} /{path} failed with {problem}")
+                response = self.send(request, timeout=self.timeout_seconds)
+            except HTTPError as refusal:
+                response = refusal
+            with response:
+                return response.status, response.read().decode(errors="replace")
+        except (OSError, HTTPException) as error:
+            return None, repr(error)
 
 
-def key_from_environment(customer_id: int) -> str:
-    """The executor's ``FLOORWRIGHT_API_KEY_<customer_id>``, or else its ``FLOORWRIGHT_API_KEY``."""
-    key = os.environ.get(f"{API_KEY_VARIABLE}_{customer_id}") or os.environ.get(API_KEY_VARIABLE)
-    if not key:
-        raise ServiceError(f"Neither {API_KEY_VARIABLE}_{customer_id} nor {API_KEY_VARIABLE} is set")
-    return key
+@dataclass(frozen=True)
+class RecordedService:
+    """The service's answers as the tables ``service_listings`` and ``service_replies`` recorded them.
 
+    Each attempt at an update uses up the next reply for its id, and once there is none left it goes unanswered.
+    """
 
-def to_service_document(row_json: str) -> dict:
-    """A unit row as the service expects it: without null fields, and with the fields in ``extra_json`` put back."""
-    document = {name: value for name, value in json.loads(row_json).items() if value is not None}
-    try:
-        extra = json.loads(document.get("extra_json", ""))
-    except json.JSONDecodeError:
-        return document
-    if isinstance(extra, dict):
-        del document["extra_json"]
-        return extra | document
-    return document
+    pages: DataFrame
+    replies: DataFrame
 
+    def listings(self, accounts: DataFrame, stage: str) -> DataFrame:
+        wanted = accounts.select("customer_id").distinct()
+        return salted_join(self.pages.where(F.col("stage") == stage), wanted, ["customer_id"], "semi", spread_by="page_id")
 
-def to_row_json(document: dict) -> str:
-    """The inverse of `to_service_document`: fields that have no column are gathered in ``extra_json``."""
-    extra = {name: value for name, value in document.items() if name not in DOCUMENT}
-    row = {name: document.get(name) for name in DOCUMENT}
-    return json.dumps(row | {"extra_json": json.dumps(extra)} if extra else row)
+    def route(self, payloads: DataFrame) -> DataFrame:
+        """An id's replies are dealt to its payloads in turn, to each as many as it could need."""
+        turns = SlicedWindow(["ad_unit_id"], ["tenant_id", "unit_idx"]).add(payloads, turn=rows_before())
+        numbered = SlicedWindow(["ad_unit_id"], ["attempt", "reply_id"]).add(self.replies, number=rows_before())
+        hands = numbered.groupBy("ad_unit_id", F.expr(f"number div {UPDATE_ATTEMPTS}").alias("turn"))
+        dealt = hands.agg(F.sort_array(F.collect_list(F.struct("number", *Reply._fields))).alias("recorded"))
+        return turns.join(dealt, ["ad_unit_id", "turn"], "left").repartition("group_id")
 
+    def connector(self) -> Callable[[], Connection]:
+        return _play_back
 
-def export_units(customers: DataFrame, service: AdService, connections: int) -> DataFrame:
-    """The ``ad_units`` table of each ``customer_id``, read now, with each unit's `ORIGINAL`.
 
-    An account that can't be listed fails the export.
-    """
+def _play_back() -> Connection:
+    unused: dict[str, deque[Reply]] = defaultdict(deque)
+
+    def answer(payload: dict) -> Iterator[Reply]:
+        waiting = unused[payload["ad_unit_id"]]
+        waiting.extend(Reply(*map(reply.get, Reply._fields)) for reply in payload["recorded"] or ())
+        return (waiting.popleft() if waiting else Reply() for _ in count())
+
+    return answer
 
-    def list_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for customer_id in batch["customer_id"].to_pylist():
-                documents = service.list_units(customer_id)
-                for start in range(0, len(documents), _UNITS_PER_BATCH):
-                    some = documents[start : start + _UNITS_PER_BATCH]
-                    texts = {"json": [*map(to_row_json, some)], ORIGINAL: [*map(json.dumps, some)]}
-                    yield pa.record_batch({"customer_id": pa.repeat(customer_id, len(some)), **texts})
 
-    accounts = customers.select("customer_id").distinct().repartition(connections, "customer_id")
-    listed = accounts.mapInArrow(list_accounts, f"customer_id bigint, json string, {ORIGINAL} string")
-    unit = F.from_json("json", UNIT_DOCUMENT)
-    numbered = listed.withColumns({"unit_pos": F.monotonically_increasing_id(), "unit": unit})
-    return materialize(numbered.select("unit_pos", "customer_id", "unit.*", ORIGINAL))
+def key_from_environment(customer_id: int) -> str:
+    """The executor's ``FLOORWRIGHT_API_KEY_<customer_id>``, or else its ``FLOORWRIGHT_API_KEY``."""
+    key = os.environ.get(f"{API_KEY_VARIABLE}_{customer_id}") or os.environ.get(API_KEY_VARIABLE)
+    if not key:
+        raise ServiceError(f"Neither {API_KEY_VARIABLE}_{customer_id} nor {API_KEY_VARIABLE} is set")
+    return key
 
 
-def fetch_units(wanted: DataFrame, service: AdService, connections: int) -> DataFrame:
-    """Per distinct ``customer_id`` and ``ad_unit_id``, the unit's row as ``json``, or else the ``error``."""
-    return _fetch(wanted, lambda customer_id, unit_id: to_row_json(service.get_unit(customer_id, unit_id)), connections)
+def fetch_units(wanted: DataFrame, service: HttpAdService) -> DataFrame:
+    """Per distinct ``customer_id`` and ``ad_unit_id``, the unit's ``json``, or else the ``error``."""
+    return _fetch(wanted, service.get_unit, service.connections)
 
 
-def fetch_experiments(wanted: DataFrame, service: AdService, connections: int) -> DataFrame:
+def fetch_experiments(wanted: DataFrame, service: HttpAdService) -> DataFrame:
     """The ``unit_experiments`` row of each distinct ``customer_id`` and ``ad_unit_id``, or else the ``error``."""
-    fetched = _fetch(wanted, lambda customer, unit: json.dumps(service.get_experiment(customer, unit)), connections)
+    fetched = _fetch(wanted, service.get_experiment, service.connections)
     experiment = F.from_json("json", UNIT_EXPERIMENTS).dropFields("ad_unit_id")
     return fetched.withColumn("experiment", experiment).select("ad_unit_id", "experiment.*", "error")
 

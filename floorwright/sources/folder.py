@@ -70,6 +70,14 @@ def read_unit_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.AD_UNITS).option("mode", "FAILFAST").json(path)
 
 
+def read_unit_lists(accounts: DataFrame, folder: str) -> DataFrame:
+    """Each account's file ``<customer_id>.json``, a saved answer of the service, as a row of ``service_listings``."""
+    keys = accounts.select(F.format_string("%d.json", "customer_id").alias("obj_key"))
+    account = F.substring_index("obj_key", ".", 1).cast("bigint")
+    page = {"customer_id": account, "page_id": account, "stage": F.lit("saved"), "status_code": F.lit(200)}
+    return read_objects(keys, folder).withColumns(page).drop("obj_key")
+
+
 def _on_all_cores(paths: DataFrame, column: str) -> DataFrame:
     """Paths are tiny next to the work behind them, so partitions sized by bytes would leave most cores idle."""
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, column)

@@ -54,6 +54,16 @@ class Inputs:
         """The two-letter codes that the ad service accepts, with their sales regions."""
         return self._read("country_codes", schemas.COUNTRY_CODES)
 
+    @property
+    def listings(self) -> DataFrame:
+        """The ad service's recorded pages of each account's ad units, from before and after a run."""
+        return self._read("service_listings", schemas.SERVICE_LISTINGS)
+
+    @property
+    def replies(self) -> DataFrame:
+        """The ad service's recorded answers to updates of each ad unit."""
+        return self._read("service_replies", schemas.SERVICE_REPLIES)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 

@@ -28,6 +28,7 @@ _SETTINGS = {"name": _TEXT, "disabled": _FLAG, **_LISTS}
 _FEED = {"customer_id": _ID, "app_id": _ID, "platform": _TEXT, "ad_type": _TEXT}
 _EVENT = {"ad_unit_id": _TEXT, "requested_at": _TIME, "received_at": _TIME}
 _REFRESH = pa.struct({"interval_seconds": pa.int32()})
+_ANSWER = {"status_code": pa.int32(), "body": _TEXT}
 
 COLUMNS = {
     "tenants": {"tenant_id": _ID, "package_name": _TEXT, **_FEED},
@@ -59,6 +60,8 @@ COLUMNS = {
         **dict.fromkeys(["floor_cpm", "revenue"], pa.float64()),
     },
     "country_codes": {"country": _TEXT, "sales_region": _TEXT},
+    "service_listings": {"page_id": _ID, "customer_id": _ID, "stage": _TEXT, **_ANSWER},
+    "service_replies": {"reply_id": _ID, "ad_unit_id": _TEXT, "attempt": pa.int32(), **_ANSWER, "delay_ms": pa.int32()},
 }
 
 
@@ -103,6 +106,16 @@ def ad_request(request_id: int, hour: float, revenue: float | None, **fields) ->
     return {"request_id": request_id, **times, **FEED, **placement, "revenue": revenue, **fields}
 
 
+def page(page_id: int, content: list | str | None, stage: str = "before", **fields) -> dict:
+    body = json.dumps(content) if isinstance(content, list) else content
+    return {"page_id": page_id, "customer_id": FEED["customer_id"], "stage": stage, "status_code": 200, "body": body} | fields
+
+
+def document(number: int, **fields) -> dict:
+    """An ad unit as the service lists it."""
+    return {"id": f"u{number}", "name": f"pilot_{number}", "package_name": PACKAGE, "ad_format": "REWARD", **fields}
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(COLUMNS[table]))
 

@@ -1,10 +1,11 @@
-"""The service client and delivery, against stand-ins. The address and the API keys are made up for these tests."""
+"""The HTTP client and live updates, against stand-ins. The address and the API keys are made up for these tests."""
 
 import io
 import json
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
@@ -18,13 +19,23 @@ from floorwright.sources.ad_service import (
     fetch_experiments,
     fetch_units,
     key_from_environment,
-    to_row_json,
-    to_service_document,
 )
 from tests.compare import rows_of
 from tests.tables import entry, frame, record, snapshot, tenant, write_tree
 
 
+def over(send):
+    return HttpAdService("https://ads.example/v1/", "key-{}".format, connections=2, first_pause_seconds=0, send=send)
+
+
+def answer(content):
+    return addinfourl(io.BytesIO(json.dumps(content).encode()), {}, "", 200)
+
+
+def refusal(code):
+    return HTTPError("", code, "", {}, io.BytesIO(b"the reason"))
+
+
 def client(*replies):
     """A client whose calls get ``replies`` in turn, and the list of the requests that it makes."""
     waiting, requests = list(replies), []
@@ -34,25 +45,19 @@ def client(*replies):
         reply = waiting.pop(0)
         if isinstance(reply, Exception):
             raise reply
-        return io.StringIO(json.dumps(reply))
-
-    return HttpAdService("https://ads.example/v1/", "key-{}".format, first_pause_seconds=0, send=send), requests
+        return answer(reply)
 
-
-def refusal(code):
-    return HTTPError("", code, "", {}, io.BytesIO(b"the reason"))
+    return over(send), requests
 
 
 def test_calls_carry_the_customers_key_the_field_list_and_an_escaped_id():
-    service, requests = client([], {}, {}, {})
-    service.list_units(1, ["bid_floors", "segments"])
+    service, requests = client({}, {}, {})
     service.get_unit(2, "a/b", [])
-    service.get_experiment(3, "c", ["segments"])
-    service.update_unit(4, {"id": "d"})
+    service.get_experiment(3, "c", ["bid_floors", "segments"])
+    next(service.update_unit({"customer_id": 4, "ad_unit_id": "d", "document": '{"id": "d"}'}))
     assert [(request.get_method(), request.full_url, request.get_header("Api-key")) for request in requests] == [
-        ("GET", "https://ads.example/v1/ad_units?fields=bid_floors%2Csegments", "key-1"),
         ("GET", "https://ads.example/v1/ad_unit/a%2Fb", "key-2"),
-        ("GET", "https://ads.example/v1/ad_unit_experiment/c?fields=segments", "key-3"),
+        ("GET", "https://ads.example/v1/ad_unit_experiment/c?fields=bid_floors%2Csegments", "key-3"),
         ("POST", "https://ads.example/v1/ad_unit/d", "key-4"),
     ]
     assert json.loads(requests[-1].data) == {"id": "d"}
@@ -60,14 +65,14 @@ def test_calls_carry_the_customers_key_the_field_list_and_an_escaped_id():
 
 def test_passing_trouble_is_retried():
     service, _ = client(refusal(429), TimeoutError(), refusal(503), {"id": "a"})
-    assert service.get_unit(1, "a") == {"id": "a"}
+    assert service.get_unit(1, "a") == '{"id": "a"}'
 
 
 @pytest.mark.parametrize(("code", "calls"), [(400, 1), (500, 4)])
 def test_a_refusal_is_raised_with_its_reason(code, calls):
     service, requests = client(*(refusal(code) for _ in range(calls)))
     with pytest.raises(ServiceError, match=f"HTTP {code}: the reason"):
-        service.update_unit(1, {"id": "a"})
+        service.get_unit(1, "a")
     assert len(requests) == calls
 
 
@@ -75,13 +80,17 @@ def test_the_client_works_inside_tasks(spark):
     def send(request, timeout):
         if request.full_url.partition("?")[0].endswith("gone"):
             raise refusal(404)
-        return io.StringIO(json.dumps({"name": request.get_header("Api-key")}))
+        return answer({"experiment_name": request.get_header("Api-key"), "banner_refresh_settings": {"interval_seconds": 30}})
 
-    wanted = spark.createDataFrame([(7, "gone"), (7, "here")], ["customer_id", "ad_unit_id"])
-    fetched = fetch_units(wanted, HttpAdService("https://ads.example", "key-{}".format, send=send), connections=2)
-    assert rows_of(fetched, "ad_unit_id", "json", "error") == [
+    wanted = spark.createDataFrame([(7, "gone"), (7, "here"), (7, "here")], ["customer_id", "ad_unit_id"])
+    assert rows_of(fetch_units(wanted, over(send)).selectExpr("ad_unit_id", "contains(json, 'key-7')", "error")) == [
         ("gone", None, "GET /ad_unit/gone failed with HTTP 404: the reason"),
-        ("here", to_row_json({"name": "key-7"}), None),
+        ("here", True, None),
+    ]
+    experiments = fetch_experiments(wanted, over(send))
+    assert rows_of(experiments, "ad_unit_id", "experiment_name", "banner_refresh_settings.interval_seconds", "error") == [
+        ("gone", None, None, "GET /ad_unit_experiment/gone failed with HTTP 404: the reason"),
+        ("here", "key-7", 30, None),
     ]
 
 
@@ -94,35 +103,27 @@ def test_a_customers_own_key_comes_before_the_shared_one(monkeypatch):
     assert [key_from_environment(7), key_from_environment(8)] == ["own", "shared"]
 
 
-def test_fields_without_a_column_survive_the_way_there_and_back():
-    document = {"id": "a", "disabled": False, "bid_floors": [], "template": {"size": [1, None]}}
-    assert to_service_document(to_row_json(document)) == document
-
-
 @dataclass(frozen=True)
 class FileService:
-    """Keeps a file per unit, notes the order of updates, and refuses those of a unit that is ``locked``."""
+    """Keeps a file per unit of account 1, notes the order of updates, and refuses those of a unit that is ``locked``."""
 
     folder: Path
 
-    def list_units(self, customer_id):
-        return [json.loads(path.read_text()) for path in sorted(self.folder.glob("*.json"))]
-
-    def get_unit(self, customer_id, unit_id):
-        return json.loads((self.folder / f"{unit_id}.json").read_text())
-
-    def get_experiment(self, customer_id, unit_id):
-        if unit_id != "a2":
-            raise ServiceError("no experiment")
-        return {"experiment_name": "trial", "banner_refresh_settings": {"interval_seconds": 30}}
-
-    def update_unit(self, customer_id, document):
-        if document.get("locked"):
-            raise ServiceError("locked")
+    def __call__(self, request, timeout):
+        if request.get_header("Api-key") != "key-1":
+            raise refusal(403)
+        if request.full_url.endswith("/ad_units?fields=bid_floors%2Cad_network_settings%2Cfrequency_capping_settings"):
+            return answer([self.get(path.stem) for path in sorted(self.folder.glob("*.json"))])
+        document = json.loads(request.data)
+        if document["locked"]:
+            raise refusal(409)
         self.put(document | {"revision": 2})
         with (self.folder / f"{document['package_name']}.log").open("a") as log:
             print(document["id"], file=log)
-        return {"ok": True}
+        return answer({"ok": True})
+
+    def get(self, unit_id):
+        return json.loads((self.folder / f"{unit_id}.json").read_text())
 
     def put(self, document):
         (self.folder / f"{document['id']}.json").write_text(json.dumps(document))
@@ -140,53 +141,46 @@ def service(tmp_path):
     return stand_in
 
 
-def test_live_update_sends_in_order_stops_a_failing_tenant_and_audits_the_service(spark, tmp_path, service):
+def test_live_update_sends_in_order_stops_only_what_fails_and_audits_the_service(spark, tmp_path, service):
     objects = [snapshot(0, [record("de", 0.001 * app, 0.02, 0.03)], app_id=app) for app in [1, 2, 3]]
     tenants = [tenant(app, app_id=app, package_name=package) for app, package in enumerate("aab", 1)]
     root, output = write_tree(tmp_path / "in", objects, []), tmp_path / "out"
-    before = service.get_unit(1, "a2")
-
-    outcomes = update_service(root, str(output), frame(spark, "tenants", tenants), service)
-
-    assert rows_of(outcomes, "tenant_id", "ad_unit_id", "outcome", "error", "confirmed") == [
-        (1, "a2", "SUPERSEDED", None, False),
-        (1, "a3", "SUPERSEDED", None, True),
-        (1, "a4", "SUPERSEDED", None, True),
-        (2, "a2", "DELIVERED", None, True),
-        (2, "a3", "DELIVERED", None, True),
-        (2, "a4", "DELIVERED", None, True),
-        (3, "b2", "DELIVERED", None, True),
-        (3, "b3", "FAILED", "locked", False),
+    before = service.get("a2")
+
+    outcomes = update_service(root, str(output), frame(spark, "tenants", [*tenants, tenant(4, customer_id=2)]), over(service))
+
+    assert rows_of(outcomes, "tenant_id", "ad_unit_id", "outcome", "status_code", "audited") == [
+        (1, "a2", "ACCEPTED", 200, True),
+        (1, "a3", "ACCEPTED", 200, True),
+        (1, "a4", "ACCEPTED", 200, True),
+        (2, "a2", "ACCEPTED", 200, True),
+        (2, "a3", "UNCHANGED", None, True),
+        (2, "a4", "UNCHANGED", None, True),
+        (3, "b2", "ACCEPTED", 200, False),
+        (3, "b3", "FAILED", 409, False),
         (3, "b4", "SKIPPED", None, False),
     ]
-    assert (tmp_path / "a.log").read_text().split() == ["a2", "a3", "a4"]
-    assert service.get_unit(1, "a2") == before | {"bid_floors": [entry("2.00", "de", group="DE")], "revision": 2}
-    assert ('{"ok": true}',) in rows_of(Table(spark, str(output / "receipts")).read(), "reply")
+    assert (tmp_path / "a.log").read_text().split() == ["a2", "a3", "a4", "a2"]
+    assert service.get("a2") == before | {"bid_floors": [entry("2.00", "de", group="DE")], "revision": 2}
+    assert set(rows_of(Table(spark, str(output / "attempts")).read(), "body")) == {('{"ok": true}',), ("the reason",)}
+    statuses = rows_of(Table(spark, str(output / "status")).read(), "tenant_id", "status")
+    assert statuses == [(1, "OK"), (2, "OK"), (3, "SEND_FAILED"), (4, "NO_LISTING")]
     audited = {path.parents[1].name: json.loads(path.read_text()) for path in (output / "audit").rglob("*.json")}
-    revisions = {app: [json.loads(unit["extra_json"])["revision"] for unit in units] for app, units in audited.items()}
-    assert revisions == {"1": [2, 2, 2], "2": [2, 2, 2]}
+    assert audited == dict.fromkeys("12", [service.get(unit_id) for unit_id in ["a2", "a3", "a4"]])
 
 
-def test_a_strict_live_update_sends_nothing_without_percentiles(spark, tmp_path, service):
+@pytest.mark.parametrize(("customer_id", "status"), [(1, "NO_PERCENTILES"), (2, "NO_LISTING")])
+def test_a_strict_live_update_sends_nothing_after_failing_a_gate(spark, tmp_path, service, customer_id, status):
     root = write_tree(tmp_path / "in", [], [])
-    tenants = frame(spark, "tenants", [tenant(package_name="a")])
-    with pytest.raises(TenantRunError):
-        update_service(root, str(tmp_path / "out"), tenants, service, strict=True)
-    assert not list(tmp_path.glob("*.log"))
+    tenants = frame(spark, "tenants", [tenant(package_name="a", customer_id=customer_id)])
+    with pytest.raises(TenantRunError) as raised:
+        update_service(root, str(tmp_path / "out"), tenants, over(service), strict=True)
+    assert raised.value.status == status and not list(tmp_path.glob("*.log"))
 
 
 def test_the_command_line_fails_when_a_payload_is_refused(spark, tmp_path, service, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "HttpAdService", lambda url, api_key: service)
+    monkeypatch.setattr(cli, "HttpAdService", lambda *settings: over(service))
     root = write_tree(tmp_path / "in", [snapshot(0, [record("de", 0.01, 0.02, 0.03)])], [])
     places = ["--input-root", root, "--output", str(tmp_path / "out"), "--service-url", "https://ads.example"]
     assert cli.main(["update", *places, "--customer-id", "1", "--app-id", "2", "--package-name", "b"]) == 1
-    assert capsys.readouterr().out == "outcome: 1 DELIVERED, 1 FAILED, 1 SKIPPED\nstatus: 1 OK\n"
-
-
-def test_experiments_are_fetched_with_their_errors(spark, service):
-    wanted = spark.createDataFrame([(1, "a2"), (1, "a2"), (1, "a3")], ["customer_id", "ad_unit_id"])
-    fetched = fetch_experiments(wanted, service, connections=2)
-    assert rows_of(fetched, "ad_unit_id", "experiment_name", "banner_refresh_settings.interval_seconds", "error") == [
-        ("a2", "trial", 30, None),
-        ("a3", None, None, "no experiment"),
-    ]
+    assert capsys.readouterr().out == "outcome: 1 ACCEPTED, 1 FAILED, 1 SKIPPED\nstatus: 1 SEND_FAILED\n"
