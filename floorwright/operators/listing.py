@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwright.functions.object_keys import feed_file_name, is_snapshot, newest_first
+from floorwright.functions.times import moment
 from floorwright.operators.rows import partition_for_work
 from floorwright.operators.skew import HotKeys, is_large, salted_join
 from floorwright.operators.tenants import beside_tenants, distinct_feeds
@@ -57,8 +58,12 @@ def fetch_newest(objects: DataFrame, choices: DataFrame) -> DataFrame:
     """`fetch_bodies` for materialized rows of `newest_snapshots`.
 
     With too many of them to broadcast, the join would shuffle every body in the store. But only an app's newest file of
-    each name can have been chosen, and Spark applies that limit before the shuffle.
+    each name can have been chosen, and Spark applies that limit before the shuffle. The scan also skips the
+    parts of a large store that are older than every choice.
     """
+    if is_large(objects):
+        oldest = choices.agg(F.min("last_modified")).first()[0]
+        objects = objects.where(F.col("last_modified") >= moment(oldest) if oldest else F.lit(False))
     if not is_large(choices) or not choices.where(feed_file_name().contains("/")).isEmpty():
         return fetch_bodies(objects, choices)
     same_name = Window.partitionBy(*APP, F.substring_index("obj_key", "/", -1)).orderBy(newest_first())

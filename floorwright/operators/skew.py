@@ -7,18 +7,19 @@ which rules out the usual join with an aggregate on the same key.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwright.operators.rows import estimated_bytes
+from floorwright.operators.rows import SHUFFLE_PARTITIONS, estimated_bytes
 
 HOT_ROWS_SETTING = "spark.floorwright.hotKeyRows"
 
 _DEFAULT_HOT_ROWS = 100_000
 _PIECES_PER_HOT_SIZE = 4
-_MAX_PIECES = 4096
+_LEAST_MAX_PIECES = 4096
 
 # This bounds what is collected and broadcast. Any further key holds less than one row in this many.
 _MAX_HOT_KEYS = 10_000
@@ -47,18 +48,12 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Count ``rows`` by ``columns`` now."""
-        spark, keys = rows.sparkSession, rows.select(*columns)
+        """Count ``rows`` by ``columns`` now, unless the same was counted a short while ago."""
+        keys = rows.select(*columns)
         if not is_large(keys):
             return cls(keys.columns, None)
-        sizes = keys.groupBy(keys.columns).count().where(F.col("count") > _hot_rows(spark))
-        values = [F.col(name).alias(f"_hot_{name}") for name in columns]
-        pieces = F.least(F.ceil(F.col("count") / piece_rows(spark)), F.lit(_MAX_PIECES)).alias(_PIECES)
-        largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*values, pieces).toArrow()
-        if not largest.num_rows:
-            return cls(keys.columns, None)
-        _log.info("Splitting %d hot values of %s", largest.num_rows, ", ".join(columns))
-        return cls(keys.columns, spark.createDataFrame(largest))
+        identity = (keys.sparkSession, keys.semanticHash(), keys.schema.json(), estimated_bytes(keys))
+        return cls(keys.columns, _find_hot(_Counted(keys, identity, _hot_rows(keys.sparkSession))))
 
     def match(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows`` with the hot keys, without a shuffle."""
@@ -108,5 +103,34 @@ def piece_rows(spark: SparkSession) -> int:
     return max(1, _hot_rows(spark) // _PIECES_PER_HOT_SIZE)
 
 
+@dataclass(frozen=True)
+class _Counted:
+    """Key columns that count as equal to others if their ``identity`` is."""
+
+    keys: DataFrame = field(compare=False)
+    identity: tuple
+    hot_rows: int
+
+
+@lru_cache(maxsize=64)
+def _find_hot(counted: _Counted) -> DataFrame | None:
+    keys, spark = counted.keys, counted.keys.sparkSession
+    sizes = keys.groupBy(keys.columns).agg(F.count("*").alias("_rows")).where(F.col("_rows") > counted.hot_rows)
+    values = [F.col(name).alias(f"_hot_{name}") for name in keys.columns]
+    pieces = F.least(F.ceil(F.col("_rows") / piece_rows(spark)), F.lit(_max_pieces(spark))).alias(_PIECES)
+    largest = sizes.orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS).select(*values, pieces).toArrow()
+    if not largest.num_rows:
+        return None
+    _log.info("Splitting %d hot values of %s", largest.num_rows, keys.columns)
+    if largest.num_rows == _MAX_HOT_KEYS:
+        _log.warning("Values of %s beyond the largest %d are not split", keys.columns, _MAX_HOT_KEYS)
+    return spark.createDataFrame(largest)
+
+
+def _max_pieces(spark: SparkSession) -> int:
+    """Several pieces for every task. More would only copy the other side of a join more often."""
+    return max(_LEAST_MAX_PIECES, _PIECES_PER_HOT_SIZE * int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from floorwright.filesystems import matching_paths
 from floorwright.operators.rows import no_rows
+from floorwright.operators.skew import salted_join
 
 _COMMIT = "commit"
 _FULL, _DELTA = "full", "delta"
@@ -37,7 +38,8 @@ class Table:
 
     Args:
         keys: The columns by which `upsert` replaces rows. A key may have many rows; they are replaced together.
-        partition_by: Columns that get their own folders, so that one value can be read alone.
+        partition_by: Columns that get their own folders, so that one value can be read alone. If they are the keys,
+            the folder names tell which rows count, so reading needs no shuffle and nothing is ever rewritten.
         compact_after: How many upserts readers may have to reconcile before the next one rewrites the table.
     """
 
@@ -71,7 +73,8 @@ class Table:
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append")
         self._write(rows, _DELTA, version)
-        return self.compact() if len(self._live_commits()) > self.compact_after else self
+        is_cluttered = self.keys != self.partition_by and len(self._live_commits()) > self.compact_after
+        return self.compact() if is_cluttered else self
 
     def compact(self) -> "Table":
         """Copy the content into one folder, so that readers no longer open the earlier ones. The version stays."""
@@ -86,16 +89,19 @@ class Table:
         commits = self._live_commits(before)
         if not commits and like is not None:
             return no_rows(self.spark, like.schema)
-        rows = self._scan(commits)
+        if self.keys and self.keys == self.partition_by and (partitions := self._newest_partitions(commits)):
+            return self._scan(partitions).drop(_COMMIT)
+        rows = self._scan([commit.folder for commit in commits])
         columns = rows.drop(_COMMIT).columns
         if self.keys and len(commits) > 1:
             latest = rows.groupBy(self.keys).agg(F.max(_COMMIT).alias(_COMMIT))
-            rows = rows.join(latest, [*self.keys, _COMMIT], "semi")
+            rows = salted_join(rows, latest, [*self.keys, _COMMIT], "semi", spread_by=F.struct(*columns))
         return rows.select(columns)
 
     def written_in(self, version: int) -> DataFrame:
         """Only the rows that were written as ``version``."""
-        return self._scan([commit for commit in self._commits() if commit.version == version][:1]).drop(_COMMIT)
+        folders = [commit.folder for commit in self._commits() if commit.version == version]
+        return self._scan(folders[:1]).drop(_COMMIT)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -120,11 +126,18 @@ class Table:
         writer.partitionBy(self.partition_by).parquet(folder)
         _log.info("Stored version %d of %s", version, self.path)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _newest_partitions(self, commits: list[_Commit]) -> list[str]:
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        newest = {}
+        for commit in commits:
+            for folder in matching_paths(self.spark, commit.folder, pattern):
+                newest[folder.removeprefix(commit.folder)] = folder
+        return list(newest.values())
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         reader = self.spark.read.option("basePath", self.path)
-        folders = [commit.folder for commit in commits]
         if self._schema is None:
             return reader.parquet(*folders)
         return reader.schema(StructType([*self._schema, StructField(_COMMIT, StringType())])).parquet(*folders)

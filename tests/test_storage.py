@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from floorwright.filesystems import FileRoot
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import Table
 from floorwright.sources.folder import read_objects
@@ -51,6 +52,30 @@ def test_upsert_replaces_all_rows_of_a_key_before_and_after_compaction(spark, tm
     assert rows_of(table.written_in(2)) == [("b", 4), ("c", 4)]
 
 
+def test_a_table_keyed_by_its_partitions_is_read_without_a_shuffle_and_never_rewritten(spark, tmp_path):
+    table = Table(spark, str(tmp_path), keys=["key"], partition_by=["key"]).upsert(pairs(spark, ("a", 0), ("b", 0)))
+    untouched = {file for file in table.read().inputFiles() if "key=b" in file}
+    for value in range(1, 18):
+        table.upsert(spark.range(1).select(F.lit("a").alias("key"), F.lit(value).alias("value")))
+    content = table.upsert(pairs(spark)).read()
+    assert rows_of(content, "key", "value") == [("a", 17), ("b", 0)]
+    assert untouched < set(content.inputFiles()) and len(list(tmp_path.glob("*/key=b"))) == 1
+    assert "Exchange" not in content._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_sessions_storage_settings_reach_the_tasks(spark):
+    # The keys are made up, and nothing is contacted.
+    session = spark.newSession()
+    settings = {"access.key": "key", "secret.key": "secret", "endpoint.region": "eu-north-1", "bucket.b.access.key": "own"}
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    shared, own = FileRoot.at(session, "s3a://a/some/folder/"), FileRoot.at(session, "s3a://b")
+    assert shared.s3_options == {"access_key": "key", "secret_key": "secret", "region": "eu-north-1"}
+    assert own.s3_options == shared.s3_options | {"access_key": "own"}
+    assert (shared.open().base_path, shared.open().base_fs.region) == ("a/some/folder/", "eu-north-1")
+    assert "secret" not in repr(shared)
+
+
 def test_a_table_that_was_never_written_is_an_error_unless_columns_are_given(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
