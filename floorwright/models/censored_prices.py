@@ -1,10 +1,14 @@
 """The true distribution of bids, corrected for the low ones that floors hide: a censored log-normal fit per market.
 
 In terms of ``scale = 1 / sigma`` and ``shift = mu / sigma`` the log-likelihood is strictly concave (Olsen, 1978), so
-Newton's method finds its one maximum. Spark reduces each market to a few sums, and numpy solves many markets at once.
+Newton's method finds its one maximum. Most steps are made in numpy on a bounded summary of each market's floors. That
+only gives a start: the last steps are Spark aggregates over the floors as they are.
+
+Logarithms of prices are standardized per market, so that the observed ones have mean 0 and variance 1.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +17,27 @@ from pyspark.sql import functions as F
 
 from floorwright.functions.prices import price_band
 from floorwright.operators.requests import applied_floor, is_paid, known_country_requests
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.rules import ADS_PER_CPM
 from floorwright.schemas import MARKET
 from floorwright.sources.inputs import Inputs
+from floorwright.workspace import materialize
 
 MIN_DISTINCT_PRICES = 10
 
-# Floors within 0.004% of each other stand at their mean. That bounds a market's summary, keeps every request, and
-# moves an estimate by less than one part in a billion for any realistic spread of bids.
-_FLOOR_BANDS_PER_DOUBLING = 1 << 14
+_START_BANDS_PER_DOUBLING = 1 << 10
+_MAX_START_STEPS = 200
+_MAX_EXACT_STEPS = 50
+
+# A market is done once a step gains less than this in log-likelihood per request. The error left is about as small.
+_TOLERANCE = 1e-13
 
-_MAX_ITERATIONS = 200
-_TOLERANCE = 1e-12
 _LEAST_SPREAD = 1e-15
-_FAR_TAIL = -25.0
-_erfc = np.vectorize(math.erfc, otypes=[float])
+_FIT = "scale double, shift double, gain double"
+
+# Up to this distance from 0 the normal distribution function is summed as a series, and beyond as a continued fraction.
+_TAIL_START = 2.5
+_TERMS = 60
 
 
 def censored_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,78 +49,119 @@ def censored_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_censored_prices(sold: DataFrame, blocked: DataFrame) -> DataFrame:
-    """``median_cpm`` and ``sigma`` per market, from bids seen as ``revenue`` or known to be below ``floor_cpm``."""
+    """``median_cpm`` and ``sigma`` per market, from bids seen as ``revenue`` or known to be below ``floor_cpm``.
+
+    Raises ``ArithmeticError`` if some market's fit doesn't converge.
+    """
     log_cpm = F.ln("revenue") + math.log(ADS_PER_CPM)
     bids = sold.groupBy(MARKET).agg(
         F.count("*").alias("observed"),
         F.count_distinct("revenue").alias("distinct_prices"),
         F.avg(log_cpm).alias("mean"),
-        F.stddev_pop(log_cpm).alias("spread"),
+        F.greatest(F.stddev_pop(log_cpm), F.lit(_LEAST_SPREAD)).alias("spread"),
     )
-    bounds = (
-        blocked.groupBy(*MARKET, price_band(F.col("floor_cpm"), _FLOOR_BANDS_PER_DOUBLING))
-        .agg(F.avg(F.ln("floor_cpm")).alias("bound"), F.count("*").alias("requests"))
+    floors = materialize(blocked.groupBy(*MARKET, "floor_cpm").agg(F.count("*").alias("requests")))
+    hot = HotKeys.of(floors, MARKET)
+    markets = materialize(_starts(bids.where(F.col("distinct_prices") >= MIN_DISTINCT_PRICES), floors))
+    is_done = F.col("fit.gain") < _TOLERANCE * (1 + F.col("censored") / F.col("observed"))
+    done, moving = [markets.where("censored = 0")], markets.where("censored > 0")
+    while not moving.isEmpty():
+        if len(done) > _MAX_EXACT_STEPS:
+            raise ArithmeticError(f"The price fit of {moving.select(MARKET).first()} doesn't converge")
+        markets = materialize(_exact_step(moving, floors, hot))
+        done.append(markets.where(is_done))
+        moving = markets.where(~is_done)
+    sigma = F.col("spread") / F.col("fit.scale")
+    median = F.exp(F.col("mean") + sigma * F.col("fit.shift"))
+    fitted = reduce(DataFrame.unionByName, done)
+    return fitted.select(*MARKET, "observed", "censored", median.alias("median_cpm"), sigma.alias("sigma"))
+
+
+def _starts(bids: DataFrame, floors: DataFrame) -> DataFrame:
+    """Add each market's number of ``censored`` bids, and the ``fit`` with its floors at the means of narrow bands."""
+    requests = F.sum("requests")
+    bands = (
+        floors.groupBy(*MARKET, price_band(F.col("floor_cpm"), _START_BANDS_PER_DOUBLING))
+        .agg((F.sum(F.ln("floor_cpm") * F.col("requests")) / requests).alias("bound"), requests.alias("requests"))
         .groupBy(MARKET)
-        .agg(F.sum("requests").alias("censored"), F.collect_list(F.struct("bound", "requests")).alias("bounds"))
+        .agg(requests.alias("censored"), F.collect_list(F.struct("bound", "requests")).alias("bands"))
     )
-    solve = F.arrow_udf(_solve_batch, "struct<mu double, sigma double>")
-    fit = solve("observed", "mean", "spread", F.sort_array(F.coalesce("bounds", F.array())))
-    return (
-        bids.where(F.col("distinct_prices") >= MIN_DISTINCT_PRICES)
-        .join(bounds, MARKET, "left")
-        .withColumn("fit", fit)
-        .select(
-            *MARKET,
-            "observed",
-            F.zeroifnull("censored").alias("censored"),
-            F.exp("fit.mu").alias("median_cpm"),
-            "fit.sigma",
-        )
+    standardized = F.transform(
+        F.coalesce("bands", F.array()),
+        lambda band: F.struct((band["bound"] - F.col("mean")) / F.col("spread"), band["requests"] / F.col("observed")),
     )
+    fit = F.arrow_udf(_solve_bands, _FIT)(standardized)
+    return bids.join(bands, MARKET, "left").withColumns({"censored": F.zeroifnull("censored"), "fit": fit}).drop("bands")
 
 
-def maximize_likelihood(markets: int, owner: np.ndarray, bound: np.ndarray, weight: np.ndarray) -> tuple:
-    """``mu`` and ``sigma`` for markets whose observed values have mean 0 and variance 1.
+def _exact_step(markets: DataFrame, floors: DataFrame, hot: HotKeys) -> DataFrame:
+    bound, weight = (F.ln("floor_cpm") - F.col("mean")) / F.col("spread"), F.col("requests") / F.col("observed")
+    derivatives = F.arrow_udf(_derivatives_of, "slope double, bend double")(F.col("fit.scale") * bound - F.col("fit.shift"))
+    beside = salted_join(floors, markets, MARKET, spread_by="floor_cpm", hot=hot).withColumn("at", derivatives)
+    sums = F.array(*(F.sum(weight * term) for term in _terms(bound, F.col("at.slope"), F.col("at.bend"))))
+    summed = beside.groupBy(markets.columns).agg(sums.alias("sums"))
+    return summed.withColumn("fit", F.arrow_udf(_step_from, _FIT)("fit.scale", "fit.shift", "sums")).drop("sums")
 
-    Market ``owner[i]`` has ``weight[i]`` values below ``bound[i]`` for each observed one.
-    """
 
-    def total(terms: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, weight * terms, markets)
-
-    scale, shift = np.ones(markets), np.zeros(markets)
-    for _ in range(_MAX_ITERATIONS):
-        slope, bend = _log_cdf_derivatives(scale[owner] * bound - shift[owner])
-        by_scale, by_shift = 1 / scale - scale + total(slope * bound), -shift - total(slope)
-        scale_bend, shift_bend, mixed = scale**-2 + 1 + total(bend * bound**2), 1 + total(bend), total(bend * bound)
-        determinant = scale_bend * shift_bend - mixed**2
-        scale_step = (shift_bend * by_scale + mixed * by_shift) / determinant
-        shift_step = (scale_bend * by_shift + mixed * by_scale) / determinant
-        # Shorten a step that would take the scale to 0 or below.
-        length = 1 / np.maximum(1, -scale_step / (0.9 * scale))
-        scale, shift = scale + length * scale_step, shift + length * shift_step
-        if np.all(np.abs(scale_step) / scale + np.abs(shift_step) < _TOLERANCE):
-            break
-    return shift / scale, 1 / scale
+def _terms(bound, slope, bend) -> tuple:
+    """What one censored bid adds to the derivatives of the log-likelihood. Works on columns as on arrays."""
+    return slope, slope * bound, bend, bend * bound, bend * bound * bound
+
+
+def _newton_step(scale: np.ndarray, shift: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The next scale and shift, and twice the gain that the step promises, from the weighted sums of `_terms`."""
+    slope, slope_bound, bend, mixed, bend_bound_squared = sums
+    by_scale, by_shift = 1 / scale - scale + slope_bound, -shift - slope
+    scale_bend, shift_bend = scale**-2 + 1 + bend_bound_squared, 1 + bend
+    determinant = scale_bend * shift_bend - mixed**2
+    scale_step = (shift_bend * by_scale + mixed * by_shift) / determinant
+    shift_step = (scale_bend * by_shift + mixed * by_scale) / determinant
+    # Shorten a step that would take the scale to 0 or below.
+    length = 1 / np.maximum(1, -scale_step / (0.9 * scale))
+    gain = np.abs(by_scale * scale_step + by_shift * shift_step)
+    return np.stack((scale + length * scale_step, shift + length * shift_step, gain))
 
 
 def _log_cdf_derivatives(z: np.ndarray) -> tuple:
     """The first and the negated second derivative of the logarithm of the standard normal distribution function."""
-    near = np.maximum(z, _FAR_TAIL)
-    slope = math.sqrt(2 / math.pi) * np.exp(-(near**2) / 2) / _erfc(-near / math.sqrt(2))
-    # In the far tail both terms of that quotient vanish; Laplace's continued fraction gives ``slope + z`` there.
-    depth, excess = -np.minimum(z, _FAR_TAIL), 0.0
-    for term in range(8, 0, -1):
+    density = np.exp(-(z**2) / 2) / math.sqrt(2 * math.pi)
+    near, depth = np.clip(z, -_TAIL_START, _TAIL_START), np.maximum(np.abs(z), _TAIL_START)
+    series, excess = 0.0, 0.0
+    for term in range(_TERMS, 0, -1):
+        series = 1 + series * near**2 / (2 * term + 1)
         excess = term / (depth + excess)
-    far = z < _FAR_TAIL
-    slope = np.where(far, depth + excess, slope)
-    return slope, slope * np.where(far, excess, slope + z)
-
-
-def _solve_batch(observed: pa.Array, mean: pa.Array, spread: pa.Array, bounds: pa.Array) -> pa.Array:
-    centre, unit = mean.to_numpy(), np.maximum(spread.to_numpy(), _LEAST_SPREAD)
-    owner = np.repeat(np.arange(len(bounds)), bounds.value_lengths().to_numpy())
-    bound, requests = (field.to_numpy() for field in bounds.flatten().flatten())
-    standardized = (bound - centre[owner]) / unit[owner]
-    mu, sigma = maximize_likelihood(len(bounds), owner, standardized, requests / observed.to_numpy()[owner])
-    return pa.StructArray.from_arrays([centre + unit * mu, unit * sigma], ["mu", "sigma"])
+    # The tail beyond ``depth`` is ``density / (depth + excess)``. Far below 0 both vanish, but their quotient doesn't.
+    distribution = np.where(depth > _TAIL_START, 1 - density / (depth + excess), 0.5 + density * near * series)
+    far_below = z < -_TAIL_START
+    slope = np.where(far_below, depth + excess, density / distribution)
+    return slope, slope * np.where(far_below, excess, slope + z)
+
+
+def _solve_bands(bands: pa.Array) -> pa.Array:
+    """Newton's method for a batch of markets, each of which drops out when it has converged."""
+    markets = len(bands)
+    owner = np.repeat(np.arange(markets), bands.value_lengths().to_numpy())
+    bound, weight = (field.to_numpy() for field in bands.flatten().flatten())
+    fits, moving = np.repeat([[1.0], [0.0], [0.0]], markets, axis=1), np.ones(markets, bool)
+    scale, shift, gain = fits
+    for _ in range(_MAX_START_STEPS):
+        if not len(owner):
+            break
+        terms = _terms(bound, *_log_cdf_derivatives(scale[owner] * bound - shift[owner]))
+        sums = np.stack([np.bincount(owner, weight * term, markets)[moving] for term in terms])
+        fits[:, moving] = _newton_step(scale[moving], shift[moving], sums)
+        moving = gain >= _TOLERANCE
+        owner, bound, weight = (values[moving[owner]] for values in (owner, bound, weight))
+    return _as_fits(fits)
+
+
+def _derivatives_of(z: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(_log_cdf_derivatives(z.to_numpy()), ["slope", "bend"])
+
+
+def _step_from(scale: pa.Array, shift: pa.Array, sums: pa.Array) -> pa.Array:
+    return _as_fits(_newton_step(scale.to_numpy(), shift.to_numpy(), sums.flatten().to_numpy().reshape(len(sums), -1).T))
+
+
+def _as_fits(fits: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fits), ["scale", "shift", "gain"])

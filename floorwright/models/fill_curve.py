@@ -1,19 +1,17 @@
 """How the chance of a sale falls as the floor rises: a weighted isotonic regression per market."""
 
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwright.functions.prices import price_band
 from floorwright.operators.requests import applied_floor, is_paid, known_country_requests
-from floorwright.operators.skew import salted_join
+from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.sliced_window import SlicedWindow, group_total, sum_before
 from floorwright.schemas import MARKET
 from floorwright.sources.inputs import Inputs
 from floorwright.workspace import materialize
 
-_BANDS_PER_DOUBLING = 256
-_BLOCKS = "array<struct<floor_cpm double, requests bigint, paid bigint>>"
-
 
 def fill_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit per feed and country the never-rising fill rate that is closest to the one observed at each floor."""
@@ -26,32 +24,35 @@ def fill_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_falling_fill(floors: DataFrame) -> DataFrame:
     """Add ``fitted_fill`` to counts of ``requests`` and ``paid`` per market and ``floor_cpm``.
 
-    Neighbouring floors whose fill rises are pooled into blocks until none does. The order of pooling doesn't matter,
-    so each narrow band of floors is pooled on its own first, and only its remaining blocks meet those of other bands.
+    Plot a market's running total of sales against that of requests. The fit is the slope of the least concave curve
+    above those points. It starts as one chord, and each pass breaks every chord at the point farthest above it, which
+    is a plain aggregate. The room above a chord shrinks to a quarter each time, so few passes are needed.
     """
-    block = F.struct("floor_cpm", "requests", "paid")
-    bands = floors.groupBy(*MARKET, price_band(F.col("floor_cpm"), _BANDS_PER_DOUBLING))
-    pooled_bands = bands.agg(_pooled(F.collect_list(block)).alias("blocks"))
-    curves = pooled_bands.groupBy(MARKET).agg(_pooled(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    own = F.element_at(F.filter("blocks", lambda start: start["floor_cpm"] <= F.col("floor_cpm")), -1)
-    placed = salted_join(floors, curves, MARKET, spread_by="floor_cpm").withColumn("own", own)
-    return placed.select(*floors.columns, (F.col("own.paid") / F.col("own.requests")).alias("fitted_fill"))
-
-
-def _pooled(blocks: Column) -> Column:
-    return F.arrow_udf(_pool_rising_neighbours, _BLOCKS)(F.sort_array(blocks))
-
-
-def _pool_rising_neighbours(curves: pa.Array) -> pa.Array:
-    """Each pooled block keeps its lowest floor. Shares are compared as whole numbers, so nothing is rounded."""
-    incoming = zip(*(field.to_pylist() for field in curves.flatten().flatten()))
-    blocks, offsets = [], [0]
-    for length in curves.value_lengths().to_pylist():
-        for _ in range(length):
-            floor, requests, paid = next(incoming)
-            while len(blocks) > offsets[-1] and paid * blocks[-1][1] >= blocks[-1][2] * requests:
-                floor, earlier_requests, earlier_paid = blocks.pop()
-                requests, paid = requests + earlier_requests, paid + earlier_paid
-            blocks.append((floor, requests, paid))
-        offsets.append(len(blocks))
-    return pa.ListArray.from_arrays(offsets, pa.array(blocks, curves.type.value_type))
+    hot = HotKeys.of(floors, MARKET)
+    requests, paid = F.col("requests"), F.col("paid")
+    totals = SlicedWindow(MARKET, ["floor_cpm"], hot).add(
+        floors, x=sum_before(requests), y=sum_before(paid), last_x=group_total(requests), last_y=group_total(paid)
+    )
+    rows = totals.select(
+        *floors.columns,
+        _point(F.col("x") + requests, F.col("y") + paid).alias("point"),
+        _point(F.lit(0), F.lit(0)).alias("start"),
+        _point(F.col("last_x"), F.col("last_y")).alias("end"),
+    )
+    point, start, end, peak = F.col("point"), F.col("start"), F.col("end"), F.col("peak")
+    width, rise = end["x"] - start["x"], end["y"] - start["y"]
+    height = (point["y"] - start["y"]) * width - (point["x"] - start["x"]) * rise
+    halves = {"start": F.when(point > peak, peak).otherwise(start), "end": F.when(point > peak, end).otherwise(peak)}
+    settled = []
+    while not settled or not rows.isEmpty():
+        peaks = rows.where(height > 0).groupBy(*MARKET, "start").agg(F.max_by(point, F.struct(height, point)).alias("peak"))
+        judged = materialize(salted_join(rows, peaks, [*MARKET, "start"], "left", spread_by="floor_cpm", hot=hot))
+        settled.append(judged.where(peak.isNull()))
+        rows = judged.where(peak.isNotNull()).withColumns(halves).drop("peak")
+    slope = rise.cast("double") / width.cast("double")
+    return reduce(DataFrame.unionByName, settled).select(*floors.columns, slope.alias("fitted_fill"))
+
+
+def _point(x: Column, y: Column) -> Column:
+    """Decimals keep the products of two totals exact."""
+    return F.struct(x.cast("decimal(17)").alias("x"), y.cast("decimal(17)").alias("y"))

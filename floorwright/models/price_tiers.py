@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.operators.records import country_records, with_floor_prices
@@ -16,6 +16,8 @@ TIERS = 8
 _SEED = 7
 _MAX_ITERATIONS = 50
 _CENTRE_TOLERANCE = 0.02
+_MAX_MISPLACED = 0.05
+_MAX_CHECKS = 100
 
 
 def price_tier_clusters(spark: SparkSession, data_dir: str, output: str | None = None, tiers: int = TIERS) -> DataFrame:
@@ -39,17 +41,38 @@ def price_tier_clusters(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def cluster_points(rows: DataFrame, clusters: int) -> DataFrame:
-    """Add the k-means ``cluster`` of each row's ``point``. All clusters are used, given that many distinct points."""
+    """Add the k-means ``cluster`` of each row's ``point``. All clusters are used, given that many distinct points.
+
+    However the first fit ends, points are reassigned until at most one in twenty has a nearer centre than its own.
+    Raises ``ArithmeticError`` if that isn't reached.
+    """
     if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector("point"))
     kmeans = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE, predictionCol="cluster")
-    model = kmeans.fit(points)
-    clustered = model.transform(points).drop("features")
-    used = {cluster for cluster, size in enumerate(model.summary.clusterSizes) if size}
-    for unused in sorted(set(range(clusters)) - used):
-        clustered = _split_off_a_point(clustered, unused)
-    return clustered
+    clustered = kmeans.fit(points).transform(points).drop("features")
+    for _ in range(_MAX_CHECKS):
+        centres = _centres(clustered)
+        for unused in sorted(set(range(clusters)) - centres.keys()):
+            clustered = _split_off_a_point(clustered, unused)
+        nearest = _nearest(centres if len(centres) == clusters else _centres(clustered))
+        if clustered.agg(F.avg((nearest != F.col("cluster")).cast("int"))).first()[0] <= _MAX_MISPLACED:
+            return clustered
+        clustered = rows.withColumn("cluster", nearest)
+    raise ArithmeticError(f"The price tiers didn't settle within {_MAX_CHECKS} further passes")
+
+
+def _centres(clustered: DataFrame) -> dict[int, list[float]]:
+    mean = F.array(*(F.avg(F.col("point")[at]) for at in range(len(PRICES))))
+    return dict(clustered.groupBy("cluster").agg(mean).collect())
+
+
+def _nearest(centres: dict[int, list[float]]) -> Column:
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col("point")[at] - value) ** 2 for at, value in enumerate(centre))
+
+    options = (F.struct(distance(centre), F.lit(cluster).alias("cluster")) for cluster, centre in centres.items())
+    return F.array_min(F.array(*options))["cluster"]
 
 
 def _split_off_a_point(clustered: DataFrame, cluster: int) -> DataFrame:
