@@ -29,11 +29,6 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("bigint") / SECONDS_PER_HOUR)
 
 
-def to_instant(time: Column) -> Column:
-    """``time`` as a zoned timestamp, to the second. Watermarks accept no other type."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of `to_instant`."""
-    return moment(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
+def hour_start(time: Column) -> Column:
+    """The beginning of the clock hour. ``date_trunc`` would go through the session's zone."""
+    return F.to_date(time).cast("timestamp_ntz") + hours(1) * F.hour(time)

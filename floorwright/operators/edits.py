@@ -38,19 +38,30 @@ def unknown_unit_edits(edits: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def net_effects(edits: DataFrame) -> DataFrame:
-    """What distinct ``edits`` add up to for each ``id``. Works on a stream as on a table."""
-    last_writes = F.struct(*(F.max(write_of(setting)).alias(setting) for setting in SETTINGS))
-    return edits.groupBy(F.col("ad_unit_id").alias("id")).agg(
+    """What distinct ``edits`` add up to for each ``id``."""
+    singly = edits.select(
+        F.col("ad_unit_id").alias("id"),
+        F.struct(*(write_of(setting).alias(setting) for setting in SETTINGS)).alias("writes"),
+        F.lit(1).alias("updates_applied"),
+        F.struct(*EDIT_ORDER).alias("last_edit"),
+    )
+    return combined_effects(singly)
+
+
+def combined_effects(effects: DataFrame) -> DataFrame:
+    """One row per ``id`` from the `net_effects` of several sets of edits that share none."""
+    last_writes = F.struct(*(F.max(F.col("writes")[setting]).alias(setting) for setting in SETTINGS))
+    return effects.groupBy("id").agg(
         last_writes.alias("writes"),
-        F.count("*").alias("updates_applied"),
-        F.max(F.struct(*EDIT_ORDER))["update_id"].alias("last_update_id"),
+        F.sum("updates_applied").alias("updates_applied"),
+        F.max("last_edit").alias("last_edit"),
     )
 
 
 def apply_effects(current: DataFrame, effects: DataFrame, how: str = "left") -> DataFrame:
     """The ``current`` units after their `net_effects`. With ``how="inner"`` only the edited units are returned."""
-    edited = _overwrite_settings(current.join(effects, "id", how))
-    return edited.withColumn("updates_applied", F.zeroifnull("updates_applied"))
+    tally = {"updates_applied": F.zeroifnull("updates_applied"), "last_update_id": F.col("last_edit.update_id")}
+    return _overwrite_settings(current.join(effects, "id", how)).withColumns(tally).drop("last_edit")
 
 
 def unit_versions(current: DataFrame, edits: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Exact quantiles of groups of any size."""
+"""Quantiles of groups of any size: exact ones, and sketches that can be stored and merged."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.operators.skew import HotKeys
 from floorwright.operators.sliced_window import SlicedWindow, group_total, sum_before
+from floorwright.schemas import PERCENTS, PRICES
+
+# A KLL sketch of this size is exact up to as many values, and beyond that misses a rank by about 0.35% of the sample.
+_SKETCH_SIZE = 800
 
 
 def exact_quantiles(
@@ -34,3 +38,19 @@ def exact_quantiles(
         for name, percent in percents.items()
     ]
     return ranked.groupBy(*keys).agg(F.sum(copies).alias("samples"), *picks)
+
+
+def value_sketch(values: str) -> Column:
+    """The aggregate that sketches a column of doubles."""
+    return F.kll_sketch_agg_double(values, _SKETCH_SIZE)
+
+
+def merged_sketch(sketches: str) -> Column:
+    """The aggregate that merges a column of sketches."""
+    return F.kll_merge_agg_double(sketches, _SKETCH_SIZE)
+
+
+def sketch_deciles(sketch: str) -> list[Column]:
+    """The columns ``p10`` to ``p90`` of a sketch."""
+    deciles = F.kll_sketch_get_quantile_double(sketch, F.lit([percent / 100 for percent in PERCENTS]))
+    return [deciles[at].alias(name) for at, name in enumerate(PRICES)]

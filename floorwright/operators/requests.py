@@ -8,6 +8,8 @@ from floorwright.functions.text import has_text
 from floorwright.operators.countries import in_known_countries
 from floorwright.schemas import FEED
 
+YIELD = ["requests", "paid", "revenue"]
+
 
 def is_paid() -> Column:
     """Whether the request was sold for a finite amount above 0. Never null."""

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from floorwright.functions.json_text import object_array, to_json_object
 from floorwright.functions.object_keys import snapshot_key
 from floorwright.operators.ladders import group_by_price
-from floorwright.operators.quantiles import exact_quantiles
+from floorwright.operators.quantiles import exact_quantiles, merged_sketch, sketch_deciles, value_sketch
 from floorwright.operators.records import with_floor_prices
 from floorwright.operators.requests import is_paid, known_country_requests, sales
-from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.skew import HotKeys, is_large, salted_join
 from floorwright.operators.tenants import tenant_feeds
 from floorwright.operators.units import managed_units
-from floorwright.schemas import COUNTRY_FIELD, DECILES, FEED, MARKET, PERCENTILE_RECORD, PERCENTS, PRICES
+from floorwright.schemas import COUNTRY_FIELD, DECILES, FEED, MARKET, PERCENTILE_RECORD, PRICES
 from floorwright.sinks.json_files import write_json_arrays
 from floorwright.sinks.tables import Table
 from floorwright.sources.folder import read_objects
@@ -22,16 +22,18 @@ from floorwright.workspace import materialize, new_folder
 MIN_SAMPLES = 30
 TRAILING_DAYS = 7
 
-# A KLL sketch of this size is exact up to as many values, and beyond that misses a rank by about 0.35% of the sample.
-_SKETCH_SIZE = 800
-
 _RECORD_FIELDS = f"{PERCENTILE_RECORD}, samples bigint"
 
 
 def revenue_deciles(requests: DataFrame) -> DataFrame:
-    """``samples`` and the exact ``p10`` to ``p90`` of paid revenue, per feed and country as spelled."""
-    hot = HotKeys.of(requests, MARKET)
-    return exact_quantiles(sales(requests), MARKET, "revenue", DECILES, tell_apart_by=["request_id"], hot=hot)
+    """``samples`` and the exact ``p10`` to ``p90`` of paid revenue, per feed and country as spelled.
+
+    A large log is read once, into counts per price, and hot markets are found and ranked on those.
+    """
+    if not is_large(requests.select(MARKET)):
+        return exact_quantiles(sales(requests), MARKET, "revenue", DECILES, hot=HotKeys(MARKET, None))
+    prices = materialize(sales(requests).groupBy(*MARKET, "revenue").count())
+    return exact_quantiles(prices, MARKET, "revenue", DECILES, weight="count")
 
 
 def percentile_files_from_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,17 +106,14 @@ def approx_trailing_percentiles(spark: SparkSession, data_dir: str, output: str
 def daily_sketches(requests: DataFrame) -> DataFrame:
     """Per feed, country and ``day``: the exact number of sales, ``samples``, and a ``sketch`` of their revenue."""
     per_day = sales(requests, F.to_date("requested_at").alias("day")).groupBy(*MARKET, "day")
-    return per_day.agg(F.count("*").alias("samples"), F.kll_sketch_agg_double("revenue", _SKETCH_SIZE).alias("sketch"))
+    return per_day.agg(F.count("*").alias("samples"), value_sketch("revenue").alias("sketch"))
 
 
 def trailing_deciles(sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Approximate deciles over the ``days`` calendar days up to each ``end_day`` that has a sketch."""
     trailing = Window.partitionBy(MARKET).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE).over(trailing)
-    deciles = F.kll_sketch_get_quantile_double(merged, F.lit([percent / 100 for percent in PERCENTS]))
-    summed = sketches.withColumns({"samples": F.sum("samples").over(trailing), "deciles": deciles})
-    prices = [F.col("deciles")[at].alias(name) for at, name in enumerate(PRICES)]
-    return summed.select(*MARKET, F.col("day").alias("end_day"), "samples", *prices)
+    merged = {"samples": F.sum("samples").over(trailing), "sketch": merged_sketch("sketch").over(trailing)}
+    return sketches.withColumns(merged).select(*MARKET, F.col("day").alias("end_day"), "samples", *sketch_deciles("sketch"))
 
 
 def _choose_bases(requests: DataFrame, min_samples: int) -> DataFrame:

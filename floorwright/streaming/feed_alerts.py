@@ -1,4 +1,8 @@
-"""Streams that watch percentile feeds. Objects must land in order of modification, equally timed ones together."""
+"""Streams that watch percentile feeds.
+
+A feed's files should land in order of modification, equally timed ones together. One that lands again or out of order
+would raise false alerts, and goes to the table ``late`` instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,8 @@ from floorwright.workspace import new_folder
 JUMP_FACTOR = 2
 SILENCE_HOURS = 48
 
+_FEED_MOMENT = [*FEED, "last_modified"]
+
 
 class PriceJumpAlerts(StreamJob):
     """Appends to ``alerts`` when a sound file more than doubles or halves a country's last known median price."""
@@ -31,6 +37,7 @@ class PriceJumpAlerts(StreamJob):
         self.tenants = tenants
         self.last_medians = self._table("last_medians", keys=MARKET)
         self.alerts = self._table("alerts")
+        self.late = self._table("late", keys=_FEED_MOMENT)
 
     def start(self, objects: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch("jumps", objects, self._compare)]
@@ -45,7 +52,9 @@ class PriceJumpAlerts(StreamJob):
             files = one_per_moment(with_feeds(sound, self.tenants, hot))
             medians = lowest_medians(sound)
             known = self.last_medians.read(before=batch_id, like=files.join(medians, "obj_key"))
-            with cached(_later_than_known(files, known, hot).join(medians, "obj_key")) as fresh:
+            in_order, late = _split_by_order(files, known, hot)
+            self.late.upsert(late, batch_id)
+            with cached(in_order.join(medians, "obj_key")) as fresh:
                 timeline = known.join(fresh.select(MARKET).distinct(), MARKET, "semi").unionByName(fresh)
                 self.alerts.append(_jumps(timeline, self.tenants, hot), batch_id)
                 self.last_medians.upsert(first_per_key(fresh, MARKET, newest_first()), batch_id)
@@ -62,6 +71,7 @@ class FeedOutages(StreamJob):
         self.tenants = tenants
         self.last_files = self._table("last_files", keys=FEED)
         self.outages = self._table("outages", keys=["tenant_id", "silent_since"])
+        self.late = self._table("late", keys=_FEED_MOMENT)
 
     def start(self, objects: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch("outages", objects.drop("body"), self._watch)]
@@ -73,9 +83,11 @@ class FeedOutages(StreamJob):
     def _watch(self, listing: DataFrame, batch_id: int) -> None:
         modified = F.col("last_modified")
         hot = hot_apps(listing)
-        arrived = feed_snapshots(self.tenants, listing, hot).drop("obj_key")
-        known = self.last_files.read(before=batch_id, like=arrived)
-        with cached(_later_than_known(arrived.distinct(), known, hot)) as fresh:
+        arrived = one_per_moment(feed_snapshots(self.tenants, listing, hot))
+        known = self.last_files.read(before=batch_id, like=arrived.drop("obj_key"))
+        in_order, late = _split_by_order(arrived, known, hot)
+        self.late.upsert(late, batch_id)
+        with cached(in_order.drop("obj_key")) as fresh:
             in_time = SlicedWindow(FEED, [modified], hot)
             gaps = in_time.add(known.unionByName(fresh), resumed_at=min_after(modified))
             end = F.coalesce("resumed_at", latest_modification(listing))
@@ -104,11 +116,11 @@ def _last_times(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(FEED).agg(F.max("last_modified").alias(name))
 
 
-def _later_than_known(files: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
-    """Leave out files that land again or out of order, which would otherwise raise false alerts."""
-    seen = F.col("seen_until")
+def _split_by_order(files: DataFrame, known: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The files that are later than all that is known of their feed, and the others."""
+    is_late = (F.col("last_modified") <= F.col("seen_until")).eqNullSafe(True)
     beside = salted_join(files, _last_times(known, "seen_until"), FEED, "left", spread_by="last_modified", hot=hot)
-    return beside.where(seen.isNull() | (F.col("last_modified") > seen)).drop("seen_until")
+    return beside.where(~is_late).drop("seen_until"), beside.where(is_late)
 
 
 def _jumps(medians: DataFrame, tenants: DataFrame, hot: HotKeys) -> DataFrame:

@@ -3,23 +3,19 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floorwright.functions.times import hours, to_instant
+from floorwright.functions.times import hours
 from floorwright.sinks.tables import Table
+from floorwright.streaming.day_log import DayLog
 from floorwright.workspace import scratch_scope
 
 MAX_DELAY_HOURS = 24
-REDELIVERY_WINDOW = "3 days"
 
 _POLL_SECONDS = 5
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-_settings_lock = RLock()
 
 
 class StreamJob(ABC):
@@ -50,37 +46,17 @@ class StreamJob(ABC):
     def _table(self, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.output}/{name}", keys, partition_by)
 
-    def _keep_current(self, name: str, aggregate: DataFrame, table: Table) -> StreamingQuery:
-        """Upsert a streaming aggregate.
-
-        A repeated batch must be computed again, or Spark wouldn't save its state. It then upserts the same rows.
-        """
-        return self._each_batch(name, aggregate, lambda changed, _: table.upsert(changed), mode="update")
+    def _log(self, name: str, time: str) -> DayLog:
+        return DayLog(self.spark, f"{self.output}/{name}", time)
 
-    def _each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> StreamingQuery:
+    def _each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 handle(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_batch)
-        # No job emits rows just because a watermark moved, so old state can wait for the next batch that has data.
-        with query_setting(self.spark, _IDLE_BATCHES, False):
-            return writer.start(checkpointLocation=f"{self.checkpoints}/{name}")
-
-
-@contextmanager
-def query_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
-    """A setting for the queries that are started in the block. They keep it, while the session gets its own back."""
-    with _settings_lock:
-        previous = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, previous)
+        writer = rows.writeStream.trigger(**trigger).foreachBatch(handle_batch)
+        return writer.start(checkpointLocation=f"{self.checkpoints}/{name}")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -98,16 +74,6 @@ def is_timely() -> Column:
     return F.abs(F.col("received_at") - F.col("requested_at")) <= hours(MAX_DELAY_HOURS)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """``stream`` without repeated deliveries.
-
-    The watermark follows arrival, which copies share, so state stays bounded and no row is too late for having been
-    made long before it arrived.
-    """
-    stamped = stream.withColumn("_arrival", to_instant(F.col("received_at")))
-    return stamped.withWatermark("_arrival", REDELIVERY_WINDOW).dropDuplicates([key, "_arrival"]).drop("_arrival")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a batch. Lineage stays intact, so a lost executor only costs recomputation."""

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from floorwright.functions.text import has_text
 from floorwright.functions.times import hours
 from floorwright.operators.requests import applied_floor, is_paid
-from floorwright.operators.skew import HotKeys
+from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, sum_before
 from floorwright.sources.inputs import Inputs
 from floorwright.streaming.job import MAX_DELAY_HOURS, StreamJob, is_timely
 from floorwright.streaming.replay import replay
-from floorwright.workspace import new_folder
+from floorwright.workspace import materialize, new_folder
 
 MIN_RUN_LENGTH = 5
 
@@ -28,14 +28,16 @@ _ALERT = ["first_request_id", *_PLACEMENT, "started_at", "ended_at", "run_length
 class NoFillAlerts(StreamJob):
     """Appends runs that can no longer change to ``final_alerts`` and keeps the others in ``open_alerts``.
 
-    Requests must arrive in order of ``received_at``. Each batch rereads the last day, so run it hourly or so.
+    A batch reworks only the placements that it has requests for. A request that lands after its placement has been
+    folded past it, because its file came out of order or a second time, goes to ``late``.
     """
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)
-        self.stretches = self._table("stretches")
+        self.stretches = self._table("stretches", keys=_PLACEMENT)
         self.final_alerts = self._table("final_alerts")
-        self.open_alerts = self._table("open_alerts")
+        self.open_alerts = self._table("open_alerts", keys=_PLACEMENT)
+        self.late = self._table("late", keys=["request_id"])
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:
         floored = F.col("ad_unit_id").isNotNull() & has_text("country") & applied_floor().isNotNull()
@@ -56,25 +58,44 @@ class NoFillAlerts(StreamJob):
     def result(self) -> DataFrame:
         """Every long run so far, with whether a sale has ``recovered`` it."""
         finished_batches = self.open_alerts.next_version()
-        return self.final_alerts.read(before=finished_batches).unionByName(self.open_alerts.read())
+        still_open = self.open_alerts.read().dropna(subset="first_request_id")
+        return self.final_alerts.read(before=finished_batches).unionByName(still_open)
 
     def _extend_runs(self, arrived: DataFrame, batch_id: int) -> None:
-        earlier = self.stretches.read(before=batch_id, like=arrived.withColumn("final", F.lit(False)))
-        pending = earlier.where(~F.col("final")).select(arrived.columns)
-        # Whatever was already settled can only arrive as a repeat.
-        timeline = pending.union(arrived.where(~_is_settled(pending))).distinct()
-        hot = HotKeys.of(pending.union(arrived), _PLACEMENT)
+        """Each placement also stores a row without a request, so that it can replace all its rows by none.
+
+        In ``stretches`` that row holds its ``horizon``: no request that arrives in order can come before it.
+        """
+        horizon, final = F.col("horizon"), F.col("final")
+        shape = arrived.withColumns({"final": F.lit(False), "horizon": F.col("received_at")})
+        earlier = self.stretches.read(before=batch_id, like=shape)
+        hot = HotKeys.of(arrived.select(_PLACEMENT).union(earlier.select(_PLACEMENT)), _PLACEMENT)
+
+        def beside(rows: DataFrame, per_placement: DataFrame, how: str = "inner") -> DataFrame:
+            return salted_join(rows, per_placement, _PLACEMENT, how, spread_by="first_request_id", hot=hot)
+
+        reached = arrived.groupBy(_PLACEMENT).agg((F.max("received_at") - hours(MAX_DELAY_HOURS)).alias("horizon"))
+        previous = earlier.select(*_PLACEMENT, horizon.alias("folded_until")).dropna()
+        touched = reached.join(previous, _PLACEMENT, "left").withColumn("horizon", F.greatest(horizon, "folded_until"))
+        touched = materialize(touched)
+        is_late = (F.col("started_at") < F.col("folded_until")).eqNullSafe(True)
+        late = beside(arrived, touched).where(is_late).select(arrived.columns).distinct()
+        self.late.upsert(late.withColumnRenamed("first_request_id", "request_id"), batch_id)
+
+        pending = beside(earlier.where(~final).select(_ALERT), touched)
+        timeline = pending.unionByName(beside(arrived.select(_ALERT), touched).where(~is_late)).distinct()
         in_time = SlicedWindow(_PLACEMENT, ["started_at", "first_request_id"], hot)
         numbered = in_time.add(timeline, run=sum_before(F.col("recovered").cast("int")))
-        own_row = F.when(~_is_settled(arrived), F.col("first_request_id"))
+        own_row = F.when(F.col("started_at") >= horizon, F.col("first_request_id"))
         folded = _fold(numbered.withColumn("own_row", own_row).groupBy(*_PLACEMENT, "run", "own_row"))
         marked = folded.withColumn("final", F.col("own_row").isNull() & F.col("recovered")).drop("own_row")
 
         is_long = F.col("run_length") >= MIN_RUN_LENGTH
-        stored = self.stretches.replace(marked.where(~F.col("final") | is_long), batch_id).read()
-        self.final_alerts.append(stored.where("final").select(_ALERT), batch_id)
-        open_runs = _fold(stored.where(~F.col("final")).groupBy(*_PLACEMENT, "run"))
-        self.open_alerts.replace(open_runs.where(is_long).select(_ALERT), batch_id)
+        kept = marked.where(~final | is_long).unionByName(touched.drop("folded_until"), allowMissingColumns=True)
+        stored = self.stretches.upsert(kept, batch_id).written_in(batch_id)
+        self.final_alerts.append(stored.where(final).select(_ALERT), batch_id)
+        open_runs = _fold(stored.where(~final).groupBy(*_PLACEMENT, "run")).where(is_long).select(_ALERT)
+        self.open_alerts.upsert(open_runs.unionByName(touched.select(_PLACEMENT), allowMissingColumns=True), batch_id)
 
 
 def stream_no_fill_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,12 +105,6 @@ def stream_no_fill_alerts(spark: SparkSession, data_dir: str, output: str | None
     return replay(job, "received_at", Inputs(spark, data_dir).requests.select(columns))
 
 
-def _is_settled(seen: DataFrame) -> Column:
-    """Whether no request that arrives after ``seen`` can come before the stretch."""
-    horizon = seen.agg(F.max("received_at")).scalar() - hours(MAX_DELAY_HOURS)
-    return (F.col("started_at") < horizon).eqNullSafe(True)
-
-
 def _fold(stretches: GroupedData) -> DataFrame:
     first = F.min(F.struct("started_at", "first_request_id"))
     return stretches.agg(
@@ -99,5 +114,4 @@ def _fold(stretches: GroupedData) -> DataFrame:
         F.sum("run_length").alias("run_length"),
         F.min("min_floor").alias("min_floor"),
         F.some("recovered").alias("recovered"),
-        F.max("received_at").alias("received_at"),
     )

@@ -1,14 +1,14 @@
 """Feeding stored tables through a streaming job in arrival order, to build its tables from history."""
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwright.filesystems import matching_paths, move
 from floorwright.functions.times import moment
-from floorwright.operators.rows import SHUFFLE_PARTITIONS, tasks_for
-from floorwright.streaming.job import StreamJob, await_all, query_setting
+from floorwright.streaming.job import StreamJob, await_all
 from floorwright.workspace import scratch_folder, together
 
 BATCHES = 3
@@ -21,29 +21,28 @@ def replay(job: StreamJob, arrival: str, *tables: DataFrame, batches: int = BATC
     """
     if matching_paths(job.spark, job.checkpoints, "*"):
         raise FileExistsError(f"A stream has already run in {job.output}; replaying would count its rows again")
-    spark, periods = job.spark, _periods(tables[0], arrival, batches)
+    spark, cuts = job.spark, _cuts(tables[0], arrival, batches)
+    period = sum(((F.col(arrival) > moment(cut)).cast("int") for cut in cuts), F.lit(0))
     landings = {scratch_folder(spark): table for table in tables}
-    copies = [
-        partial(table.where(period).write.parquet, f"{landing}/waiting-{number}")
-        for landing, table in landings.items()
-        for number, period in enumerate(periods)
-    ]
-    together(spark, *copies)
-    for number in range(len(periods)):
+
+    def stage(landing: str, table: DataFrame) -> None:
+        table.withColumn("period", period).write.partitionBy("period").parquet(f"{landing}/waiting")
+        # Without any file there would be no batch, and the job would store no tables.
+        table.limit(0).write.parquet(f"{landing}/landed-none")
+
+    together(spark, *(partial(stage, landing, table) for landing, table in landings.items()))
+    for number in range(len(cuts) + 1):
         streams = []
         for landing, table in landings.items():
-            move(spark, f"{landing}/waiting-{number}", f"{landing}/landed-{number}")
+            for waiting in matching_paths(spark, landing, f"waiting/period={number}"):
+                move(spark, waiting, f"{landing}/landed-{number}")
             streams.append(spark.readStream.schema(table.schema).parquet(f"{landing}/landed-*"))
-        # Spark never merges the partitions of a stream's state, so their number has to suit the input.
-        with query_setting(spark, SHUFFLE_PARTITIONS, tasks_for(tables[0])):
-            queries = job.start(*streams)
-        await_all(queries)
+        await_all(job.start(*streams))
     return job.result()
 
 
-def _periods(table: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Conditions that split all time into up to ``count`` periods with about equally many rows of ``table``."""
+def _cuts(table: DataFrame, arrival: str, count: int) -> list[datetime]:
+    """The ascending times that split ``table`` into up to ``count`` periods with about equally many rows."""
     shares = [step / count for step in range(1, count)]
     cuts = table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    reached = [F.lit(True), *(F.col(arrival) > moment(cut) for cut in sorted(set(cuts or []))), F.lit(False)]
-    return [begun & ~ended for begun, ended in zip(reached, reached[1:])]
+    return sorted(set(cuts or []))

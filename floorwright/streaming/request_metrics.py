@@ -1,23 +1,24 @@
-"""Running aggregates of the request stream. Requests must arrive in order of ``received_at``."""
+"""Running aggregates of the request stream.
+
+Each batch adds its first deliveries to the stored totals. A watermark would drop a file that lands days late; here
+it counts, once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorwright.functions.text import has_text
-from floorwright.functions.times import from_instant, to_instant
-from floorwright.operators.requests import is_paid, yield_measures
-from floorwright.schemas import MARKET, PERCENTS, PRICES
+from floorwright.functions.times import hour_start, moment
+from floorwright.operators.quantiles import merged_sketch, sketch_deciles, value_sketch
+from floorwright.operators.requests import YIELD, is_paid, yield_measures
+from floorwright.schemas import MARKET
 from floorwright.sources.inputs import Inputs
-from floorwright.streaming.job import MAX_DELAY_HOURS, StreamJob, first_deliveries, is_timely
+from floorwright.streaming.job import StreamJob, is_timely
 from floorwright.streaming.replay import replay
 from floorwright.workspace import new_folder
 
-# One request may be a day ahead of the collector and the next a day behind.
-_LATENESS = f"{2 * MAX_DELAY_HOURS + 1} hours"
-
-# The quantile summary misses a rank by at most this fraction of the sample: 1 / 500.
-_SUMMARY_ACCURACY = 500
+_UNIT_HOUR = ["ad_unit_id", "hour_start"]
 
 
 class HourlyUnitYield(StreamJob):
@@ -25,29 +26,16 @@ class HourlyUnitYield(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)
-        self.hourly_yield = self._table("hourly_yield", keys=["ad_unit_id", "hour_start"])
+        self.seen = self._log("seen_requests", "received_at")
+        self.hourly_yield = self._table("hourly_yield", keys=_UNIT_HOUR)
         self.set_aside = self._table("set_aside", keys=["request_id"])
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:
         counts = F.col("ad_unit_id").isNotNull() & is_timely()
-        hourly = (
-            requests.where(counts)
-            .select("request_id", "ad_unit_id", "revenue", to_instant(F.col("requested_at")).alias("time"))
-            .withWatermark("time", _LATENESS)
-            .dropDuplicates(["request_id", "time"])
-            .groupBy("ad_unit_id", F.window("time", "1 hour"))
-            .agg(*yield_measures())
-            .select(
-                "ad_unit_id",
-                from_instant(F.col("window.start")).alias("hour_start"),
-                "requests",
-                "paid",
-                "revenue",
-                (F.col("paid") / F.col("requests")).alias("fill_rate"),
-            )
-        )
+        hour = hour_start(F.col("requested_at")).alias("hour_start")
+        counting = requests.where(counts).select("request_id", "received_at", "ad_unit_id", hour, "revenue")
         return [
-            self._keep_current("hourly_yield", hourly, self.hourly_yield),
+            self._each_batch("hourly_yield", counting, self._add),
             self._each_batch("set_aside", requests.where(~counts), self._set_aside),
         ]
 
@@ -55,31 +43,42 @@ class HourlyUnitYield(StreamJob):
         """Requests, sales, revenue and fill rate per unit and clock hour, the running hours included."""
         return self.hourly_yield.read()
 
+    def _add(self, requests: DataFrame, batch_id: int) -> None:
+        fresh = self.seen.first_deliveries(requests, batch_id, "request_id")
+        added = fresh.groupBy(_UNIT_HOUR).agg(*yield_measures())
+        stored = self.hourly_yield.read(before=batch_id, like=added).select(added.columns)
+        if since := fresh.agg(F.min("hour_start")).first()[0]:
+            added = added.union(stored.where(F.col("hour_start") >= moment(since)).join(added, _UNIT_HOUR, "semi"))
+        totals = added.groupBy(_UNIT_HOUR).agg(*(F.sum(name).alias(name) for name in YIELD))
+        self.hourly_yield.upsert(totals.withColumn("fill_rate", F.col("paid") / F.col("requests")), batch_id)
+
     def _set_aside(self, requests: DataFrame, batch_id: int) -> None:
         self.set_aside.upsert(requests.distinct(), batch_id)
 
 
 class RunningPercentiles(StreamJob):
-    """Keeps approximate revenue ``percentiles`` per feed and country, from a small summary of each held as state."""
+    """Keeps approximate revenue ``percentiles`` per feed and country, each with the small sketch that they come from."""
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)
+        self.seen = self._log("seen_requests", "received_at")
         self.percentiles = self._table("percentiles", keys=MARKET)
 
     def start(self, requests: DataFrame) -> list[StreamingQuery]:
         sales = requests.where(is_paid() & has_text("country")).select("request_id", "received_at", *MARKET, "revenue")
-        deciles = F.percentile_approx("revenue", [percent / 100 for percent in PERCENTS], _SUMMARY_ACCURACY)
-        markets = (
-            first_deliveries(sales, "request_id")
-            .groupBy(MARKET)
-            .agg(F.count("*").alias("samples"), deciles.alias("deciles"))
-            .select(*MARKET, "samples", *(F.col("deciles")[at].alias(name) for at, name in enumerate(PRICES)))
-        )
-        return [self._keep_current("percentiles", markets, self.percentiles)]
+        return [self._each_batch("percentiles", sales, self._add)]
 
     def result(self) -> DataFrame:
         """The exact number of sales and their approximate deciles per feed and country."""
-        return self.percentiles.read()
+        return self.percentiles.read().drop("sketch")
+
+    def _add(self, sales: DataFrame, batch_id: int) -> None:
+        fresh = self.seen.first_deliveries(sales, batch_id, "request_id")
+        added = fresh.groupBy(MARKET).agg(F.count("*").alias("samples"), value_sketch("revenue").alias("sketch"))
+        stored = self.percentiles.read(before=batch_id, like=added).select(added.columns)
+        both = added.union(stored.join(fresh.select(MARKET).distinct(), MARKET, "semi"))
+        merged = both.groupBy(MARKET).agg(F.sum("samples").alias("samples"), merged_sketch("sketch").alias("sketch"))
+        self.percentiles.upsert(merged.select("*", *sketch_deciles("sketch")), batch_id)
 
 
 def stream_hourly_unit_yield(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,14 +1,20 @@
-"""Streams of ad unit edits: applying them, and measuring what they did to yield."""
+"""Streams of ad unit edits: applying them, and measuring what they did to yield. No row is too late for either."""
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floorwright.functions.times import hours
-from floorwright.operators.edits import apply_effects, distinct_edits, net_effects, unknown_unit_edits
-from floorwright.operators.requests import earned, is_paid
+from floorwright.functions.times import hour_start, hours, moment
+from floorwright.operators.edits import (
+    apply_effects,
+    combined_effects,
+    distinct_edits,
+    net_effects,
+    unknown_unit_edits,
+)
+from floorwright.operators.requests import YIELD, yield_measures
 from floorwright.operators.rows import no_rows
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, sum_after, sum_before
@@ -16,14 +22,18 @@ from floorwright.operators.units import current_units
 from floorwright.plans.unit_edits import EDITED_UNIT
 from floorwright.schemas import UNIT_UPDATES
 from floorwright.sources.inputs import Inputs
-from floorwright.streaming.job import StreamJob, cached, first_deliveries, is_timely
+from floorwright.streaming.job import StreamJob, is_timely
 from floorwright.streaming.replay import replay
-from floorwright.workspace import materialize, new_folder
+from floorwright.workspace import materialize, new_folder, together
 
 _EDIT = ["update_id", "ad_unit_id", "requested_at"]
-_REQUEST = ["request_id", "ad_unit_id", "requested_at", "revenue"]
+_REQUEST = ["request_id", "ad_unit_id", "requested_at", "received_at", "revenue"]
 _HOURS_PER_DAY = 24
 
+# An edit's windows begin and end this many days from it.
+_MARKS = [-1, 0, 1]
+_SIDES = {"before": -1, "after": 0}
+
 
 class UnitUpdates(StreamJob):
     """Keeps ``units`` current under edits that arrive late and repeated; edits of unknown ids go to ``rejected``.
@@ -34,27 +44,25 @@ class UnitUpdates(StreamJob):
     def __init__(self, units: DataFrame, output: str, interval: str | None = None):
         super().__init__(units.sparkSession, output, interval)
         self.exported = materialize(current_units(units))
+        self.seen = self._log("seen_updates", "received_at")
+        self.effects = self._table("effects", keys=["id"])
         self.units = self._table("units", keys=["id"])
         self.rejected = self._table("rejected_updates", keys=["update_id"])
         no_effects = net_effects(no_rows(self.spark, UNIT_UPDATES))
         self.units.replace(apply_effects(self.exported, no_effects), version=0)
 
     def start(self, updates: DataFrame) -> list[StreamingQuery]:
-        effects = net_effects(first_deliveries(updates, "update_id"))
-        return [
-            self._each_batch("units", effects, self._apply, mode="update"),
-            self._each_batch("rejected", updates, self._reject),
-        ]
+        return [self._each_batch("units", updates, self._apply), self._each_batch("rejected", updates, self._reject)]
 
     def result(self) -> DataFrame:
         """Each unit's settings, with the number of edits applied and the last of them."""
         return self.units.read().select(EDITED_UNIT)
 
-    def _apply(self, effects: DataFrame, batch_id: int) -> None:
-        with cached(effects):
-            # State is only saved if every partition is computed, which a join with an empty export wouldn't do.
-            effects.count()
-            self.units.upsert(apply_effects(self.exported, effects, how="inner"), version=batch_id + 1)
+    def _apply(self, updates: DataFrame, batch_id: int) -> None:
+        added = net_effects(self.seen.first_deliveries(updates, batch_id, "update_id"))
+        earlier = self.effects.read(before=batch_id, like=added).join(added.select("id"), "id", "semi")
+        changed = self.effects.upsert(combined_effects(added.unionByName(earlier)), batch_id).written_in(batch_id)
+        self.units.upsert(apply_effects(self.exported, changed, how="inner"), version=batch_id + 1)
 
     def _reject(self, updates: DataFrame, batch_id: int) -> None:
         self.rejected.upsert(distinct_edits(unknown_unit_edits(updates, self.exported)), batch_id)
@@ -64,13 +72,16 @@ class UpdateImpact(StreamJob):
     """Keeps ``comparisons``: for each floor edit, its unit's yield in the day before and the day after.
 
     A stream-to-stream join would hold a busy unit's requests in one partition and pair each with every edit nearby.
-    Instead requests go to a log, and each batch sums up again only the edits that its rows can affect. Neither stream
-    has to keep pace with the other.
+    Instead a batch adds the share of its own requests to the edits around them. A new edit catches up from hourly
+    totals, and from single requests only in the hours in which its windows begin and end. Neither stream has to keep
+    pace with the other.
     """
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)
-        self.requests = self._table("requests", partition_by=["day"])
+        self.seen = self._log("seen_requests", "received_at")
+        self.requests = self._log("requests", "hour")
+        self.hourly_totals = self._log("hourly_totals", "hour")
         self.comparisons = self._table("comparisons", keys=_EDIT)
 
     def start(self, requests: DataFrame, updates: DataFrame) -> list[StreamingQuery]:
@@ -83,49 +94,76 @@ class UpdateImpact(StreamJob):
         return self.comparisons.read().drop("requested_at")
 
     def _compare(self, events: DataFrame, batch_id: int) -> None:
-        new_requests = events.where(F.col("update_id").isNull()).select(_REQUEST)
-        new_edits = events.where(F.col("update_id").isNotNull()).select(_EDIT)
-        day = F.to_date("requested_at")
-        log = self.requests.append(new_requests.withColumn("day", day), batch_id).read()
-        first, last = events.agg(F.min(day), F.max(day)).first()
-        earlier_edits = self.comparisons.read(before=batch_id, like=new_edits).select(_EDIT)
-        affected = earlier_edits.where(_near(day, first, last, margin=1)).union(new_edits).distinct()
-        nearby = log.where(_near(F.col("day"), first, last, margin=2))
-        self.comparisons.upsert(yield_around(materialize(affected), nearby), batch_id)
-
-
-def yield_around(edits: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each edit, the requests, sales and revenue of its unit in the 24 hours before it and from it on.
+        time, is_edit = F.col("requested_at"), F.col("update_id").isNotNull()
+        traffic = self._log_traffic(events.where(~is_edit).select(_REQUEST), batch_id)
+        edits = events.where(is_edit).select(_EDIT).distinct()
+        shares = yield_around(no_rows(self.spark, edits.schema), no_rows(self.spark, traffic.schema))
+        first, last = events.agg(F.min(time), F.max(time)).first()
+        if first:
+            is_near = time.between(moment(first - timedelta(1)), moment(last + timedelta(1)))
+            stored = materialize(self.comparisons.read(before=batch_id, like=shares).where(is_near))
+            new = materialize(edits.join(stored, _EDIT, "anti"))
+            added = yield_around(stored.select(_EDIT).union(new), traffic).where("requests_before + requests_after > 0")
+            added = materialize(added.union(yield_around(new, self._earlier_traffic(new, batch_id, like=traffic))))
+            shares = added.union(stored.join(added, _EDIT, "semi"))
+        sums = [F.sum(name).alias(name) for name in shares.drop(*_EDIT).columns]
+        self.comparisons.upsert(shares.groupBy(_EDIT).agg(*sums), batch_id)
+
+    def _log_traffic(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """The first deliveries as traffic for `yield_around`, after logging them by the moment and by the hour.
+
+        Either way a batch logs no two equal rows, so those of a repeated batch can be told as copies.
+        """
+        fresh = self.seen.first_deliveries(requests, batch_id, "request_id")
+        hour = hour_start(F.col("requested_at"))
+        traffic, hourly = (
+            fresh.groupBy("ad_unit_id", hour.alias("hour"), time.alias("time")).agg(*yield_measures())
+            for time in (F.col("requested_at"), hour)
+        )
+        together(self.spark, lambda: self.requests.add(traffic, batch_id), lambda: self.hourly_totals.add(hourly, batch_id))
+        return traffic
+
+    def _earlier_traffic(self, edits: DataFrame, batch_id: int, like: DataFrame) -> DataFrame:
+        """What earlier batches logged around ``edits``, as coarse as their windows allow."""
+        edit_hours = edits.agg(F.collect_set(hour_start(F.col("requested_at")))).first()[0]
+        marked = {hour + timedelta(mark) for hour in edit_hours for mark in _MARKS}
+        days, is_marked = {hour.date() for hour in marked}, F.col("hour").isin([*map(moment, marked)])
+        singles = self.requests.read(days, batch_id, like).where(is_marked)
+        return singles.union(self.hourly_totals.read(days, batch_id, like).where(~is_marked)).distinct()
+
+
+def yield_around(edits: DataFrame, traffic: DataFrame) -> DataFrame:
+    """For each edit, the sums of its unit's ``traffic`` in the 24 hours before it and from it on.
 
     Any 24 hours are the rest of one calendar day plus the start of the next. So each edit places three marks, a day
-    apart, among its unit's requests and reads off the day's running totals on either side of each.
+    apart, among its unit's traffic and reads off the day's running totals on either side of each.
+
+    Args:
+        traffic: ``requests``, ``paid`` and ``revenue`` by ``ad_unit_id`` and ``time``.
     """
     unit_day = ["ad_unit_id", "day"]
     time, mark = F.col("time"), F.col("mark")
     marks = (
-        edits.withColumn("mark", F.explode(F.lit([-1, 0, 1])))
+        edits.withColumn("mark", F.explode(F.lit(_MARKS)))
         .withColumn("time", F.col("requested_at") + hours(_HOURS_PER_DAY) * mark)
         .withColumn("day", F.to_date(time))
     )
-    dated = requests.withColumnRenamed("requested_at", "time").withColumn("day", F.to_date(time))
+    dated = traffic.withColumn("day", F.to_date(time))
     hot = HotKeys.of(dated.unionByName(marks, allowMissingColumns=True), unit_day)
-    marked_days = marks.select(unit_day).distinct()
-    marked = salted_join(dated.distinct(), marked_days, unit_day, "semi", spread_by="request_id", hot=hot)
+    marked = salted_join(dated, marks.select(unit_day).distinct(), unit_day, "semi", spread_by=time, hot=hot)
     timeline = marked.unionByName(marks, allowMissingColumns=True)
 
-    measures = {"requests": mark.isNull().cast("int"), "paid": is_paid().cast("int"), "revenue": earned()}
-    # A mark has no request_id, and so precedes equally timed requests.
-    totals = SlicedWindow(unit_day, [time, "request_id"], hot).add(
+    # A mark precedes equally timed traffic.
+    totals = SlicedWindow(unit_day, [time, mark.isNull()], hot).add(
         timeline,
-        **{f"{name}_so_far": sum_before(value) for name, value in measures.items()},
-        **{f"{name}_to_come": sum_after(value) for name, value in measures.items()},
+        **{f"{name}_so_far": sum_before(F.col(name)) for name in YIELD},
+        **{f"{name}_to_come": sum_after(F.col(name)) for name in YIELD},
     )
 
     def day_from(start: int, name: str) -> Column:
         return F.sum(F.when(mark == start, F.col(f"{name}_to_come")).when(mark == start + 1, F.col(f"{name}_so_far")))
 
-    sides = {"before": -1, "after": 0}
-    sums = [day_from(start, name).alias(f"{name}_{side}") for side, start in sides.items() for name in measures]
+    sums = [day_from(start, name).alias(f"{name}_{side}") for side, start in _SIDES.items() for name in YIELD]
     return totals.where(mark.isNotNull()).groupBy(_EDIT).agg(*sums)
 
 
@@ -139,10 +177,5 @@ def stream_update_impact(spark: SparkSession, data_dir: str, output: str | None
     """Follow floor edits and requests together, to compare each unit's yield before and after an edit."""
     inputs = Inputs(spark, data_dir)
     job = UpdateImpact(spark, output or new_folder(spark, "update-impact"))
-    requests = inputs.requests.select(*_REQUEST, "received_at")
-    return replay(job, "received_at", requests, inputs.updates.select(*_EDIT, "received_at", "bid_floors"))
-
-
-def _near(day: Column, first: date | None, last: date | None, margin: int) -> Column:
-    """A literal range of days, so that scans skip the partitions outside it."""
-    return day.between(F.date_sub(F.lit(first), margin), F.date_add(F.lit(last), margin))
+    edits = inputs.updates.select(*_EDIT, "received_at", "bid_floors")
+    return replay(job, "received_at", inputs.requests.select(_REQUEST), edits)

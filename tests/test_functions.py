@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorwright.functions.floor_lists import differing_floors, floors_by_country
-from floorwright.functions.json_text import to_json_object, typed_object_array
+from floorwright.functions.json_text import member_names, object_texts, to_json_object, typed_object_array, with_member
 from floorwright.functions.object_keys import folder_date, is_snapshot
 from floorwright.functions.prices import capped, cpm_number, cpm_text, is_amount
 from floorwright.functions.text import has_text, name_number
-from floorwright.functions.times import from_instant, moment, to_instant, whole_hours
+from floorwright.functions.times import hour_start, moment, whole_hours
 from tests.tables import entry, frame, unit
 
 VALUE = "value"
@@ -26,7 +26,7 @@ def assert_maps(spark, kind, expression, cases):
 def test_cpm_text_rounds_the_exact_binary_value(spark):
     dice = Random(0)
     near_ties = [dice.randrange(-1000, 500_000) / 1e6 * 1000 for _ in range(5000)]
-    values = [0.125, 0.375, 2.675, 1.005, 0.005, -0.001, 1234.5, -1e15, 5e-324, *near_ties]
+    values = [0.125, 0.375, 2.675, 1.005, 0.005, -0.001, 1234.5, -1e15, 5e-324, float("-inf"), *near_ties]
     assert_maps(spark, "double", cpm_text, {value: f"{value:.2f}" for value in values})
 
 
@@ -68,8 +68,8 @@ def test_folder_dates_must_be_exact(spark):
 
 def test_times_ignore_the_sessions_daylight_saving(strained):
     before, skipped = moment(datetime(2025, 3, 8, 2, 30)), moment(datetime(2025, 3, 9, 2, 30))
-    found = strained.range(1).select(whole_hours(before, skipped), from_instant(to_instant(skipped))).first()
-    assert tuple(found) == (24, datetime(2025, 3, 9, 2, 30))
+    found = strained.range(1).select(whole_hours(before, skipped), skipped, hour_start(skipped)).first()
+    assert tuple(found) == (24, datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2))
 
 
 def test_a_country_gets_its_first_readable_include_entry(spark):
@@ -91,7 +91,9 @@ def test_lists_differ_by_meaning_and_not_by_grouping(spark):
     ("fields", "cases"),
     [
         ("a string", {"2.50": "2.50", "1e3": "1e3", "12": "12", '"x: 1.0,"': "x: 1.0,", "true": None, "[1]": None}),
-        ("a int", {"3": 3, '"3"': None, "3.5": None, "99999999999": None}),
+        ("a string", {"-0": "-0", '"true"': "true", '"s"': "s", '"{}"': "{}", '1, "a": "last"': "last"}),
+        ("a struct<b int>", {'{"b": 1, "b": 2, "c": {"d": 1, "d": 1}}': {"b": 2}, '"{}"': None}),
+        ("a int", {"-0": 0, "3": 3, '"3"': None, "3.5": None, "99999999999": None}),
         ("a boolean", {"false": False, '"true"': None, "1": None, "null": None}),
         ("a array<string>", {'["x", {}, 1, null]': ["x", None, "1", None], "[]": [], '"x"': None}),
         ("a struct<b int>", {'{"b": 1, "c": 2}': {"b": 1}, "{}": {"b": None}, "[]": None}),
@@ -104,3 +106,12 @@ def test_a_json_value_of_the_wrong_type_is_null(spark, fields, cases):
 
 def test_json_keeps_nulls(spark):
     assert_maps(spark, "string", to_json_object, {None: '{"value":null}', "é\n": '{"value":"é\\n"}'})
+
+
+def test_a_document_keeps_every_value_as_it_was_spelled(spark):
+    others = r'"n":[1.10,-0,1e999,90071992547409931],"s":"s \"12\" \\","12":"12","Floors":{"a.b":null},"t":true,"z":null'
+    document = f'{{"floors":1,{others},"floors":2}}'
+    assert_maps(spark, "string", object_texts, {f"[ {document} ,\n{{}}]": [document, "{}"], "[{}, 1]": None, "[]": []})
+    replaced = {document: f'{{{others},"floors":[3]}}', "{}": '{"floors":[3]}'}
+    assert_maps(spark, "string", lambda text: with_member(text, "floors", F.lit([3])), replaced)
+    assert_maps(spark, "string", member_names, {document: ["12", "Floors", "floors", "n", "s", "t", "z"]})

@@ -123,3 +123,52 @@ def test_hourly_yield_counts_a_repeat_once_and_sets_implausible_requests_aside(s
     job = landing.deliver(ad_requests=first + late)
     assert rows_of(job.result()) == [("u1", at(0), 2, 1, 0.002, 0.5)]
     assert rows_of(job.set_aside.read(), "request_id") == [(2,), (4,)]
+
+
+def test_a_file_of_edits_that_lands_four_days_late_counts_once(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "unit_updates", ad_units=[unit(1, "exported")])
+    landing.deliver(unit_updates=[edit(1, 100, name="newer")])
+    for _ in range(2):
+        job = landing.deliver(unit_updates=[edit(2, 0, name="older", disabled=True)])
+    assert rows_of(job.result(), "name", "disabled", "updates_applied") == [("newer", True, 2)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "columns", "expected"),
+    [
+        ("running_percentiles", ["samples", "p10", "p90"], [(2, 0.001, 0.002)]),
+        ("hourly_unit_yield", ["hour_start", "requests"], [(at(0), 1), (at(100), 1)]),
+        ("update_impact", ["update_id", "requests_before", "requests_after"], [(1, 1, 0)]),
+    ],
+)
+def test_a_file_of_requests_that_lands_four_days_late_counts_once(spark, tmp_path, stream, columns, expected):
+    landing = Landing(spark, tmp_path, stream)
+    landing.deliver(ad_requests=[ad_request(1, 100, 0.002)], unit_updates=[edit(1, 24, bid_floors=[])])
+    for _ in range(2):
+        job = landing.deliver(ad_requests=[ad_request(2, 0, 0.001)])
+    assert rows_of(job.result(), *columns) == expected
+
+
+@pytest.mark.parametrize("stream", ["no_fill_alerts", "price_jump_alerts", "feed_outages"])
+def test_what_lands_four_days_out_of_order_reaches_a_side_table(spark, tmp_path, stream):
+    landing = Landing(spark, tmp_path, stream, tenants=[tenant()])
+    for hour in (100, 0):
+        priced = snapshot(hour, [record("de", *[0.001] * 9)])
+        job = landing.deliver(ad_requests=[ad_request(hour, hour, None)], store_objects=[priced])
+    assert rows_of(job.late.read(), "started_at" if stream == "no_fill_alerts" else "last_modified") == [(at(0),)]
+
+
+@pytest.mark.parametrize("stream", ["update_impact", "no_fill_alerts"])
+def test_a_small_batch_after_large_ones_writes_little(spark, tmp_path, stream):
+    def rows_stored():
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("*.parquet"))
+
+    landing = Landing(spark, tmp_path, stream)
+    for day in range(3):
+        numbers = range(6000 * day, 6000 * (day + 1))
+        requests = [ad_request(number, number / 250, None, ad_unit_id=f"u{number % 500}") for number in numbers]
+        edits = [edit(number, number / 250, f"u{number % 500}", bid_floors=[]) for number in numbers[::7]]
+        landing.deliver(ad_requests=requests, unit_updates=edits)
+    before = rows_stored()
+    landing.deliver(ad_requests=[ad_request(20_000 + number, 72, 0.001) for number in range(10)])
+    assert 0 < rows_stored() - before <= 30
