@@ -1,9 +1,13 @@
 -- uses: floor_change_plan, eligible_units
-WITH limited AS (
-    SELECT *, printf('%.2f', CASE WHEN old_cpm > 0 AND old_cpm <= 500
-                                  THEN least(greatest(new_cpm, old_cpm / 2), old_cpm * 2) ELSE new_cpm END) AS cpm
+WITH moves AS (
+    SELECT *, CASE WHEN old_cpm BETWEEN 0.01 AND 500 THEN old_cpm::DECIMAL(20, 12) END AS present
     FROM floor_change_plan JOIN eligible_units USING (tenant_id, unit_idx, ad_unit_id)
-    WHERE new_cpm IS NOT NULL
+), limited AS (
+    SELECT *, printf('%.2f', if(present IS NULL, least(new_cpm, 1),
+                                least(greatest(coalesce(new_cpm, old_cpm), ceil(present * 50) / 100),
+                                      floor(present * 200) / 100))) AS cpm
+    FROM moves
+    WHERE new_cpm IS NOT NULL OR present IS NOT NULL
 ), entries AS (
     SELECT tenant_id, unit_idx, cpm, ad_unit_id, ad_unit_name,
            upper(replace(min(country), 'ß', 'SS')) AS country_group_name, list(country ORDER BY country) AS countries

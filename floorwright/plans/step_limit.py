@@ -16,6 +16,10 @@ from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.workspace import materialize, new_folder
 
 MAX_FACTOR = 2.0
+MAX_FIRST_FLOOR = 1.0
+
+# Beyond these decimals, a number of cents holds only the error of binary arithmetic.
+_EXACT_DECIMALS = 9
 
 _UNIT = ["tenant_id", "unit_idx", "unit_pos", "ad_unit_id", "ad_unit_name"]
 
@@ -31,13 +35,24 @@ def step_limited_floor_update(
 
 
 def limit_moves(
-    configurations: DataFrame, units: DataFrame, max_factor: float = MAX_FACTOR, rules: FloorRules = STANDARD_RULES
+    configurations: DataFrame,
+    units: DataFrame,
+    max_factor: float = MAX_FACTOR,
+    max_first_floor: float = MAX_FIRST_FLOOR,
+    rules: FloorRules = STANDARD_RULES,
 ) -> DataFrame:
-    """``configurations`` with each country's floor within ``max_factor`` of its present one, regrouped by price.
+    """``configurations`` with each country's floor, as it is sent, within ``max_factor`` of its present one.
 
-    A present floor that is missing, not above 0 or above the cap sets no limit. Entries are ordered by group name.
+    A present floor counts if it is at least a cent and at most the cap; it stays if the file doesn't price its country.
+    A country without one starts at ``max_first_floor`` at most. Entries are regrouped by price and ordered by name.
     """
     old, new = F.col("old_cpm"), F.col("new_cpm")
-    price = F.when((old > 0) & (old <= rules.cap), clamp(new, old / max_factor, old * max_factor)).otherwise(new)
-    floors = floor_moves(configurations, units).where(new.isNotNull()).withColumn("price", price)
+    # The bounds are whole cents, rounded inward, so that rounding the floor can't take it past them.
+    low, high = (
+        inward(F.round(old * 100 * factor, _EXACT_DECIMALS)) / 100
+        for inward, factor in ((F.ceil, 1 / max_factor), (F.floor, max_factor))
+    )
+    price = F.when(old.between(0.01, rules.cap), clamp(F.coalesce(new, old), low, high))
+    price = price.when(new.isNotNull(), F.least(new, F.lit(max_first_floor)))
+    floors = floor_moves(configurations, units).withColumn("price", price).dropna(subset="price")
     return group_by_price(floors, _UNIT).groupBy(_UNIT).agg(F.sort_array(F.collect_list("entry")).alias("bid_floors"))

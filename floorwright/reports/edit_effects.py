@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwright.functions.floor_lists import differing_floors
 from floorwright.operators.as_of import join_as_of, with_valid_to
 from floorwright.operators.edits import brings_own_copy, distinct_edits, unit_versions, write_of
 from floorwright.operators.floors import floor_rows
 from floorwright.operators.requests import each_once, is_paid, lower_country, sold_below
 from floorwright.operators.skew import HotKeys, salted_join
+from floorwright.operators.sliced_window import SlicedWindow, max_before, min_after
 from floorwright.operators.units import current_units, known_ids
 from floorwright.schemas import SETTINGS
 from floorwright.sources.inputs import Inputs
@@ -20,9 +22,10 @@ def floor_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     Test groups of experiments run on other floors and are left out.
     """
     inputs = Inputs(spark, data_dir)
-    exported = current_units(inputs.units, "bid_floors").withColumnRenamed("id", "ad_unit_id")
+    hot = HotKeys.of(inputs.updates, ["ad_unit_id"])
+    versions = with_valid_to(_floor_versions(inputs.units, inputs.updates), ["ad_unit_id"], "update_id", hot=hot)
     return (
-        _beside_floors(inputs, _floor_edits(inputs.updates).unionByName(exported, allowMissingColumns=True))
+        _beside_floors(inputs, materialize(floor_rows(versions, "valid_from", "valid_to")))
         .groupBy("ad_unit_id")
         .agg(
             F.count("*").alias("requests"),
@@ -37,17 +40,28 @@ def floor_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 def floor_adoption_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long devices take to apply each edit's floors, which limits how often floors are worth changing.
 
-    An edit's ``requests`` are those outside test groups, in the countries that it prices, while its floors stand.
+    There is one row per edit that writes a known unit's floors. Its ``requests`` are those outside test groups, while
+    its floors stand, in its ``changed_countries``: elsewhere a device with the old list would seem up to date.
     The delays run from the edit to the first that ``complied`` and to the last that didn't.
     """
     inputs = Inputs(spark, data_dir)
     of_known_units = salted_join(inputs.updates, known_ids(inputs.units), ["ad_unit_id"], "semi", spread_by="update_id")
-    edits = _floor_edits(of_known_units).withColumn("edited_at", F.col("valid_from"))
+    in_time = SlicedWindow(["ad_unit_id"], ["valid_from", "update_id"], HotKeys.of(inputs.updates, ["ad_unit_id"]))
+    versions = in_time.add(
+        _floor_versions(inputs.units, of_known_units),
+        valid_to=min_after(F.col("valid_from")),
+        previous=max_before(F.struct("valid_from", "update_id", "bid_floors")),
+    )
+    changes = differing_floors(F.col("previous.bid_floors"), F.col("bid_floors")).alias("changes")
+    edit = ["update_id", "ad_unit_id", "valid_from", "valid_to"]
+    edits = materialize(versions.dropna(subset="update_id").select(*edit, changes))
+    floors = edits.select(*edit, F.explode("changes").alias("country", "change")).select(
+        *edit, "country", F.col("change.new_cpm").alias("cpm"), F.col("valid_from").alias("edited_at")
+    )
     delay = (F.col("requested_at") - F.col("edited_at")).cast("bigint")
-    return (
-        _beside_floors(inputs, edits, "update_id", "edited_at")
-        .dropna(subset="cpm")
-        .groupBy("update_id", "ad_unit_id")
+    uptake = (
+        _beside_floors(inputs, floors)
+        .groupBy("update_id")
         .agg(
             F.count("*").alias("requests"),
             F.count_if(_complies()).alias("complied"),
@@ -55,6 +69,8 @@ def floor_adoption_delay(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(~_complies(), delay)).alias("seconds_to_last_miss"),
         )
     )
+    counted = edits.select("update_id", "ad_unit_id", F.size("changes").alias("changed_countries"))
+    return counted.join(uptake, "update_id", "left").fillna(0, ["requests", "complied"])
 
 
 def lost_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +94,17 @@ def lost_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _floor_edits(updates: DataFrame) -> DataFrame:
+def _floor_versions(units: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each unit's exported ``bid_floors``, and those that each edit wrote with its ``valid_from`` and ``update_id``."""
+    exported = current_units(units, "bid_floors").withColumnRenamed("id", "ad_unit_id")
     writes = updates.select("ad_unit_id", write_of("bid_floors").alias("write")).dropna()
     edits = distinct_edits(writes.select("ad_unit_id", "write.*"))
-    return edits.withColumnsRenamed({"requested_at": "valid_from", "value": "bid_floors"})
+    edited = edits.withColumnsRenamed({"requested_at": "valid_from", "value": "bid_floors"})
+    return edited.unionByName(exported, allowMissingColumns=True)
 
 
-def _beside_floors(inputs: Inputs, versions: DataFrame, *kept: str) -> DataFrame:
-    """Each request outside a test group, with the ``cpm`` and ``kept`` columns of the floor that was in force."""
-    intervals = with_valid_to(versions, ["ad_unit_id"], "update_id", hot=HotKeys.of(inputs.updates, ["ad_unit_id"]))
-    floors = materialize(floor_rows(intervals, "valid_from", "valid_to", *kept))
+def _beside_floors(inputs: Inputs, floors: DataFrame) -> DataFrame:
+    """Each request outside a test group, with the columns of the floor that was in force for its unit and country."""
     regular = inputs.requests.where(F.col("ad_unit_id").isNotNull() & ~F.col("test_group").eqNullSafe("test"))
     requests = each_once(regular, "ad_unit_id", "requested_at", lower_country(), "floor_cpm", "revenue")
     return join_as_of(requests, floors, ["ad_unit_id", "country"], HotKeys.of(regular, ["ad_unit_id"]))

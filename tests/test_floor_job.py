@@ -7,6 +7,8 @@ import pytest
 from floorwright.operators.floors import merge_floors, update_payloads
 from floorwright.plans.floor_run import FloorRun, TenantRunError
 from floorwright.plans.floor_update import update_from_folder
+from floorwright.plans.step_limit import step_limited_floor_update
+from floorwright.reports.floor_lists import floor_change_plan
 from floorwright.rules import STANDARD_RULES, FloorRules
 from floorwright.sinks.tables import Table
 from tests.compare import rows_of
@@ -166,3 +168,13 @@ def test_units_may_come_as_the_arrays_that_the_service_returns(spark, tmp_path):
     configurations = update_from_folder(root, str(tmp_path / "out"), tenants)
     assert rows_of(configurations, "unit_idx", "ad_unit_id", "bid_floors.cpm") == [(0, "z", ["1.00"]), (1, "u2", ["2.00"])]
     assert rows_of(Table(spark, str(tmp_path / "out/rejected_listings")).read(), "customer_id") == [(2,)]
+
+
+def test_no_floor_of_the_sample_is_sent_at_less_than_half_or_more_than_twice_its_present_one(spark, sample_dir):
+    entries = rows_of(step_limited_floor_update(spark, sample_dir), "tenant_id", "unit_idx", "countries", "cpm")
+    sent = {(sender, index, name): float(cpm) for sender, index, countries, cpm in entries for name in countries}
+    for *floor, old in rows_of(floor_change_plan(spark, sample_dir), "tenant_id", "unit_idx", "country", "old_cpm"):
+        if old is not None and 0.01 <= old <= 500:
+            assert old / 2 <= sent[*floor] <= 2 * old
+        else:
+            assert sent.get(tuple(floor), 0) <= 1
