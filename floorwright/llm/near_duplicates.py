@@ -1,12 +1,11 @@
 """Grouping documents whose word shingles are nearly the same.
 
-Documents with equal shingle sets become one *node*. Nodes meet in the buckets of banded MinHash signatures, where
-they are compared with a few centres, as stars, and never all with all. Every link is confirmed on the full sets.
+Documents with equal shingle sets become one *node*. Nodes meet in the buckets of banded MinHash signatures. Each
+bucket has its most typical member as centre, and each node is compared with the best of its centres, so a group of near
+copies of any size costs one comparison per member. Every link is confirmed on the full sets.
 
-A single star would lose the links between members that both differ from its centre. So a bucket stays open while it
-spans several components, and gets further centres from outside its largest one, each compared only with members of
-other components. The result is that of confirming every pair in every bucket, while a group of copies of any size
-costs about one comparison per member.
+Stars alone would lose the links between members that both differ from their centre. So the members of a bucket that
+still spans several components are searched exactly; see `missed_links`.
 """
 
 from dataclasses import dataclass
@@ -14,17 +13,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwright.llm.batches import Texts, list_array, struct_array
 from floorwright.llm.minhash import Banding, ShingleSets
+from floorwright.llm.missed_links import add_missed_links, beside_buckets, confirmed_links, with_roots
 from floorwright.llm.stages import store
 from floorwright.operators.components import connected_components
 from floorwright.operators.skew import HotKeys, salted_join
-
-# By this factor the centres of an open bucket grow from one pass to the next.
-_CENTRE_GROWTH = 16
+from floorwright.operators.sliced_window import SlicedWindow, group_total
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -40,12 +38,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000))
-    sketches = store(similarity.sketches(texts))
-    linkable = sketches.where("set_key IS NOT NULL")
-    nodes = linkable.groupBy("set_key").agg(F.min("doc_id").alias("node"))
+    shingling = _Shingling(shingle_words)
+    sketches = store(shingling.sketches(texts, Banding.for_threshold(threshold)))
+    nodes = store(sketches.dropna(subset="set_key").groupBy("set_key").agg(F.min("doc_id").alias("node")))
     rows = store(salted_join(sketches, nodes, ["set_key"], "left", spread_by="doc_id"))
-    roots = _components(rows, texts, similarity)
+    roots = _components(rows, texts, shingling, Fraction(threshold).limit_denominator(10_000))
     placed = salted_join(rows.select("doc_id", "n_shingles", "node"), roots, ["node"], "left", spread_by="doc_id")
     component = F.coalesce("root", "node", "doc_id")
     return placed.select(
@@ -61,13 +58,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 @dataclass(frozen=True)
-class _Similarity:
+class _Shingling:
     shingle_words: int
-    threshold: Fraction
 
-    def sketches(self, texts: DataFrame) -> DataFrame:
+    def sketches(self, texts: DataFrame, banding: Banding) -> DataFrame:
         """Each row's ``n_shingles`` and ``buckets``, and a ``set_key`` that is null if it can't be linked."""
-        banding = Banding.for_threshold(float(self.threshold))
 
         def sketch_portion(portion: Texts) -> pa.Array:
             sets = ShingleSets.of(portion, self.shingle_words)
@@ -93,102 +88,30 @@ class _Similarity:
         def shingle(column: pa.Array) -> pa.Array:
             return Texts.of(column).map_portions(shingle_portion)
 
-        wanted = texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        wanted = texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").distinct()
         return wanted.select(F.col("doc_id").alias("node"), shingle("text").alias("set")).select("node", "set.*")
 
-    def reached(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets of these sizes are near duplicates if they have ``common`` shingles in common."""
-        part, whole = self.threshold.as_integer_ratio()
-        return common.cast("long") * (whole + part) >= (size.cast("long") + other_size) * part
-
 
-def _components(rows: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+def _components(rows: DataFrame, texts: DataFrame, shingling: _Shingling, threshold: Fraction) -> DataFrame:
     """``node`` and ``root`` for every node that is linked with a lesser one."""
     entries = rows.where("doc_id = node").select("node", F.explode("buckets").alias("bucket"))
     hot = HotKeys.of(entries, ["bucket"])
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    members = store(salted_join(entries, shared.where("centre < last"), ["bucket"], spread_by="node", hot=hot))
-    first_stars = store(members.groupBy("node").agg(F.min("centre").alias("centre")))
-    sets = store(similarity.full_sets(texts, first_stars).dropDuplicates(["node", "set_key"]))
-    links = _confirmed(first_stars.where("centre < node"), sets, similarity)
+    sized = SlicedWindow(["bucket"], ["node"], hot).add(entries, size=group_total(F.lit(1))).where("size > 1")
+    # The closer a text is to what a group has in common, the more of the group it meets in its buckets.
+    members = store(sized.withColumn("company", F.sum(F.col("size") - 1).over(Window.partitionBy("node"))))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("company", F.bitwise_not("node"), "node")).alias("best"))
+    offered = beside_buckets(members, centres, hot)
+    stars = store(offered.groupBy("node").agg(F.max("best")["node"].alias("centre")))
+    sets = store(shingling.full_sets(texts, stars))
+    links = confirmed_links(stars.where("node != centre"), sets, threshold)
     roots = connected_components(links.union(_links_within_ids(rows)))
 
-    members = store(_in_open_buckets(_with_roots(members.select("bucket", "node"), roots), hot))
-    if members.isEmpty():
-        return roots
-    members = members.drop("root").join(_overlap_bounds(sets.join(members.select("node"), "node", "left_semi")), "node")
-    centres = _CENTRE_GROWTH
-    while not (members := store(_choose_centres(_with_roots(members, roots), centres, similarity, hot))).isEmpty():
-        links = store(_confirmed(store(_star_edges(members, similarity, hot)), sets, similarity))
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots.select("node", "root")))
-        members, centres = members.where(~F.col("is_centre")).drop("root", "is_centre"), centres * _CENTRE_GROWTH
-    return roots
+    spans = with_roots(members, roots).groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_open"))
+    unsettled = beside_buckets(members, spans.where("is_open"), hot).select("node").distinct()
+    return add_missed_links(roots, store(sets.join(store(unsettled), "node", "left_semi")), threshold)
 
 
 def _links_within_ids(rows: DataFrame) -> DataFrame:
     """Links between the nodes of different texts that have the same id."""
     nodes = rows.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
     return nodes.select(F.explode("nodes").alias("high"), F.array_min("nodes").alias("low")).where("high > low")
-
-
-def _confirmed(edges: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The edges from ``node`` to ``centre`` that hold on the full sets, as links from ``high`` to ``low``."""
-    spokes = edges.join(sets.select("node", "shingles"), "node")
-    hubs = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    both = salted_join(spokes, hubs, ["centre"], spread_by="node", hot=HotKeys.of(edges, ["centre"]))
-    common = F.size(F.array_intersect("shingles", "centre_shingles"))
-    holding = both.where(similarity.reached(common, F.size("shingles"), F.size("centre_shingles")))
-    return holding.select(F.greatest("node", "centre").alias("high"), F.least("node", "centre").alias("low"))
-
-
-def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _per_bucket(members: DataFrame, summary: DataFrame, hot: HotKeys) -> DataFrame:
-    return salted_join(members, summary, ["bucket"], spread_by="node", hot=hot)
-
-
-def _in_open_buckets(members: DataFrame, hot: HotKeys) -> DataFrame:
-    spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_open"))
-    return _per_bucket(members, spans.where("is_open").select("bucket"), hot)
-
-
-def _overlap_bounds(sets: DataFrame) -> DataFrame:
-    """Each node's ``size``, and how many of its shingles are ``shared`` with any other of these nodes.
-
-    No pair has more in common than that. This settles, without a comparison, the many documents that meet in a bucket
-    only for some boilerplate, or that were each changed in their own way. A node with several texts gets the most
-    lenient of their figures.
-    """
-    text = F.xxhash64("set_key").alias("text")
-    holders = sets.select(text, F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.min("text").alias("text"), F.count("*").alias("holders")).where("holders = 1")
-    counted = sets.select("node", text, F.size("shingles").alias("size")).join(alone.groupBy("text").count(), "text", "left")
-    shared = F.col("size") - F.coalesce("count", F.lit(0))
-    return store(counted.groupBy("node").agg(F.min("size").alias("size"), F.max(shared).alias("shared")))
-
-
-def _choose_centres(members: DataFrame, centres: int, similarity: _Similarity, hot: HotKeys) -> DataFrame:
-    """The members that may still gain a link. About ``centres`` per bucket, none in its largest component, are marked."""
-    size, shared = F.col("size"), F.col("shared")
-    best_partners = members.groupBy("bucket").agg(F.min(F.greatest(size - shared, F.lit(0))).alias("least_unshared"))
-    hopeful = similarity.reached(shared, size, shared + F.col("least_unshared"))
-    members = store(_per_bucket(members, best_partners, hot).where(hopeful).drop("least_unshared"))
-    components = members.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = F.max(F.struct("count", "root"))
-    outsiders = (F.sum("count") - largest["count"]).alias("outsiders")
-    open_buckets = components.agg(largest["root"].alias("largest"), outsiders).where("outsiders > 0")
-    is_drawn = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("outsiders")) < centres
-    is_centre = ((F.col("root") != F.col("largest")) & is_drawn).alias("is_centre")
-    return _per_bucket(members, open_buckets, hot).select(*members.columns, is_centre)
-
-
-def _star_edges(members: DataFrame, similarity: _Similarity, hot: HotKeys) -> DataFrame:
-    """Edges from each centre to those members of its bucket that are in other components and could reach it."""
-    described = (F.col(name).alias(f"centre_{name}") for name in ("root", "size", "shared"))
-    centres = members.where("is_centre").select("bucket", F.col("node").alias("centre"), *described)
-    could_reach = similarity.reached(F.least("shared", "centre_shared"), F.col("size"), F.col("centre_size"))
-    edges = _per_bucket(members, centres, hot).where((F.col("root") != F.col("centre_root")) & could_reach)
-    return edges.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()

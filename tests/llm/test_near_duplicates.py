@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from floorwright.llm import near_duplicates
+from floorwright.llm import missed_links, near_duplicates
 from floorwright.llm.batches import Texts
 from floorwright.llm.minhash import Banding, ShingleSets
 from floorwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -70,13 +70,14 @@ def test_a_similarity_right_at_the_threshold_links(spark):
 
 
 def test_large_groups_cost_few_comparisons_per_member(spark, monkeypatch):
-    rng, compared, confirm = random.Random(5), [], near_duplicates._confirmed
+    rng, compared, confirm = random.Random(5), [], missed_links.confirmed_links
 
     def counting(edges, *rest):
         compared.append(edges.count())
         return confirm(edges, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    for module in (near_duplicates, missed_links):
+        monkeypatch.setattr(module, "confirmed_links", counting)
     original, boilerplate = prose(rng, 300), prose(rng, 80)
     texts = [edited(rng, original, 2) for _ in range(500)] + [f"{boilerplate} {prose(rng, 25)}" for _ in range(500)]
     assert drop_near_duplicates(documents(spark, list(enumerate(texts)))).count() == 501
