@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models. Nothing else in the library depends on this package.
 
-The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and treat it alike:
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - Every input row comes back, repeated rows included, with the operator's columns added. An empty table gives an empty
   table with those columns.

@@ -102,13 +102,14 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The ``text`` and ``label`` of the examples. They are chosen by size and hash, so that no text is shuffled."""
-    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"))
+    draw = F.xxhash64(F.lit(training.seed), "doc_id", "text")
+    texts = docs.select("doc_id", whole_text().alias("text"), draw.alias("draw"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
     valid = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).distinct()
     fitting = sizes.where(F.col("n_bytes") <= training.max_bytes).distinct().join(valid, "doc_id")
     first = fitting.orderBy("draw", "label").limit(training.max_examples).toArrow()
     chosen = first.filter(np.cumsum(first["n_bytes"].to_numpy()) <= training.max_bytes).select(["draw", "label"])
-    examples = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "draw").select("draw", "label", "text")
+    examples = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "draw")
     return examples.distinct().toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
@@ -160,7 +161,8 @@ class _Features:
         for start, end in zip(self._offsets, self._offsets[1:]):
             words = self._words[start:end]
             subwords = by_word[expand_ranges(bounds[words], bounds[words + 1])]
-            buckets, counts = np.unique(np.r_[subwords, self._pair_buckets[start:end], _TEXT_BUCKET], return_counts=True)
+            features = np.concatenate((subwords, self._pair_buckets[start:end], [_TEXT_BUCKET]))
+            buckets, counts = np.unique(features, return_counts=True)
             yield buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
 

@@ -9,7 +9,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from floorwright.llm.batches import Texts, Words, expand_ranges, gram_hashes, offsets_of, owners_of, run_bounds, scramble
+from floorwright.llm.batches import (
+    Texts,
+    Words,
+    expand_ranges,
+    gram_hashes,
+    offsets_of,
+    owners_of,
+    run_bounds,
+    scramble,
+)
 
 
 @dataclass(frozen=True)

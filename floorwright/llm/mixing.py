@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorwright.llm.columns import pack, unpack, whole_text, words_of
@@ -110,11 +110,12 @@ def _furthest(holds: Callable[[float], bool], start: float, goal: float) -> floa
 
 
 def _source_budgets(counts: DataFrame, target: MixTarget) -> DataFrame:
-    """Per source with tokens: ``source_tokens``, ``source_weight``, its ``budget`` in tokens and its number of ``blocks``.
+    """Per source with tokens: ``source_tokens``, ``source_weight``, a ``budget`` of tokens and ``blocks``.
 
     With about as many blocks as a block has documents, neither list is ever long: 100,000 for ten billion documents.
     """
-    totals = counts.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
+    blocks = F.ceil(F.sqrt(F.count("*")))
+    totals = counts.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), blocks.alias("blocks"))
     totals = store(totals.where("source_tokens > 0"))
     # However many sources there are, n tokens leave room for at most sqrt(2n) different sizes.
     sizes = totals.groupBy("source_tokens").count().toArrow()
@@ -126,14 +127,15 @@ def _source_budgets(counts: DataFrame, target: MixTarget) -> DataFrame:
 
 
 def _block_visits(members: DataFrame, seed: int) -> DataFrame:
-    """Per block that is reached, its ``visits``: each ``epoch``, and the source's tokens drawn before ``block_start``."""
+    """Per block that is reached, its ``visits``: the ``epoch``, and as ``block_start`` the tokens drawn before."""
     blocks = members.groupBy("source", "source_tokens", "budget", "block").agg(F.sum("n_tokens").alias("n_tokens"))
     passes = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int(budget div source_tokens)"))))
-    permuted = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block")
-    starts = passes.withColumn("block_start", F.col("epoch") * F.col("source_tokens") + _sum_before("n_tokens", permuted))
+    lot = F.xxhash64(F.lit(seed), "source", "epoch", "block")
+    earlier = _sum_before("n_tokens", Window.partitionBy("source", "epoch").orderBy(lot, "block"))
+    starts = passes.withColumn("block_start", F.col("epoch") * F.col("source_tokens") + earlier)
     reached = starts.where("block_start <= budget").groupBy("source", "block")
     return reached.agg(F.collect_list(F.struct("epoch", "block_start")).alias("visits"))
 
 
-def _sum_before(name: str, order: Window) -> Column:
+def _sum_before(name: str, order: WindowSpec) -> Column:
     return F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)

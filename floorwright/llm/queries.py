@@ -57,7 +57,7 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def checked_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``n_tokens`` in place of the text, and whether the ``round_trip`` gives it back."""
+    """``docs`` with ``token_ids`` and ``n_tokens`` for the text, and whether the ``round_trip`` gives it back."""
     model = load_model(model_path)
     round_trip = decoded(F.col("token_ids"), model) == whole_text()
     return encode_documents(docs, model).withColumn("round_trip", round_trip).drop("text")
@@ -80,5 +80,6 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to runs of 50 bytes in earlier documents, with a digest of the bytes that stay."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
-    n_spans, digest = F.size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"), "removed_spans")
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "removed_spans")

@@ -89,7 +89,7 @@ def plan_shards(docs: DataFrame, max_bytes: int, previous: ShardDirectory = Shar
         if len(settled) + sum(1 + shard.n_bytes // max_bytes for shard in pending) > MAX_SHARDS:
             raise ValueError(f"Shards of {max_bytes} bytes would be more than {MAX_SHARDS}; allow larger ones")
         cells = _measure(weights, settled, pending, max_bytes)
-        outcomes = [outcome for shard in pending for outcome in _split(shard.bits, cells.get(shard.bits, []), max_bytes)]
+        outcomes = [found for shard in pending for found in _split(shard.bits, cells.get(shard.bits, []), max_bytes)]
         settled += [shard for shard, is_settled in outcomes if is_settled]
         pending = [shard for shard, is_settled in outcomes if not is_settled]
     return ShardDirectory(tuple(sorted(settled)))
@@ -133,12 +133,13 @@ def _size() -> Column:
 
 
 def _measure(weights: DataFrame, settled: list[Shard], pending: list[Shard], max_bytes: int) -> dict[str, list[_Cell]]:
-    """The cells of each pending shard. They are fine enough for one pass to decide all the splits that it should need."""
-    depths = {shard: min(_HASH_BITS, len(shard.bits) + (shard.n_bytes // max_bytes).bit_length() + 1) for shard in pending}
+    """The cells of each pending shard. They are fine enough to decide all the splits that it should need."""
+    depths = {
+        shard: min(_HASH_BITS, len(shard.bits) + (shard.n_bytes // max_bytes).bit_length() + 1) for shard in pending
+    }
     shards = sorted(settled + pending)
-    found = ShardDirectory(tuple(shards)).look_up(
-        weights.sparkSession, F.col("hash"), number=list(range(len(shards))), depth=[depths.get(shard, 0) for shard in shards]
-    )
+    per_shard = {"number": list(range(len(shards))), "depth": [depths.get(shard, 0) for shard in shards]}
+    found = ShardDirectory(tuple(shards)).look_up(weights.sparkSession, F.col("hash"), **per_shard)
     rows = weights.select("*", found.alias("found")).select("hash", "n_bytes", "found.*")
     prefix = F.expr(f"shiftright(hash, {_HASH_BITS} - int(depth))").alias("prefix")
     sums = rows.groupBy("number", "depth", prefix).agg(F.sum("n_bytes"), F.min("hash") < F.max("hash"))

@@ -94,7 +94,7 @@ def judge_urls(pages: DataFrame, policy: UrlPolicy = UrlPolicy()) -> DataFrame:
     the ``verdict``, and the evidence: ``strict_hits``, ``soft_hits`` and ``soft_weight``.
 
     Terms are sought in the whole address, percent-decoded and in any case. A term counts only between non-letters, so
-    ``essex`` doesn't hold ``sex``, and counts once however often it occurs. A space in a term stands for any non-letters.
+    ``essex`` doesn't hold ``sex``, and only once per address. A space in a term stands for any non-letters.
 
     An address that is null or has no ``://`` has an empty host and path, and a null or empty one is allowed. Rows are
     judged each on their own, so repeated rows get the same result.
@@ -154,5 +154,5 @@ def _lower_ascii(text: str) -> str:
 
 
 def _between_spaces(text: str) -> str:
-    """The runs of letters with one space around each, so that the automaton checks a term's boundaries as it matches."""
+    """The runs of letters with one space around each, so that matching a term also checks its boundaries."""
     return _NOT_LETTERS.sub(" ", f" {text.lower()} ")

@@ -82,7 +82,7 @@ class Segmenter:
         return 0.0, _NO_PIECE, len(path) - 1, context
 
     def _step(self, extended: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """For a context and one more character, the next context and the id and length of each piece that ends there."""
+        """For a context plus a character: the next context, and the id and length of each piece that ends there."""
         ends = [extended[start:] for start in range(len(extended) + 1)]
         context = next(end for end in ends if end in self._beginnings)
         return context, tuple((self._ids[end], len(end)) for end in ends if end in self._ids)

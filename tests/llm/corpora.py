@@ -30,7 +30,9 @@ def prose(rng: random.Random, n_words: int) -> str:
     """Lines of invented words, a third of them from a few common ones."""
 
     def word() -> str:
-        return rng.choice(_COMMON_WORDS) if rng.random() < 0.35 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        if rng.random() < 0.35:
+            return rng.choice(_COMMON_WORDS)
+        return "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
 
     return "".join(word() + rng.choices([" ", ", ", ".\n"], [30, 2, 1])[0] for _ in range(n_words)).rstrip()
 
@@ -64,7 +66,9 @@ def repetitive_texts(seed: int, count: int = 120) -> list[tuple[int, str]]:
     return list(zip(rng.sample(range(5000), count), texts))
 
 
-def documents(spark: SparkSession, texts: list[tuple], lang: str | None = "xx", source: str | None = "web") -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list[tuple], lang: str | None = "xx", source: str | None = "web"
+) -> DataFrame:
     """A documents table from pairs of id and text."""
     rows = [(doc_id, text, lang, source, None if text is None else len(text)) for doc_id, text in texts]
     return spark.createDataFrame(rows, DOCUMENTS)

@@ -69,7 +69,8 @@ def test_each_shard_is_written_as_one_file(spark, tmp_path):
 
 
 def test_the_sample_is_dealt_out_whole(spark, sample_dir):
-    loads = shard_assignments(spark, sample_dir, max_bytes=100_000).groupBy("shard").agg({"n_bytes": "sum", "*": "count"})
+    assigned = shard_assignments(spark, sample_dir, max_bytes=100_000)
+    loads = assigned.groupBy("shard").agg({"n_bytes": "sum", "*": "count"})
     sizes, counts = zip(*rows_of(loads, "sum(n_bytes)", "count(1)"))
     assert max(sizes) <= 100_000
     assert sum(counts) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
