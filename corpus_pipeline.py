@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Rows without words or id stay, as do a kept id's repeats."""
+    """Keep the first document of each group of near copies, repeats and all. Rows without words or id stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones: a document has one row per draw. A null source is one source."""
-    return mix_sources(pack(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))).select(f"{ROW}.*")
+    packed = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
+    return mix_sources(packed).select(f"{ROW}.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
