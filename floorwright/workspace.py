@@ -16,6 +16,7 @@ from floorwright.filesystems import hadoop_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+_scratch_roots: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +37,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A `new_folder` that is removed when the surrounding `scratch_scope` ends, if there is one."""
-    folder = new_folder(spark, "scratch")
+    """An unused path that is removed when the surrounding `scratch_scope` ends, or else with the application."""
+    folder = f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     _scratch_folders.get([]).append(folder)
     return folder
 
@@ -81,3 +82,14 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    """This process's own folder below ``shared``, made on first use."""
+    if shared not in _scratch_roots:
+        root = new_folder(spark, "scratch")
+        system, path = hadoop_path(spark, root)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        _scratch_roots[shared] = root
+    return _scratch_roots[shared]
