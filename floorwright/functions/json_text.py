@@ -1,8 +1,8 @@
 """Strict reading and faithful writing of JSON text.
 
-Read as text, Spark's parser respells numbers and can't tell the string ``"true"`` from the value ``true``. So where that
-matters a document is *tagged* first: every string, names too, gets an ``s`` in front, and every number gets quotes.
-The first character of a value that was read as text then tells its kind.
+Read as text, Spark's parser respells numbers and can't tell the string ``"true"`` from the value ``true``. So where
+that matters a document is *tagged* first: every string, names too, gets an ``s`` in front, and every number gets
+quotes. The first character of a value that was read as text then tells its kind.
 """
 
 from collections.abc import Sequence
@@ -73,7 +73,8 @@ def without_members(document: Column, names: Sequence[str]) -> Column:
 
     def written(member: Column) -> Column:
         value = member["value"]
-        return F.concat(quoted(member["key"]), F.lit(":"), F.when(value.rlike(r"\A[{\[tf]"), value).otherwise(quoted(value)))
+        is_bare = value.rlike(r"\A[{\[tf]")
+        return F.concat(quoted(member["key"]), F.lit(":"), F.when(is_bare, value).otherwise(quoted(value)))
 
     members = F.map_entries(F.from_json(_tagged(document), "map<string, string>"))
     others = F.filter(members, lambda member: ~member["key"].isin([f"s{name}" for name in names]))

@@ -91,12 +91,13 @@ def _starts(bids: DataFrame, floors: DataFrame) -> DataFrame:
         lambda band: F.struct((band["bound"] - F.col("mean")) / F.col("spread"), band["requests"] / F.col("observed")),
     )
     fit = F.arrow_udf(_solve_bands, _FIT)(standardized)
-    return bids.join(bands, MARKET, "left").withColumns({"censored": F.zeroifnull("censored"), "fit": fit}).drop("bands")
+    return bids.join(bands, MARKET, "left").fillna(0, "censored").withColumn("fit", fit).drop("bands")
 
 
 def _exact_step(markets: DataFrame, floors: DataFrame, hot: HotKeys) -> DataFrame:
     bound, weight = (F.ln("floor_cpm") - F.col("mean")) / F.col("spread"), F.col("requests") / F.col("observed")
-    derivatives = F.arrow_udf(_derivatives_of, "slope double, bend double")(F.col("fit.scale") * bound - F.col("fit.shift"))
+    z = F.col("fit.scale") * bound - F.col("fit.shift")
+    derivatives = F.arrow_udf(_derivatives_of, "slope double, bend double")(z)
     beside = salted_join(floors, markets, MARKET, spread_by="floor_cpm", hot=hot).withColumn("at", derivatives)
     sums = F.array(*(F.sum(weight * term) for term in _terms(bound, F.col("at.slope"), F.col("at.bend"))))
     summed = beside.groupBy(markets.columns).agg(sums.alias("sums"))
@@ -160,7 +161,8 @@ def _derivatives_of(z: pa.Array) -> pa.Array:
 
 
 def _step_from(scale: pa.Array, shift: pa.Array, sums: pa.Array) -> pa.Array:
-    return _as_fits(_newton_step(scale.to_numpy(), shift.to_numpy(), sums.flatten().to_numpy().reshape(len(sums), -1).T))
+    by_term = sums.flatten().to_numpy().reshape(len(sums), -1).T
+    return _as_fits(_newton_step(scale.to_numpy(), shift.to_numpy(), by_term))
 
 
 def _as_fits(fits: np.ndarray) -> pa.StructArray:

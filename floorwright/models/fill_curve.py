@@ -42,10 +42,11 @@ def fit_falling_fill(floors: DataFrame) -> DataFrame:
     point, start, end, peak = F.col("point"), F.col("start"), F.col("end"), F.col("peak")
     width, rise = end["x"] - start["x"], end["y"] - start["y"]
     height = (point["y"] - start["y"]) * width - (point["x"] - start["x"]) * rise
+    highest = F.max_by(point, F.struct(height, point))
     halves = {"start": F.when(point > peak, peak).otherwise(start), "end": F.when(point > peak, end).otherwise(peak)}
     settled = []
     while not settled or not rows.isEmpty():
-        peaks = rows.where(height > 0).groupBy(*MARKET, "start").agg(F.max_by(point, F.struct(height, point)).alias("peak"))
+        peaks = rows.where(height > 0).groupBy(*MARKET, "start").agg(highest.alias("peak"))
         judged = materialize(salted_join(rows, peaks, [*MARKET, "start"], "left", spread_by="floor_cpm", hot=hot))
         settled.append(judged.where(peak.isNull()))
         rows = judged.where(peak.isNotNull()).withColumns(halves).drop("peak")

@@ -54,9 +54,10 @@ class Listings:
         count = F.array_size("documents").cast("bigint")
         return cls(materialize(parsed.withColumns({"count": count, "body": F.when(count.isNull(), F.col("body"))})))
 
-    def complete(self) -> DataFrame:
-        """The ``customer_id`` and ``stage`` of each complete listing."""
-        return self._places.where("is_complete").select(_LISTING).distinct()
+    def covering(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The ``rows`` whose ``customer_id`` has a complete listing."""
+        accounts = self._places.where("is_complete").select("customer_id").distinct()
+        return salted_join(rows, accounts, ["customer_id"], "semi", spread_by=spread_by)
 
     def units(self) -> DataFrame:
         """The documents of complete listings that have an id, as rows of ``ad_units`` with their `ORIGINAL`.

@@ -71,13 +71,15 @@ def update_service(
     if isinstance(snapshots, str):
         require_outside(spark, snapshots, output)
     before = _list_units(service, tenants, BEFORE, output)
-    unlisted = salted_join(tenants, before.complete(), ["customer_id"], "anti", spread_by="tenant_id")
+    unlisted = tenants.join(before.covering(tenants, "tenant_id"), "tenant_id", "anti")
     if strict and not unlisted.isEmpty():
         raise TenantRunError(NO_LISTING, None)
     units = before.units()
-    run = (FloorRun.from_folder if isinstance(snapshots, str) else FloorRun.from_tables)(tenants, snapshots, units, rules)
+    start_run = FloorRun.from_folder if isinstance(snapshots, str) else FloorRun.from_tables
+    run = start_run(tenants, snapshots, units, rules)
     documents = materialize(update_payloads(run.prepare(output, strict), units, *_UNIT, ORIGINAL))
-    held = units.groupBy("customer_id", F.col("id").alias("ad_unit_id")).agg(F.min_by("bid_floors", "unit_pos").alias("held"))
+    first_listed = F.min_by("bid_floors", "unit_pos").alias("held")
+    held = units.groupBy("customer_id", F.col("id").alias("ad_unit_id")).agg(first_listed)
     payloads = salted_join(documents, held, _UNIT, spread_by=F.struct(*_PAYLOAD)).select(
         *_PAYLOAD,
         *_UNIT,
@@ -105,7 +107,7 @@ def deliver(
     failures = receipts.groupBy("tenant_id").agg(F.count_if(F.col("outcome") == FAILED).alias("failures"))
     finished = tenants.join(failures.where("failures = 0"), "tenant_id", "semi")
     after = _list_units(service, finished, AFTER, output)
-    audited = materialize(salted_join(finished, after.complete(), ["customer_id"], "semi", spread_by="tenant_id"))
+    audited = materialize(after.covering(finished, "tenant_id"))
 
     sent = receipts.join(payloads, _PAYLOAD)
     calls = sent.select("*", F.posexplode("replies").alias("earlier_attempts", "reply"))

@@ -113,7 +113,8 @@ def trailing_deciles(sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFram
     """Approximate deciles over the ``days`` calendar days up to each ``end_day`` that has a sketch."""
     trailing = Window.partitionBy(MARKET).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     merged = {"samples": F.sum("samples").over(trailing), "sketch": merged_sketch("sketch").over(trailing)}
-    return sketches.withColumns(merged).select(*MARKET, F.col("day").alias("end_day"), "samples", *sketch_deciles("sketch"))
+    summed = sketches.withColumns(merged).withColumnRenamed("day", "end_day")
+    return summed.select(*MARKET, "end_day", "samples", *sketch_deciles("sketch"))
 
 
 def _choose_bases(requests: DataFrame, min_samples: int) -> DataFrame:

@@ -9,7 +9,6 @@ from floorwright.operators.audit import audit_slots, audit_writers
 from floorwright.operators.edits import distinct_edits, unit_versions
 from floorwright.operators.rows import first_per_key
 from floorwright.operators.service_listings import AFTER, ORIGINAL, Listings, typed_unit
-from floorwright.operators.skew import salted_join
 from floorwright.operators.units import current_units, managed_units
 from floorwright.plans.floor_run import AUDIT_FOLDER, require_outside, write_audit_files
 from floorwright.rules import STANDARD_RULES, FloorRules
@@ -39,7 +38,7 @@ def audit_from_fresh_listing(spark: SparkSession, data_dir: str, output: str | N
     require_outside(spark, data_dir, output)
     inputs = Inputs(spark, data_dir)
     listings = _latest_listings(inputs)
-    tenants = materialize(salted_join(inputs.tenants, listings.complete(), ["customer_id"], "semi", spread_by="tenant_id"))
+    tenants = materialize(listings.covering(inputs.tenants, "tenant_id"))
     files = write_listed_audits(tenants, listings.units(), output)
     bodies = read_objects(files.where("written"), f"{output}/{AUDIT_FOLDER}").join(audit_writers(tenants), "obj_key")
     document = F.col("document")
@@ -63,13 +62,15 @@ def service_floor_reconciliation(spark: SparkSession, data_dir: str, output: str
     output = output or new_folder(spark, "reconciliation")
     inputs = Inputs(spark, data_dir)
     listings = _latest_listings(inputs)
-    current, edits = materialize_all(current_units(inputs.units, "customer_id", *SETTINGS), distinct_edits(inputs.updates))
+    current, edits = materialize_all(
+        current_units(inputs.units, "customer_id", *SETTINGS), distinct_edits(inputs.updates)
+    )
     meaning = floors_digest(F.col("bid_floors")).alias("meaning")
     versions = materialize(unit_versions(current, edits).select("id", "version_no", "bid_floors", meaning))
     expected = versions.groupBy("id").agg(
         F.max("version_no").alias("expected_version"), F.max_by("bid_floors", "version_no").alias("expected_floors")
     )
-    owners = salted_join(current.select(_UNIT), listings.complete(), ["customer_id"], "semi", spread_by="id")
+    owners = listings.covering(current.select(_UNIT), "id")
     matches = versions.groupBy("id", "meaning").agg(F.max("version_no").alias("match"))
     first = first_per_key(listings.units().select(*_UNIT, "doc_pos", "bid_floors", ORIGINAL), _UNIT, ["doc_pos"])
     listed = first.select(*_UNIT, ORIGINAL, meaning).join(matches, ["id", "meaning"], "left")
@@ -96,12 +97,15 @@ def service_floor_reconciliation(spark: SparkSession, data_dir: str, output: str
     return compared.drop("document")
 
 
-def write_listed_audits(tenants: DataFrame, units: DataFrame, output: str, rules: FloorRules = STANDARD_RULES) -> DataFrame:
+def write_listed_audits(
+    tenants: DataFrame, units: DataFrame, output: str, rules: FloorRules = STANDARD_RULES
+) -> DataFrame:
     """Write each tenant's eligible ``units`` exactly as they were listed, and return the files' keys.
 
     A tenant without any gets an empty array.
     """
-    slots = audit_slots(tenants, managed_units(tenants, units, rules=rules)).join(units.select("unit_pos", ORIGINAL), "unit_pos")
+    managed = managed_units(tenants, units, rules=rules)
+    slots = audit_slots(tenants, managed).join(units.select("unit_pos", ORIGINAL), "unit_pos")
     elements = slots.select("obj_key", F.col("unit_idx").alias("position"), F.col(ORIGINAL).alias("json"))
     return write_audit_files(elements.unionByName(audit_writers(tenants).select("obj_key"), True), output)
 

@@ -30,7 +30,7 @@ _RECEIPTS_PER_BATCH = 1000
 
 
 def send_payloads(payloads: DataFrame, service: AdService) -> DataFrame:
-    """A receipt per ``tenant_id`` and ``unit_idx``, with its ``outcome`` and ``replies``. Evaluating it does the sending.
+    """A receipt per ``tenant_id`` and ``unit_idx``, with ``outcome`` and ``replies``. Evaluating it does the sending.
 
     A payload is ``UNCHANGED`` and not sent if its id holds the same floors already, ``ACCEPTED`` if one of its attempts
     succeeds, and otherwise ``FAILED``. After that the rest of its tenant's are ``SKIPPED``; nothing is rolled back.
@@ -51,9 +51,11 @@ def send_payloads(payloads: DataFrame, service: AdService) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, _RECEIPTS)
 
     roots = connected_components(link_to_least(payloads.select("ad_unit_id", "tenant_id"), ["ad_unit_id"], "tenant_id"))
-    grouped = salted_join(payloads, roots.withColumnRenamed("node", "tenant_id"), ["tenant_id"], "left", spread_by="unit_idx")
+    groups = roots.withColumnRenamed("node", "tenant_id")
+    grouped = salted_join(payloads, groups, ["tenant_id"], "left", spread_by="unit_idx")
     routed = service.route(grouped.withColumn("group_id", F.coalesce("root", "tenant_id")))
-    return routed.sortWithinPartitions("group_id", "tenant_id", "unit_idx").mapInArrow(send_groups, from_arrow_schema(_RECEIPTS))
+    in_order = routed.sortWithinPartitions("group_id", "tenant_id", "unit_idx")
+    return in_order.mapInArrow(send_groups, from_arrow_schema(_RECEIPTS))
 
 
 def _send_group(payloads: Iterable[dict], connection: Connection) -> Iterator[dict]:
@@ -68,4 +70,4 @@ def _send_group(payloads: Iterable[dict], connection: Connection) -> Iterator[di
             outcome, accepted_floors[unit] = ACCEPTED, floors
         else:
             outcome, stopped_tenant = FAILED, payload["tenant_id"]
-        yield {"tenant_id": payload["tenant_id"], "unit_idx": payload["unit_idx"], "outcome": outcome, "replies": replies}
+        yield dict(tenant_id=payload["tenant_id"], unit_idx=payload["unit_idx"], outcome=outcome, replies=replies)

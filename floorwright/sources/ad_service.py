@@ -167,8 +167,8 @@ class RecordedService:
     replies: DataFrame
 
     def listings(self, accounts: DataFrame, stage: str) -> DataFrame:
-        wanted = accounts.select("customer_id").distinct()
-        return salted_join(self.pages.where(F.col("stage") == stage), wanted, ["customer_id"], "semi", spread_by="page_id")
+        pages, wanted = self.pages.where(F.col("stage") == stage), accounts.select("customer_id").distinct()
+        return salted_join(pages, wanted, ["customer_id"], "semi", spread_by="page_id")
 
     def route(self, payloads: DataFrame) -> DataFrame:
         """An id's replies are dealt to its payloads in turn, to each as many as it could need."""

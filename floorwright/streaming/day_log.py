@@ -33,7 +33,7 @@ class DayLog:
     def read(self, days: Iterable[date], before: int, like: DataFrame) -> DataFrame:
         """What the batches ``before`` one added for these days, with the columns of ``like`` and the ``batch_id``."""
         schema = StructType([*like.schema]).add("batch_id", "long")
-        folders = [folder for day in sorted(set(days)) for folder in matching_paths(self.spark, self.path, f"day={day}")]
+        folders = [found for day in sorted(set(days)) for found in matching_paths(self.spark, self.path, f"day={day}")]
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders).where(F.col("batch_id") < before)

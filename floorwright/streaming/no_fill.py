@@ -5,7 +5,7 @@ The job therefore keeps the last day request by request and folds everything old
 country. Both kinds of row are *stretches*: a number of unsold requests, possibly followed by a sale.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 

@@ -57,7 +57,7 @@ class HourlyUnitYield(StreamJob):
 
 
 class RunningPercentiles(StreamJob):
-    """Keeps approximate revenue ``percentiles`` per feed and country, each with the small sketch that they come from."""
+    """Keeps approximate revenue ``percentiles`` per feed and country, with the small sketch behind them."""
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)

@@ -120,7 +120,9 @@ class UpdateImpact(StreamJob):
             fresh.groupBy("ad_unit_id", hour.alias("hour"), time.alias("time")).agg(*yield_measures())
             for time in (F.col("requested_at"), hour)
         )
-        together(self.spark, lambda: self.requests.add(traffic, batch_id), lambda: self.hourly_totals.add(hourly, batch_id))
+        together(
+            self.spark, lambda: self.requests.add(traffic, batch_id), lambda: self.hourly_totals.add(hourly, batch_id)
+        )
         return traffic
 
     def _earlier_traffic(self, edits: DataFrame, batch_id: int, like: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def ad_request(request_id: int, hour: float, revenue: float | None, **fields) ->
 
 def page(page_id: int, content: list | str | None, stage: str = "before", **fields) -> dict:
     body = json.dumps(content) if isinstance(content, list) else content
-    return {"page_id": page_id, "customer_id": FEED["customer_id"], "stage": stage, "status_code": 200, "body": body} | fields
+    listing = {"customer_id": FEED["customer_id"], "stage": stage}
+    return {"page_id": page_id, **listing, "status_code": 200, "body": body, **fields}
 
 
 def document(number: int, **fields) -> dict:

@@ -80,7 +80,9 @@ def test_the_client_works_inside_tasks(spark):
     def send(request, timeout):
         if request.full_url.partition("?")[0].endswith("gone"):
             raise refusal(404)
-        return answer({"experiment_name": request.get_header("Api-key"), "banner_refresh_settings": {"interval_seconds": 30}})
+        return answer(
+            {"experiment_name": request.get_header("Api-key"), "banner_refresh_settings": {"interval_seconds": 30}}
+        )
 
     wanted = spark.createDataFrame([(7, "gone"), (7, "here"), (7, "here")], ["customer_id", "ad_unit_id"])
     assert rows_of(fetch_units(wanted, over(send)).selectExpr("ad_unit_id", "contains(json, 'key-7')", "error")) == [
@@ -88,7 +90,8 @@ def test_the_client_works_inside_tasks(spark):
         ("here", True, None),
     ]
     experiments = fetch_experiments(wanted, over(send))
-    assert rows_of(experiments, "ad_unit_id", "experiment_name", "banner_refresh_settings.interval_seconds", "error") == [
+    interval = "banner_refresh_settings.interval_seconds"
+    assert rows_of(experiments, "ad_unit_id", "experiment_name", interval, "error") == [
         ("gone", None, None, "GET /ad_unit_experiment/gone failed with HTTP 404: the reason"),
         ("here", "key-7", 30, None),
     ]
@@ -105,7 +108,7 @@ def test_a_customers_own_key_comes_before_the_shared_one(monkeypatch):
 
 @dataclass(frozen=True)
 class FileService:
-    """Keeps a file per unit of account 1, notes the order of updates, and refuses those of a unit that is ``locked``."""
+    """Keeps a file per unit of account 1, notes the order of updates, and refuses those of a ``locked`` unit."""
 
     folder: Path
 
@@ -144,10 +147,11 @@ def service(tmp_path):
 def test_live_update_sends_in_order_stops_only_what_fails_and_audits_the_service(spark, tmp_path, service):
     objects = [snapshot(0, [record("de", 0.001 * app, 0.02, 0.03)], app_id=app) for app in [1, 2, 3]]
     tenants = [tenant(app, app_id=app, package_name=package) for app, package in enumerate("aab", 1)]
+    tenants.append(tenant(4, customer_id=2))
     root, output = write_tree(tmp_path / "in", objects, []), tmp_path / "out"
     before = service.get("a2")
 
-    outcomes = update_service(root, str(output), frame(spark, "tenants", [*tenants, tenant(4, customer_id=2)]), over(service))
+    outcomes = update_service(root, str(output), frame(spark, "tenants", tenants), over(service))
 
     assert rows_of(outcomes, "tenant_id", "ad_unit_id", "outcome", "status_code", "audited") == [
         (1, "a2", "ACCEPTED", 200, True),

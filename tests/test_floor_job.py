@@ -163,10 +163,15 @@ def test_units_may_come_as_the_arrays_that_the_service_returns(spark, tmp_path):
     objects = [snapshot(0, [record("de", 0.001, 0.002)], customer_id=customer) for customer in (1, 2)]
     root = write_tree(tmp_path / "in", objects, [])
     (tmp_path / "in/unit_lists").mkdir()
-    (tmp_path / "in/unit_lists/1.json").write_text(json.dumps([document(1), document(2, id="z"), document(2)], indent=1))
+    (tmp_path / "in/unit_lists/1.json").write_text(
+        json.dumps([document(1), document(2, id="z"), document(2)], indent=1)
+    )
     tenants = frame(spark, "tenants", [tenant(1), tenant(2, customer_id=2)])
     configurations = update_from_folder(root, str(tmp_path / "out"), tenants)
-    assert rows_of(configurations, "unit_idx", "ad_unit_id", "bid_floors.cpm") == [(0, "z", ["1.00"]), (1, "u2", ["2.00"])]
+    assert rows_of(configurations, "unit_idx", "ad_unit_id", "bid_floors.cpm") == [
+        (0, "z", ["1.00"]),
+        (1, "u2", ["2.00"]),
+    ]
     assert rows_of(Table(spark, str(tmp_path / "out/rejected_listings")).read(), "customer_id") == [(2,)]
 
 

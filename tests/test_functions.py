@@ -109,7 +109,8 @@ def test_json_keeps_nulls(spark):
 
 
 def test_a_document_keeps_every_value_as_it_was_spelled(spark):
-    others = r'"n":[1.10,-0,1e999,90071992547409931],"s":"s \"12\" \\","12":"12","Floors":{"a.b":null},"t":true,"z":null'
+    others = r'"n":[1.10,-0,1e999,90071992547409931],"s":"s \"12\" \\","12":"12",'
+    others += '"Floors":{"a.b":null},"t":true,"z":null'
     document = f'{{"floors":1,{others},"floors":2}}'
     assert_maps(spark, "string", object_texts, {f"[ {document} ,\n{{}}]": [document, "{}"], "[{}, 1]": None, "[]": []})
     replaced = {document: f'{{{others},"floors":[3]}}', "{}": '{"floors":[3]}'}

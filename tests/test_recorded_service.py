@@ -47,8 +47,8 @@ def complete_listings(data_dir, **parsing):
             content = json.loads(row["body"] or "", **parsing)
         except ValueError:
             return None
-        is_good = succeeded(row["status_code"]) and type(content) is list and all(type(item) is dict for item in content)
-        return content if is_good else None
+        is_array = type(content) is list and all(type(item) is dict for item in content)
+        return content if is_array and succeeded(row["status_code"]) else None
 
     in_order = sorted(read_table(data_dir, "service_listings"), key=lambda row: row["page_id"])
     pages = {key: [*map(documents, rows)] for key, rows in plain.grouped(in_order, ["customer_id", "stage"]).items()}
@@ -67,7 +67,9 @@ def listed_units(data_dir):
 
 def on_listed_units(data_dir, stage, statement, folder):
     """The rows of a statement, with the units of one stage as ``ad_units``, and those units."""
-    units = [row | {"unit_pos": at} for at, row in enumerate(row for row in listed_units(data_dir) if row["stage"] == stage)]
+    units = [
+        row | {"unit_pos": at} for at, row in enumerate(row for row in listed_units(data_dir) if row["stage"] == stage)
+    ]
     tables = {name: read_table(data_dir, name) for name in ["tenants", "store_objects"]}
     rows = run_sql(write_tables(folder, ad_units=units, **tables), expected_sql(statement)).to_pylist()
     return sorted(rows, key=lambda row: plain.key_of(row, PAYLOAD)), units
@@ -78,12 +80,15 @@ def given(bid_floors):
     for floor in filter(None, bid_floors or []):
         countries = floor["countries"] or {}
         if countries.get("type") == "INCLUDE" and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", floor["cpm"] or ""):
-            prices = {name.lower(): float(floor["cpm"]) for name in countries["values"] or [] if name is not None} | prices
+            names = [name.lower() for name in countries["values"] or [] if name is not None]
+            prices = dict.fromkeys(names, float(floor["cpm"])) | prices
     return prices
 
 
 def replies(unit_id, *statuses):
-    return [{"reply_id": -at, "ad_unit_id": unit_id, "attempt": at, "status_code": code} for at, code in enumerate(statuses)]
+    return [
+        {"reply_id": -at, "ad_unit_id": unit_id, "attempt": at, "status_code": code} for at, code in enumerate(statuses)
+    ]
 
 
 def stored(spark, folder, *columns):
@@ -97,7 +102,8 @@ def test_listings_of_the_sample_are_typed_as_plain_python_does(strained, sample_
     for row in expected:
         ours, content = found[plain.key_of(row, key)], listings[row["customer_id"], row["stage"]][row["doc_pos"]]
         extra = {name: value for name, value in content.items() if name not in KNOWN_FIELDS}
-        assert (ours.pop("extra_fields"), json.loads(ours.pop("extra_json") or "null")) == (sorted(extra), extra or None)
+        assert ours.pop("extra_fields") == sorted(extra)
+        assert json.loads(ours.pop("extra_json") or "null") == (extra or None)
         assert ours == row
 
 
@@ -150,7 +156,9 @@ def test_the_sample_is_sent_as_if_payloads_went_one_by_one(spark, sample_dir, tm
                 outcome, held[unit_id] = "ACCEPTED", floors
             else:
                 outcome, failed = "FAILED", failed | {sender}
-        expected.append((sender, row["unit_idx"], unit_id, row["bid_floors"], outcome, len(statuses), [None, *statuses][-1]))
+        expected.append(
+            (sender, row["unit_idx"], unit_id, row["bid_floors"], outcome, len(statuses), [None, *statuses][-1])
+        )
     complete = complete_listings(sample_dir)
     audited = {sender for sender, account in accounts.items() if (account, "after") in complete} - failed
 
@@ -164,7 +172,9 @@ def test_an_earlier_write_stands_when_a_later_one_is_refused(strained, tmp_path)
     data_dir = write_tables(
         tmp_path / "in",
         tenants=[tenant(number, app_id=2 + (number == 12)) for number in range(1, 13)],
-        store_objects=[snapshot(0, [record("de", price, price)], app_id=app) for app, price in [(2, 0.001), (3, 0.002)]],
+        store_objects=[
+            snapshot(0, [record("de", price, price)], app_id=app) for app, price in [(2, 0.001), (3, 0.002)]
+        ],
         ad_units=[unit(2, "pilot_2", extra_json='{"size": [1, null], "id": "x"}'), unit(3, "pilot_3", extra_json="?")],
         service_replies=[*replies("u2", None, 503, 202, *[200] * 10, 400), *replies("u3", *[200] * 10, 429, 500)],
         service_listings=[page(1, [document(2)], "after")],
@@ -192,14 +202,21 @@ def test_only_lost_edits_are_queued_again(request, session, tmp_path):
     held = {1: regrouped, 2: old, 3: [entry("3", "de")], 5: old, 6: None, 9: old}
     data_dir = write_tables(
         tmp_path / "in",
-        ad_units=[*(unit(number, "a", bid_floors=old) for number in range(1, 7)), unit(9, "a", customer_id=2, bid_floors=old)],
+        ad_units=[
+            *(unit(number, "a", bid_floors=old) for number in range(1, 7)),
+            unit(9, "a", customer_id=2, bid_floors=old),
+        ],
         unit_updates=[
             *(edit(number, 0, f"u{number}", bid_floors=new) for number in (1, 2, 2, 3, 4)),
             *(edit(number, 0, f"u{number}", supplied={"name": "b"}) for number in (5, 6)),
             *(edit(number, -1, "u2", name="c") for number in range(10, 20)),
         ],
         service_listings=[
-            page(1, [*(document(number, bid_floors=floors, big=2**70) for number, floors in held.items()), document(1)], "after"),
+            page(
+                1,
+                [*(document(number, bid_floors=floors, big=2**70) for number, floors in held.items()), document(1)],
+                "after",
+            ),
             page(2, None, "after", customer_id=2),
         ],
     )

@@ -66,7 +66,12 @@ def test_a_table_keyed_by_its_partitions_is_read_without_a_shuffle_and_never_rew
 def test_the_sessions_storage_settings_reach_the_tasks(spark):
     # The keys are made up, and nothing is contacted.
     session = spark.newSession()
-    settings = {"access.key": "key", "secret.key": "secret", "endpoint.region": "eu-north-1", "bucket.b.access.key": "own"}
+    settings = {
+        "access.key": "key",
+        "secret.key": "secret",
+        "endpoint.region": "eu-north-1",
+        "bucket.b.access.key": "own",
+    }
     for name, value in settings.items():
         session.conf.set(f"fs.s3a.{name}", value)
     shared, own = FileRoot.at(session, "s3a://a/some/folder/"), FileRoot.at(session, "s3a://b")
