@@ -53,7 +53,22 @@ class HotKeys:
         if not is_large(keys):
             return cls(keys.columns, None)
         identity = (keys.sparkSession, keys.semanticHash(), keys.schema.json(), estimated_bytes(keys))
-        return cls(keys.columns, _find_hot(_Counted(keys, identity, _hot_rows(keys.sparkSession))))
+        return _count_once(_Uncounted(keys, identity, _hot_rows(keys.sparkSession)))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str], count: str = "count") -> "HotKeys":
+        """Pick them now from a table that has each value of ``columns`` once, with its number of rows."""
+        spark = counts.sparkSession
+        values = [F.col(name).alias(f"_hot_{name}") for name in columns]
+        pieces = F.least(F.ceil(F.col(count) / piece_rows(spark)), F.lit(_max_pieces(spark))).alias(_PIECES)
+        hot = counts.where(F.col(count) > _hot_rows(spark)).orderBy(F.desc(count))
+        largest = hot.limit(_MAX_HOT_KEYS).select(*values, pieces).toArrow()
+        if not largest.num_rows:
+            return cls(list(columns), None)
+        _log.info("Splitting %d hot values of %s", largest.num_rows, ", ".join(columns))
+        if largest.num_rows == _MAX_HOT_KEYS:
+            _log.warning("Values of %s beyond the largest %d are not split", ", ".join(columns), _MAX_HOT_KEYS)
+        return cls(list(columns), spark.createDataFrame(largest))
 
     def match(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows`` with the hot keys, without a shuffle."""
@@ -104,7 +119,7 @@ def piece_rows(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class _Counted:
+class _Uncounted:
     """Key columns that count as equal to others if their ``identity`` is."""
 
     keys: DataFrame = field(compare=False)
@@ -113,18 +128,9 @@ class _Counted:
 
 
 @lru_cache(maxsize=64)
-def _find_hot(counted: _Counted) -> DataFrame | None:
-    keys, spark = counted.keys, counted.keys.sparkSession
-    sizes = keys.groupBy(keys.columns).agg(F.count("*").alias("_rows")).where(F.col("_rows") > counted.hot_rows)
-    values = [F.col(name).alias(f"_hot_{name}") for name in keys.columns]
-    pieces = F.least(F.ceil(F.col("_rows") / piece_rows(spark)), F.lit(_max_pieces(spark))).alias(_PIECES)
-    largest = sizes.orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS).select(*values, pieces).toArrow()
-    if not largest.num_rows:
-        return None
-    _log.info("Splitting %d hot values of %s", largest.num_rows, keys.columns)
-    if largest.num_rows == _MAX_HOT_KEYS:
-        _log.warning("Values of %s beyond the largest %d are not split", keys.columns, _MAX_HOT_KEYS)
-    return spark.createDataFrame(largest)
+def _count_once(uncounted: _Uncounted) -> HotKeys:
+    keys = uncounted.keys
+    return HotKeys.from_counts(keys.groupBy(keys.columns).agg(F.count("*").alias("_rows")), keys.columns, "_rows")
 
 
 def _max_pieces(spark: SparkSession) -> int:
