@@ -8,7 +8,7 @@ indexes" (2010).
 import numpy as np
 
 from floorwright.llm.batches import offsets_of, run_bounds
-from floorwright.llm.suffix_array import UNMATCHABLE, Lanes, suffix_array
+from floorwright.llm.suffix_array import UNMATCHABLE, Lanes, RankedBits, suffix_array
 
 
 class WaveletTree:
@@ -18,10 +18,7 @@ class WaveletTree:
         self._levels = []
         for bit in range((alphabet_size - 1).bit_length()):
             is_one = (symbols >> bit & 1).astype(bool)
-            padded = np.concatenate((is_one, np.zeros(64 - len(symbols) % 64, bool)))
-            words = np.packbits(padded, bitorder="little").view("<u8")
-            ones_before = offsets_of(np.bitwise_count(words)).astype(np.int32)
-            self._levels.append((words, ones_before, len(symbols) - int(ones_before[-1])))
+            self._levels.append((RankedBits(is_one), np.count_nonzero(~is_one)))
             symbols = np.concatenate((symbols[~is_one], symbols[is_one]))
         self._leaf_starts = self._descend(np.arange(alphabet_size), np.zeros(alphabet_size, np.int64))
 
@@ -30,10 +27,8 @@ class WaveletTree:
         return self._descend(symbols, positions) - self._leaf_starts[symbols]
 
     def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for bit, (words, ones_before, zeros) in enumerate(self._levels):
-            word = positions >> 6
-            lower_bits = (np.uint64(1) << (positions & 63).view(np.uint64)) - np.uint64(1)
-            ones = ones_before[word] + np.bitwise_count(words[word] & lower_bits)
+        for bit, (level, zeros) in enumerate(self._levels):
+            ones = level.rank(positions)
             positions = np.where(symbols >> bit & 1, zeros + ones, positions - ones)
         return positions
 

@@ -31,22 +31,29 @@ class WorkSizes:
         block_bytes: The text whose anchors are computed together.
         bucket_bytes: The text whose share of the anchors is compared together.
         segment_units: The longest piece, and the longest stretch of a document that is one home.
+        part_bytes: The pieces that one home may draw before it is split.
         shard_bytes: The pieces that share an index.
     """
 
     block_bytes: int = 2 << 20
     bucket_bytes: int = 4 << 20
-    segment_units: int = 1 << 15
+    segment_units: int = 1 << 13
+    part_bytes: int = 1 << 17
     shard_bytes: int = 1 << 20
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """A repeat is at least ``window`` ``units`` long, and an ``index`` of this kind finds it."""
+    """A repeat is at least ``window`` ``units`` long, and an ``index`` of this kind finds it.
+
+    Attributes:
+        within_documents: Whether an earlier occurrence in the same document counts.
+    """
 
     units: type[Bytes | Words]
     index: type[FmIndex | RunLengthIndex]
     window: int
+    within_documents: bool
     sizes: WorkSizes
 
     def __post_init__(self) -> None:
@@ -69,19 +76,18 @@ class RepeatSearch:
         units = self.units(Texts.of(pieces["text"]))
         closers = np.where(is_source, SEPARATOR, UNMATCHABLE)
         symbols = np.insert(units.symbols() + FIRST_SYMBOL, units.offsets[1:], closers)
-        sources = int(is_source.sum())
-        base = units.offsets[sources]
-        indexed, streamed = np.split(symbols, [base + sources])
-        lengths = self.index(np.append(indexed, END), self.window).matching_statistics(streamed)
-
-        no_window, unmatched, repeated = range(3)
-        states = np.where(lengths[streamed != UNMATCHABLE] >= self.window, repeated, unmatched)
-        states[units.offsets[sources + 1 :, None] - base - np.arange(1, self.window)] = no_window
-        starts, ends = run_bounds(states, owners_of(units.offsets[sources:]))
-        wanted = states[starts] != no_window
-        is_repeat = states[starts[wanted]] == repeated
-        starts, ends = base + starts[wanted], base + ends[wanted] + self.window - 1
-        piece = np.searchsorted(units.offsets, starts, "right") - 1
+        closer_positions = units.offsets[1:] + np.arange(len(pieces))
+        base = closer_positions[is_source].max(initial=-1) + 1
+        index = self.index(np.append(symbols[:base], END), self.window)
+
+        matches = index.matching_statistics(symbols[base:]) >= self.window
+        misses = ~matches
+        misses[closer_positions[~is_source, None] - base - np.arange(self.window)] = False
+        repeated, unmatched = self._covered(matches), self._covered(misses)
+        bounds = base + np.hstack((repeated, unmatched))
+        piece = np.searchsorted(closer_positions, bounds[0])
+        starts, ends = bounds - piece
+        is_repeat = np.arange(len(piece)) < repeated.shape[1]
         shift = pieces["start"].to_numpy()[piece] - units.offsets[piece]
         leftovers = units.excerpts(starts[~is_repeat], ends[~is_repeat]).to_arrow()
         return pa.record_batch(
@@ -96,6 +102,13 @@ class RepeatSearch:
             }
         )
 
+    def _covered(self, starts_window: np.ndarray) -> np.ndarray:
+        """The starts and ends of the stretches that overlapping windows cover."""
+        starts, ends = run_bounds(starts_window)
+        starts, ends = starts[starts_window[starts]], ends[starts_window[starts]] + self.window - 1
+        first, last = run_bounds(np.cumsum(starts >= np.roll(ends, 1)))
+        return np.stack((starts[first], ends[last - 1]))
+
 
 @dataclass(frozen=True)
 class Router:
@@ -108,10 +121,13 @@ class Router:
     def sightings(self, block: pa.Table) -> pa.Table:
         """Each distinct anchor of the block, for its bucket."""
         _, runs, keys, shifts = self._anchor(block)
-        places = _FirstPlaces(keys, block["doc_id"].to_numpy()[runs.text], runs.anchor + shifts[runs.text])
+        doc_ids = block["doc_id"].to_numpy()[runs.text]
+        places = _FirstPlaces(keys, doc_ids, runs.anchor + shifts[runs.text])
         records = np.empty(len(places.keys), _SIGHTING)
-        records["key"], records["repeated"] = places.keys & 0xFFFFFFFF, places.counts > 1
+        records["key"] = places.keys & 0xFFFFFFFF
         records["doc_id"], records["position"] = places.doc_ids, places.positions
+        records["repeated"] = (places.counts > 1) & self.search.within_documents
+        records["repeated"][places.inverse[doc_ids != places.doc_ids[places.inverse]]] = True
         starts, ends = run_bounds(places.keys >> 32)
         return _sighting_rows(places.keys[starts] >> 32, block["block"][0].as_py(), records, ends - starts)
 
@@ -180,7 +196,9 @@ class _FirstPlaces:
         np.minimum.at(self.positions, self.inverse[in_first], positions[in_first].astype(np.int64))
 
 
-def _sighting_rows(bucket: np.ndarray | int, block: np.ndarray | int, records: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _sighting_rows(
+    bucket: np.ndarray | int, block: np.ndarray | int, records: np.ndarray, counts: np.ndarray
+) -> pa.Table:
     packed = Texts(records.view(np.uint8), offsets_of(counts) * _SIGHTING.itemsize).to_arrow()
     return pa.table({"bucket": np.full(len(counts), bucket), "block": np.full(len(counts), block), "sightings": packed})
 

@@ -29,9 +29,9 @@ from floorwright.llm.stages import store
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The spans, from unit ``start`` to before ``end``, in which every window also starts earlier in the corpus.
+    """The spans, from unit ``start`` to before ``end``, that are covered by windows which also start earlier.
 
-    ``doc_id`` and ``text_key`` name the text. ``source_id`` is the least document that holds those windows.
+    ``doc_id`` and ``text_key`` name the text, and ``source_id`` a document that has those windows. Spans may overlap.
     """
     passages = docs.where(F.col("doc_id").isNotNull()).select(
         *(value.alias(name) for name, value in _text_identity().items()),
@@ -45,7 +45,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         outcomes = store(_match(store(_pieces(passages, total_bytes, search, choices)), search))
         found.append(outcomes.where("is_repeat"))
         passages, choices = outcomes.where(~F.col("is_repeat")).select(passages.columns), 1
-    return reduce(DataFrame.union, found).drop("is_repeat", "text")
+    spans = reduce(DataFrame.union, found).drop("is_repeat", "text")
+    return spans if search.within_documents else spans.where(F.col("source_id") < F.col("doc_id"))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -76,9 +77,10 @@ def _pieces(passages: DataFrame, total_bytes: int, search: RepeatSearch, choices
 def _match(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     home = ["home_id", "home_segment"]
     drawn = F.sum(F.when(~F.col("is_source"), F.length("text")))
-    loads = pieces.groupBy(home).agg(F.ceil(drawn / search.sizes.shard_bytes).alias("parts"))
+    loads = pieces.groupBy(home).agg(F.ceil(drawn / search.sizes.part_bytes).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
-    visited = F.when(F.col("is_source"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(_passage_hash(), parts)))
+    all_parts, one_part = F.sequence(F.lit(0), parts - 1), F.array(F.pmod(_passage_hash(), parts))
+    visited = F.when(F.col("is_source"), all_parts).otherwise(one_part)
     dealt = pieces.join(store(loads.where("parts > 1")), home, "left").withColumn("part", F.explode(visited))
     groups = dealt.select(*pieces.columns, F.xxhash64(*home, "part").alias("group"))
     return groups.repartition("group").sortWithinPartitions("group").mapInArrow(search.match, OUTCOMES)

@@ -7,11 +7,14 @@ bounded space" (2020). Matching statistics are streamed in one pass as in Bouche
 import numpy as np
 
 from floorwright.llm.batches import offsets_of, run_bounds
-from floorwright.llm.suffix_array import Lanes, suffix_array
+from floorwright.llm.suffix_array import Lanes, RankedBits, suffix_array
 
 
 class RunLengthIndex:
-    """The text and a few numbers per run. Measures matches of up to ``limit`` symbols."""
+    """The text, a bit per row that marks where runs end, and a few numbers per run.
+
+    It measures matches of up to ``limit`` symbols.
+    """
 
     def __init__(self, text: np.ndarray, limit: int):
         self._size, self._limit = len(text), limit
@@ -21,6 +24,7 @@ class RunLengthIndex:
         starts, ends = run_bounds(transform)
         self._starts, self._symbols = starts.astype(np.int32), transform[starts]
         self._last_rows = (ends - 1).astype(np.int32)
+        self._run_ends = RankedBits(transform[:-1] != transform[1:])
         self._first_suffixes, self._last_suffixes = order[starts].astype(np.int32), order[ends - 1].astype(np.int32)
 
         # Within a run, the step from a suffix's row to that of the suffix one longer is a constant shift.
@@ -40,10 +44,10 @@ class RunLengthIndex:
         lanes = Lanes(query, self._limit)
         found = np.zeros(lanes.symbols.shape, np.int32)
         steps, count = found.shape
-        row, suffix, length = np.zeros(count, np.int32), np.full(count, self._size - 1), np.zeros(count, np.int32)
+        row, suffix, length = np.zeros(count, np.int64), np.full(count, self._size - 1), np.zeros(count, np.int32)
         for step in reversed(range(steps)):
             symbols = lanes.symbols[step]
-            run = np.searchsorted(self._starts, row, "right") - 1
+            run = self._run_ends.rank(row)
             off = np.flatnonzero(self._symbols[run] != symbols)
             if len(off):
                 run[off], row[off], suffix[off], shared = self._nearest_run_end(symbols[off], row[off], suffix[off])

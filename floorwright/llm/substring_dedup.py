@@ -26,7 +26,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, sizes: WorkSizes =
     Adds ``n_words``, ``n_removed``, ``removed_spans`` (maximal half-open ranges of word numbers) and ``kept_text``,
     in which the remaining words keep their spacing and line breaks.
     """
-    search = RepeatSearch(Words, FmIndex, window, sizes)
+    search = RepeatSearch(Words, FmIndex, window, within_documents=True, sizes=sizes)
     cut = remove_spans(docs, find_repeats(docs, search), search).withColumnRenamed("n_units", "n_words")
     return unpack(cut, "n_words", "n_removed", "removed_spans", kept_text=F.col("kept").cast("string"))
 
@@ -39,7 +39,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, sizes: WorkSizes =
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal half-open ranges of bytes) and ``kept_bytes``, which is
     binary because a cut may fall inside a character.
     """
-    search = RepeatSearch(Bytes, RunLengthIndex, window, sizes)
-    borrowed = find_repeats(docs, search).where(F.col("source_id") < F.col("doc_id"))
-    cut = remove_spans(docs, borrowed, search).withColumnRenamed("n_units", "n_bytes")
+    search = RepeatSearch(Bytes, RunLengthIndex, window, within_documents=False, sizes=sizes)
+    cut = remove_spans(docs, find_repeats(docs, search), search).withColumnRenamed("n_units", "n_bytes")
     return unpack(cut, "n_bytes", "n_removed", "removed_spans", kept_bytes=F.col("kept"))

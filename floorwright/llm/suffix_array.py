@@ -1,14 +1,16 @@
-"""What the text indexes of one shard have in common: sorted suffixes, and a query cut into lanes.
+"""What the text indexes of one shard have in common: sorted suffixes, counted bits, and a query cut into lanes.
 
 An indexed text is an array of small integers that ends with `END` and doesn't hold `UNMATCHABLE`.
 """
 
 import numpy as np
 
-from floorwright.llm.batches import run_bounds
+from floorwright.llm.batches import offsets_of, run_bounds
 
 END, SEPARATOR, UNMATCHABLE, FIRST_SYMBOL = range(4)
 
+_LOWER_BITS = np.array([(1 << count) - 1 for count in range(64)], np.uint64)
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling that re-sorts only the suffixes that still tie."""
@@ -34,6 +36,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
+class RankedBits:
+    """A bit vector that counts its ones in constant time, for half a bit more per bit."""
+
+    def __init__(self, bits: np.ndarray):
+        self._words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
+        self._ones_before = offsets_of(np.bitwise_count(self._words)).astype(np.int32)
+
+    def rank(self, positions: np.ndarray) -> np.ndarray:
+        """The number of ones before each position."""
+        word = positions >> 6
+        return self._ones_before[word] + np.bitwise_count(self._words[word] & _LOWER_BITS[positions & 63])
+
+
 class Lanes:
     """A query cut into stretches that are searched side by side, one array operation per step for all of them.
 

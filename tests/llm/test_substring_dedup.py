@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, repetitive_texts
 
 # So small that there are many blocks, buckets, segments and shards, and that the common passage's home is split.
-TINY = WorkSizes(block_bytes=2000, bucket_bytes=3000, segment_units=64, shard_bytes=1500)
+TINY = WorkSizes(block_bytes=2000, bucket_bytes=3000, segment_units=64, part_bytes=1000, shard_bytes=1500)
 
 
 def check_words(rows, window):
@@ -68,7 +68,8 @@ def test_the_jobs_digest_what_stays_of_the_sample(spark, small_dir):
 
     def expected(split, join, window, within_document):
         sequences = [(doc_id, split(text)) for doc_id, text in texts]
-        for (doc_id, units), removed in zip(sequences, brute_force.removed_positions(sequences, window, within_document)):
+        removals = brute_force.removed_positions(sequences, window, within_document)
+        for (doc_id, units), removed in zip(sequences, removals):
             digest = hashlib.sha256(join(unit for at, unit in enumerate(units) if at not in removed)).hexdigest()
             yield doc_id, len(units), len(removed), digest, len(brute_force.spans(removed))
 
