@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwright.llm.classifier import train_classifier
-from floorwright.llm.columns import whole_text, words_of
+from floorwright.llm.columns import words_of
 from floorwright.llm.mixing import mix_sources
 from floorwright.llm.near_duplicates import near_duplicate_groups
 from floorwright.llm.quality_rules import judge_quality
-from floorwright.llm.sentence_pieces import decoded, encode_documents, load_model
+from floorwright.llm.sentence_pieces import encode_documents, load_model
 from floorwright.llm.sharding import assign_shards, plan_shards
 from floorwright.llm.substring_dedup import remove_repeated_bytes, remove_repeated_words
 from floorwright.llm.url_filter import ALLOW, BLOCK, UrlPolicy, judge_urls
@@ -53,14 +53,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, checked by decoding them."""
-    return checked_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), model_path)
-
-
-def checked_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``n_tokens`` for the text, and whether the ``round_trip`` gives it back."""
-    model = load_model(model_path)
-    round_trip = decoded(F.col("token_ids"), model) == whole_text()
-    return encode_documents(docs, model).withColumn("round_trip", round_trip).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, load_model(model_path)).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwright.llm.batches import Texts, list_array, offsets_of
-from floorwright.llm.columns import pack, unpack
+from floorwright.llm.batches import Texts, list_array, offsets_of, struct_array
+from floorwright.llm.columns import pack, unpack_fields
 from floorwright.llm.piece_model import PieceModel
 from floorwright.llm.viterbi import Segmenter
 
@@ -25,6 +25,7 @@ _SPACE = ord(" ")
 _PORTION_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 24 << 20
+_DECODED_ROWS = 256
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -36,26 +37,23 @@ def load_model(path: str | None = None) -> PieceModel:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add each text's ``token_ids`` and their number ``n_tokens``.
+    """Add each text's ``token_ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to the text.
 
-    A null or empty text has no tokens, and repeated rows get the same ones. Of equally good merges the leftmost comes
-    first, and of equally probable segmentations that with the longer last piece.
+    No marks are added for a text's start or end. A null or empty text has no tokens, and repeated rows get the same
+    ones. Of equally good merges the leftmost comes first, and of equally probable segmentations that with the longer
+    last piece.
     """
-    packed = pack(docs, token_ids=encoded(F.col("text"), model))
-    return unpack(packed, "token_ids", n_tokens=F.size("token_ids").cast("long"))
 
-
-def encoded(text: Column, model: PieceModel) -> Column:
-    """The ids of a text, with no marks for its start or end."""
-
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(model)
-        for column in batches:
-            texts = Texts.of(column)
-            yield pa.concat_arrays([encoder.encode(texts[rows]) for rows in texts.portions(_PORTION_BYTES, len(texts))])
+        encoder, decoder = _Encoder(model), _Decoder(model)
+        for texts in map(Texts.of, batches):
+            for rows in texts.portions(_PORTION_BYTES, len(texts)):
+                ids = encoder.encode(texts[rows])
+                round_trip = pc.equal(decoder.decode(ids), texts[rows].to_arrow())
+                yield struct_array(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trip=round_trip)
 
-    return encode(text.cast("binary"))
+    return unpack_fields(pack(docs, text=F.col("text").cast("binary")), encode("text"))
 
 
 def decoded(token_ids: Column, model: PieceModel) -> Column:
@@ -63,10 +61,7 @@ def decoded(token_ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces = pa.array([*model.surfaces(), b""], pa.binary())
-        for lists in batches:
-            portions = (lists[first : first + 512] for first in range(0, len(lists), 512))
-            yield pa.concat_arrays([_decode(portion, surfaces, model.marks_first_word) for portion in portions])
+        return map(_Decoder(model).decode, batches)
 
     return decode(token_ids).cast("string")
 
@@ -117,11 +112,20 @@ class _Encoder:
         return list_array(np.array(offsets), np.array(ids, np.int32))
 
 
-def _decode(lists: pa.ListArray, surfaces: pa.Array, marks_first_word: bool) -> pa.Array:
-    nothing = len(surfaces) - 1
-    ids = lists.flatten().fill_null(nothing).to_numpy()
-    pieces = Texts.of(surfaces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
-    texts = Texts(pieces.data, pieces.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-    starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]
-    added_spaces = starts[(texts.data[starts] == _SPACE) & marks_first_word]
-    return texts.without(added_spaces, added_spaces + 1).to_arrow()
+class _Decoder:
+    def __init__(self, model: PieceModel):
+        self._marks_first_word = model.marks_first_word
+        self._surfaces = pa.array([*model.surfaces(), b""], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        portions = (lists[first : first + _DECODED_ROWS] for first in range(0, len(lists), _DECODED_ROWS))
+        return pa.concat_arrays(list(map(self._decode_portion, portions)))
+
+    def _decode_portion(self, lists: pa.ListArray) -> pa.BinaryArray:
+        nothing = len(self._surfaces) - 1
+        ids = lists.flatten().fill_null(nothing).to_numpy()
+        pieces = Texts.of(self._surfaces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
+        texts = Texts(pieces.data, pieces.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+        added_spaces = starts[(texts.data[starts] == _SPACE) & self._marks_first_word]
+        return texts.without(added_spaces, added_spaces + 1).to_arrow()
