@@ -10,7 +10,8 @@ from floorwright.llm.columns import ROW, pack
 from floorwright.llm.mixing import mix_sources
 from floorwright.llm.near_duplicates import drop_near_duplicates
 from floorwright.llm.quality_rules import drop_low_quality
-from floorwright.llm.queries import checked_tokens, read_table
+from floorwright.llm.queries import read_table
+from floorwright.llm.sentence_pieces import encode_documents, load_model
 from floorwright.llm.stages import store
 from floorwright.llm.substring_dedup import remove_repeated_words
 
@@ -45,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, checked by decoding. A null or empty text has none."""
-    return checked_tokens(docs)
+    return encode_documents(docs, load_model()).drop("text")
 
 
 STAGES = [
