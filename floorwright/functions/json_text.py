@@ -16,6 +16,7 @@ from floorwright.functions.arrays import bind
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _STRICT = {"allowSingleQuotes": "false"}
+_MEMBERS = "map<string, string>"
 
 
 def object_array(text: Column, fields: str) -> Column:
@@ -62,7 +63,7 @@ def object_texts(text: Column) -> Column:
 
 def member_names(document: Column) -> Column:
     """The distinct names in a valid JSON object, sorted."""
-    return F.sort_array(F.array_distinct(F.json_object_keys(document)))
+    return F.sort_array(F.array_distinct(F.map_keys(F.from_json(document, _MEMBERS))))
 
 
 def without_members(document: Column, names: Sequence[str]) -> Column:
@@ -76,7 +77,7 @@ def without_members(document: Column, names: Sequence[str]) -> Column:
         is_bare = value.rlike(r"\A[{\[tf]")
         return F.concat(quoted(member["key"]), F.lit(":"), F.when(is_bare, value).otherwise(quoted(value)))
 
-    members = F.map_entries(F.from_json(_tagged(document), "map<string, string>"))
+    members = F.map_entries(F.from_json(_tagged(document), _MEMBERS))
     others = F.filter(members, lambda member: ~member["key"].isin([f"s{name}" for name in names]))
     return _untagged(F.concat(F.lit("{"), F.array_join(F.transform(others, written), ","), F.lit("}")))
 

@@ -70,20 +70,20 @@ class NoFillAlerts(StreamJob):
         shape = arrived.withColumns({"final": F.lit(False), "horizon": F.col("received_at")})
         earlier = self.stretches.read(before=batch_id, like=shape)
         hot = HotKeys.of(arrived.select(_PLACEMENT).union(earlier.select(_PLACEMENT)), _PLACEMENT)
-
-        def beside(rows: DataFrame, per_placement: DataFrame, how: str = "inner") -> DataFrame:
-            return salted_join(rows, per_placement, _PLACEMENT, how, spread_by="first_request_id", hot=hot)
-
         reached = arrived.groupBy(_PLACEMENT).agg((F.max("received_at") - hours(MAX_DELAY_HOURS)).alias("horizon"))
         previous = earlier.select(*_PLACEMENT, horizon.alias("folded_until")).dropna()
         touched = reached.join(previous, _PLACEMENT, "left").withColumn("horizon", F.greatest(horizon, "folded_until"))
         touched = materialize(touched)
+
+        def with_horizons(rows: DataFrame) -> DataFrame:
+            return salted_join(rows, touched, _PLACEMENT, spread_by="first_request_id", hot=hot)
+
         is_late = (F.col("started_at") < F.col("folded_until")).eqNullSafe(True)
-        late = beside(arrived, touched).where(is_late).select(arrived.columns).distinct()
+        late = with_horizons(arrived).where(is_late).select(arrived.columns).distinct()
         self.late.upsert(late.withColumnRenamed("first_request_id", "request_id"), batch_id)
 
-        pending = beside(earlier.where(~final).select(_ALERT), touched)
-        timeline = pending.unionByName(beside(arrived.select(_ALERT), touched).where(~is_late)).distinct()
+        pending = with_horizons(earlier.where(~final).select(_ALERT))
+        timeline = pending.unionByName(with_horizons(arrived.select(_ALERT)).where(~is_late)).distinct()
         in_time = SlicedWindow(_PLACEMENT, ["started_at", "first_request_id"], hot)
         numbered = in_time.add(timeline, run=sum_before(F.col("recovered").cast("int")))
         own_row = F.when(F.col("started_at") >= horizon, F.col("first_request_id"))
