@@ -4,6 +4,7 @@ A file is a JSON array of records, each with a country and the nine prices ``p10
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ SOUND = "OK"
 _FIELDS = [COUNTRY_FIELD, *PRICES]
 _FIELDS_AS_TEXT = ", ".join(f"`{name}` string" for name in _FIELDS)
 _RECORDS = f"array<struct<country string, {PRICE_FIELDS}>>"
-_FINDINGS = ["verdict", "record_count", "missing_fields", "records"]
-
 _PRICE = r"[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?+|NaN"
 
 
@@ -33,29 +32,11 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     (a field occurs in no record; ``missing_fields`` names them), ``BAD_PRICE`` (a price is neither a finite number,
     NaN nor null) and ``OK``. ``record_count`` is the array's length. ``records`` is null unless the verdict is ``OK``.
     """
-    body, typed, texts = F.col("body"), F.col("_typed"), F.col("_texts")
-    records, missing, verdict = F.col("_records"), F.col("_missing"), F.col("_verdict")
-    judged = (
-        snapshots.withColumn("_typed", object_array(body, PERCENTILE_RECORD))
-        # Reading prices as text takes three times as long, so it is left to the files that need it.
-        .withColumn("_texts", F.when(typed.isNull(), object_array(quote_values(body, "NaN"), _FIELDS_AS_TEXT)))
-        .withColumn("_records", F.coalesce(typed.cast(_RECORDS), texts.try_cast(_RECORDS)))
-        .withColumn("_missing", _missing_fields("_records", "body"))
-        .withColumn(
-            "_verdict",
-            F.when(records.isNull(), "MALFORMED")
-            .when(missing != "", "MISSING_FIELD")
-            .when(_has_words("_texts") | _overflows("_records"), "BAD_PRICE")
-            .otherwise(SOUND),
-        )
-    )
-    return with_costly_columns(
-        judged,
-        verdict=verdict,
-        record_count=F.array_size(records).cast("bigint"),
-        missing_fields=F.when(verdict == "MISSING_FIELD", missing),
-        records=F.when(verdict == SOUND, records),
-    ).select(*snapshots.columns, *_FINDINGS)
+    steps, findings = _parsing()
+    judged = snapshots
+    for name, value in steps.items():
+        judged = judged.withColumn(name, value)
+    return with_costly_columns(judged, **findings).drop(*steps)
 
 
 def parse_all_snapshots(objects: DataFrame) -> DataFrame:
@@ -108,6 +89,33 @@ def with_floor_prices(records: DataFrame, rules: FloorRules = STANDARD_RULES) ->
     return records.withColumns({name: capped(to_cpm(F.col(name)), rules.cap, rules.cap_setback) for name in PRICES})
 
 
+@cache
+def _parsing() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The working columns, in order, and the findings. They take long to build, and streams need them per batch."""
+    body, typed, texts = F.col("body"), F.col("_typed"), F.col("_texts")
+    records, missing, verdict = F.col("_records"), F.col("_missing"), F.col("_verdict")
+    steps = {
+        "_typed": object_array(body, PERCENTILE_RECORD),
+        # Reading prices as text takes three times as long, so it is left to the files that need it.
+        "_texts": F.when(typed.isNull(), object_array(quote_values(body, "NaN"), _FIELDS_AS_TEXT)),
+        "_records": F.coalesce(typed.cast(_RECORDS), texts.try_cast(_RECORDS)),
+        "_missing": _missing_fields("_records", "body"),
+        "_verdict": (
+            F.when(records.isNull(), "MALFORMED")
+            .when(missing != "", "MISSING_FIELD")
+            .when(_has_words("_texts") | _overflows("_records"), "BAD_PRICE")
+            .otherwise(SOUND)
+        ),
+    }
+    findings = {
+        "verdict": verdict,
+        "record_count": F.array_size(records).cast("bigint"),
+        "missing_fields": F.when(verdict == "MISSING_FIELD", missing),
+        "records": F.when(verdict == SOUND, records),
+    }
+    return steps, findings
+
+
 def _prices(record: str) -> list[Column]:
     return [F.expr(f"nanvl({record}.{name}, NULL) AS {name}") for name in PRICES]
 
