@@ -37,8 +37,8 @@ class WorkSizes:
 
     block_bytes: int = 2 << 20
     bucket_bytes: int = 4 << 20
-    segment_units: int = 1 << 13
-    part_bytes: int = 1 << 17
+    segment_units: int = 1 << 12
+    part_bytes: int = 1 << 15
     shard_bytes: int = 1 << 20
 
 
