@@ -20,7 +20,7 @@ from floorwright.llm.stages import store
 from floorwright.operators.components import connected_components
 from floorwright.operators.skew import HotKeys, salted_join
 
-_FIRST_CENTRES = 4
+_FIRST_CENTRES = 16
 _CENTRE_GROWTH = 32
 
 
@@ -28,14 +28,18 @@ def add_missed_links(roots: DataFrame, sets: DataFrame, threshold: Fraction) ->
     """``roots`` after linking every two of ``sets`` that reach the threshold."""
     if sets.isEmpty():
         return roots
-    members, centres = store(_bucket_members(sets, threshold)), _FIRST_CENTRES
+    members = store(_bucket_members(sets, threshold))
     hot = HotKeys.of(members, ["bucket"])
-    while not (members := store(_choose_centres(with_roots(members, roots), centres, threshold, hot))).isEmpty():
-        edges = store(_star_edges(members, threshold, hot))
+    members, centres = _hopeful(members, threshold, hot), _FIRST_CENTRES
+    while True:
+        marked = store(_choose_centres(with_roots(members, roots), centres, hot))
+        edges = store(_star_edges(marked, threshold, hot))
         if not edges.isEmpty() and not (links := store(confirmed_links(edges, sets, threshold))).isEmpty():
             roots = connected_components(links.union(roots.select("node", "root")))
-        members, centres = members.where(~F.col("is_centre")).drop("root", "is_centre"), centres * _CENTRE_GROWTH
-    return roots
+        waiting = marked.where(~F.col("is_centre"))
+        if waiting.where("is_outsider").isEmpty():
+            return roots
+        members, centres = waiting.select(members.columns), centres * _CENTRE_GROWTH
 
 
 def confirmed_links(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -66,28 +70,34 @@ def _reaches(threshold: Fraction, common: Column, size: Column, other_size: Colu
 
 def _bucket_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``bucket``, ``node``, its ``size``, and how many of its shingles are ``left`` from that of the bucket on."""
-    text = F.hash("set_key").alias("text")
-    holders = sets.select("node", text, F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    frequencies = holders.groupBy("bucket").count().where("count > 1")
-    shared = beside_buckets(holders, frequencies, HotKeys.of(holders, ["bucket"]))
+    described = sets.withColumns({"text": F.hash("set_key"), "size": F.size("shingles")})
+    holders = described.select("node", "text", "size", F.explode("shingles").alias("bucket"))
+    frequencies = store(holders.groupBy("bucket").count().where("count > 1"))
+    hot = HotKeys.from_counts(frequencies, ["bucket"])
+    shared = salted_join(holders, frequencies, ["bucket"], spread_by="node", hot=hot)
     left = F.row_number().over(Window.partitionBy("node", "text").orderBy(F.desc("count"), "bucket"))
     numbered = shared.select("bucket", "node", "size", left.alias("left"))
     return numbered.where(_reaches(threshold, F.col("left"), F.col("size"), F.col("left")))
 
 
-def _choose_centres(members: DataFrame, centres: int, threshold: Fraction, hot: HotKeys) -> DataFrame:
-    """The members that may still gain a link. About ``centres`` outside each bucket's largest component are marked."""
+def _hopeful(members: DataFrame, threshold: Fraction, hot: HotKeys) -> DataFrame:
+    """The members that could reach the best partner that their bucket could hold."""
     size, left = F.col("size"), F.col("left")
     best = members.groupBy("bucket").agg(F.min(size).alias("least_size"), F.min(size - left).alias("least_passed"))
-    hopeful = _reaches(threshold, left, size, F.greatest("least_size", left + F.col("least_passed")))
-    members = store(beside_buckets(members, best, hot).where(hopeful).select(members.columns))
+    could_reach = _reaches(threshold, left, size, F.greatest("least_size", left + F.col("least_passed")))
+    return beside_buckets(members, best, hot).where(could_reach).select(members.columns)
+
+
+def _choose_centres(members: DataFrame, centres: int, hot: HotKeys) -> DataFrame:
+    """In buckets with several components, mark those outside the largest, and about ``centres`` of them as centres."""
     components = members.groupBy("bucket", "root").count().groupBy("bucket")
     largest = F.max(F.struct("count", "root"))
     outsiders = (F.sum("count") - largest["count"]).alias("outsiders")
     open_buckets = components.agg(largest["root"].alias("largest"), outsiders).where("outsiders > 0")
     is_drawn = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("outsiders")) < centres
-    is_centre = ((F.col("root") != F.col("largest")) & is_drawn).alias("is_centre")
-    return beside_buckets(members, open_buckets, hot).select(*members.columns, is_centre)
+    is_outsider = F.col("root") != F.col("largest")
+    marks = is_outsider.alias("is_outsider"), (is_outsider & is_drawn).alias("is_centre")
+    return beside_buckets(members, open_buckets, hot).select(*members.columns, *marks)
 
 
 def _star_edges(members: DataFrame, threshold: Fraction, hot: HotKeys) -> DataFrame:
@@ -95,6 +105,7 @@ def _star_edges(members: DataFrame, threshold: Fraction, hot: HotKeys) -> DataFr
     described = (F.col(name).alias(f"centre_{name}") for name in ("root", "size", "left"))
     centres = members.where("is_centre").select("bucket", F.col("node").alias("centre"), *described)
     could_reach = _reaches(threshold, F.least("left", "centre_left"), F.col("size"), F.col("centre_size"))
-    edges = beside_buckets(members, centres, hot).where((F.col("root") != F.col("centre_root")) & could_reach)
+    stars = salted_join(members, centres, ["bucket"], spread_by="node", hot=hot)
+    edges = stars.where((F.col("root") != F.col("centre_root")) & could_reach)
     ends = F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")
     return edges.select(*ends).distinct()

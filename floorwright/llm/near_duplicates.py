@@ -29,8 +29,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and follow the links.
 
     Returns one row per input row with only ``doc_id``, ``n_shingles``, ``component_id`` (the least id that is
-    reachable) and ``kept`` (whether that is its own). A pair right at the threshold shares no bucket once in ten
-    thousand times, a closer pair far less often; no false link is made.
+    reachable) and ``kept`` (whether that is its own). A pair right at the threshold shares no bucket about once in
+    ten thousand times, a closer pair far less often; no false link is made.
 
     A text that is null or has no words is linked with nothing. So is a row without ``doc_id``, which is kept and has
     no component. Rows that share an id are one document, which any of their texts can link.
