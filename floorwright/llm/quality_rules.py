@@ -74,11 +74,14 @@ def judge_quality(
     known = packed.join(references, F.col("language").eqNullSafe(F.col("lang")), "left")
     words, n_words, n_chars = F.col("words"), F.col("n_words"), F.col("n_chars")
     split = _evaluated(_with_classes(known), words=words_of(F.col("text")))
-    own_counts = F.transform("common_words", lambda word: n_words - F.size(F.array_remove(words, word)))
+    # Spelled out in a step of their own, these counts are compiled. Inside a lambda they would be interpreted.
+    others = (F.array_size(F.array_remove(words, F.get("common_words", at))) for at in range(rules.common_words))
+    counted = _evaluated(split, n_words=F.size(words).cast("long"), others=F.array(*others))
+    own_counts = F.transform(F.array_compact("others"), lambda count: n_words - count)
     class_distance = jensen_shannon_distance(F.col("classes"), F.col("class_counts"))
     word_distance = jensen_shannon_distance(_with_rest(own_counts, n_words), F.col("word_counts"))
     measured = _evaluated(
-        split.withColumn("n_words", F.size(words).cast("long")),
+        counted,
         n_dup_lines=_repeated_lines(F.col("text")).cast("long"),
         n_repeat_words=_repeated_words(words).cast("long"),
         class_distance=F.when(n_chars >= max(1, rules.min_class_characters), class_distance),
@@ -182,15 +185,11 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts have no repeated window, which hashes show cheaply. The windows of the others are sorted."""
-
-    def window_at(start: Column) -> Column:
-        text = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(_REPEAT_WINDOW)))
-        return F.struct(text.alias("text"), start.alias("start"))
+    """Windows are told apart by 64-bit hashes. Most texts repeat none, and only those of the others are sorted."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -198,18 +197,20 @@ def _repeated_words(words: Column) -> Column:
         whole = F.lit(_REPEAT_WINDOW)
         return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), whole)))
 
-    may_repeat = (F.size(words) > _REPEAT_WINDOW) & (F.size(F.array_distinct(_window_hashes(words))) < F.size(words))
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window_at)
-    return F.when(may_repeat, bind(bind(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, bind(bind(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+
+    return bind(_window_hashes(words), count)
 
 
 def _window_hashes(words: Column) -> Column:
-    """For each word, a hash of it and the up to seven after it, built from pairs, then fours, then eights."""
+    """A hash of each window, made of the hashes of the three runs of three words that cover it."""
 
-    def paired(distance: int, items: Column) -> Column:
-        return F.transform(items, lambda item, at: F.xxhash64(item, F.get(items, at + distance)))
+    def combined(offsets: tuple[int, ...], items: Column) -> Column:
+        return F.transform(items, lambda item, at: F.xxhash64(item, *(F.get(items, at + step) for step in offsets)))
 
-    hashes = words
-    for distance in (1, 2, 4):
-        hashes = bind(hashes, partial(paired, distance))
-    return hashes
+    triples = bind(words, partial(combined, (1, 2)))
+    whole_windows = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
+    return F.slice(bind(triples, partial(combined, (3, _REPEAT_WINDOW - 3))), 1, whole_windows)
