@@ -1,5 +1,7 @@
 """Column expressions that several corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,17 @@ def unpack_fields(packed: DataFrame, result: Column) -> DataFrame:
     return unpack(spread, *spread.columns[1:])
 
 
+def around_generators(packed: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``steps`` that use generators, with the fields of `ROW` as numbered columns in the meantime.
+
+    Spark 4.1 can lose track of columns when it prunes the unused fields of a struct below a generator.
+    """
+    fields = {f"carried{at}": name for at, name in enumerate(packed.schema[ROW].dataType.names)}
+    working = packed.drop(ROW).columns
+    result = steps(packed.select(f"{ROW}.*", *working).toDF(*fields, *working))
+    return result.withColumn(ROW, F.struct(*(F.col(number).alias(name) for number, name in fields.items())))
+
+
 def _with_plain_spaces(text: Column) -> Column:
     """Searching for one plain character afterwards takes half the time of matching every word with a pattern."""
     return F.regexp_replace(text, r"[\x09-\x0D]", " ")

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floorwright.llm.columns import pack, unpack, whole_text, words_of
+from floorwright.llm.columns import around_generators, pack, unpack, whole_text, words_of
 from floorwright.llm.stages import store
 from floorwright.operators.skew import HotKeys, salted_join
 
@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     visits = store(_block_visits(in_blocks(counts), target.seed))
     placed = in_blocks(rows).join(visits, ["source", "block"])
     placed = placed.withColumn("before", _sum_before("n_tokens", Window.partitionBy("source", "block").orderBy("draw")))
-    draws = placed.select("*", F.inline("visits"))
+    draws = around_generators(placed, lambda rows: rows.select("*", F.inline("visits")))
     middle = F.col("block_start") + F.col("before") + F.col("n_tokens") / 2
     is_whole_epoch = (F.col("epoch") + 1) * F.col("source_tokens") <= F.col("budget")
     drawn = draws.where(is_whole_epoch | (middle < F.col("budget")))

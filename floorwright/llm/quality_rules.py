@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwright.functions.arrays import bind
-from floorwright.llm.columns import ROW, WORD, pack, unpack, whole_text, without_white_space, words_of
+from floorwright.llm.columns import (
+    ROW,
+    WORD,
+    around_generators,
+    pack,
+    unpack,
+    whole_text,
+    without_white_space,
+    words_of,
+)
 from floorwright.llm.stages import store
 
 # The classes of characters are white space, small or caseless letters, these three, and all the rest.
@@ -68,36 +77,13 @@ def judge_quality(
     A null or empty text has no words and fails. A null ``lang`` is a language of its own. Repeated rows each count
     towards the references and get the same verdict.
     """
-    if references is None:
-        references = store(language_references(docs, rules))
-    packed = pack(docs, language=F.col("lang"), text=whole_text())
-    known = packed.join(references, F.col("language").eqNullSafe(F.col("lang")), "left")
-    words, n_words, n_chars = F.col("words"), F.col("n_words"), F.col("n_chars")
-    split = _evaluated(_with_classes(known), words=words_of(F.col("text")))
-    # Spelled out in a step of their own, these counts are compiled. Inside a lambda they would be interpreted.
-    others = (F.array_size(F.array_remove(words, F.get("common_words", at))) for at in range(rules.common_words))
-    counted = _evaluated(split, n_words=F.size(words).cast("long"), others=F.array(*others))
-    own_counts = F.transform(F.array_compact("others"), lambda count: n_words - count)
-    class_distance = jensen_shannon_distance(F.col("classes"), F.col("class_counts"))
-    word_distance = jensen_shannon_distance(_with_rest(own_counts, n_words), F.col("word_counts"))
-    measured = _evaluated(
-        counted,
-        n_dup_lines=_repeated_lines(F.col("text")).cast("long"),
-        n_repeat_words=_repeated_words(words).cast("long"),
-        class_distance=F.when(n_chars >= max(1, rules.min_class_characters), class_distance),
-        word_distance=F.when(n_words >= max(1, rules.min_histogram_words), word_distance),
-    )
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_classes = _exceeds(F.col("class_distance"), rules.max_class_distance, _CLASS_COUNT, n_chars)
-    odd_words = _exceeds(F.col("word_distance"), rules.max_word_distance, rules.common_words + 1, n_words)
-    judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_classes | odd_words)})
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return unpack(judged, *counts, "base_failed", "kept", "class_distance", "word_distance")
+    return unpack(_judged(docs, rules, references), *counts, "base_failed", "kept", "class_distance", "word_distance")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that `judge_quality` keeps, with no columns added."""
-    return judge_quality(pack(docs, text=F.col("text"), lang=F.col("lang")), rules).where("kept").select(f"{ROW}.*")
+    return _judged(docs, rules).where("kept").select(f"{ROW}.*")
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -141,6 +127,36 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
+def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None = None) -> DataFrame:
+    if references is None:
+        references = store(language_references(docs, rules))
+    packed = pack(docs, language=F.col("lang"), text=whole_text())
+    known = packed.join(references, F.col("language").eqNullSafe(F.col("lang")), "left")
+    return around_generators(known, partial(_with_verdicts, rules=rules))
+
+
+def _with_verdicts(known: DataFrame, rules: QualityRules) -> DataFrame:
+    words, n_words, n_chars = F.col("words"), F.col("n_words"), F.col("n_chars")
+    split = _evaluated(_with_classes(known), words=words_of(F.col("text")))
+    # Spelled out in a step of their own, these counts are compiled. Inside a lambda they would be interpreted.
+    others = (F.array_size(F.array_remove(words, F.get("common_words", at))) for at in range(rules.common_words))
+    counted = _evaluated(split, n_words=F.size(words).cast("long"), others=F.array(*others))
+    own_counts = F.transform(F.array_compact("others"), lambda count: n_words - count)
+    class_distance = jensen_shannon_distance(F.col("classes"), F.col("class_counts"))
+    word_distance = jensen_shannon_distance(_with_rest(own_counts, n_words), F.col("word_counts"))
+    measured = _evaluated(
+        counted,
+        n_dup_lines=_repeated_lines(F.col("text")).cast("long"),
+        n_repeat_words=_repeated_words(words).cast("long"),
+        class_distance=F.when(n_chars >= max(1, rules.min_class_characters), class_distance),
+        word_distance=F.when(n_words >= max(1, rules.min_histogram_words), word_distance),
+    )
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    odd_classes = _exceeds(F.col("class_distance"), rules.max_class_distance, _CLASS_COUNT, n_chars)
+    odd_words = _exceeds(F.col("word_distance"), rules.max_word_distance, rules.common_words + 1, n_words)
+    return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_classes | odd_words)})
+
+
 def _exceeds(distance: Column, limit: float, bins: int, sample_size: Column) -> Column:
     by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), sample_size)
     return (distance * distance > limit**2 + by_chance).eqNullSafe(True)

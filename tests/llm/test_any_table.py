@@ -58,6 +58,8 @@ def test_other_columns_change_nothing_and_an_empty_table_stays_empty(spark, name
     plain = operator(docs)
     crowded = operator(docs.select("*", *(F.lit("theirs").alias(column) for column in CLASHING)))
     assert rows_of(crowded, *plain.columns) == rows_of(plain) != []
+    some = plain.columns[:3]
+    assert rows_of(crowded, *some) == [row[:3] for row in rows_of(plain)]
     carried = crowded.drop(*plain.columns)
     if name != "near_duplicates":
         assert carried.columns == [column for column in CLASHING if column.lower() not in plain.columns]
