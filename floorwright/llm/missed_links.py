@@ -30,7 +30,7 @@ def add_missed_links(roots: DataFrame, sets: DataFrame, threshold: Fraction) ->
         return roots
     members = store(_bucket_members(sets, threshold))
     hot = HotKeys.of(members, ["bucket"])
-    members, centres = _hopeful(members, threshold, hot), _FIRST_CENTRES
+    members, centres = store(_hopeful(members, threshold, hot)), _FIRST_CENTRES
     while True:
         marked = store(_choose_centres(with_roots(members, roots), centres, hot))
         edges = store(_star_edges(marked, threshold, hot))
