@@ -27,6 +27,9 @@ from floorwright.llm.columns import ROW, pack, whole_text
 from floorwright.llm.repeat_tasks import OUTCOMES, PIECES, REMOVAL, SIGHTINGS, RepeatSearch, Router, find_homes
 from floorwright.llm.stages import store
 
+# What a piece weighs besides its text, so that a part holds a bounded number of short ones too.
+_PIECE_OVERHEAD_BYTES = 128
+
 
 def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """The spans, from unit ``start`` to before ``end``, that are covered by windows which also start earlier.
@@ -76,7 +79,7 @@ def _pieces(passages: DataFrame, total_bytes: int, search: RepeatSearch, choices
 
 def _match(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     home = ["home_id", "home_segment"]
-    drawn = F.sum(F.when(~F.col("is_source"), F.length("text")))
+    drawn = F.sum(F.when(~F.col("is_source"), F.length("text") + _PIECE_OVERHEAD_BYTES))
     loads = pieces.groupBy(home).agg(F.ceil(drawn / search.sizes.part_bytes).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
     all_parts, one_part = F.sequence(F.lit(0), parts - 1), F.array(F.pmod(_passage_hash(), parts))
