@@ -1,5 +1,6 @@
 """What a stream has seen, kept so that a batch reads only the days that it is about."""
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +29,8 @@ class DayLog:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append ``rows``, sorted so that a filter on the time skips most of a file."""
         dated = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": F.to_date(self.time)})
-        dated.sortWithinPartitions("day", self.time).write.mode("append").partitionBy("day").parquet(self.path)
+        ordered = dated.sortWithinPartitions("day", self.time)
+        ordered.write.parquet(self.path, mode="append", partitionBy="day", compression="zstd")
 
     def read(self, days: Iterable[date], before: int, like: DataFrame) -> DataFrame:
         """What the batches ``before`` one added for these days, with the columns of ``like`` and the ``batch_id``."""
@@ -40,11 +42,32 @@ class DayLog:
 
     def first_deliveries(self, batch: DataFrame, batch_id: int, key: str, *kept: str) -> DataFrame:
         """Each row of ``batch`` that no earlier one had, once. Copies must be equal. Logs key, time and ``kept``."""
-        time, logged = F.col(self.time), batch.select(key, self.time, *kept)
-        days, first, last = batch.agg(F.collect_set(F.to_date(time)), F.min(time), F.max(time)).first()
+        days, unseen = self._unseen(batch, batch_id, key, arrival=self.time)
         if not days:
-            return no_rows(self.spark, batch.schema)
-        seen = self.read(days, batch_id, like=logged).where(time.between(moment(first), moment(last)))
-        fresh = materialize(batch.dropDuplicates([key]).join(seen.select(key), key, "anti").select(batch.columns))
-        self.add(fresh.select(logged.columns), batch_id)
+            return unseen
+        fresh = materialize(unseen)
+        self.add(fresh.select(key, self.time, *kept), batch_id)
         return fresh
+
+    def add_first_deliveries(self, batch: DataFrame, batch_id: int, key: str, arrival: str) -> DataFrame:
+        """`first_deliveries` for a log of whole rows: they are written only here, and read back from here.
+
+        Copies are looked for among the rows that have the batch's times of ``arrival``. A mark tells the rows of this
+        call from those that the same batch added before a stop.
+        """
+        days, unseen = self._unseen(batch, batch_id, key, arrival)
+        if not days:
+            return unseen
+        attempt = F.lit(uuid.uuid4().hex)
+        marked = unseen.withColumn("attempt", attempt)
+        self.add(marked, batch_id)
+        return self.read(days, batch_id + 1, like=marked).where(F.col("attempt") == attempt).select(batch.columns)
+
+    def _unseen(self, batch: DataFrame, batch_id: int, key: str, arrival: str) -> tuple[list[date], DataFrame]:
+        """The days of ``batch``, and one of its rows for each key that no earlier batch logged."""
+        days, first, last = batch.agg(F.collect_set(F.to_date(self.time)), F.min(arrival), F.max(arrival)).first()
+        if not days:
+            return days, no_rows(self.spark, batch.schema)
+        logged = self.read(days, batch_id, like=batch.select(key, arrival))
+        seen = logged.where(F.col(arrival).between(moment(first), moment(last)))
+        return days, batch.dropDuplicates([key]).join(seen.select(key), key, "anti").select(batch.columns)

@@ -26,7 +26,7 @@ def replay(job: StreamJob, arrival: str, *tables: DataFrame, batches: int = BATC
     landings = {scratch_folder(spark): table for table in tables}
 
     def stage(landing: str, table: DataFrame) -> None:
-        table.withColumn("period", period).write.partitionBy("period").parquet(f"{landing}/waiting")
+        table.withColumn("period", period).write.parquet(f"{landing}/waiting", partitionBy="period", compression="zstd")
         # Without any file there would be no batch, and the job would store no tables.
         table.limit(0).write.parquet(f"{landing}/landed-none")
 

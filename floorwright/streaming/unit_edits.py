@@ -14,8 +14,8 @@ from floorwright.operators.edits import (
     net_effects,
     unknown_unit_edits,
 )
-from floorwright.operators.requests import YIELD, yield_measures
-from floorwright.operators.rows import no_rows
+from floorwright.operators.requests import YIELD, earned, is_paid, yield_measures
+from floorwright.operators.rows import no_rows, possible_matches
 from floorwright.operators.skew import HotKeys, salted_join
 from floorwright.operators.sliced_window import SlicedWindow, sum_after, sum_before
 from floorwright.operators.units import current_units
@@ -24,10 +24,11 @@ from floorwright.schemas import UNIT_UPDATES
 from floorwright.sources.inputs import Inputs
 from floorwright.streaming.job import StreamJob, is_timely
 from floorwright.streaming.replay import replay
-from floorwright.workspace import materialize, new_folder, together
+from floorwright.workspace import materialize, new_folder
 
 _EDIT = ["update_id", "ad_unit_id", "requested_at"]
 _REQUEST = ["request_id", "ad_unit_id", "requested_at", "received_at", "revenue"]
+_TRAFFIC = ["ad_unit_id", "time", *YIELD]
 _HOURS_PER_DAY = 24
 
 # An edit's windows begin and end this many days from it.
@@ -79,7 +80,6 @@ class UpdateImpact(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, interval: str | None = None):
         super().__init__(spark, output, interval)
-        self.seen = self._log("seen_requests", "received_at")
         self.requests = self._log("requests", "hour")
         self.hourly_totals = self._log("hourly_totals", "hour")
         self.comparisons = self._table("comparisons", keys=_EDIT)
@@ -95,7 +95,8 @@ class UpdateImpact(StreamJob):
 
     def _compare(self, events: DataFrame, batch_id: int) -> None:
         time, is_edit = F.col("requested_at"), F.col("update_id").isNotNull()
-        traffic = self._log_traffic(events.where(~is_edit).select(_REQUEST), batch_id)
+        requests = events.where(~is_edit).select(*_REQUEST, hour_start(time).alias("hour"))
+        traffic = self._log_traffic(requests, batch_id)
         edits = events.where(is_edit).select(_EDIT).distinct()
         shares = yield_around(no_rows(self.spark, edits.schema), no_rows(self.spark, traffic.schema))
         first, last = events.agg(F.min(time), F.max(time)).first()
@@ -104,34 +105,32 @@ class UpdateImpact(StreamJob):
             stored = materialize(self.comparisons.read(before=batch_id, like=shares).where(is_near))
             new = materialize(edits.join(stored, _EDIT, "anti"))
             added = yield_around(stored.select(_EDIT).union(new), traffic).where("requests_before + requests_after > 0")
-            added = materialize(added.union(yield_around(new, self._earlier_traffic(new, batch_id, like=traffic))))
+            added = materialize(added.union(yield_around(new, self._earlier_traffic(new, batch_id, like=requests))))
             shares = added.union(stored.join(added, _EDIT, "semi"))
         sums = [F.sum(name).alias(name) for name in shares.drop(*_EDIT).columns]
         self.comparisons.upsert(shares.groupBy(_EDIT).agg(*sums), batch_id)
 
     def _log_traffic(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        """The first deliveries as traffic for `yield_around`, after logging them by the moment and by the hour.
-
-        Either way a batch logs no two equal rows, so those of a repeated batch can be told as copies.
-        """
-        fresh = self.seen.first_deliveries(requests, batch_id, "request_id")
-        hour = hour_start(F.col("requested_at"))
-        traffic, hourly = (
-            fresh.groupBy("ad_unit_id", hour.alias("hour"), time.alias("time")).agg(*yield_measures())
-            for time in (F.col("requested_at"), hour)
-        )
-        together(
-            self.spark, lambda: self.requests.add(traffic, batch_id), lambda: self.hourly_totals.add(hourly, batch_id)
-        )
-        return traffic
+        """The first deliveries as traffic for `yield_around`, after logging them one by one and by the hour."""
+        fresh = self.requests.add_first_deliveries(requests, batch_id, "request_id", arrival="received_at")
+        self.hourly_totals.add(_hourly_traffic(fresh), batch_id)
+        return _single_traffic(fresh).select(_TRAFFIC)
 
     def _earlier_traffic(self, edits: DataFrame, batch_id: int, like: DataFrame) -> DataFrame:
-        """What earlier batches logged around ``edits``, as coarse as their windows allow."""
+        """What earlier batches logged around ``edits``, as coarse as their windows allow, and once if one ran twice."""
         edit_hours = edits.agg(F.collect_set(hour_start(F.col("requested_at")))).first()[0]
         marked = {hour + timedelta(mark) for hour in edit_hours for mark in _MARKS}
+        if not marked or not batch_id:
+            return no_rows(self.spark, _single_traffic(like).select(_TRAFFIC).schema)
         days, is_marked = {hour.date() for hour in marked}, F.col("hour").isin([*map(moment, marked)])
-        singles = self.requests.read(days, batch_id, like).where(is_marked)
-        return singles.union(self.hourly_totals.read(days, batch_id, like).where(~is_marked)).distinct()
+        singles = _single_traffic(self.requests.read(days, batch_id, like).where(is_marked))
+        totals = self.hourly_totals.read(days, batch_id, _hourly_traffic(like)).where(~is_marked)
+        logged = singles.unionByName(totals.withColumnRenamed("hour", "time"), allowMissingColumns=True)
+        unit = ["ad_unit_id"]
+        hot = HotKeys.among_many(logged, unit)
+        near = possible_matches(logged, edits, unit)
+        edited = salted_join(near, edits.select(unit).distinct(), unit, "semi", spread_by="time", hot=hot)
+        return materialize(edited.dropDuplicates([*unit, "time", "request_id", "batch_id"]).select(_TRAFFIC))
 
 
 def yield_around(edits: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -151,8 +150,12 @@ def yield_around(edits: DataFrame, traffic: DataFrame) -> DataFrame:
         .withColumn("day", F.to_date(time))
     )
     dated = traffic.withColumn("day", F.to_date(time))
-    hot = HotKeys.of(dated.unionByName(marks, allowMissingColumns=True), unit_day)
-    marked = salted_join(dated, marks.select(unit_day).distinct(), unit_day, "semi", spread_by=time, hot=hot)
+    hot = HotKeys.among_many(dated.unionByName(marks, allowMissingColumns=True), unit_day)
+    near = possible_matches(dated, marks, unit_day)
+    marked = salted_join(near, marks.select(unit_day).distinct(), unit_day, "semi", spread_by=time, hot=hot)
+    if hot.found is not None:
+        # A sliced window reads its rows several times, and each time would repeat the join.
+        marked = materialize(marked)
     timeline = marked.unionByName(marks, allowMissingColumns=True)
 
     # A mark precedes equally timed traffic.
@@ -181,3 +184,12 @@ def stream_update_impact(spark: SparkSession, data_dir: str, output: str | None
     job = UpdateImpact(spark, output or new_folder(spark, "update-impact"))
     edits = inputs.updates.select(*_EDIT, "received_at", "bid_floors")
     return replay(job, "received_at", inputs.requests.select(_REQUEST), edits)
+
+
+def _single_traffic(requests: DataFrame) -> DataFrame:
+    measures = {"requests": F.lit(1).cast("bigint"), "paid": is_paid().cast("bigint"), "revenue": earned()}
+    return requests.withColumns(measures).withColumnRenamed("requested_at", "time")
+
+
+def _hourly_traffic(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("ad_unit_id", "hour").agg(*yield_measures())
