@@ -5,25 +5,32 @@ The job therefore keeps the last day request by request and folds everything old
 country. Both kinds of row are *stretches*: a number of unsold requests, possibly followed by a sale.
 """
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorwright.functions.text import has_text
 from floorwright.functions.times import hours
 from floorwright.operators.requests import applied_floor, is_paid
-from floorwright.operators.skew import HotKeys, salted_join
-from floorwright.operators.sliced_window import SlicedWindow, sum_before
+from floorwright.operators.skew import HotKeys
+from floorwright.operators.sliced_window import SlicedWindow, all_rows, max_before, sum_before
 from floorwright.sources.inputs import Inputs
 from floorwright.streaming.job import MAX_DELAY_HOURS, StreamJob, is_timely
 from floorwright.streaming.replay import replay
-from floorwright.workspace import materialize, new_folder
+from floorwright.workspace import new_folder
 
 MIN_RUN_LENGTH = 5
 
 _PLACEMENT = ["ad_unit_id", "country"]
 _ALERT = ["first_request_id", *_PLACEMENT, "started_at", "ended_at", "run_length", "min_floor", "recovered"]
 
+# The order of requests, with further columns that put copies next to each other.
+_IN_TIME = ["started_at", "first_request_id", "recovered", "min_floor"]
+_ORDER = [*_IN_TIME, "received_at"]
+
+# Few enough for a task to sort them in memory.
+_ROWS_PER_TASK = 500_000
+
 
 class NoFillAlerts(StreamJob):
     """Appends runs that can no longer change to ``final_alerts`` and keeps the others in ``open_alerts``.
@@ -62,40 +69,24 @@ class NoFillAlerts(StreamJob):
         return self.final_alerts.read(before=finished_batches).unionByName(still_open)
 
     def _extend_runs(self, arrived: DataFrame, batch_id: int) -> None:
-        """Each placement also stores a row without a request, so that it can replace all its rows by none.
+        """Stretches carry their placement's ``horizon``: no request that arrives in order can come before it.
 
-        In ``stretches`` that row holds its ``horizon``: no request that arrives in order can come before it.
+        The request that set the horizon stays open, so a placement always has a stretch that replaces its earlier ones.
+        In ``open_alerts`` a row without a request does that, for the placements that may have had an alert.
         """
-        horizon, final = F.col("horizon"), F.col("final")
+        final = F.col("final")
         shape = arrived.withColumns({"final": F.lit(False), "horizon": F.col("received_at")})
-        earlier = self.stretches.read(before=batch_id, like=shape)
-        hot = HotKeys.of(arrived.select(_PLACEMENT).union(earlier.select(_PLACEMENT)), _PLACEMENT)
-        reached = arrived.groupBy(_PLACEMENT).agg((F.max("received_at") - hours(MAX_DELAY_HOURS)).alias("horizon"))
-        previous = earlier.select(*_PLACEMENT, horizon.alias("folded_until")).dropna()
-        touched = reached.join(previous, _PLACEMENT, "left").withColumn("horizon", F.greatest(horizon, "folded_until"))
-        touched = materialize(touched)
-
-        def with_horizons(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, touched, _PLACEMENT, spread_by="first_request_id", hot=hot)
-
-        is_late = (F.col("started_at") < F.col("folded_until")).eqNullSafe(True)
-        late = with_horizons(arrived).where(is_late).select(arrived.columns).distinct()
-        self.late.upsert(late.withColumnRenamed("first_request_id", "request_id"), batch_id)
+        pending = self.stretches.read_with_replaced(batch_id, shape).where(~final).select(*_ALERT, "horizon", "commit")
+        reworked = _reworked(arrived.unionByName(pending, allowMissingColumns=True))
+        stored = self.stretches.upsert(reworked, batch_id).written_in(batch_id)
 
-        pending = with_horizons(earlier.where(~final).select(_ALERT))
-        timeline = pending.unionByName(with_horizons(arrived.select(_ALERT)).where(~is_late)).distinct()
-        in_time = SlicedWindow(_PLACEMENT, ["started_at", "first_request_id"], hot)
-        numbered = in_time.add(timeline, run=sum_before(F.col("recovered").cast("int")))
-        own_row = F.when(F.col("started_at") >= horizon, F.col("first_request_id"))
-        folded = _fold(numbered.withColumn("own_row", own_row).groupBy(*_PLACEMENT, "run", "own_row"))
-        marked = folded.withColumn("final", F.col("own_row").isNull() & F.col("recovered")).drop("own_row")
-
-        is_long = F.col("run_length") >= MIN_RUN_LENGTH
-        kept = marked.where(~final | is_long).unionByName(touched.drop("folded_until"), allowMissingColumns=True)
-        stored = self.stretches.upsert(kept, batch_id).written_in(batch_id)
+        late = stored.dropna(subset="late_at").select(*_ALERT, F.col("late_at").alias("received_at"))
+        self.late.upsert(late.withColumnRenamed("first_request_id", "request_id"), batch_id)
         self.final_alerts.append(stored.where(final).select(_ALERT), batch_id)
-        open_runs = _fold(stored.where(~final).groupBy(*_PLACEMENT, "run")).where(is_long).select(_ALERT)
-        self.open_alerts.upsert(open_runs.unionByName(touched.select(_PLACEMENT), allowMissingColumns=True), batch_id)
+        open_runs = _fold(stored.where(~final).groupBy(*_PLACEMENT, "run"))
+        alerts = open_runs.where(F.col("run_length") >= MIN_RUN_LENGTH).select(_ALERT)
+        withdrawn = stored.where("may_have_alerted").select(_PLACEMENT).distinct()
+        self.open_alerts.upsert(alerts.unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
 
 def stream_no_fill_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,6 +96,57 @@ def stream_no_fill_alerts(spark: SparkSession, data_dir: str, output: str | None
     return replay(job, "received_at", Inputs(spark, data_dir).requests.select(columns))
 
 
+def _reworked(rows: DataFrame) -> DataFrame:
+    """The new stretches of each placement that has requests among ``rows``.
+
+    ``rows`` are requests, which have a ``received_at``, and stored stretches, which have a ``commit``. Those of
+    ordinary placements are shuffled once for all steps.
+    """
+    facts = {
+        "last_received": F.max("received_at"),
+        "folded_until": F.max("horizon"),
+        "last_commit": F.max("commit"),
+        "unsold_before": F.sum(F.when(F.col("commit").isNotNull(), F.col("run_length"))),
+    }
+    hot = HotKeys.among_many(rows, _PLACEMENT)
+    ordinary = rows if hot.found is None else hot.match(rows, "anti")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_TASK)
+    placement = all_rows(Window.partitionBy(_PLACEMENT), _ORDER)
+    gathered = ordinary.repartition(tasks, *_PLACEMENT)
+    informed = gathered.withColumns({name: fact.over(placement) for name, fact in facts.items()})
+    stretches = _fold_to_horizon(informed, HotKeys(_PLACEMENT, None))
+    if hot.found is None:
+        return stretches
+    crowded = hot.match(rows, "semi")
+    per_placement = crowded.groupBy(_PLACEMENT).agg(*(fact.alias(name) for name, fact in facts.items()))
+    return stretches.unionByName(_fold_to_horizon(crowded.join(F.broadcast(per_placement), _PLACEMENT), hot))
+
+
+def _fold_to_horizon(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Drop replaced rows and copies, number the runs, and fold what lies before each placement's new ``horizon``.
+
+    A late request passes through as a row of its own, with its arrival as ``late_at``. It belongs to no run, so it is
+    neither ``final`` nor open: that column is null.
+    """
+    started, commit, late_at, final = F.col("started_at"), F.col("commit"), F.col("late_at"), F.col("final")
+    current = rows.where(F.col("last_received").isNotNull() & (commit.isNull() | (commit == F.col("last_commit"))))
+    timeline = current.select(
+        *_ALERT,
+        "received_at",
+        F.when(started < F.col("folded_until"), F.col("received_at")).alias("late_at"),
+        F.greatest(F.col("last_received") - hours(MAX_DELAY_HOURS), "folded_until").alias("horizon"),
+        (F.col("unsold_before") >= MIN_RUN_LENGTH).alias("may_have_alerted"),
+    )
+    request = F.struct(*_IN_TIME, "late_at")
+    ends_run = (F.col("recovered") & late_at.isNull()).cast("int")
+    numbered = SlicedWindow(_PLACEMENT, _ORDER, hot).add(timeline, run=sum_before(ends_run), last=max_before(request))
+    own_row = F.when((started >= F.col("horizon")) | late_at.isNotNull(), F.col("first_request_id"))
+    once = numbered.where(~request.eqNullSafe(F.col("last"))).withColumn("own_row", own_row)
+    folded = _fold(once.groupBy(*_PLACEMENT, "run", "own_row", "late_at", "horizon", "may_have_alerted"))
+    marked = folded.withColumn("final", F.when(late_at.isNull(), F.col("own_row").isNull() & F.col("recovered")))
+    return marked.where(late_at.isNotNull() | ~final | (F.col("run_length") >= MIN_RUN_LENGTH)).drop("own_row")
+
+
 def _fold(stretches: GroupedData) -> DataFrame:
     first = F.min(F.struct("started_at", "first_request_id"))
     return stretches.agg(
